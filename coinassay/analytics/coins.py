@@ -14,12 +14,15 @@ from coinassay.operators.frames import latest_per_key, on_latest_date
 from coinassay.operators.ranking import first_rows
 from coinassay.operators.timeline import earlier_max, with_running
 from coinassay.records import by_day, daily_closes, priced_listings, with_log_return
-from coinassay.session import checkpoint
+from coinassay.session import materialize
 from coinassay.sources.inputs import market_records
 
 MIN_RETURN_DAYS = 10
 MAX_MATRIX_COINS = 1000
 
+TREND_POINT = """struct<
+    date: date, price_usd: double, ema_fast: double, ema_slow: double, trend_ratio: double, signal_ratio: double>"""
+
 
 def gap_filled_prices(markets: DataFrame) -> DataFrame:
     spans = daily_closes(markets).withColumns(
@@ -65,7 +68,9 @@ def new_highs(markets: DataFrame) -> DataFrame:
     )
 
 
-def unusual_volumes(markets: DataFrame, lookback_days: int = 14, min_history: int = 5, factor: float = 3.0) -> DataFrame:
+def unusual_volumes(
+    markets: DataFrame, lookback_days: int = 14, min_history: int = 5, factor: float = 3.0
+) -> DataFrame:
     closes = daily_closes(markets, "total_volume").where(is_positive("total_volume"))
     # At most one volume per day of the lookback.
     history = F.sort_array(F.collect_list("total_volume").over(by_day().rangeBetween(-lookback_days, -1)))
@@ -107,11 +112,11 @@ def return_correlations(markets: DataFrame, size: int = 100, min_days: int = MIN
     """The matrix is square in ``size``, not in the data: other coins are dropped before any shuffle."""
     if size > MAX_MATRIX_COINS:
         raise ValueError(f"A matrix of {size} coins is too large; search for each coin's neighbours instead")
-    latest = on_latest_date(priced_listings(markets, "date", "market_cap"))
+    latest = on_latest_date(priced_listings(markets, "market_cap"))
     sized = latest_per_key(latest, ["coin_id"]).where(F.isnotnull("market_cap"))
     universe = first_rows(sized, size, [F.desc("market_cap"), "coin_id"]).select(F.col("coin_id").alias("id"))
     closes = daily_closes(markets.join(F.broadcast(universe), "id", "left_semi"))
-    returns, _ = checkpoint(with_log_return(closes).select("date", "coin_id", "log_return").dropna())
+    returns, _ = materialize(with_log_return(closes).select("date", "coin_id", "log_return").dropna())
     pairs = returns.toDF("date", "coin_a", "return_a").join(returns.toDF("date", "coin_b", "return_b"), "date")
     return (
         pairs.where(F.col("coin_a") < F.col("coin_b"))
@@ -132,12 +137,13 @@ def price_trends(markets: DataFrame, fast: int = 12, slow: int = 26, signal: int
         ema_fast = smoothed(last.ema_fast, close.price_usd, fast)
         ema_slow = smoothed(last.ema_slow, close.price_usd, slow)
         ratio = ema_fast / ema_slow
-        point = F.struct(close.date, close.price_usd, ema_fast, ema_slow, ratio, smoothed(last.signal_ratio, ratio, signal))
-        return F.array_append(points, point.cast(point_type))
+        signal_ratio = smoothed(last.signal_ratio, ratio, signal)
+        point = F.struct(close.date, close.price_usd, ema_fast, ema_slow, ratio, signal_ratio)
+        return F.array_append(points, point.cast(TREND_POINT))
 
-    point_type = "struct<date: date, price_usd: double, ema_fast: double, ema_slow: double, trend_ratio: double, signal_ratio: double>"
-    series = daily_closes(markets).groupBy("coin_id").agg(F.sort_array(F.collect_list(F.struct("date", "price_usd"))).alias("closes"))
-    return series.select("coin_id", F.inline(F.aggregate("closes", F.array().cast(f"array<{point_type}>"), extend)))
+    closes = F.sort_array(F.collect_list(F.struct("date", "price_usd")))
+    series = daily_closes(markets).groupBy("coin_id").agg(closes.alias("closes"))
+    return series.select("coin_id", F.inline(F.aggregate("closes", F.array().cast(f"array<{TREND_POINT}>"), extend)))
 
 
 def daily_price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

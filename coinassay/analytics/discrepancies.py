@@ -1,4 +1,4 @@
-"""Where the listing and the exchange disagree on a price: a chance for arbitrage, or bad data."""
+"""Where the listing and the exchange disagree: a chance for arbitrage, or bad data."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import price_diff_pct
+from coinassay.functions.numbers import is_positive, percent
 from coinassay.functions.times import in_micros, micros_between
 from coinassay.operators.frames import latest_per_key
 from coinassay.operators.skew import lookup
 from coinassay.operators.timeline import earlier_max, later_min, with_running
-from coinassay.records import last_quotes, priced_listings, quotes
+from coinassay.records import daily_closes, last_quotes, priced_listings, quotes
 from coinassay.sources.inputs import market_records, ticker_records
 
 THRESHOLD_PCT = 1.0
@@ -63,7 +64,9 @@ def nearest_quotes(markets: DataFrame, tickers: DataFrame, within: timedelta = t
     polls = priced_listings(markets, "symbol").distinct()
     instant = ["symbol", "ingestion_timestamp"]
     quote = F.struct(
-        F.col("ingestion_timestamp").alias("quote_time"), F.col("record_id").alias("quote_record_id"), "exchange_price_usd"
+        F.col("ingestion_timestamp").alias("quote_time"),
+        F.col("record_id").alias("quote_record_id"),
+        "exchange_price_usd",
     )
     asked = polls.where(F.isnotnull("symbol")).select(*instant, F.lit(True).alias("asked"))
     line = (
@@ -73,7 +76,9 @@ def nearest_quotes(markets: DataFrame, tickers: DataFrame, within: timedelta = t
         .groupBy(*instant)
         .agg(F.max("quote").alias("quote"), F.max("asked").alias("asked"))
     )
-    around = with_running(line, ["symbol"], ["ingestion_timestamp"], before=earlier_max("quote"), after=later_min("quote"))
+    around = with_running(
+        line, ["symbol"], ["ingestion_timestamp"], before=earlier_max("quote"), after=later_min("quote")
+    )
     back = micros_between("before.quote_time", "ingestion_timestamp")
     ahead = micros_between("ingestion_timestamp", "after.quote_time")
     nearest = F.coalesce(
@@ -94,6 +99,25 @@ def nearest_quotes(markets: DataFrame, tickers: DataFrame, within: timedelta = t
     )
 
 
+def exchange_turnover(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Where coins share a symbol, the pair's turnover is set against the coin priced closest to it."""
+    closes = daily_closes(markets, "symbol", "total_volume").where(is_positive("total_volume"))
+    traded = last_quotes(tickers, "date", "exchange_volume_24h").where(F.col("exchange_volume_24h") >= 0)
+    distance = F.abs(F.ln(F.col("price_usd") / F.col("exchange_price_usd")))
+    coin = F.struct(
+        "coin_id",
+        F.col("total_volume").alias("listed_volume_usd"),
+        (F.col("exchange_volume_24h") * F.col("exchange_price_usd")).alias("exchange_volume_usd"),
+    )
+    return (
+        lookup(closes, traded, ["symbol", "date"], ["coin_id"], "inner")
+        .groupBy("date", "symbol")
+        .agg(F.min_by(coin, F.struct(distance, "coin_id")).alias("coin"))
+        .select("date", "symbol", "coin.*")
+        .withColumn("exchange_share_pct", percent("exchange_volume_usd", "listed_volume_usd"))
+    )
+
+
 def price_discrepancy_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a coin's two prices were more than 1% apart, and where it was cheaper."""
     return flag_discrepancies(hourly_comparisons(market_records(spark, data_dir), ticker_records(spark, data_dir)))
@@ -107,3 +131,8 @@ def discrepancy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_quote_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed price beside the exchange quote nearest to it in time, up to an hour away."""
     return nearest_quotes(market_records(spark, data_dir), ticker_records(spark, data_dir))
+
+
+def exchange_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a coin's listed daily turnover its pair on the exchange makes up; over 100% cannot be right."""
+    return exchange_turnover(market_records(spark, data_dir), ticker_records(spark, data_dir))

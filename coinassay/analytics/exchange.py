@@ -12,7 +12,7 @@ from coinassay.functions.numbers import percent
 from coinassay.operators.frames import POLL_ORDER, latest_per_key, union_all
 from coinassay.operators.skew import heavy_keys, lookup
 from coinassay.records import quotes
-from coinassay.session import checkpoint
+from coinassay.session import materialize
 from coinassay.sources.inputs import read_input, ticker_records
 
 # A smaller logarithmic gain is rounding noise.
@@ -21,7 +21,8 @@ MIN_GAIN = 1e-9
 
 def pair_prices(tickers: DataFrame, *periods: str) -> DataFrame:
     """Each pair's last ``price`` under its exact ``symbol``, overall or per period."""
-    polls = quotes(tickers, "pair", *periods).drop("symbol").withColumnsRenamed({"pair": "symbol", "exchange_price_usd": "price"})
+    names = {"pair": "symbol", "exchange_price_usd": "price"}
+    polls = quotes(tickers, "pair", *periods).drop("symbol").withColumnsRenamed(names)
     return latest_per_key(polls, ["symbol", *periods]).drop(*POLL_ORDER)
 
 
@@ -31,16 +32,16 @@ def _trading(pairs: DataFrame) -> DataFrame:
 
 def _both_directions() -> Column:
     """A pair as two rows, each seen from one ``asset`` towards its ``neighbour``."""
-    return F.inline(
-        F.array(
-            F.struct(F.col("base_asset").alias("asset"), F.col("quote_asset").alias("neighbour"), F.lit(True).alias("is_base")),
-            F.struct(F.col("quote_asset").alias("asset"), F.col("base_asset").alias("neighbour"), F.lit(False).alias("is_base")),
-        )
-    )
+    sides = (("base_asset", "quote_asset", True), ("quote_asset", "base_asset", False))
+    views = [
+        F.struct(F.col(own).alias("asset"), F.col(other).alias("neighbour"), F.lit(is_base).alias("is_base"))
+        for own, other, is_base in sides
+    ]
+    return F.inline(F.array(*views))
 
 
 def triangle_gaps(tickers: DataFrame, pairs: DataFrame, threshold_pct: float = 0.5) -> DataFrame:
-    prices, size = checkpoint(pair_prices(tickers, "hour_start"))
+    prices, size = materialize(pair_prices(tickers, "hour_start"))
     cross_pairs = pairs.where((F.col("base_asset") != DOLLAR_ASSET) & (F.col("quote_asset") != DOLLAR_ASSET))
     direct = prices.withColumnRenamed("price", "direct_price").join(cross_pairs, "symbol")
     in_dollars = prices.where(F.col("symbol").endswith(DOLLAR_ASSET)).select(
@@ -66,7 +67,7 @@ def triangle_gaps(tickers: DataFrame, pairs: DataFrame, threshold_pct: float = 0
 def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """A breadth-first search outward from USDT, one stored level per hop, until a level is empty."""
     usable = _trading(pairs).join(pair_prices(tickers), "symbol")
-    links, _ = checkpoint(usable.select("symbol", "price", _both_directions()))
+    links, _ = materialize(usable.select("symbol", "price", _both_directions()))
     heavy = heavy_keys(links, ["neighbour"])
     origin = pairs.sparkSession.range(1).select(
         F.lit(DOLLAR_ASSET).alias("asset"),
@@ -83,8 +84,9 @@ def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
             "asset", F.lit(hops), "symbol", F.when(F.col("is_base"), known * price).otherwise(known / price)
         )
         # Links go both ways, so an asset that was reached before lies in one of the last two levels.
-        best = union_all(levels[-2:]).union(offers).groupBy("asset").agg(F.min(F.struct("hops", "via_symbol", "price_usdt")).alias("best"))
-        level, size = checkpoint(best.select("asset", "best.*").where(F.col("hops") == hops))
+        contenders = union_all(levels[-2:]).union(offers)
+        best = contenders.groupBy("asset").agg(F.min(F.struct("hops", "via_symbol", "price_usdt")).alias("best"))
+        level, size = materialize(best.select("asset", "best.*").where(F.col("hops") == hops))
         levels.append(level)
         level_size = size["rows"]
     assets = pairs.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset")).distinct()
@@ -93,11 +95,11 @@ def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _without_dead_ends(pairs: DataFrame) -> DataFrame:
     """Peel off the pairs of assets that have no other pair, as long as there are any; no cycle uses them."""
-    pairs, size = checkpoint(pairs)
+    pairs, size = materialize(pairs)
     while True:
         ends = pairs.select("symbol", F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
         dead_ends = ends.groupBy("asset").agg(F.count("*").alias("pairs"), F.min("symbol").alias("symbol"))
-        pairs, left = checkpoint(pairs.join(dead_ends.where(F.col("pairs") == 1), "symbol", "left_anti"))
+        pairs, left = materialize(pairs.join(dead_ends.where(F.col("pairs") == 1), "symbol", "left_anti"))
         if left == size:
             return pairs
         size = left
@@ -128,7 +130,7 @@ def profitable_cycles(tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1
     """
     usable = _without_dead_ends(_trading(pairs)).join(pair_prices(tickers, "hour_start"), "symbol")
     log_rate = F.when(F.col("is_base"), F.ln("price")).otherwise(-F.ln("price")) + math.log1p(-fee_pct / 100)
-    trades, size = checkpoint(
+    trades, size = materialize(
         usable.select("hour_start", "symbol", "price", _both_directions()).select(
             "hour_start", "asset", "neighbour", "symbol", log_rate.alias("log_rate")
         )
@@ -161,7 +163,8 @@ def profitable_cycles(tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1
         # On equal gain the settled path wins, so only a real improvement is extended again.
         best = F.max(F.struct("gain", "settled", "assets", "symbols", "gains")).alias("best")
         contenders = paths.withColumn("settled", F.lit(True)).union(longer)
-        paths, state = checkpoint(contenders.groupBy(*place).agg(best).select(*place, "best.*"), moving=F.count_if(~F.col("settled")))
+        winners = contenders.groupBy(*place).agg(best).select(*place, "best.*")
+        paths, state = materialize(winners, moving=F.count_if(~F.col("settled")))
         moving = state["moving"]
         if not moving:
             break

@@ -16,7 +16,7 @@ from coinassay.operators.frames import POLL_ORDER, latest_per_key
 from coinassay.operators.ranking import first_rows, ladder_median, value_ladder, with_rank, with_top_rank
 from coinassay.operators.skew import lookup
 from coinassay.plans.gold import TOP_COINS
-from coinassay.records import daily_closes, date_steps, last_quotes
+from coinassay.records import by_day, daily_closes, date_steps, last_quotes
 from coinassay.sources.inputs import market_records, ticker_records
 
 UNIVERSE_SIZE = 100
@@ -41,7 +41,8 @@ def most_volatile_coins(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     ranges = last_quotes(tickers, "date", "high_24h", "low_24h")
     ranges = ranges.select("symbol", "date", volatility_pct().alias("volatility_pct")).dropna()
     matches = lookup(daily_closes(markets, "symbol", "name"), ranges, ["symbol", "date"], ["coin_id"], "inner")
-    winner = F.min_by(F.struct("coin_id", "symbol", "name", "volatility_pct"), F.struct(-F.col("volatility_pct"), "coin_id"))
+    widest_first = F.struct(-F.col("volatility_pct"), "coin_id")
+    winner = F.min_by(F.struct("coin_id", "symbol", "name", "volatility_pct"), widest_first)
     per_date = matches.groupBy("date").agg(winner.alias("winner"), F.count("*").alias("coins_compared"))
     return per_date.select("date", "winner.*", "coins_compared")
 
@@ -77,7 +78,8 @@ def market_breadth(markets: DataFrame) -> DataFrame:
 
 
 def rank_moves(markets: DataFrame, limit: int = TOP_COINS) -> DataFrame:
-    caps = daily_closes(markets, "market_cap").select("date", "coin_id", whole_units("market_cap").alias("cap")).dropna()
+    closes = daily_closes(markets, "market_cap")
+    caps = closes.select("date", "coin_id", whole_units("market_cap").alias("cap")).dropna()
     ranked = with_rank(caps, "cap", ["coin_id"], ["date"]).join(F.broadcast(date_steps(caps)), "date")
     # Each rank is entered twice: on its own date, and as the previous rank on the next one.
     rank, no_rank = F.col("rank").cast("int"), F.lit(None).cast("int")
@@ -174,7 +176,7 @@ def concentration(markets: DataFrame) -> DataFrame:
 def volume_against_move(markets: DataFrame) -> DataFrame:
     closes = daily_closes(markets, "total_volume", "change_24h").where(is_positive("total_volume"))
     measures = {"volume": F.col("total_volume"), "move": F.abs(or_zero("change_24h"))}
-    long = closes.unpivot(["date", "coin_id"], [value.alias(name) for name, value in measures.items()], "measure", "value")
+    long = closes.withColumns(measures).unpivot(["date", "coin_id"], list(measures), "measure", "value")
     ranked = with_rank(long, "value", ["coin_id"], ["date", "measure"])
     mean_rank = F.col("rank") + (F.col("ties") - 1) / 2
     coins = ranked.groupBy("date", "coin_id").agg(
@@ -202,7 +204,8 @@ def price_index(markets: DataFrame, size: int = TOP_COINS) -> DataFrame:
         )
     )
     growth = F.sum(F.col("weight") * (F.col("price_usd") / F.col("bought_at"))) / F.sum("weight")
-    days = closes.join(holdings, ["coin_id", "date"]).groupBy("date").agg(F.count("*").alias("members"), growth.alias("growth"))
+    members = closes.join(holdings, ["coin_id", "date"])
+    days = members.groupBy("date").agg(F.count("*").alias("members"), growth.alias("growth"))
     return (
         calendar.select("date")
         .join(days, "date", "left")
@@ -211,6 +214,26 @@ def price_index(markets: DataFrame, size: int = TOP_COINS) -> DataFrame:
     )
 
 
+def listing_churn(markets: DataFrame) -> DataFrame:
+    """Steps go from one date with closes to the next, so a day on which the whole feed failed is no event."""
+    closes = daily_closes(markets)
+    steps = closes.join(F.broadcast(date_steps(closes)), "date")
+    is_new = F.isnull(F.lag("date").over(by_day()))
+    is_back = F.coalesce(F.lag("next_date").over(by_day()) != F.col("date"), F.lit(False))
+    is_gone = ~F.lead("date").over(by_day()).eqNullSafe(F.col("next_date"))
+    days = (
+        steps.select("date", is_new.alias("is_new"), is_back.alias("is_back"), is_gone.alias("is_gone"))
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("coins"),
+            F.count_if("is_new").alias("new_coins"),
+            F.count_if("is_back").alias("returned_coins"),
+            F.count_if("is_gone").alias("dropped_coins"),
+        )
+    )
+    return days.withColumn("dropped_coins", F.lag("dropped_coins", default=0).over(Window.orderBy("date")))
+
+
 def market_universe_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 100 largest coins before cleaning: what the listing's first page would have held."""
     return tracked_universe(market_records(spark, data_dir))
@@ -254,3 +277,8 @@ def volume_change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of 100 invested in the top 20 by capitalisation and rebalanced at every close."""
     return price_index(market_records(spark, data_dir))
+
+
+def listing_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coins that were new, came back or dropped out each day, which move the totals without any trade."""
+    return listing_churn(market_records(spark, data_dir))

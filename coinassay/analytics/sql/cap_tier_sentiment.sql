@@ -6,7 +6,8 @@ WITH ranked AS (
     FROM closes
 ), tiered AS (
     SELECT *, unnest([
-        CASE WHEN cap IS NULL THEN 'no_cap' WHEN rank <= 20 THEN 'top_20' WHEN rank <= 100 THEN 'top_100' ELSE 'rest' END,
+        CASE WHEN cap IS NULL THEN 'no_cap' WHEN rank <= 20 THEN 'top_20' WHEN rank <= 100 THEN 'top_100'
+             ELSE 'rest' END,
         'all'
     ]) AS tier
     FROM ranked

@@ -1,7 +1,8 @@
 -- uses: hourly_pair_prices
 SELECT * FROM (
     SELECT symbol, own.hour_start, base_asset, quote_asset, own.price AS direct_price,
-           base.price / quote.price AS implied_price, (own.price - base.price / quote.price) / own.price * 100 AS gap_pct
+           base.price / quote.price AS implied_price,
+           (own.price - base.price / quote.price) / own.price * 100 AS gap_pct
     FROM exchange_pairs
     JOIN hourly_pair_prices own ON own.pair = symbol
     JOIN hourly_pair_prices base ON base.pair = base_asset || 'USDT' AND base.hour_start = own.hour_start

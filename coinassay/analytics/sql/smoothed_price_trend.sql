@@ -2,7 +2,9 @@
 WITH RECURSIVE numbered AS (
     SELECT coin_id, date, price_usd, row_number() OVER (PARTITION BY coin_id ORDER BY date) AS step FROM closes
 ), trend AS (
-    SELECT *, price_usd AS ema_fast, price_usd AS ema_slow, CAST(1 AS DOUBLE) AS signal_ratio FROM numbered WHERE step = 1
+    SELECT *, price_usd AS ema_fast, price_usd AS ema_slow, CAST(1 AS DOUBLE) AS signal_ratio
+    FROM numbered
+    WHERE step = 1
     UNION ALL
     SELECT coin_id, date, price_usd, step, fast, slow, signal_ratio + 2 / 10 * (fast / slow - signal_ratio)
     FROM (

@@ -1,8 +1,10 @@
 -- uses: closes
 WITH ranked AS (
     SELECT *,
-           rank() OVER (PARTITION BY date ORDER BY volume) + (count(*) OVER (PARTITION BY date, volume) - 1) / 2 AS by_volume,
-           rank() OVER (PARTITION BY date ORDER BY move) + (count(*) OVER (PARTITION BY date, move) - 1) / 2 AS by_move
+           rank() OVER (PARTITION BY date ORDER BY volume)
+               + (count(*) OVER (PARTITION BY date, volume) - 1) / 2 AS by_volume,
+           rank() OVER (PARTITION BY date ORDER BY move)
+               + (count(*) OVER (PARTITION BY date, move) - 1) / 2 AS by_move
     FROM (SELECT date, total_volume AS volume, abs(coalesce(change_24h, 0)) AS move FROM closes WHERE total_volume > 0)
 )
 SELECT date, count(*) AS coins,

@@ -25,13 +25,17 @@ def period_number(instant: Column | str, length: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
 
 
+def period_start(instant: Column | str, length: int) -> Column:
+    return F.timestamp_micros(period_number(instant, length) * length)
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
     """The start of the instant's UTC clock hour."""
-    return F.timestamp_micros(period_number(instant, HOUR) * HOUR)
+    return period_start(instant, HOUR)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

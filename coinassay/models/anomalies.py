@@ -17,7 +17,7 @@ from coinassay.operators.frames import POLL_ORDER
 from coinassay.operators.skew import heavy_keys, lookup
 from coinassay.operators.timeline import earlier_max, later_min, with_running
 from coinassay.records import priced_listings, quotes
-from coinassay.session import checkpoint, scratch_folder
+from coinassay.session import materialize, scratch_folder
 from coinassay.sources.inputs import market_records, ticker_records
 
 WITNESSES = ("previous", "next", "other_source")
@@ -44,14 +44,15 @@ def witnessed_polls(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     traded = quotes(tickers, "hour_start").select(
         F.lit("tickers"), "symbol", "symbol", "hour_start", *POLL_ORDER, "exchange_price_usd", F.lit(None)
     )
-    polls, _ = checkpoint(listed.union(traded).distinct())
+    polls, _ = materialize(listed.union(traded).distinct())
 
     poll = F.struct(*POLL_ORDER, "price")
     in_line = with_running(polls, ["feed", "series"], previous=earlier_max(poll), next=later_min(poll))
     # Where coins share a symbol, the exchange is taken to trade the largest.
     testimony = (
         polls.where(F.isnotnull("symbol"))
-        .groupBy(F.when(F.col("feed") == "markets", "tickers").otherwise("markets").alias("feed"), "symbol", "hour_start")
+        .withColumn("feed", F.when(F.col("feed") == "markets", "tickers").otherwise("markets"))
+        .groupBy("feed", "symbol", "hour_start")
         .agg(F.max_by(poll, F.struct("market_cap", *POLL_ORDER)).alias("other_source"))
     )
     keys = ["feed", "symbol", "hour_start"]
@@ -63,9 +64,8 @@ def witnessed_polls(markets: DataFrame, tickers: DataFrame) -> DataFrame:
         distance = F.abs(F.ln("price") - F.ln(f"{witness}.price"))
         return F.when(F.isnotnull(witness), F.struct(situation.alias("situation"), distance.alias("distance")))
 
-    return compared.select(
-        "feed", "record_id", "series", "ingestion_timestamp", "price", F.array_compact(F.array(*map(evidence, WITNESSES))).alias("evidence")
-    )
+    heard = F.array_compact(F.array(*map(evidence, WITNESSES)))
+    return compared.select("feed", "record_id", "series", "ingestion_timestamp", "price", heard.alias("evidence"))
 
 
 def fit_usual_distances(polls: DataFrame, model_path: str) -> None:
@@ -91,7 +91,7 @@ def score_polls(polls: DataFrame, model_path: str, error_score: float = ERROR_SC
 
 def quote_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every priced poll of both sources for being a data error rather than a real move."""
-    polls, _ = checkpoint(witnessed_polls(market_records(spark, data_dir), ticker_records(spark, data_dir)))
+    polls, _ = materialize(witnessed_polls(market_records(spark, data_dir), ticker_records(spark, data_dir)))
     model_path = scratch_folder(spark, "anomaly-model")
     fit_usual_distances(polls, model_path)
     return score_polls(polls, model_path)

@@ -19,7 +19,7 @@ from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import finite, or_zero
 from coinassay.operators.frames import latest_per_key
 from coinassay.records import by_day, daily_closes, quotes
-from coinassay.session import checkpoint, scratch_folder
+from coinassay.session import materialize, scratch_folder
 from coinassay.sources.inputs import market_records, ticker_records
 from coinassay.storage import files
 
@@ -40,7 +40,7 @@ def _tomorrow(column: str, key: str) -> Column:
 
 def _with_split(examples: DataFrame) -> tuple[DataFrame, bool]:
     """Store the examples and hold out their last dates; also tell whether any are left to train on."""
-    examples, found = checkpoint(examples, days=F.collect_set(F.unix_date("date")))
+    examples, found = materialize(examples, days=F.collect_set(F.unix_date("date")))
     split = F.when(F.unix_date("date").isin(sorted(found["days"])[-TEST_DAYS:]), "test").otherwise("train")
     return examples.withColumn("split", split), len(found["days"]) > TEST_DAYS
 
@@ -72,7 +72,8 @@ def score_direction(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``probability_up``, strictly between 0 and 1, by the model saved in ``folder``."""
     probability = F.round(vector_to_array("probability")[1], DECIMALS)
     clipped = F.greatest(F.least(probability, F.lit(1 - 10.0**-DECIMALS)), F.lit(10.0**-DECIMALS))
-    return LogisticRegressionModel.load(f"{folder}/model").transform(rows).select(*rows.columns, clipped.alias("probability_up"))
+    model = LogisticRegressionModel.load(f"{folder}/model")
+    return model.transform(rows).select(*rows.columns, clipped.alias("probability_up"))
 
 
 def train_direction(markets: DataFrame, folder: str) -> DataFrame:
@@ -114,7 +115,8 @@ def volatility_features(tickers: DataFrame) -> DataFrame:
 def score_volatility(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``forecast_pct``, finite and not negative, by the model saved in ``folder``."""
     forecast = F.round(F.greatest(finite(F.expm1("prediction")), F.lit(0.0)), DECIMALS)
-    return LinearRegressionModel.load(f"{folder}/model").transform(rows).select(*rows.columns, forecast.alias("forecast_pct"))
+    model = LinearRegressionModel.load(f"{folder}/model")
+    return model.transform(rows).select(*rows.columns, forecast.alias("forecast_pct"))
 
 
 def train_volatility(tickers: DataFrame, folder: str) -> DataFrame:
@@ -122,7 +124,8 @@ def train_volatility(tickers: DataFrame, folder: str) -> DataFrame:
     examples, trainable = _with_split(volatility_features(tickers).where(F.isnotnull("next_volatility_pct")))
     scored = examples.withColumn("forecast_pct", or_zero(finite("volatility_pct")))
     if trainable:
-        train = examples.where(IS_TRAIN).withColumn("label", F.log1p(finite("next_volatility_pct"))).dropna(subset="label")
+        label = F.log1p(finite("next_volatility_pct"))
+        train = examples.where(IS_TRAIN).withColumn("label", label).dropna(subset="label")
         LinearRegression(solver="normal", regParam=0.001).fit(train).save(f"{folder}/model")
         scored = score_volatility(examples, folder)
 

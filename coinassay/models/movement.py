@@ -15,12 +15,16 @@ from coinassay.functions.numbers import is_positive, or_zero
 from coinassay.functions.times import distinct_dates
 from coinassay.operators.neighbours import nearest_neighbours
 from coinassay.records import daily_closes, priced_listings
-from coinassay.session import checkpoint
+from coinassay.session import materialize
 from coinassay.sources.inputs import market_records
 
 # A smaller share of a variance is rounding noise.
 NEGLIGIBLE = 1e-12
 
+FACTOR_SCHEMA = pa.schema(
+    {"factor": pa.int32(), "date": pa.date32(), "loading": pa.float64(), "explained_share": pa.float64()}
+)
+
 
 def sized_closes(markets: DataFrame) -> DataFrame:
     """The closes that have a 24-hour change, and a volume and a capitalisation above zero."""
@@ -54,7 +58,8 @@ def change_vectors(markets: DataFrame) -> tuple[DataFrame, list[date]]:
     """Each coin's 24-hour changes as one ``vector`` over the dates with closes, 0 where it has none."""
     dates = distinct_dates(priced_listings(markets, "date"))
     calendar = pa.table({"date": pa.array(dates, pa.date32()), "place": pa.array(range(len(dates)), pa.int32())})
-    closes = daily_closes(markets, "change_24h").join(F.broadcast(markets.sparkSession.createDataFrame(calendar)), "date")
+    places = F.broadcast(markets.sparkSession.createDataFrame(calendar))
+    closes = daily_closes(markets, "change_24h").join(places, "date")
     entry = F.struct("place", or_zero("change_24h").alias("change"))
     series = closes.groupBy("coin_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
@@ -66,14 +71,16 @@ def change_vectors(markets: DataFrame) -> tuple[DataFrame, list[date]]:
         return F.array_append(zeros(gap), entry.change)
 
     tail = zeros(len(dates) - 1 - F.element_at("entries", -1).place)
-    return series.select("coin_id", F.concat(F.flatten(F.transform("entries", after_its_gap)), tail).alias("vector")), dates
+    vector = F.concat(F.flatten(F.transform("entries", after_its_gap)), tail)
+    return series.select("coin_id", vector.alias("vector")), dates
 
 
 def similar_coins(markets: DataFrame, count: int = 5, min_moves: int = 14, tolerance: float = 0.015) -> DataFrame:
     vectors, _ = change_vectors(markets)
     active = vectors.where(F.size(F.array_remove("vector", 0.0)) >= min_moves)
     measured = active.withColumn("norm", F.aggregate("vector", F.lit(0.0), F.hypot))
-    points = measured.select(F.col("coin_id").alias("id"), F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
+    direction = F.transform("vector", lambda change: change / F.col("norm"))
+    points = measured.select(F.col("coin_id").alias("id"), direction.alias("vector"))
     return nearest_neighbours(points, count, tolerance).select(
         F.col("id").alias("coin_id"), "position", F.col("neighbour").alias("similar_coin_id"), "similarity"
     )
@@ -82,7 +89,7 @@ def similar_coins(markets: DataFrame, count: int = 5, min_moves: int = 14, toler
 def return_factors(markets: DataFrame, count: int = 3) -> DataFrame:
     """The coins are reduced to a covariance matrix of dates by dates, which is all that gets decomposed."""
     vectors, dates = change_vectors(markets)
-    matrix, size = checkpoint(vectors.select(array_to_vector("vector").alias("changes")))
+    matrix, size = materialize(vectors.select(array_to_vector("vector").alias("changes")))
     loadings = []
     if size["rows"] > 1:
         model = PCA(k=min(count, len(dates)), inputCol="changes").fit(matrix)
@@ -91,8 +98,8 @@ def return_factors(markets: DataFrame, count: int = 3) -> DataFrame:
                 leading = np.argmax(np.abs(component) >= np.abs(component).max() - NEGLIGIBLE)
                 signed = component * np.sign(component[leading])
                 loadings += [(factor, day, loading, share) for day, loading in zip(dates, signed)]
-    schema = pa.schema({"factor": pa.int32(), "date": pa.date32(), "loading": pa.float64(), "explained_share": pa.float64()})
-    return markets.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in loadings], schema))
+    rows = [dict(zip(FACTOR_SCHEMA.names, row)) for row in loadings]
+    return markets.sparkSession.createDataFrame(pa.Table.from_pylist(rows, FACTOR_SCHEMA))
 
 
 def volume_change_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinassay.models.movement import sized_closes
-from coinassay.session import checkpoint, scratch_folder
+from coinassay.session import materialize, scratch_folder
 from coinassay.sources.inputs import market_records
 
 TRAITS = ("mean_change", "change_stddev", "log_turnover")
@@ -35,7 +35,7 @@ def coin_traits(markets: DataFrame, min_days: int = 7) -> DataFrame:
 
 def cluster_coins(traits: DataFrame, centres_path: str, clusters: int = 5) -> DataFrame:
     """Add each coin's k-means ``cluster`` on standardised traits; the centres are stored in the traits' own units."""
-    traits, stats = checkpoint(
+    traits, stats = materialize(
         traits,
         **{f"mean_{name}": F.avg(name) for name in TRAITS},
         **{f"spread_{name}": F.stddev_pop(name) for name in TRAITS},

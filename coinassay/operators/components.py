@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.operators.skew import lookup
-from coinassay.session import checkpoint
+from coinassay.session import materialize
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -38,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     fingerprint = F.bit_xor(F.xxhash64("high", "low"))
-    edges, state = checkpoint(ordered.where(F.col("high") != F.col("low")).distinct(), fingerprint=fingerprint)
+    edges, state = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), fingerprint=fingerprint)
     previous = None
     while state["rows"] and state != previous:
         previous, count = state, state["rows"]
-        edges, state = checkpoint(_small_star(_large_star(edges, count), count).distinct(), fingerprint=fingerprint)
+        edges, state = materialize(_small_star(_large_star(edges, count), count).distinct(), fingerprint=fingerprint)
     return edges.toDF("node", "component")

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coinassay.functions.times import DAY, period_start
+
 # A later poll wins; within a poll, a correction has the greater record_id.
 POLL_ORDER = ("ingestion_timestamp", "record_id")
 
@@ -25,8 +27,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
 
 def on_latest_date(rows: DataFrame) -> DataFrame:
-    """The rows of the greatest ``date``, which a subquery finds within the same plan."""
-    return rows.where(F.col("date") == rows.agg(F.max("date")).scalar())
+    """The rows polled on the last UTC date.
+
+    A subquery finds its midnight, which Spark then hands to the file scan to skip older row groups.
+    """
+    last_midnight = rows.agg(period_start(F.max("ingestion_timestamp"), DAY))
+    return rows.where(F.col("ingestion_timestamp") >= last_midnight.scalar())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.operators.ranking import first_rows
-from coinassay.session import checkpoint
+from coinassay.session import materialize
 
 # Bounds on the two samples, which are all that is collected and sent to every task.
 MAX_PIVOTS = 32_768
@@ -74,12 +74,14 @@ def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, visits: int) -
     for block in (block for batch in batches for block in _blocks(batch, len(pivots))):
         scores = _pivot_scores(block, pivots)
         cells = pa.ListArray.from_arrays(np.arange(block.num_rows + 1) * visits, _best(scores, visits).ravel())
-        yield pa.record_batch({"id": block["id"], "vector": block["vector"], "home": scores.argmax(axis=1), "cells": cells})
+        homes = scores.argmax(axis=1)
+        yield pa.record_batch({"id": block["id"], "vector": block["vector"], "home": homes, "cells": cells})
 
 
 def _search_cell(visitors: pa.Table, reserve: pa.Table, count: int) -> pa.Table:
     """Each visitor's best matches among the cell's members and a reserve that makes up for a small cell."""
-    members = pa.concat_tables([visitors.filter(visitors["is_member"]).select(reserve.column_names).cast(reserve.schema), reserve])
+    residents = visitors.filter(visitors["is_member"]).select(reserve.column_names).cast(reserve.schema)
+    members = pa.concat_tables([residents, reserve])
     ids, places = np.unique(members["id"].to_numpy(), return_index=True)
     vectors = _matrix(members)[places]
     # One more than asked for, because a member finds itself.
@@ -117,9 +119,9 @@ def nearest_neighbours(points: DataFrame, count: int, tolerance: float) -> DataF
 
     The mean similarity is about ``tolerance`` below that of the true nearest neighbours, or closer.
     """
-    points, size = checkpoint(points.select("id", "vector", F.xxhash64("id").alias("salt")))
+    points, size = materialize(points.select("id", "vector", F.xxhash64("id").alias("salt")))
     if size["rows"] < 2:
-        return points.select("id", F.col("id").alias("neighbour"), F.lit(1.0).alias("similarity"), F.lit(1).alias("position")).limit(0)
+        return points.limit(0).selectExpr("id", "id AS neighbour", "1D AS similarity", "1 AS position")
     cells = min(MAX_PIVOTS, max(count + 1, math.isqrt(size["rows"])))
     sample = points.orderBy("salt", "id").limit(cells).select("id", "vector").toArrow()
     pivots, reserve = _matrix(sample), sample.slice(0, count + 1)

@@ -70,14 +70,16 @@ def ticker_rows(records: DataFrame, watched: DataFrame | None = None) -> DataFra
     rows = _with_fields(records, TICKERS, *texts, parse_integer("record.count").alias("trade_count"))
     if watched is None:
         return rows.where(is_dollar_pair("symbol"))
-    return lookup(rows, watched.select("symbol").distinct(), ["symbol"], ["record_id", "position"], "inner")
+    wanted = watched.select("symbol").distinct()
+    return lookup(rows, wanted, ["symbol"], ["record_id", "position"], "inner", table_rows=watched.count())
 
 
 def global_rows(records: DataFrame) -> DataFrame:
     """Unpacked market summaries as raw rows. A headline figure that is missing or junk is 0."""
     data = F.col("record.data")
     figures = []
-    for name, text in (("total_market_cap_usd", data.total_market_cap.usd), ("total_volume_usd", data.total_volume.usd)):
+    totals = {"total_market_cap_usd": data.total_market_cap.usd, "total_volume_usd": data.total_volume.usd}
+    for name, text in totals.items():
         number = parse_number(text)
         figures += [or_zero(number).alias(name), F.when(number.isNull(), "0").otherwise(text).alias(f"{name}_text")]
     active = data.active_cryptocurrencies
@@ -122,7 +124,7 @@ def load_feed(lake: Lake, feed: Feed, payloads: DataFrame, watched: DataFrame |
 
     The JSON is parsed once for both. Only the dates for which there are records are replaced.
     """
-    screened = screen(payloads, feed).withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))).persist()
+    screened = screen(payloads, feed).persist()
     try:
         written, _ = in_parallel(
             lake.spark,

@@ -14,7 +14,7 @@ from coinassay.operators.timeline import earlier_count, equal_runs, later_min, w
 from coinassay.plans.gold import sentiment_measures
 from coinassay.plans.silver import clean_prices, last_prices
 from coinassay.records import priced_listings
-from coinassay.session import checkpoint
+from coinassay.session import materialize
 from coinassay.storage.lake import Lake
 from coinassay.storage.runs import Progress
 from coinassay.storage.tables import Written
@@ -87,8 +87,10 @@ def identity_periods(sightings: DataFrame) -> DataFrame:
     """Number the periods in which each coin kept one symbol and name. They neither overlap nor leave gaps."""
     corrected = latest_per_key(sightings, ["coin_id", "ingestion_timestamp"], ["record_id"])
     runs = equal_runs(corrected, ["coin_id"], ["symbol", "name"], ["ingestion_timestamp"])
-    starts, _ = checkpoint(runs.select("coin_id", "symbol", "name", F.col("first_at").alias("valid_from")))
-    periods = with_running(starts, ["coin_id"], ["valid_from"], earlier=earlier_count(), valid_to=later_min("valid_from"))
+    starts, _ = materialize(runs.select("coin_id", "symbol", "name", F.col("first_at").alias("valid_from")))
+    periods = with_running(
+        starts, ["coin_id"], ["valid_from"], earlier=earlier_count(), valid_to=later_min("valid_from")
+    )
     return periods.withColumns({"version": (F.col("earlier") + 1).cast("int"), "is_current": F.isnull("valid_to")})
 
 
@@ -115,7 +117,8 @@ def merge_identities(lake: Lake, batch: DataFrame, batch_id: int) -> int | None:
     settled = (
         lake.identity_history.read()
         .where(F.col("valid_from") < midnight(since))
-        .select("coin_id", "symbol", "name", F.col("valid_from").alias("ingestion_timestamp"), F.lit(0).alias("record_id"))
+        .select("coin_id", "symbol", "name", F.col("valid_from").alias("ingestion_timestamp"))
+        .withColumn("record_id", F.lit(0))
     )
     recent = lake.identity_sightings.read(DateRange(first=since)).drop("date", "batch_id")
     return lake.identity_history.replace(identity_periods(recent.unionByName(settled)))

@@ -99,7 +99,8 @@ def run_silver(lake: Lake, dates: DateRange = ALL_DATES, history: str | None = N
     spark, raw_markets, raw_tickers = lake.spark, None, None
     if history:
         inside = dates.covers("ingestion_timestamp")
-        raw_markets, raw_tickers = market_records(spark, history).where(inside), ticker_records(spark, history).where(inside)
+        raw_markets = market_records(spark, history).where(inside)
+        raw_tickers = ticker_records(spark, history).where(inside)
     prices, tickers = in_parallel(
         spark, lambda: load_prices(lake, dates, raw_markets), lambda: load_tickers(lake, dates, raw_tickers)
     )

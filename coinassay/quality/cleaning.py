@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinassay.functions.numbers import finite, parse_number
+from coinassay.functions.numbers import finite, parse_number, percent
 from coinassay.functions.times import utc_date
 from coinassay.records import LISTING_NUMBERS, priced_listings, quotes
 from coinassay.sources.inputs import market_records, ticker_records
@@ -79,7 +79,8 @@ def check_clean_rows(markets: DataFrame, tickers: DataFrame) -> DataFrame:
 
 def feed_freshness(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     late = (utc_date("landed_at") > utc_date("ingestion_timestamp")).alias("late")
-    records = _both_feeds(markets, tickers, late).select("feed", "date", "record_id", "late", (F.col("price") > 0).alias("priced"))
+    priced = (F.col("price") > 0).alias("priced")
+    records = _both_feeds(markets, tickers, late).select("feed", "date", "record_id", "late", priced)
     counts = (
         records.distinct()
         .groupBy("feed", "date")
@@ -105,6 +106,18 @@ def feed_freshness(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
+def landing_delays(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    days_late = F.datediff(utc_date("landed_at"), utc_date("ingestion_timestamp")).alias("days_late")
+    counts = (
+        _both_feeds(markets, tickers, days_late)
+        .groupBy("feed", "days_late")
+        .agg(F.count_distinct("record_id").alias("records"), F.count_distinct("date").alias("dates"))
+    )
+    feed = Window.partitionBy("feed")
+    landed = F.sum("records").over(feed.orderBy("days_late"))
+    return counts.withColumn("landed_by_then_pct", percent(landed, F.sum("records").over(feed)))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row per feed and day: dropped for its price, kept, imputed or repeated."""
     return audit_cleaning(market_records(spark, data_dir), ticker_records(spark, data_dir))
@@ -118,3 +131,8 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feed and calendar day: what came, what came late, and how old the served snapshot was."""
     return feed_freshness(market_records(spark, data_dir), ticker_records(spark, data_dir))
+
+
+def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their poll records land, which tells how long a stored date may still change."""
+    return landing_delays(market_records(spark, data_dir), ticker_records(spark, data_dir))

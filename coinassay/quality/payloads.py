@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinassay.functions.numbers import parse_number
+from coinassay.functions.numbers import parse_number, percent
 from coinassay.functions.times import ALL_DATES, DateRange, utc_date
 from coinassay.operators.frames import union_all
-from coinassay.session import checkpoint, in_parallel
+from coinassay.session import in_parallel, materialize
 from coinassay.sources.feeds import FEEDS, GLOBAL, MARKETS, TICKERS, Feed
 from coinassay.sources.payloads import read_payloads, rejects, screen, with_document
 from coinassay.storage.lake import Lake
@@ -45,6 +45,35 @@ def quarantine_report(lake: Lake) -> DataFrame:
     return stored.select("feed", "payload_id", "run_at", "http_status", "reason", F.length("body").alias("body_chars"))
 
 
+def run_completeness(payloads: dict[Feed, DataFrame]) -> DataFrame:
+    """One row per run of a paged feed. A page counts as answered if any try brought a usable array."""
+    pages = union_all(
+        screen(rows, feed).select(
+            F.lit(feed.name).alias("feed"), "run_at", "page", F.array_size(F.array_compact("records")).alias("records")
+        )
+        for feed, rows in payloads.items()
+    )
+    runs = (
+        pages.groupBy("feed", "run_at", "page")
+        .agg(F.count("*").alias("tries"), F.max("records").alias("records"))
+        .groupBy("feed", "run_at")
+        .agg(
+            F.count("*").alias("pages"),
+            F.count_if(F.isnull("records")).alias("failed_pages"),
+            F.sum(F.col("tries") - 1).alias("retries"),
+            F.zeroifnull(F.sum("records")).alias("records"),
+        )
+    )
+    same_date = Window.partitionBy("feed", utc_date("run_at"))
+    last_with_records = F.max(F.when(F.col("records") > 0, F.col("run_at"))).over(same_date)
+    return runs.withColumns(
+        {
+            "is_last_with_records": F.col("run_at").eqNullSafe(last_with_records),
+            "share_of_fullest_pct": percent("records", F.max("records").over(same_date)),
+        }
+    )
+
+
 def _record_shapes(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Count each date's records by their structure, keeping one ``example`` of each."""
     documents = with_document(payloads, "array<variant>")
@@ -85,7 +114,7 @@ def field_census(payloads: dict[Feed, DataFrame]) -> DataFrame:
             F.col("member").alias("value"),
             F.schema_of_variant("member").alias("kind"),
         )
-        fields, found = checkpoint(fields.withColumn("json_type", json_type), nested=F.count_if(is_object))
+        fields, found = materialize(fields.withColumn("json_type", json_type), nested=F.count_if(is_object))
         levels.append(fields.where(~is_object).drop("value", "kind"))
         if not found["nested"]:
             break
@@ -116,6 +145,14 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_report(lake)
 
 
+def feed_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each run of the two paged feeds was.
+
+    A date keeps only its last run with records, so a rerun that lost pages silently replaces a full one.
+    """
+    return run_completeness({feed: read_payloads(spark, data_dir, feed) for feed in (MARKETS, TICKERS)})
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the two list feeds sent each day, and which of them were new."""
     return field_census({feed: read_payloads(spark, data_dir, feed) for feed in (MARKETS, TICKERS)})

@@ -1,7 +1,9 @@
 -- uses: priced_quotes
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ingestion_timestamp, record_id) AS place,
-           row_number() OVER (PARTITION BY symbol, exchange_price_usd ORDER BY ingestion_timestamp, record_id) AS repeat,
+           row_number() OVER (
+               PARTITION BY symbol, exchange_price_usd ORDER BY ingestion_timestamp, record_id
+           ) AS repeat,
            count(*) OVER (PARTITION BY symbol) AS places
     FROM priced_quotes
 )

@@ -9,7 +9,7 @@ from coinassay.functions.numbers import or_zero, percent, positive
 from coinassay.operators.components import connected_components
 from coinassay.operators.skew import lookup
 from coinassay.records import daily_closes, quotes
-from coinassay.session import checkpoint
+from coinassay.session import materialize
 from coinassay.sources.inputs import market_records, ticker_records
 
 
@@ -68,7 +68,8 @@ def match_coverage(markets: DataFrame, tickers: DataFrame) -> DataFrame:
 
 def alias_groups(markets: DataFrame) -> DataFrame:
     """Each coin is linked to the smallest coin of each of its symbols, never to all the others."""
-    carried, size = checkpoint(markets.select(F.col("id").alias("coin_id"), F.upper("symbol").alias("symbol")).distinct())
+    sightings = markets.select(F.col("id").alias("coin_id"), F.upper("symbol").alias("symbol"))
+    carried, size = materialize(sightings.distinct())
     named = carried.where(F.isnotnull("symbol"))
     anchors = named.groupBy("symbol").agg(F.min("coin_id").alias("anchor"))
     links = lookup(named, anchors, ["symbol"], ["coin_id"], "inner", table_rows=size["rows"])

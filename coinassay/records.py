@@ -99,7 +99,8 @@ def by_day(key: str = "coin_id"):
 def with_log_return(closes: DataFrame) -> DataFrame:
     """Add ``log_return`` over the calendar day before; it is null if the coin has no close on that day."""
     follows = F.datediff("date", F.lag("date").over(by_day())) == 1
-    return closes.withColumn("log_return", F.when(follows, F.ln(F.col("price_usd") / F.lag("price_usd").over(by_day()))))
+    log_return = F.ln(F.col("price_usd") / F.lag("price_usd").over(by_day()))
+    return closes.withColumn("log_return", F.when(follows, log_return))
 
 
 def date_steps(rows: DataFrame) -> DataFrame:

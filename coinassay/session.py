@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,15 +43,16 @@ def shared_folder(spark: SparkSession) -> str:
     the process.
     """
     context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(named or _local_folder(context.master))
-    return named or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return _local_folder()
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} can reach")
+@cache
+def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="coinassay-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return f"file:{folder}"
@@ -58,19 +60,21 @@ def _local_folder(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Store ``rows`` in the shared folder, so that they survive lost executors and start a new plan.
+def materialize(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` to the shared folder and read them back, so they survive lost executors.
 
-    Also returns the row count, as ``rows``, and any other aggregates, all measured by the same job.
+    Unlike a checkpoint, the table starts a new plan with its true size; an inherited estimate would be
+    squared by every self-join of a loop. Also returns the row count, as ``rows``, and any other
+    aggregates, all measured by the writing job.
     """
-    shared_folder(rows.sparkSession)
-    observation = Observation()
+    spark, observation = rows.sparkSession, Observation()
+    path = scratch_folder(spark, "rows")
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = rows.observe(observation, F.count("*").alias("rows"), *named).checkpoint()
-    return stored, observation.get
+    rows.observe(observation, F.count("*").alias("rows"), *named).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
 
 
 def in_parallel(spark: SparkSession, *calls: Callable[[], T]) -> list[T]:

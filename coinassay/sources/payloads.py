@@ -45,7 +45,8 @@ def screen(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Parse every payload once, adding its records and the ``reason`` why it is faulty, if it is.
 
     ``records`` holds the declared fields of each element, or null for one that is no object;
-    ``record_texts`` holds the same elements as JSON, undeclared fields included.
+    ``record_texts`` holds the same elements as JSON, undeclared fields included. Only a faulty payload
+    keeps its ``body``.
     """
     if feed.answers_with_list:
         records = F.try_variant_get("parsed", "$[0]", f"array<{feed.record_type}>")
@@ -61,9 +62,9 @@ def screen(payloads: DataFrame, feed: Feed) -> DataFrame:
         .when(F.exists("records", F.isnull), "bad_elements")
     )
     unpacked = _parse(payloads).withColumns({"records": records, "record_texts": texts})
-    return unpacked.select(
-        "payload_id", "run_at", "http_status", "body", "records", "record_texts", reason.alias("reason")
-    )
+    # A sound body lives on in its records; dropping it here keeps it out of caches.
+    faulty_body = F.when(F.isnotnull("reason"), F.col("body"))
+    return unpacked.withColumn("reason", reason).withColumn("body", faulty_body).drop("parsed")
 
 
 def unpack(screened: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -14,6 +15,8 @@ from pyspark.sql.types import DateType, StructType
 from coinassay.functions.times import ALL_DATES, EPOCH
 from coinassay.storage import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -109,6 +112,7 @@ class DatedTable(Table):
         for day, folder in self._folders() if covering else ():
             if day in covering and day not in written.dates:
                 self.empty().drop(*self.partition_by).write.format(self.file_format).mode("overwrite").save(folder)
+        log.info("Wrote %d rows on %d dates to %s", written.rows, len(written.dates), self.path)
         return written
 
 
@@ -147,4 +151,6 @@ class SnapshotTable(Table):
         counted = rows.to(self.schema).observe(observation, F.count("*").alias("rows"))
         counted.write.format(self.file_format).mode("overwrite").save(self._folder(version))
         files.write_text(self.spark, f"{self._folder(version)}/{self.MARKER}")
-        return observation.get["rows"]
+        count = observation.get["rows"]
+        log.info("Published %d rows as version %d of %s", count, version, self.path)
+        return count

@@ -30,9 +30,10 @@ class LiveDiscrepancy(RevisedByDate):
 
     def compute(self, rows: DataFrame) -> DataFrame:
         hour = ["symbol", "hour_start"]
-        means = rows.distinct().groupBy("coin_id", *hour).agg(F.avg("price").alias("price_usd"), F.count("*").alias("quotes"))
+        groups = rows.distinct().groupBy("coin_id", *hour)
+        means = groups.agg(F.avg("price").alias("price_usd"), F.count("*").alias("quotes"))
         listed = means.where(F.isnotnull("coin_id")).drop("quotes")
-        traded = means.where(F.isnull("coin_id")).select(*hour, "quotes", F.col("price_usd").alias("exchange_price_usd"))
+        traded = means.where(F.isnull("coin_id")).drop("coin_id").withColumnRenamed("price_usd", "exchange_price_usd")
         return lookup(listed, traded, hour, ["coin_id"]).withColumns(
             {
                 "quotes": F.zeroifnull("quotes"),

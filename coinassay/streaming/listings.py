@@ -44,7 +44,7 @@ class LiveTopCoins(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.coins = SnapshotTable(spark, f"{root}/coins", f"{_COIN}, ingestion_timestamp timestamp, record_id bigint, date date")
+        self.coins = SnapshotTable(spark, f"{root}/coins", f"{_COIN}, ingestion_timestamp timestamp, record_id bigint")
         self.table = SnapshotTable(spark, f"{root}/table", f"rank int, {_COIN}, ingestion_timestamp timestamp")
 
     def prepare(self, markets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import rise_pct
-from coinassay.functions.times import HOUR, in_micros, micros_between, period_number, utc_date
+from coinassay.functions.times import HOUR, in_micros, micros_between, period_number, period_start, utc_date
 from coinassay.operators.frames import POLL_ORDER
 from coinassay.operators.timeline import earlier_max, with_running
 from coinassay.plans.bronze import ticker_rows
@@ -37,7 +37,7 @@ class LiveTickers(LiveTable):
         self.quarantine = BatchLog(spark, f"{root}/quarantine", QUARANTINE, "ingestion_date")
 
     def prepare(self, payloads: DataFrame) -> DataFrame:
-        return screen(payloads, TICKERS).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+        return screen(payloads, TICKERS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -67,15 +67,18 @@ class LiveVolatility(RevisedByDate):
     def compute(self, rows: DataFrame) -> DataFrame:
         # Quotes are summed per six hours first, so it is the sums that get copied into four windows.
         price = F.col("exchange_price_usd")
-        pane_start = F.timestamp_micros(period_number("ingestion_timestamp", 6 * HOUR) * (6 * HOUR))
         panes = (
             rows.distinct()
-            .groupBy("symbol", pane_start.alias("pane_start"))
+            .groupBy("symbol", period_start("ingestion_timestamp", 6 * HOUR).alias("pane_start"))
             .agg(F.count("*").alias("quotes"), F.max(price).alias("max_price"), F.min(price).alias("min_price"))
         )
         return (
             panes.groupBy("symbol", F.window("pane_start", "24 hours", "6 hours"))
-            .agg(F.sum("quotes").alias("quotes"), F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"))
+            .agg(
+                F.sum("quotes").alias("quotes"),
+                F.max("max_price").alias("max_price"),
+                F.min("min_price").alias("min_price"),
+            )
             .withColumns(
                 {
                     "window_start": F.col("window.start"),
@@ -110,7 +113,8 @@ class LiveJumpAlerts(RevisedByDate):
         polls = rows.withColumnRenamed("exchange_price_usd", "price").distinct()
         return (
             with_running(polls, ["symbol"], previous=earlier_max(F.struct(*POLL_ORDER, "price")))
-            .withColumns({"previous_at": F.col("previous.ingestion_timestamp"), "previous_price": F.col("previous.price")})
+            .withColumn("previous_at", F.col("previous.ingestion_timestamp"))
+            .withColumn("previous_price", F.col("previous.price"))
             .withColumn("move_pct", rise_pct("previous_price", "price"))
             .where(micros_between("previous_at", "ingestion_timestamp") <= in_micros(self.within))
             .where(F.abs("move_pct") > self.threshold_pct)
@@ -125,13 +129,13 @@ class LiveFeedSessions(LiveTable):
     def __init__(self, spark: SparkSession, root: str, max_silence: timedelta = timedelta(hours=25)) -> None:
         super().__init__(spark, root)
         self.max_silence = in_micros(max_silence)
-        self.log = BatchLog(spark, f"{root}/log", "symbol string, ingestion_timestamp timestamp, record_id bigint, date date")
+        self.log = BatchLog(spark, f"{root}/log", QUOTE_LOG)
         self.table = SnapshotTable(
             spark, f"{root}/table", "symbol string, first_quote_at timestamp, last_quote_at timestamp, quotes bigint"
         )
 
     def prepare(self, tickers: DataFrame) -> DataFrame:
-        return quotes(tickers, "date").drop("exchange_price_usd")
+        return quotes(tickers, "date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Counts are added up, so a batch that was already published must not be merged again.

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,3 +82,46 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     wrong = [pair for pair in zip(tuples(actual), tuples(expected)) if not all(map(_same, *pair))]
     assert not wrong, f"{len(wrong)} of {actual.num_rows} rows differ; first actual and expected: {wrong[0]}"
+
+
+def side_by_side(request, jobs: Mapping[str, Callable], *arguments) -> Iterator[dict[str, Future]]:
+    """Start the jobs that the selected tests of a module name, several at a time, as each is mostly waiting."""
+    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected if "name" in item.callspec.params)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(lambda job: job(*arguments).toArrow(), jobs[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def file_stamps(folder: str | Path) -> dict[str, int]:
+    """The data files under a folder, each with the time at which it was written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).glob("**/part-*")}
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A DataFrame from tuples, or from dictionaries that leave out the null columns."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
+def listing(record_id: int, coin: str, when: str, price: float | None = 1.0, **more) -> dict:
+    """A market record that landed when it was polled, unless ``more`` says otherwise."""
+    fields = {"record_id": record_id, "id": coin, "symbol": coin, "name": coin.title(), "current_price": price}
+    return fields | {"ingestion_timestamp": at(when), "landed_at": at(when), "source": "markets"} | more
+
+
+def ticker(record_id: int, pair: str, when: str, price: object = 1, **more) -> dict:
+    """A ticker record that landed when it was polled, unless ``more`` says otherwise."""
+    fields = {"record_id": record_id, "symbol": pair, "last_price": str(price)}
+    return fields | {"ingestion_timestamp": at(when), "landed_at": at(when), "source": "ticker_24h"} | more
+
+
+def payload(payload_id: int, when: str, body: object, http_status: int | None = 200) -> dict:
+    """A landed response. A body that is not text or null is written as JSON."""
+    text = body if body is None or isinstance(body, str) else json.dumps(body)
+    return {"payload_id": payload_id, "run_at": at(when), "page": 1, "http_status": http_status, "body": text}
+
+
+def input_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    return frame(spark, INPUT_SCHEMAS[table], rows)
