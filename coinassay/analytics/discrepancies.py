@@ -11,31 +11,37 @@ from coinassay.functions.market import price_diff_pct
 from coinassay.functions.numbers import is_positive, percent
 from coinassay.functions.times import in_micros, micros_between
 from coinassay.operators.frames import latest_per_key
-from coinassay.operators.skew import lookup
-from coinassay.operators.timeline import earlier_max, later_min, with_running
-from coinassay.records import daily_closes, last_quotes, priced_listings, quotes
+from coinassay.operators.skew import HotKeys, hot_keys_by, lookup
+from coinassay.operators.timeline import Timeline, earlier_max, following, previous
+from coinassay.records import daily_closes, hot_symbols, last_quotes, priced_listings, quote_keys, quotes
 from coinassay.sources.inputs import market_records, ticker_records
 
 THRESHOLD_PCT = 1.0
+INSTANT = ("symbol", "ingestion_timestamp")
 
 
 def hourly_comparisons(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each coin's last price of every clock hour beside that hour's last quote, where there is one."""
     listed = latest_per_key(priced_listings(markets, "symbol", "hour_start"), ["coin_id", "hour_start"])
-    matched = lookup(listed, last_quotes(tickers, "hour_start"), ["symbol", "hour_start"], ["coin_id"], "inner")
+    quoted, hot = last_quotes(tickers, "hour_start"), hot_symbols(markets, "hour_start")
+    matched = lookup(listed, quoted, ["symbol", "hour_start"], ["coin_id"], "inner", hot=hot)
     return matched.select(
         "coin_id", "hour_start", "symbol", "price_usd", "exchange_price_usd", price_diff_pct().alias("price_diff_pct")
     )
 
 
 def flag_discrepancies(comparisons: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
+    """The comparisons whose gap exceeds the threshold, with the source on which the coin is cheaper."""
     gap = F.col("price_diff_pct")
     flagged = comparisons.where(F.abs(gap) > threshold_pct)
     return flagged.withColumn("cheaper_on", F.when(gap > 0, "exchange").otherwise("listing"))
 
 
 def lasting_gaps(comparisons: DataFrame, threshold_pct: float = THRESHOLD_PCT, min_length: int = 2) -> DataFrame:
-    """A coin has at most one comparison per hour, which bounds the window over it."""
+    """The stretches of a coin's comparisons that exceed the threshold on the same side.
+
+    A coin has at most one comparison per hour, which bounds the window over it.
+    """
     gap, side = F.col("price_diff_pct"), F.col("side")
     in_order = Window.partitionBy("coin_id").orderBy("hour_start")
     return (
@@ -55,52 +61,60 @@ def lasting_gaps(comparisons: DataFrame, threshold_pct: float = THRESHOLD_PCT, m
     )
 
 
-def nearest_quotes(markets: DataFrame, tickers: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
-    """An as-of join in both directions, without pairing a poll with every quote around it.
-
-    The times of both sources are merged into one line per symbol, with one row per instant. Each
-    instant takes the closer of the quotes before and after it, and the polls then look theirs up.
-    """
-    polls = priced_listings(markets, "symbol").distinct()
-    instant = ["symbol", "ingestion_timestamp"]
+def _with_nearest_quote(polls: DataFrame, quoted: DataFrame, hot: HotKeys, within: timedelta) -> DataFrame:
+    """Merge both sources into one line per symbol, on which each poll takes the closer of the quotes around it."""
     quote = F.struct(
         F.col("ingestion_timestamp").alias("quote_time"),
         F.col("record_id").alias("quote_record_id"),
         "exchange_price_usd",
     )
-    asked = polls.where(F.isnotnull("symbol")).select(*instant, F.lit(True).alias("asked"))
-    line = (
-        quotes(tickers)
-        .select(*instant, quote.alias("quote"))
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*instant)
-        .agg(F.max("quote").alias("quote"), F.max("asked").alias("asked"))
-    )
-    around = with_running(
-        line, ["symbol"], ["ingestion_timestamp"], before=earlier_max("quote"), after=later_min("quote")
+    both = polls.unionByName(quoted.select(*INSTANT, "record_id", quote.alias("quote")), allowMissingColumns=True)
+    # Within an instant the quotes come first, the latest correction at their head.
+    tie_breaks = {"is_poll": F.isnull("quote"), "latest_first": F.bitwise_not("record_id")}
+    line = Timeline(both.withColumns(tie_breaks), ["symbol"], hot, ["ingestion_timestamp", *tie_breaks])
+    around = line.with_running(
+        before=earlier_max("quote"),
+        after=following("quote"),
+        poll_before=previous(F.when(F.col("is_poll"), F.col("record_id"))),
     )
     back = micros_between("before.quote_time", "ingestion_timestamp")
     ahead = micros_between("ingestion_timestamp", "after.quote_time")
     nearest = F.coalesce(
-        "quote",
         F.when(back <= F.least(ahead, F.lit(in_micros(within))), F.col("before")),
         F.when(ahead <= in_micros(within), F.col("after")),
     )
-    answers = around.where("asked").select(*instant, nearest.alias("nearest")).select(*instant, "nearest.*")
-    return lookup(polls, answers, instant, ["record_id"]).select(
+    first_deliveries = around.where(F.col("is_poll") & ~F.col("poll_before").eqNullSafe(F.col("record_id")))
+    return first_deliveries.select(*polls.columns, nearest.alias("nearest"))
+
+
+def nearest_quotes(markets: DataFrame, tickers: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
+    """An as-of join in both directions, without pairing a poll with every quote around it."""
+    polls, quoted = priced_listings(markets, "symbol"), quotes(tickers).where(F.isnotnull("symbol"))
+    hot, crowded = hot_keys_by(polls.select(*INSTANT).union(quote_keys(tickers)), ["symbol"], INSTANT)
+    if crowded:
+        # Slicing by time cannot divide an instant, so one row stands in for all its polls, which then look it up.
+        instants = polls.select(*INSTANT).distinct().withColumn("record_id", F.lit(0))
+        answers = _with_nearest_quote(instants, latest_per_key(quoted, INSTANT), hot, within).drop("record_id")
+        answered = lookup(polls.distinct(), answers, INSTANT, ["record_id"], hot=crowded)
+    else:
+        answered = _with_nearest_quote(polls, quoted, hot, within)
+    return answered.select(
         "record_id",
         "coin_id",
         "ingestion_timestamp",
         "price_usd",
-        "quote_record_id",
-        "quote_time",
-        "exchange_price_usd",
-        price_diff_pct().alias("price_diff_pct"),
+        "nearest.quote_record_id",
+        "nearest.quote_time",
+        "nearest.exchange_price_usd",
+        price_diff_pct(quoted="nearest.exchange_price_usd").alias("price_diff_pct"),
     )
 
 
 def exchange_turnover(markets: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Where coins share a symbol, the pair's turnover is set against the coin priced closest to it."""
+    """Each pair's daily turnover in dollars beside the turnover that the listing reports for its coin.
+
+    Where coins share a symbol, the pair is set against the coin priced closest to it.
+    """
     closes = daily_closes(markets, "symbol", "total_volume").where(is_positive("total_volume"))
     traded = last_quotes(tickers, "date", "exchange_volume_24h").where(F.col("exchange_volume_24h") >= 0)
     distance = F.abs(F.ln(F.col("price_usd") / F.col("exchange_price_usd")))
@@ -110,7 +124,7 @@ def exchange_turnover(markets: DataFrame, tickers: DataFrame) -> DataFrame:
         (F.col("exchange_volume_24h") * F.col("exchange_price_usd")).alias("exchange_volume_usd"),
     )
     return (
-        lookup(closes, traded, ["symbol", "date"], ["coin_id"], "inner")
+        lookup(closes, traded, ["symbol", "date"], ["coin_id"], "inner", hot=hot_symbols(markets, "date"))
         .groupBy("date", "symbol")
         .agg(F.min_by(coin, F.struct(distance, "coin_id")).alias("coin"))
         .select("date", "symbol", "coin.*")

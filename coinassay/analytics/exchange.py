@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import DOLLAR_ASSET
 from coinassay.functions.numbers import percent
 from coinassay.operators.frames import POLL_ORDER, latest_per_key, union_all
-from coinassay.operators.skew import heavy_keys, lookup
+from coinassay.operators.skew import hot_keys, hot_keys_by, lookup
 from coinassay.records import quotes
 from coinassay.session import materialize
 from coinassay.sources.inputs import read_input, ticker_records
@@ -41,17 +41,18 @@ def _both_directions() -> Column:
 
 
 def triangle_gaps(tickers: DataFrame, pairs: DataFrame, threshold_pct: float = 0.5) -> DataFrame:
+    """The cross pairs and hours in which the price is off the ratio of the two USDT prices by over the threshold."""
     prices, size = materialize(pair_prices(tickers, "hour_start"))
     cross_pairs = pairs.where((F.col("base_asset") != DOLLAR_ASSET) & (F.col("quote_asset") != DOLLAR_ASSET))
     direct = prices.withColumnRenamed("price", "direct_price").join(cross_pairs, "symbol")
+    sides = {side: [f"{side}_asset", "hour_start"] for side in ("base", "quote")}
     in_dollars = prices.where(F.col("symbol").endswith(DOLLAR_ASSET)).select(
         F.left("symbol", F.length("symbol") - len(DOLLAR_ASSET)), "hour_start", "price"
     )
     legs = direct
-    for side in ("base", "quote"):
-        keys = [f"{side}_asset", "hour_start"]
+    for (side, keys), hot in zip(sides.items(), hot_keys_by(direct, *sides.values(), size=size["rows"])):
         leg = in_dollars.toDF(*keys, f"{side}_price")
-        legs = lookup(legs, leg, keys, ["symbol"], "inner", heavy=heavy_keys(direct, keys), table_rows=size["rows"])
+        legs = lookup(legs, leg, keys, ["symbol"], "inner", hot=hot, table_rows=size["rows"])
     implied = F.col("base_price") / F.col("quote_price")
     return legs.select(
         "symbol",
@@ -65,10 +66,13 @@ def triangle_gaps(tickers: DataFrame, pairs: DataFrame, threshold_pct: float = 0
 
 
 def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
-    """A breadth-first search outward from USDT, one stored level per hop, until a level is empty."""
+    """Every asset's number of hops to USDT, the pair of the first hop and the price along that route.
+
+    This is a breadth-first search outward from USDT, one stored level per hop, until a level is empty.
+    """
     usable = _trading(pairs).join(pair_prices(tickers), "symbol")
-    links, _ = materialize(usable.select("symbol", "price", _both_directions()))
-    heavy = heavy_keys(links, ["neighbour"])
+    links, size = materialize(usable.select("symbol", "price", _both_directions()))
+    hubs = hot_keys(links, ["neighbour"], size["rows"])
     origin = pairs.sparkSession.range(1).select(
         F.lit(DOLLAR_ASSET).alias("asset"),
         F.lit(0).alias("hops"),
@@ -80,7 +84,7 @@ def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     while level_size:
         hops = len(levels)
         frontier = levels[-1].select(F.col("asset").alias("neighbour"), "price_usdt")
-        offers = lookup(links, frontier, ["neighbour"], ["symbol"], "inner", heavy=heavy, table_rows=level_size).select(
+        offers = lookup(links, frontier, ["neighbour"], ["symbol"], "inner", hot=hubs, table_rows=level_size).select(
             "asset", F.lit(hops), "symbol", F.when(F.col("is_base"), known * price).otherwise(known / price)
         )
         # Links go both ways, so an asset that was reached before lies in one of the last two levels.
@@ -136,7 +140,7 @@ def profitable_cycles(tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1
         )
     )
     place = ["hour_start", "asset"]
-    heavy = heavy_keys(trades, place)
+    hubs = hot_keys(trades, place, size["rows"])
     paths = trades.select(*place).distinct().withColumns(
         {
             "gain": F.lit(0.0),
@@ -148,7 +152,7 @@ def profitable_cycles(tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1
     )
     moving, cycles = size["rows"], []
     while True:
-        steps = lookup(trades, paths.where("NOT settled"), place, ["symbol"], "inner", heavy=heavy, table_rows=moving)
+        steps = lookup(trades, paths.where("NOT settled"), place, ["symbol"], "inner", hot=hubs, table_rows=moving)
         steps = steps.withColumn("next_gain", F.col("gain") + F.col("log_rate"))
         cycles.append(_close_cycles(steps))
         longer = steps.where(~F.array_contains("assets", F.col("neighbour"))).select(

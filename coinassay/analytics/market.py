@@ -1,22 +1,23 @@
 """The market as a whole, day by day.
 
 Every job starts from the daily closes. A date can hold any number of coins, so nothing here sorts a
-date in one task; windows without a partition only ever see one row per date.
+large date in one task; windows without a partition only ever see one row per date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import volatility_pct
 from coinassay.functions.numbers import correlation, finite, is_positive, or_zero, percent, positive, whole_units
 from coinassay.functions.times import utc_date
 from coinassay.operators.frames import POLL_ORDER, latest_per_key
-from coinassay.operators.ranking import first_rows, ladder_median, value_ladder, with_rank, with_top_rank
+from coinassay.operators.ranking import first_rows, medians, with_standing, with_top_rank
 from coinassay.operators.skew import lookup
 from coinassay.plans.gold import TOP_COINS
-from coinassay.records import by_day, daily_closes, date_steps, last_quotes
+from coinassay.records import by_day, daily_closes, date_steps, hot_symbols, last_quotes
+from coinassay.session import materialize
 from coinassay.sources.inputs import market_records, ticker_records
 
 UNIVERSE_SIZE = 100
@@ -24,6 +25,7 @@ HORIZONS = ("1h", "24h", "7d")
 
 
 def tracked_universe(markets: DataFrame, size: int = UNIVERSE_SIZE) -> DataFrame:
+    """Each date's ``size`` largest coins by their last poll, whatever its price."""
     polls = markets.select(
         utc_date("ingestion_timestamp").alias("date"),
         F.col("id").alias("coin_id"),
@@ -38,9 +40,11 @@ def tracked_universe(markets: DataFrame, size: int = UNIVERSE_SIZE) -> DataFrame
 
 
 def most_volatile_coins(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each date's coin with the widest range in its last quote, and how many coins had a range."""
     ranges = last_quotes(tickers, "date", "high_24h", "low_24h")
     ranges = ranges.select("symbol", "date", volatility_pct().alias("volatility_pct")).dropna()
-    matches = lookup(daily_closes(markets, "symbol", "name"), ranges, ["symbol", "date"], ["coin_id"], "inner")
+    closes = daily_closes(markets, "symbol", "name")
+    matches = lookup(closes, ranges, ["symbol", "date"], ["coin_id"], "inner", hot=hot_symbols(markets, "date"))
     widest_first = F.struct(-F.col("volatility_pct"), "coin_id")
     winner = F.min_by(F.struct("coin_id", "symbol", "name", "volatility_pct"), widest_first)
     per_date = matches.groupBy("date").agg(winner.alias("winner"), F.count("*").alias("coins_compared"))
@@ -48,41 +52,39 @@ def most_volatile_coins(markets: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def market_breadth(markets: DataFrame) -> DataFrame:
+    """Per date and horizon: the shares of rising, falling and flat coins, the median change and the net advances."""
     closes = daily_closes(markets, *[f"change_{span}" for span in HORIZONS])
-    changes = closes.unpivot("date", [or_zero(f"change_{span}").alias(span) for span in HORIZONS], "horizon", "change")
-
-    def coins(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("ties")).otherwise(0))
-
-    change = F.col("change")
-    days = (
-        value_ladder(changes, "change", ["date", "horizon"])
-        .groupBy("date", "horizon")
-        .agg(
-            F.sum("ties").alias("coins"),
-            coins(change > 0).alias("up"),
-            coins(change < 0).alias("down"),
-            coins(change == 0).alias("flat"),
-            ladder_median("change").alias("median_change_pct"),
-        )
+    spans = [or_zero(f"change_{span}").alias(span) for span in HORIZONS]
+    stored, size = materialize(closes.select("date", "coin_id", *spans))
+    changes = stored.unpivot(["date", "coin_id"], list(HORIZONS), "horizon", "change")
+    change, series = F.col("change"), ["date", "horizon"]
+    sides = {"up": change > 0, "down": change < 0, "flat": change == 0}
+    counts = changes.groupBy(*series).agg(
+        F.count("*").alias("coins"), *[F.count_if(condition).alias(side) for side, condition in sides.items()]
     )
+    days = counts.join(medians(changes, "change", ["coin_id"], series, size["rows"]), series)
     so_far = Window.partitionBy("horizon").orderBy("date")
     return days.select(
-        "date",
-        "horizon",
+        *series,
         "coins",
-        *[percent(side, "coins").alias(f"pct_{side}") for side in ("up", "down", "flat")],
-        "median_change_pct",
+        *[percent(side, "coins").alias(f"pct_{side}") for side in sides],
+        F.col("median").alias("median_change_pct"),
         F.sum(F.col("up") - F.col("down")).over(so_far).alias("advance_decline_line"),
     )
 
 
 def rank_moves(markets: DataFrame, limit: int = TOP_COINS) -> DataFrame:
+    """The coins ranked up to ``limit`` on a date or the one before, with their full ranks on both."""
     closes = daily_closes(markets, "market_cap")
-    caps = closes.select("date", "coin_id", whole_units("market_cap").alias("cap")).dropna()
-    ranked = with_rank(caps, "cap", ["coin_id"], ["date"]).join(F.broadcast(date_steps(caps)), "date")
+    caps, size = materialize(closes.select("date", "coin_id", whole_units("market_cap").alias("cap")).dropna())
+    ever_on_top = with_top_rank(caps, "cap", limit, ["date"]).select("coin_id")
+    ranked = (
+        with_standing(caps, "cap", ["coin_id"], ["date"], size=size["rows"])
+        .join(ever_on_top, "coin_id", "left_semi")
+        .join(F.broadcast(date_steps(caps)), "date")
+    )
     # Each rank is entered twice: on its own date, and as the previous rank on the next one.
-    rank, no_rank = F.col("rank").cast("int"), F.lit(None).cast("int")
+    rank, no_rank = (F.col("ahead") + 1).cast("int"), F.lit(None).cast("int")
     entries = F.array(
         F.struct("date", rank.alias("rank"), no_rank.alias("previous_rank")),
         F.struct(F.col("next_date").alias("date"), no_rank.alias("rank"), rank.alias("previous_rank")),
@@ -105,6 +107,7 @@ def rank_moves(markets: DataFrame, limit: int = TOP_COINS) -> DataFrame:
 
 
 def top_movers(markets: DataFrame, per_side: int = 10) -> DataFrame:
+    """Each date's ``per_side`` greatest gainers and losers over 24 hours."""
     change = F.col("change_24h")
     moved = daily_closes(markets, "symbol", "change_24h").where(change != 0)
     sided = moved.withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
@@ -113,9 +116,9 @@ def top_movers(markets: DataFrame, per_side: int = 10) -> DataFrame:
 
 
 def sentiment_by_tier(markets: DataFrame) -> DataFrame:
-    closes = daily_closes(markets, "market_cap", "change_24h").select(
-        "date", positive("market_cap").alias("cap"), or_zero("change_24h").alias("change")
-    )
+    """Size and mood per date and tier of capitalisation. The tier ``all`` is summed from the others."""
+    figures = positive("market_cap").alias("cap"), or_zero("change_24h").alias("change")
+    closes, _ = materialize(daily_closes(markets, "market_cap", "change_24h").select("date", *figures))
     tier = (
         F.when(F.isnull("cap"), "no_cap")
         .when(F.col("rank") <= TOP_COINS, "top_20")
@@ -153,36 +156,51 @@ def sentiment_by_tier(markets: DataFrame) -> DataFrame:
 
 
 def concentration(markets: DataFrame) -> DataFrame:
-    caps = daily_closes(markets, "market_cap").where(is_positive("market_cap"))
+    """Per date: the shares of the largest coins, the Herfindahl index, and how many coins make up 90%.
+
+    Only the largest coins and those around the 90% mark have to be put in order.
+    """
+    closes = daily_closes(markets, "market_cap").where(is_positive("market_cap"))
+    caps, size = materialize(closes.select("date", "coin_id", "market_cap"))
     cap, ties, ahead = F.col("market_cap"), F.col("ties"), F.col("ahead")
-    share = cap / F.col("total_sum")
-    among_first_ten = F.greatest(F.least(ties, 10 - ahead), F.lit(0))
     # The slack lets nine of ten equal shares reach 90% despite rounding in the sums.
     still_missing = F.col("total_sum") * (0.9 - 1e-12) - F.col("ahead_sum")
+    decisive = (ahead < 10) | still_missing.between(0, F.col("ties_sum") * (1 + 1e-9))
+    # Coins with equal caps divide the places that are left among the first ten.
+    place_in_ten = F.greatest(F.least(ties, 10 - ahead), F.lit(0)) / ties
     coins_needed = F.when(still_missing > 0, ahead + F.ceil(F.least(still_missing / cap, ties)))
+    marks = (
+        with_standing(caps, "market_cap", ["coin_id"], ["date"], size=size["rows"], wanted=decisive)
+        .groupBy("date")
+        .agg(
+            F.max("total_sum").alias("total_sum"),
+            F.sum(cap * place_in_ten).alias("ten_largest"),
+            F.max(coins_needed).alias("coins_needed"),
+        )
+    )
+    # There is one row of marks per date.
     return (
-        value_ladder(caps, "market_cap", ["date"])
+        caps.join(F.broadcast(marks), "date")
         .groupBy("date")
         .agg(
-            F.sum(ties).alias("coins"),
-            (F.max(share) * 100).alias("largest_share_pct"),
-            (F.sum(share * among_first_ten) * 100).alias("ten_largest_share_pct"),
-            F.sum(share * share * ties).alias("herfindahl"),
-            F.max(coins_needed).alias("coins_for_90_pct"),
+            F.count("*").alias("coins"),
+            F.max(percent(cap, "total_sum")).alias("largest_share_pct"),
+            F.max(percent("ten_largest", "total_sum")).alias("ten_largest_share_pct"),
+            F.sum((cap / F.col("total_sum")) ** 2).alias("herfindahl"),
+            F.max("coins_needed").alias("coins_for_90_pct"),
         )
     )
 
 
 def volume_against_move(markets: DataFrame) -> DataFrame:
+    """Per date, the Pearson and Spearman correlations between a coin's volume and the size of its move."""
     closes = daily_closes(markets, "total_volume", "change_24h").where(is_positive("total_volume"))
     measures = {"volume": F.col("total_volume"), "move": F.abs(or_zero("change_24h"))}
-    long = closes.withColumns(measures).unpivot(["date", "coin_id"], list(measures), "measure", "value")
-    ranked = with_rank(long, "value", ["coin_id"], ["date", "measure"])
-    mean_rank = F.col("rank") + (F.col("ties") - 1) / 2
-    coins = ranked.groupBy("date", "coin_id").agg(
-        *[F.max(F.when(F.col("measure") == name, F.col("value"))).alias(name) for name in measures],
-        *[F.max(F.when(F.col("measure") == name, mean_rank)).alias(f"{name}_rank") for name in measures],
-    )
+    coins, size = materialize(closes.withColumns(measures).select("date", "coin_id", *measures))
+    mean_rank = F.col("ahead") + (F.col("ties") + 1) / 2
+    for name in measures:
+        standing = with_standing(coins, name, ["coin_id"], ["date"], size=size["rows"])
+        coins = standing.select(*coins.columns, mean_rank.alias(f"{name}_rank"))
     return coins.groupBy("date").agg(
         F.count("*").alias("coins"),
         correlation(F.ln("volume"), "move").alias("pearson"),
@@ -191,7 +209,8 @@ def volume_against_move(markets: DataFrame) -> DataFrame:
 
 
 def price_index(markets: DataFrame, size: int = TOP_COINS) -> DataFrame:
-    closes = daily_closes(markets, "market_cap")
+    """An index that starts at 100 and holds the ``size`` largest coins, by weight, from one close to the next."""
+    closes, _ = materialize(daily_closes(markets, "market_cap"))
     calendar = date_steps(closes)
     holdings = (
         with_top_rank(closes.where(is_positive("market_cap")), "market_cap", size, ["date"])
@@ -215,7 +234,10 @@ def price_index(markets: DataFrame, size: int = TOP_COINS) -> DataFrame:
 
 
 def listing_churn(markets: DataFrame) -> DataFrame:
-    """Steps go from one date with closes to the next, so a day on which the whole feed failed is no event."""
+    """Per date, how many coins were listed, new, back again and dropped.
+
+    Steps go from one date with closes to the next, so a day on which the whole feed failed is no event.
+    """
     closes = daily_closes(markets)
     steps = closes.join(F.broadcast(date_steps(closes)), "date")
     is_new = F.isnull(F.lag("date").over(by_day()))

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import percent
 from coinassay.functions.times import DAY, SECOND, in_micros, period_number
-from coinassay.operators.frames import POLL_ORDER, latest_per_key
-from coinassay.operators.timeline import earlier_max, later_min, with_running
-from coinassay.records import quotes
+from coinassay.operators.frames import POLL_ORDER
+from coinassay.operators.timeline import earlier_max, following
+from coinassay.records import quote_timeline, quotes
 from coinassay.sources.inputs import ticker_records
 
 GRAINS = ("day", "week", "month")
 
 
 def candles(tickers: DataFrame) -> DataFrame:
-    """Weeks and months are merged from the daily candles, so the quotes are aggregated only once."""
+    """Open, highest, lowest and closing price per symbol and day, week or month.
+
+    Weeks and months are merged from the daily candles, so the quotes are aggregated only once.
+    """
     price, order = F.col("exchange_price_usd"), F.struct(*POLL_ORDER)
     days = (
         quotes(tickers, "date")
@@ -50,15 +53,19 @@ def candles(tickers: DataFrame) -> DataFrame:
 
 
 def time_weighted_prices(tickers: DataFrame, max_hold: timedelta = timedelta(hours=24)) -> DataFrame:
-    """A price holds until the next quote, for ``max_hold`` at most, and is split over the days it covers."""
-    corrected = latest_per_key(quotes(tickers), ["symbol", "ingestion_timestamp"], ["record_id"])
-    followed = with_running(corrected, ["symbol"], ["ingestion_timestamp"], next_at=later_min("ingestion_timestamp"))
+    """Each symbol's daily mean price, weighted by the time for which each price held.
+
+    A price holds until the next quote, for ``max_hold`` at most, and is split over the days it covers.
+    A quote that is corrected or redelivered holds for no time at all.
+    """
+    followed = quote_timeline(tickers).with_running(next_at=following("ingestion_timestamp"))
     start = F.unix_micros("ingestion_timestamp")
     end = F.least(F.unix_micros("next_at"), start + in_micros(max_hold))
     days = F.sequence(period_number("ingestion_timestamp", DAY), period_number(F.timestamp_micros(end - 1), DAY))
     held = F.least(end, (F.col("day") + 1) * DAY) - F.greatest(start, F.col("day") * DAY)
     return (
-        followed.withColumn("day", F.explode(days))
+        followed.where(end > start)
+        .withColumn("day", F.explode(days))
         .groupBy("symbol", F.date_from_unix_date(F.col("day").cast("int")).alias("date"))
         .agg(
             (F.sum(held) / SECOND).alias("covered_seconds"),
@@ -68,21 +75,26 @@ def time_weighted_prices(tickers: DataFrame, max_hold: timedelta = timedelta(hou
 
 
 def worst_drawdowns(tickers: DataFrame) -> DataFrame:
-    """The quotes are cut into spells, each from one touch of the running peak to the next.
+    """Each symbol's deepest fall from its running peak, with the times of peak, trough and recovery.
 
-    Only a spell's last quote can be back at the peak, so one aggregate finds its trough and its
-    recovery together, and the quotes need no second look.
+    The quotes are cut into spells, each from one touch of the running peak to the next. Only a spell's
+    last quote can be back at the peak, so one aggregate finds its trough and its recovery together.
+    It needs to see only the touches and the deepest falls of each slice.
     """
     price, instant = F.col("exchange_price_usd"), F.col("ingestion_timestamp")
-    peaks = with_running(
-        quotes(tickers).distinct(),
-        ["symbol"],
+    line = quote_timeline(tickers)
+    peaks = line.with_running(
         last_touch=earlier_max(F.struct(price.alias("price"), *POLL_ORDER)),
         first_touch=earlier_max(F.struct(price.alias("price"), (-F.unix_micros(instant)).alias("negated_at"))),
     )
     peak = F.col("last_touch.price")
     fall = F.when(price < peak, percent(peak - price, peak))
-    spells = peaks.groupBy("symbol", "last_touch").agg(
+    # A redelivered touch would otherwise pass for the recovery from its own peak.
+    is_copy = F.col("last_touch.record_id").eqNullSafe(F.col("record_id"))
+    telling = peaks.withColumn("deepest", F.max(fall).over(line.same_slice)).where(
+        (fall.isNull() & ~is_copy) | (fall == F.col("deepest"))
+    )
+    spells = telling.groupBy("symbol", "last_touch").agg(
         F.min(F.when(fall.isNotNull(), F.struct((-fall).alias("negated_pct"), *POLL_ORDER))).alias("trough"),
         F.timestamp_micros(-F.max("first_touch.negated_at")).alias("peak_at"),
         F.min(F.when(price >= peak, instant)).alias("recovered_at"),

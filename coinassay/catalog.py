@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.analytics import coins, discrepancies, estimates, exchange, market, pairs
 from coinassay.models import anomalies, forecasts, movement, profiles
-from coinassay.plans import bronze, daily, dashboard, gold, silver, validation
+from coinassay.plans import bronze, daily, dashboard, drills, gold, silver, validation
 from coinassay.quality import cleaning, payloads, plausibility, symbols
 from coinassay.streaming import cross_check, listings, tickers
 from coinassay.streaming.live import LiveTable
@@ -32,6 +32,13 @@ _JOBS: tuple[Job, ...] = (
     gold.gold_volatility_ranking,
     validation.gold_validation_gate,
     daily.daily_run_end_to_end,
+    drills.gold_stage_run,
+    drills.daily_run_restart,
+    drills.bronze_partition_overwrite,
+    drills.silver_incremental_load,
+    drills.sentiment_history_append,
+    drills.latest_prices_upsert,
+    drills.coin_identity_history,
     dashboard.dashboard_kpi_tiles,
     dashboard.dashboard_top_coins_table,
     dashboard.dashboard_cap_shares,

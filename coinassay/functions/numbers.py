@@ -36,16 +36,17 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
-def parse_number(text: Column | str) -> Column:
-    """The finite number in decimal or exponent text, or null for any other text."""
+def parse_unbounded(text: Column | str) -> Column:
+    """The number in decimal or exponent text, which is infinite if it is too large; null for any other text."""
     text = as_column(text)
-    return F.when(text.rlike(NUMERIC_TEXT), finite(text.try_cast("double")))
+    return F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
 
 
-def is_positive_text(text: Column | str) -> Column:
-    """Whether text holds a finite number above zero; cheaper as a filter than parsing it first."""
-    text = as_column(text)
-    return text.rlike(NUMERIC_TEXT) & is_positive(text.try_cast("double"))
+def parse_number(text: Column | str) -> Column:
+    """The finite number in decimal or exponent text, or null for any other text."""
+    number = parse_unbounded(text)
+    # Zero times an infinity is NaN. Unlike a condition, this lets Spark parse once for both mentions.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -64,6 +65,17 @@ def distinct_dates(rows: DataFrame, column: Column | str = "date") -> list[date]
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def rows_per_date(rows: DataFrame, column: str = "date") -> dict[date, int]:
+    """How many rows each date has."""
+    return dict(rows.groupBy(column).count().collect())
+
+
+def count_of_date(counts: Mapping[date, int], column: str = "date") -> Column:
+    """The number that ``counts`` gives for a row's date, or 0."""
+    known = F.create_map(*[F.lit(part) for entry in counts.items() for part in entry]).cast("map<date, bigint>")
+    return F.zeroifnull(F.try_element_at(known, column))
+
+
 @dataclass(frozen=True)
 class DateRange:
     """Consecutive UTC dates, both ends included. An end that is left out is open."""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.times import MINUTE, micros_between
 from coinassay.operators.frames import POLL_ORDER
-from coinassay.operators.skew import heavy_keys, lookup
-from coinassay.operators.timeline import earlier_max, later_min, with_running
+from coinassay.operators.skew import hot_keys_by, lookup
+from coinassay.operators.timeline import Timeline, following, previous
 from coinassay.records import priced_listings, quotes
 from coinassay.session import materialize, scratch_folder
 from coinassay.sources.inputs import market_records, ticker_records
@@ -44,19 +44,20 @@ def witnessed_polls(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     traded = quotes(tickers, "hour_start").select(
         F.lit("tickers"), "symbol", "symbol", "hour_start", *POLL_ORDER, "exchange_price_usd", F.lit(None)
     )
-    polls, _ = materialize(listed.union(traded).distinct())
+    polls, size = materialize(listed.union(traded).distinct())
+    series, same_hour = ["feed", "series"], ["feed", "symbol", "hour_start"]
+    hot_series, hot_hours = hot_keys_by(polls, series, same_hour, size=size["rows"])
 
     poll = F.struct(*POLL_ORDER, "price")
-    in_line = with_running(polls, ["feed", "series"], previous=earlier_max(poll), next=later_min(poll))
+    in_line = Timeline(polls, series, hot_series).with_running(previous=previous(poll), next=following(poll))
     # Where coins share a symbol, the exchange is taken to trade the largest.
     testimony = (
         polls.where(F.isnotnull("symbol"))
         .withColumn("feed", F.when(F.col("feed") == "markets", "tickers").otherwise("markets"))
-        .groupBy("feed", "symbol", "hour_start")
+        .groupBy(*same_hour)
         .agg(F.max_by(poll, F.struct("market_cap", *POLL_ORDER)).alias("other_source"))
     )
-    keys = ["feed", "symbol", "hour_start"]
-    compared = lookup(in_line, testimony, keys, ["record_id"], heavy=heavy_keys(polls, keys))
+    compared = lookup(in_line, testimony, same_hour, ["record_id"], hot=hot_hours)
 
     def evidence(witness: str) -> Column:
         minutes = F.abs(micros_between("ingestion_timestamp", f"{witness}.ingestion_timestamp")) / MINUTE

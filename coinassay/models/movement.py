@@ -76,6 +76,7 @@ def change_vectors(markets: DataFrame) -> tuple[DataFrame, list[date]]:
 
 
 def similar_coins(markets: DataFrame, count: int = 5, min_moves: int = 14, tolerance: float = 0.015) -> DataFrame:
+    """For each coin that moved on ``min_moves`` dates or more, ``count`` such coins that moved most alike."""
     vectors, _ = change_vectors(markets)
     active = vectors.where(F.size(F.array_remove("vector", 0.0)) >= min_moves)
     measured = active.withColumn("norm", F.aggregate("vector", F.lit(0.0), F.hypot))
@@ -87,11 +88,16 @@ def similar_coins(markets: DataFrame, count: int = 5, min_moves: int = 14, toler
 
 
 def return_factors(markets: DataFrame, count: int = 3) -> DataFrame:
-    """The coins are reduced to a covariance matrix of dates by dates, which is all that gets decomposed."""
+    """The first ``count`` principal components of the coins' daily changes, as one loading per date.
+
+    The coins are reduced to a covariance matrix of dates by dates, which is all that gets decomposed.
+    """
     vectors, dates = change_vectors(markets)
-    matrix, size = materialize(vectors.select(array_to_vector("vector").alias("changes")))
+    # Where all coins are alike, the only variance is rounding noise, which would pass for a factor.
+    vectors, found = materialize(vectors.select("vector"), varies=F.min("vector") < F.max("vector"))
     loadings = []
-    if size["rows"] > 1:
+    if found["varies"]:
+        matrix = vectors.select(array_to_vector("vector").alias("changes"))
         model = PCA(k=min(count, len(dates)), inputCol="changes").fit(matrix)
         for factor, (component, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance), start=1):
             if share > NEGLIGIBLE:

@@ -102,8 +102,16 @@ def _search_cell(visitors: pa.Table, reserve: pa.Table, count: int) -> pa.Table:
     return pa.concat_tables(matches)
 
 
-def _cells_to_visit(points: DataFrame, pivots: np.ndarray, count: int, tolerance: float) -> int:
-    trial = points.orderBy(F.desc("salt"), "id").limit(TRIAL_POINTS).toArrow()
+def _drawn(points: DataFrame, size: int, count: int, purpose: str) -> pa.Table:
+    """``count`` of the ``size`` points, the same in every run.
+
+    The lot is first narrowed to about twice as many, so that no task sends ``count`` rows of its own.
+    """
+    lot = F.xxhash64(F.lit(purpose), "id") / 2.0**64 + 0.5
+    return points.where(lot <= (2 * count + 100) / size).orderBy(lot, "id").limit(count).toArrow()
+
+
+def _cells_to_visit(points: DataFrame, trial: pa.Table, pivots: np.ndarray, count: int, tolerance: float) -> int:
     budgets = sorted({min(len(pivots), round(1.3**step)) for step in range(math.ceil(math.log(len(pivots), 1.3)) + 1)})
     scores = points.mapInArrow(
         partial(_trial_scores, trial=trial, pivots=pivots, budgets=budgets, count=count),
@@ -123,10 +131,11 @@ def nearest_neighbours(points: DataFrame, count: int, tolerance: float) -> DataF
     if size["rows"] < 2:
         return points.limit(0).selectExpr("id", "id AS neighbour", "1D AS similarity", "1 AS position")
     cells = min(MAX_PIVOTS, max(count + 1, math.isqrt(size["rows"])))
-    sample = points.orderBy("salt", "id").limit(cells).select("id", "vector").toArrow()
+    sample = _drawn(points, size["rows"], cells, "pivot").select(["id", "vector"])
+    trial = _drawn(points, size["rows"], TRIAL_POINTS, "trial")
     pivots, reserve = _matrix(sample), sample.slice(0, count + 1)
     routed = points.mapInArrow(
-        partial(_route, pivots=pivots, visits=_cells_to_visit(points, pivots, count, tolerance)),
+        partial(_route, pivots=pivots, visits=_cells_to_visit(points, trial, pivots, count, tolerance)),
         "id string, vector array<double>, home bigint, cells array<bigint>",
     )
     matches = (

@@ -1,18 +1,19 @@
-"""Exact ranks and running totals without sorting a whole group in one task."""
+"""Exact ranks, medians and running totals without sorting a large group in one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coinassay.operators.skew import lookup
+from coinassay.operators import skew
+from coinassay.session import materialize
 
-# Values share a band when they agree to about four significant digits.
-BANDS_PER_DOUBLING = 4096
-# No finite double has a binary exponent of this size, in either direction.
-EXPONENT_BOUND = 1100
+# The values are cut into bands at about this many places at most, which is all that is collected.
+MAX_CUTS = 8192
 
 
 def first_rows(rows: DataFrame, limit: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -31,84 +32,122 @@ def with_top_rank(
 ) -> DataFrame:
     """Add the ``rank`` of the rows ranked up to ``limit``, greatest value first; ties share a rank.
 
-    Other rows are dropped, or with ``how="left"`` keep a null rank. Only distinct values are ranked,
-    so a tie of any size costs nothing. What is broadcast is at most ``limit`` values per group, which
-    makes ``by`` suitable for few groups only, such as dates.
+    Other rows are dropped, or with ``how="left"`` keep a null rank. The values are ranked and then
+    looked up, so a tie of any size stays where it is. What is broadcast is at most ``limit`` values
+    per group, which makes ``by`` suitable for few groups only, such as dates.
     """
-    counts = rows.groupBy(*by, value).agg(F.count("*").alias("ties")).where(F.isnotnull(value))
-    leaders = first_rows(counts, limit, [F.desc(value)], by)
-    so_far = Window.partitionBy(*by).orderBy("position")
-    rank = F.col("position") if dense else F.sum("ties").over(so_far) - F.col("ties") + 1
-    ranks = leaders.select(*by, value, rank.alias("rank")).where(F.col("rank") <= limit)
-    return rows.join(F.broadcast(ranks.withColumn("rank", F.col("rank").cast("int"))), [*by, value], how)
+    values = rows.select(*by, value).where(F.isnotnull(value))
+    leaders = first_rows(values.distinct() if dense else values, limit, [F.desc(value)], by)
+    ranks = leaders.groupBy(*by, value).agg(F.min("position").alias("rank"))
+    return rows.join(F.broadcast(ranks), [*by, value], how)
 
 
-def _band(value: str) -> Column:
-    """An integer that never falls as the value rises, from a range that does not grow with the data."""
-    exponent = F.least(F.log2(F.abs(value)), F.lit(EXPONENT_BOUND)) + EXPONENT_BOUND
-    return F.signum(value).cast("bigint") * F.floor(exponent * BANDS_PER_DOUBLING)
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def value_ladder(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct non-null value, saying where it stands from the top.
+def _standing_within(partition: Sequence[str], value: str) -> dict[str, Column]:
+    from_top = Window.partitionBy(*partition).orderBy(F.desc(value))
+    amount = F.col(value).cast("double")
+    ahead = F.rank().over(from_top).cast("bigint") - 1
+    ties = F.count("*").over(from_top) - ahead
+    return {
+        "ahead": ahead,
+        "ties": ties,
+        "total": F.count("*").over(_whole(from_top)),
+        "ahead_sum": F.sum(amount).over(from_top) - ties * amount,
+        "ties_sum": ties * amount,
+        "total_sum": F.sum(amount).over(_whole(from_top)),
+    }
 
-    ``ties`` counts the rows with the value, ``ahead`` those with a greater one and ``total`` all of
-    the group; ``ahead_sum`` and ``total_sum`` add up their values. Ranks, medians and cumulative
-    shares all follow from these.
 
-    Equal values are merged first. The rest are sorted within narrow bands, and only one subtotal per
-    band is accumulated across a group.
-    """
-    steps = (
-        rows.groupBy(*by, value)
-        .agg(F.count("*").alias("ties"))
-        .where(F.isnotnull(value))
-        .withColumns({"_band": _band(value), "_sum": F.col(value).cast("double") * F.col("ties")})
-    )
+def _with_band(rows: DataFrame, value: str, size: int) -> DataFrame:
+    """Add ``_band``, which rises with the value. An odd band holds one value only: that of a cut.
 
-    def before(amount: str, window) -> Column:
-        return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    group = Window.partitionBy(*by).orderBy(F.desc("_band"))
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        steps.groupBy(*by, "_band")
-        .agg(F.sum("ties").alias("ties"), F.sum("_sum").alias("_sum"))
-        .select(
-            *by,
-            "_band",
-            before("ties", group).alias("ahead"),
-            before("_sum", group).alias("ahead_sum"),
-            F.sum("ties").over(whole_group).alias("total"),
-            F.sum("_sum").over(whole_group).alias("total_sum"),
+    The cuts are values drawn at random, so bands are about equally full whatever the distribution,
+    and a value that is very common is all but sure to be a cut.
+    """
+    # Adding zero turns -0.0, which the search for the band would tell apart, into 0.0.
+    numbers = rows.withColumn("_number", F.col(value).cast("double") + 0.0)
+    drawn = numbers.select("_number").sample(min(1 / skew.ROWS_PER_PIECE, MAX_CUTS / size), skew.SEED).collect()
+    borders = [-math.inf]
+    for cut in sorted({0.0, *(number for (number,) in drawn)}):
+        if borders[-1] < cut and math.nextafter(cut, math.inf) < math.inf:
+            borders += [cut, math.nextafter(cut, math.inf)]
+    banded = Bucketizer(splits=[*borders, math.inf], inputCol="_number", outputCol="_band").transform(numbers)
+    return banded.withColumn("_band", F.col("_band").cast("int")).drop("_number")
+
+
+def _band_standings(banded: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Where each band stands in its group, as if all its values were tied."""
+    from_top = Window.partitionBy(*by).orderBy(F.desc("_band"))
+    above = from_top.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = F.count("*").alias("ties"), F.sum(F.col(value).cast("double")).alias("ties_sum")
+    return (
+        banded.groupBy(*by, "_band")
+        .agg(*sizes)
+        .withColumns(
+            {
+                "ahead": F.zeroifnull(F.sum("ties").over(above)),
+                "total": F.sum("ties").over(_whole(from_top)),
+                "ahead_sum": F.zeroifnull(F.sum("ties_sum").over(above)),
+                "total_sum": F.sum("ties_sum").over(_whole(from_top)),
+            }
         )
     )
-    band = Window.partitionBy(*by, "_band").orderBy(F.desc(value))
-    return steps.join(bands, [*by, "_band"], "left").select(
-        *by,
-        value,
-        "ties",
-        (F.col("ahead") + before("ties", band)).alias("ahead"),
-        (F.col("ahead_sum") + before("_sum", band)).alias("ahead_sum"),
-        "total",
-        "total_sum",
-    )
 
 
-def with_rank(rows: DataFrame, value: str, row_key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add every row's ``rank``, greatest value first, and the number of ``ties`` that share it.
+def with_standing(
+    rows: DataFrame,
+    value: str,
+    row_key: Sequence[str],
+    by: Sequence[str] = (),
+    *,
+    size: int | None = None,
+    wanted: Column | None = None,
+) -> DataFrame:
+    """The rows that have a ``value``, with where each stands in its group, greatest value first.
 
-    Both are null for a null value. ``row_key`` tells rows with equal values apart.
-    """
-    ranks = value_ladder(rows, value, by).select(*by, value, (F.col("ahead") + 1).alias("rank"), "ties")
-    return lookup(rows, ranks, [*by, value], row_key)
+    ``ahead`` counts the rows with a greater value, ``ties`` those with the same, itself included, and
+    ``total`` all of the group; ``ahead_sum``, ``ties_sum`` and ``total_sum`` add up their values.
+    Ranks, medians and cumulative shares all follow from these.
 
+    A table that is too large for one task is sorted within bands of values, and only one subtotal per
+    band is accumulated across a group. The rows of a common value need no sorting and are scattered
+    by ``row_key``. The rows are read several times, so they should be stored. ``size`` saves counting
+    them: it is about their number, and no less than that of the largest group.
 
-def ladder_median(value: str) -> Column:
-    """Aggregate over a value ladder: the exact median, or the mean of the two middle values."""
+    ``wanted`` is a condition on the six columns that holds for a range of values if it holds for any
+    one of them. Bands that fail it may be left out, which saves sorting them.
+    """
+    rows = rows.where(F.isnotnull(value))
+    size = rows.count() if size is None else size
+    if size <= skew.ROWS_PER_PIECE:
+        return rows.withColumns(_standing_within(by, value))
+
+    banded = _with_band(rows, value, size)
+    bands = _band_standings(banded, value, by)
+    if wanted is not None:
+        bands = bands.where(wanted)
+    own = _standing_within([*by, "_band", "_scatter"], value)
+    bands, found = materialize(bands.select(*by, "_band", F.struct(*own).alias("_of_band")))
+    how = "left" if wanted is None else "inner"
+    placed = skew.lookup(banded, bands, [*by, "_band"], row_key, how, table_rows=found["rows"])
+
+    band, all_tied = F.col("_of_band"), F.col("_band").bitwiseAND(1) == 1
+    return placed.withColumn("_scatter", F.when(all_tied, F.xxhash64(*row_key))).select(
+        *rows.columns,
+        *[(band[name] + own[name]).alias(name) for name in ("ahead", "ahead_sum")],
+        *[F.when(all_tied, band[name]).otherwise(own[name]).alias(name) for name in ("ties", "ties_sum")],
+        *[band[name].alias(name) for name in ("total", "total_sum")],
+    )
 
-    def at(place: Column) -> Column:
-        return F.max(F.when(place.between(F.col("ahead") + 1, F.col("ahead") + F.col("ties")), F.col(value)))
 
-    middle = (F.col("total") + 1) / 2
-    return (at(F.floor(middle)) + at(F.ceil(middle))) / 2
+def medians(
+    rows: DataFrame, value: str, row_key: Sequence[str], by: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """Each group's exact ``median``: the middle value, or the mean of the two middle values."""
+    half = F.col("total") / 2
+    in_middle = (F.col("ahead") <= half) & (F.col("ahead") + F.col("ties") >= half)
+    middle = with_standing(rows, value, row_key, by, size=size, wanted=in_middle).where(in_middle)
+    return middle.groupBy(*by).agg(((F.min(value) + F.max(value)) / 2).alias("median"))

@@ -1,43 +1,78 @@
-"""Finding the keys that hold too many rows, and joining on them without overloading a task."""
+"""Finding the keys that hold too many rows for one task, and joining on them without overloading one.
+
+Which keys count as hot decides only how the work is divided. Every row is processed either way, and
+the result is the same for any choice, so a cheap estimate on the raw input is all that is needed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many keys are split, which bounds the table that is broadcast to mark them. Any other
-# key has fewer rows than each of them, so less than this fraction of all rows.
-MAX_HEAVY_KEYS = 4096
-ROWS_PER_PIECE = 1000
+# One task sorts or joins this many rows in well under a second. A key with more is split.
+ROWS_PER_PIECE = 100_000
 MAX_PIECES = 50_000
+# Bounds the list that is collected. Any other key has fewer rows than each key on it, so less than
+# about this fraction of all rows.
+MAX_HOT_KEYS = 4096
+# A key of one piece is seen about this often by the estimate, which makes that good to about 10%.
+SIGHTINGS_PER_PIECE = 100
 # A table that was counted and has at most this many rows is broadcast instead of shuffled.
 BROADCAST_ROWS = 200_000
+SEED = 1
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The number of pieces to cut each hot key into, by the key's hash. False if there are none."""
+
+    pieces: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def include(self, keys: Sequence[Column | str]) -> Column:
+        """Whether a row's key is hot. The columns must have the types of those that were counted."""
+        return F.xxhash64(*keys).isin(list(self.pieces))
+
+    def pieces_of(self, keys: Sequence[Column | str]) -> Column:
+        """How many pieces a row's key is cut into; 1 unless it is hot."""
+        by_hash = F.create_map(*[F.lit(number) for entry in self.pieces.items() for number in entry])
+        return F.when(self.include(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The largest keys, null included, with the number of ``_pieces`` to cut each into.
+def hot_keys_by(rows: DataFrame, *groupings: Sequence[Column | str], size: int | None = None) -> list[HotKeys]:
+    """The hot keys, null included, of each grouping, in one pass that reads only the key columns.
 
-    The counts are exact and ties are broken by key, so a recomputation gives the same table.
+    ``size`` is the number of rows, if it is known; a table too small to have a hot key is not read.
     """
-    pieces = F.least(F.ceil(F.col("_rows") / ROWS_PER_PIECE), F.lit(MAX_PIECES)).cast("int")
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_PIECE)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HEAVY_KEYS)
-        .select(*[F.col(key).alias(f"_heavy_{key}") for key in keys], pieces.alias("_pieces"))
-    )
+    found = []
+    if size is None or size > ROWS_PER_PIECE:
+        share = min(1.0, SIGHTINGS_PER_PIECE / ROWS_PER_PIECE)
+        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in groupings])).alias("grouping", "hash")
+        found = (
+            rows.sample(share, SEED)
+            .select(hashes)
+            .groupBy("grouping", "hash")
+            .agg((F.count("*") / (share * ROWS_PER_PIECE)).alias("pieces"))
+            .where(F.col("pieces") > 1)
+            .orderBy(F.desc("pieces"), "hash")
+            .limit(MAX_HOT_KEYS)
+            .collect()
+        )
+    return [
+        HotKeys({key.hash: min(math.ceil(key.pieces), MAX_PIECES) for key in found if key.grouping == grouping})
+        for grouping in range(len(groupings))
+    ]
 
 
-def with_pieces(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_pieces`` from a table of heavy keys; it is null for all other keys."""
-    same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_heavy_{key}")) for key in keys])
-    return rows.join(F.broadcast(heavy), same_key, "left").drop(*[f"_heavy_{key}" for key in keys])
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str], size: int | None = None) -> HotKeys:
+    """The hot keys of a single grouping."""
+    return hot_keys_by(rows, keys, size=size)[0]
 
 
 def lookup(
@@ -47,25 +82,26 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     *,
-    heavy: DataFrame | None = None,
+    hot: HotKeys | None = None,
     table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``table`` with one row per key.
 
-    The rows of a heavy key are salted by the hash of ``spread_by``, and the table's row is copied to
+    The rows of a hot key are salted by the hash of ``spread_by``, and the table's row is copied to
     each salt. That adds one copy per ``ROWS_PER_PIECE`` rows; other keys are joined as they are. Null
     keys match nothing, but are spread all the same.
 
-    ``heavy`` saves counting the keys again. ``table_rows`` is a known upper bound of the table's
-    size, which lets a small table be broadcast.
+    Without ``hot``, the rows are read once more to find the hot keys; pass it unless they are stored.
+    ``table_rows`` is a known upper bound of the table's size, which lets a small table be broadcast.
     """
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    if heavy is None:
-        heavy = heavy_keys(rows, keys)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salt = F.pmod(F.xxhash64(*spread_by), pieces).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    salted = with_pieces(rows, heavy, keys).withColumn("_salt", salt).drop("_pieces")
-    copies = with_pieces(table, heavy, keys).withColumn("_salt", every_salt).drop("_pieces")
+    if hot is None:
+        hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    # Equal keys of different types, such as int and bigint, would not hash alike.
+    pieces = hot.pieces_of([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

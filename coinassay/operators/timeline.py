@@ -1,133 +1,181 @@
 """Looking back and ahead along each key's polls, even where one key has too many for one task.
 
-A plain window would sort a key's whole history in one place. Here the heavy keys are cut into slices
-of a minute. Windows run inside slices, and what a slice needs from the others travels as one summary
-row per slice. All other keys stay in one piece and pay nothing for this.
+A plain window would sort a key's whole history in one place. Here the hot keys are cut into slices of
+a minute. Windows run inside slices, and what a slice needs from the others travels as one summary row
+per slice. All other keys stay in one piece. Either way the rows are shuffled once and sorted once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import as_column
-from coinassay.functions.times import MINUTE, period_number
+from coinassay.functions.times import MINUTE, in_micros, micros_between, period_number
 from coinassay.operators.frames import POLL_ORDER
-from coinassay.operators.skew import heavy_keys, with_pieces
+from coinassay.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of a row, and how two partial results combine."""
+    """What a row learns from the rows on one side of it.
+
+    ``over`` finds it from a named column in an ordered window, be that one of rows or of slices.
+    ``summary`` reduces a slice's values, given their order, to the one that stands for them all, and
+    ``combine`` joins what a row learns within its slice to what it learns from the other slices.
+    """
 
     value: Column
-    aggregate: Callable[[Column | str], Column]
+    over: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
     combine: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
 
 
-def earlier_max(value: Column | str) -> Running:
-    """The greatest value in earlier rows. For a struct that starts with the order, the previous row's."""
-    return Running(as_column(value), F.max, F.greatest)
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def later_min(value: Column | str) -> Running:
-    """The smallest value in later rows. For a struct that starts with the order, the next row's."""
-    return Running(as_column(value), F.min, F.least, looks_ahead=True)
+def earlier_max(value: Column | str) -> Running:
+    """The greatest value in earlier rows."""
+    return Running(
+        as_column(value),
+        over=lambda name, window: F.max(name).over(_earlier(window)),
+        summary=lambda name, order: F.max(name),
+        combine=F.greatest,
+    )
 
 
 def earlier_count() -> Running:
-    return Running(F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    """The number of earlier rows."""
+    return Running(
+        F.lit(1),
+        over=lambda name, window: F.sum(name).over(_earlier(window)),
+        summary=lambda name, order: F.sum(name),
+        combine=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
+    )
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], instant: str) -> DataFrame:
-    """Add ``_slice``: the minute for rows of heavy keys, null for the rest."""
-    minute = F.when(F.isnotnull("_pieces"), period_number(instant, MINUTE))
-    return with_pieces(rows, heavy_keys(rows, keys), keys).withColumn("_slice", minute).drop("_pieces")
+def previous(value: Column | str) -> Running:
+    """The last value before the row that is not null."""
+    return Running(
+        as_column(value),
+        over=lambda name, window: F.expr(f"lag(`{name}`) IGNORE NULLS").over(window),
+        summary=lambda name, order: F.max_by(name, F.when(F.isnotnull(name), order)),
+        combine=F.coalesce,
+    )
 
 
-def _one_side(partition: Sequence[str], order: Sequence[str], looks_ahead: bool):
-    # Spark evaluates a growing frame in one pass and a shrinking one in many, so looking ahead sorts backwards.
-    direction = F.desc if looks_ahead else F.asc
-    return Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+def following(value: Column | str) -> Running:
+    """The first value after the row that is not null."""
+    return Running(
+        as_column(value),
+        over=lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
+        summary=lambda name, order: F.min_by(name, F.when(F.isnotnull(name), order)),
+        combine=F.coalesce,
+    )
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POLL_ORDER, **columns: Running
-) -> DataFrame:
-    """Add running aggregates over each non-null key's rows, in a total ``order`` that starts with a timestamp."""
-    sliced = _sliced(rows, keys, order[0])
-    part = [*keys, "_slice"]
-    summaries = (
-        sliced.where(F.isnotnull("_slice"))
-        .groupBy(*part)
-        .agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
-    )
-    carried = summaries.select(
-        *part,
-        *[
-            running.aggregate(name).over(_one_side(keys, ["_slice"], running.looks_ahead)).alias(f"_carried_{name}")
-            for name, running in columns.items()
-        ],
-    )
-    results = [
-        running.combine(
-            F.col(f"_carried_{name}"),
-            running.aggregate(running.value).over(_one_side(part, order, running.looks_ahead)),
-        ).alias(name)
-        for name, running in columns.items()
-    ]
-    return sliced.join(carried, part, "left").select(*rows.columns, *results)
-
-
-def equal_runs(
-    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = POLL_ORDER
-) -> DataFrame:
-    """One row per longest stretch of a key's consecutive rows with equal ``values``.
-
-    ``first_at`` and ``last_at`` are its first and last timestamp, ``length`` counts its rows, and
-    ``is_last`` tells whether it ends the key's history.
-    """
-    value = F.struct(*values)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    fragments = (
-        _sliced(rows, keys, order[0])
-        .withColumns(
-            {
-                "_starts": ~value.eqNullSafe(F.lag(value).over(in_slice)),
-                "_ends_slice": F.isnull(F.lead(order[0]).over(in_slice)),
-            }
+class Timeline:
+    """The rows of each non-null key in an ``order`` that starts with a timestamp. Only copies may tie in it."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot: HotKeys, order: Sequence[str] = POLL_ORDER) -> None:
+        self.keys, self.hot, self.order = keys, hot, order
+        if "_slice" not in rows.columns:
+            rows = rows.withColumn("_slice", F.when(hot.include(keys), period_number(order[0], MINUTE)))
+        self.rows = rows
+        self._part = [*keys, "_slice"] if hot else [*keys]
+
+    @property
+    def same_slice(self) -> WindowSpec:
+        """The rows that are in one task already: a window over them needs no further shuffle."""
+        return Window.partitionBy(*self._part)
+
+    @property
+    def _in_order(self) -> WindowSpec:
+        return self.same_slice.orderBy(*self.order)
+
+    def corrected(self) -> Timeline:
+        """Only the last row of each instant, so that corrections replace what they correct."""
+        instant = self.order[0]
+        is_last = ~F.lead(instant).over(self._in_order).eqNullSafe(F.col(instant))
+        rows = self.rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+        return Timeline(rows, self.keys, self.hot, self.order)
+
+    def with_running(self, **columns: Running) -> DataFrame:
+        """The rows, with one more column for each running value."""
+        rows = self.rows.withColumns({name: running.value for name, running in columns.items()})
+        results = {name: running.over(name, self._in_order) for name, running in columns.items()}
+        if not self.hot:
+            return rows.withColumns(results)
+
+        summaries = [running.summary(name, F.struct(*self.order)).alias(name) for name, running in columns.items()]
+        slices = rows.where(self.hot.include(self.keys)).groupBy(*self._part).agg(*summaries)
+        # A key has at most one slice per minute, so the calendar bounds this window.
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
+        carried = slices.select(
+            *self._part, *[running.over(name, across).alias(f"_carried_{name}") for name, running in columns.items()]
         )
-        .withColumn("_fragment", F.count_if("_starts").over(in_slice))
-        .groupBy(*keys, "_slice", "_fragment", *values)
-        .agg(
-            F.min(order[0]).alias("first_at"),
-            F.max(order[0]).alias("last_at"),
-            F.count("*").alias("length"),
-            F.max("_ends_slice").alias("_ends_slice"),
+        # A hash join on the window's own partitions adds neither a shuffle nor a sort.
+        joined = rows.join(carried.hint("shuffle_hash"), self._part, "left").withColumns(results)
+        combined = [r.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, r in columns.items()]
+        return joined.select(*self.rows.columns, *combined)
+
+    def equal_runs(self, values: Sequence[str], at_least: timedelta = timedelta(0)) -> DataFrame:
+        """One row per longest stretch of a key's consecutive rows with equal ``values``, if it lasts long enough.
+
+        ``first_at`` and ``last_at`` are its first and last timestamp, ``length`` counts its rows
+        without copies, and ``is_last`` tells whether it ends the key's history.
+        """
+        lasts = micros_between("first_at", "last_at") >= in_micros(at_least)
+        runs = self._runs_in_slices(values, keep_single_rows=not at_least)
+        if self.hot:
+            on_border = F.isnotnull("_slice") & ((F.col("_run") == 1) | F.col("is_last"))
+            runs = self._stitched(runs.where(lasts | on_border), values)
+        return runs.where(lasts).select(*self.keys, *values, "first_at", "last_at", "length", "is_last")
+
+    def _runs_in_slices(self, values: Sequence[str], keep_single_rows: bool) -> DataFrame:
+        """A run is known by its first and last row, so no other row gets as far as the aggregate."""
+        value, instant = F.struct(*values), self.order[0]
+        before, after = F.col("_before"), F.col("_after")
+        starts, ends = ~value.eqNullSafe(before), ~value.eqNullSafe(after)
+        needed = starts | ends if keep_single_rows else (starts != ends) | before.isNull() | after.isNull()
+        so_far = self._in_order.rowsBetween(Window.unboundedPreceding, 0)
+        neighbours = {"_before": F.lag(value), "_after": F.lead(value), "_place": F.dense_rank()}
+        return (
+            self.rows.withColumns({name: function.over(self._in_order) for name, function in neighbours.items()})
+            .where(needed)
+            .withColumn("_run", F.count_if(starts).over(so_far))
+            .groupBy(*self._part, "_run", *values)
+            .agg(
+                F.min(instant).alias("first_at"),
+                F.max(instant).alias("last_at"),
+                (F.max("_place") - F.min("_place") + 1).cast("bigint").alias("length"),
+                F.max(after.isNull()).alias("is_last"),
+            )
         )
-    )
-    # Only a slice's first and last fragment can continue elsewhere; the others stay in a lane of their slice.
-    opens_slice = F.col("_fragment") == 1
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("_slice", "_fragment")
-    return (
-        fragments.withColumn("_lane", F.when(~opens_slice & ~F.col("_ends_slice"), F.col("_slice")))
-        .withColumns(
-            {
-                "_starts": ~(opens_slice & value.eqNullSafe(F.lag(value).over(in_lane))),
-                "is_last": F.col("_ends_slice") & F.isnull(F.lead("_fragment").over(in_lane)),
-            }
-        )
-        .withColumn("_run", F.count_if("_starts").over(in_lane))
-        .groupBy(*keys, "_lane", "_run", *values)
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("length").alias("length"),
-            F.max("is_last").alias("is_last"),
+
+    def _stitched(self, runs: DataFrame, values: Sequence[str]) -> DataFrame:
+        """Only a slice's first and last run can continue elsewhere; the others stay in a lane of their slice."""
+        value, opens_slice = F.struct(*values), F.col("_run") == 1
+        in_lane = Window.partitionBy(*self.keys, "_lane").orderBy("_slice", "_run")
+        return (
+            runs.withColumn("_lane", F.when(~opens_slice & ~F.col("is_last"), F.col("_slice")))
+            .withColumns(
+                {
+                    "_starts": ~(opens_slice & value.eqNullSafe(F.lag(value).over(in_lane))),
+                    "is_last": F.col("is_last") & F.isnull(F.lead("_run").over(in_lane)),
+                }
+            )
+            .withColumn("_whole_run", F.count_if("_starts").over(in_lane))
+            .groupBy(*self.keys, "_lane", "_whole_run", *values)
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.sum("length").alias("length"),
+                F.max("is_last").alias("is_last"),
+            )
         )
-        .drop("_lane", "_run")
-    )

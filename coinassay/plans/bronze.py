@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.market import is_dollar_pair
 from coinassay.functions.numbers import or_zero, parse_integer, parse_number, whole_units
-from coinassay.functions.times import ALL_DATES, DateRange, utc_date
+from coinassay.functions.times import ALL_DATES, DateRange, count_of_date, rows_per_date, utc_date
 from coinassay.operators.frames import flatten_structs, latest_per_key, union_all
 from coinassay.operators.skew import lookup
 from coinassay.records import LISTING_NUMBERS
@@ -136,6 +136,25 @@ def load_feed(lake: Lake, feed: Feed, payloads: DataFrame, watched: DataFrame |
     return written
 
 
+def reload_markets(lake: Lake, payloads: DataFrame) -> DataFrame:
+    """Load listing payloads over what is stored, and report per date whether it was kept, replaced or added."""
+    table = lake.bronze[MARKETS.name]
+    rows_before = count_of_date(rows_per_date(table.read(), "ingestion_date"), "ingestion_date")
+    untouched = ~F.col("ingestion_date").isin(sorted(load_feed(lake, MARKETS, payloads).dates))
+    outcome = F.when(untouched, "kept").when(rows_before > 0, "replaced").otherwise("added")
+    return (
+        table.read()
+        .groupBy("ingestion_date")
+        .agg(
+            outcome.alias("outcome"),
+            rows_before.alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            F.count_distinct("id").alias("coins"),
+            F.max("ingestion_timestamp").alias("last_ingestion"),
+        )
+    )
+
+
 def run_bronze(
     lake: Lake, landing: str, dates: DateRange = ALL_DATES, watched: DataFrame | None = None
 ) -> dict[str, Written]:

@@ -7,8 +7,10 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinassay.functions.times import ALL_DATES, DateRange, as_utc
+from coinassay.operators.frames import union_all
 from coinassay.plans.bronze import run_bronze
 from coinassay.plans.gold import run_gold
 from coinassay.plans.silver import load_prices, load_tickers, load_unified
@@ -92,6 +94,22 @@ def run_daily(
     return note["rows"]
 
 
+def table_sizes(lake: Lake) -> DataFrame:
+    """The rows stored in each of the nine tables that the daily run writes."""
+    tables = {
+        **{f"bronze_{feed}": table for feed, table in lake.bronze.items()},
+        "prices": lake.prices,
+        "tickers": lake.tickers,
+        "unified": lake.unified,
+        "top_coins": lake.top_coins,
+        "market_sentiment": lake.market_sentiment,
+        "volatility_ranking": lake.volatility_ranking,
+    }
+    tagged = union_all(table.read().select(F.lit(name).alias("table_name")) for name, table in tables.items())
+    counts = tagged.agg(*[F.count_if(F.col("table_name") == name).alias(name) for name in tables])
+    return counts.unpivot([], list(tables), "table_name", "row_count")
+
+
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all landed payloads through the whole daily run and return the published top coins."""
     lake = Lake.scratch(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import change_summary, volatility_pct
 from coinassay.functions.times import as_utc, utc_date
 from coinassay.operators.frames import on_latest_date
-from coinassay.operators.ranking import with_rank, with_top_rank
+from coinassay.operators.ranking import with_standing, with_top_rank
 from coinassay.plans.silver import clean_prices, last_prices, unify_records
 from coinassay.session import in_parallel
 from coinassay.sources.inputs import market_records, ticker_records
@@ -47,7 +47,9 @@ def volatility_ranking(unified: DataFrame) -> DataFrame:
     """All coins with a 24-hour range, ranked by it. The rank is stored, as files keep no row order."""
     ranged = unified.where(F.isnotnull("high_24h") & F.isnotnull("low_24h"))
     measured = ranged.withColumn("volatility_pct", volatility_pct())
-    return with_rank(measured, "volatility_pct", ["coin_id"]).withColumn("rank", F.col("rank").cast("int"))
+    rank = (F.col("ahead") + 1).cast("int").alias("rank")
+    ranked = with_standing(measured, "volatility_pct", ["coin_id"]).select(rank, *measured.columns)
+    return ranked.unionByName(measured.where(F.isnull("volatility_pct")), allowMissingColumns=True)
 
 
 def newest_sentiment(history: DatedTable) -> DataFrame:
@@ -70,6 +72,20 @@ def run_gold(lake: Lake, run_time: datetime) -> dict[str, int]:
     return dict(zip(("top_coins", "market_sentiment", "volatility_ranking"), counts))
 
 
+def published_coins(lake: Lake) -> DataFrame:
+    """Every coin in either stored ranking, with its place in both and the newest share of rising coins."""
+    coin = ["coin_id", "symbol", "price_usd"]
+    top = lake.top_coins.read().select(*coin, F.col("rank").alias("cap_rank"))
+    volatile = lake.volatility_ranking.read().select(*coin, F.col("rank").alias("volatility_rank"), "volatility_pct")
+    share_up = newest_sentiment(lake.market_sentiment).select("pct_coins_up_24h").scalar()
+    return (
+        top.unionByName(volatile, allowMissingColumns=True)
+        .groupBy(*coin)
+        .agg(*[F.max(name).alias(name) for name in ("cap_rank", "volatility_rank", "volatility_pct")])
+        .withColumn("pct_coins_up_24h", share_up)
+    )
+
+
 def lake_with_unified(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake that holds the unified snapshot of a data folder's history, and nothing else."""
     lake = Lake.scratch(spark)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
+from collections.abc import Container, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinassay.functions.times import ALL_DATES, DateRange, as_utc, from_micros, midnight, utc_date
-from coinassay.operators.frames import POLL_ORDER, latest_per_key
-from coinassay.operators.timeline import earlier_count, equal_runs, later_min, with_running
+from coinassay.functions.times import ALL_DATES, DateRange, as_utc, count_of_date, from_micros, midnight, utc_date
+from coinassay.operators.frames import POLL_ORDER
+from coinassay.operators.skew import hot_keys
+from coinassay.operators.timeline import Timeline, earlier_count, following
 from coinassay.plans.gold import sentiment_measures
 from coinassay.plans.silver import clean_prices, last_prices
-from coinassay.records import priced_listings
+from coinassay.records import poll_timeline, priced_listings
 from coinassay.session import materialize
 from coinassay.storage.lake import Lake
 from coinassay.storage.runs import Progress
@@ -55,6 +56,14 @@ def load_new_prices(lake: Lake, market_records: DataFrame, until: datetime | Non
     return added
 
 
+def price_dates(lake: Lake, added: Mapping[date, int]) -> DataFrame:
+    """Per stored date of the price table: its rows and coins, and what a load has ``added`` to it."""
+    gain = count_of_date(added)
+    dates = lake.prices.read().groupBy("date")
+    counts = dates.agg(F.count("*").alias("row_count"), F.count_distinct("coin_id").alias("coins"))
+    return counts.withColumns({"added_rows": gain, "rewritten": gain > 0})
+
+
 def daily_sentiment(prices: DataFrame) -> DataFrame:
     """The market summary of every date in some clean prices, stamped with that date's last poll."""
     last_poll = F.max("ingestion_timestamp").alias("snapshot_timestamp")
@@ -85,12 +94,10 @@ def merge_latest_prices(lake: Lake, batch: DataFrame) -> int:
 
 def identity_periods(sightings: DataFrame) -> DataFrame:
     """Number the periods in which each coin kept one symbol and name. They neither overlap nor leave gaps."""
-    corrected = latest_per_key(sightings, ["coin_id", "ingestion_timestamp"], ["record_id"])
-    runs = equal_runs(corrected, ["coin_id"], ["symbol", "name"], ["ingestion_timestamp"])
-    starts, _ = materialize(runs.select("coin_id", "symbol", "name", F.col("first_at").alias("valid_from")))
-    periods = with_running(
-        starts, ["coin_id"], ["valid_from"], earlier=earlier_count(), valid_to=later_min("valid_from")
-    )
+    runs = poll_timeline(sightings, "coin_id").corrected().equal_runs(["symbol", "name"])
+    starts, size = materialize(runs.select("coin_id", "symbol", "name", F.col("first_at").alias("valid_from")))
+    line = Timeline(starts, ["coin_id"], hot_keys(starts, ["coin_id"], size["rows"]), ["valid_from"])
+    periods = line.with_running(earlier=earlier_count(), valid_to=following("valid_from"))
     return periods.withColumns({"version": (F.col("earlier") + 1).cast("int"), "is_current": F.isnull("valid_to")})
 
 

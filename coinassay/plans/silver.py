@@ -12,9 +12,17 @@ from coinassay.functions.market import price_diff_pct
 from coinassay.functions.numbers import or_zero, whole_units
 from coinassay.functions.times import ALL_DATES, DateRange
 from coinassay.operators.frames import POLL_ORDER, latest_per_key, on_latest_date, union_all
-from coinassay.operators.skew import lookup
-from coinassay.records import LISTING_NUMBERS, QUOTE_NUMBERS, daily_closes, last_quotes, priced_listings, quotes
-from coinassay.session import in_parallel
+from coinassay.operators.skew import HotKeys, lookup
+from coinassay.records import (
+    LISTING_NUMBERS,
+    QUOTE_NUMBERS,
+    daily_closes,
+    hot_symbols,
+    last_quotes,
+    priced_listings,
+    quotes,
+)
+from coinassay.session import in_parallel, materialize
 from coinassay.sources.inputs import market_records, ticker_records
 from coinassay.storage.lake import Lake
 from coinassay.storage.tables import Written
@@ -57,20 +65,22 @@ def last_prices(prices: DataFrame, *by: str) -> DataFrame:
     return latest_per_key(prices.where(F.isnotnull("coin_id")), ["coin_id", *by], RECORD_ORDER)
 
 
-def unify(prices: DataFrame, tickers: DataFrame) -> DataFrame:
+def unify(prices: DataFrame, tickers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per coin of a clean snapshot, with the last quote for its symbol if there is one.
 
     Each side is one date, not necessarily the same; ``ticker_date`` shows when the quote is stale.
+    ``hot`` names the symbols that very many coins share, if they are known.
     """
     coins = last_prices(prices).drop("record_id", "position")
     last = latest_per_key(tickers, ["symbol"], RECORD_ORDER)
     by_symbol = last.select("symbol", *QUOTE_COLUMNS, F.col("date").alias("ticker_date"))
-    return lookup(coins, by_symbol, ["symbol"], ["coin_id"]).withColumn("price_diff_pct", price_diff_pct())
+    return lookup(coins, by_symbol, ["symbol"], ["coin_id"], hot=hot).withColumn("price_diff_pct", price_diff_pct())
 
 
 def unify_records(raw_markets: DataFrame, raw_tickers: DataFrame) -> DataFrame:
     """The unified snapshot straight from raw rows, for jobs that need no stored clean tables."""
-    return unify(on_latest_date(clean_prices(raw_markets)), on_latest_date(clean_tickers(raw_tickers)))
+    prices, tickers = on_latest_date(clean_prices(raw_markets)), on_latest_date(clean_tickers(raw_tickers))
+    return unify(prices, tickers, hot_symbols(raw_markets))
 
 
 def load_prices(lake: Lake, dates: Container[date] = ALL_DATES, raw: DataFrame | None = None) -> Written:
@@ -86,6 +96,21 @@ def load_tickers(lake: Lake, dates: Container[date] = ALL_DATES, raw: DataFrame
     return lake.tickers.replace(clean_tickers(lake.bronze["tickers"].read(dates) if raw is None else raw), dates)
 
 
+def reprocess_tickers(lake: Lake, dates: DateRange) -> DataFrame:
+    """Rebuild ``dates`` of the ticker table by today's rules, and report on every date that had rows.
+
+    ``invalid_rows_after`` shows which other dates still hold rows that those rules would drop.
+    """
+    before, _ = materialize(lake.tickers.read().groupBy("date").agg(F.count("*").alias("rows_before")))
+    load_tickers(lake, dates)
+    invalid = ~F.coalesce(F.col("exchange_price_usd") > 0, F.lit(False))
+    stored = lake.tickers.read().groupBy("date")
+    after = stored.agg(F.count("*").alias("rows_after"), F.count_if(invalid).alias("invalid_rows_after"))
+    reprocessed = F.col("date").isin([day for day in lake.tickers.dates() if day in dates])
+    report = before.join(after, "date", "left").fillna(0)
+    return report.select("date", reprocessed.alias("reprocessed"), "rows_before", "rows_after", "invalid_rows_after")
+
+
 def load_unified(lake: Lake) -> int:
     """Replace the unified table from the latest stored date of each clean table; no other date is read."""
     return lake.unified.replace(unify(lake.prices.read_latest(), lake.tickers.read_latest()))
@@ -128,17 +153,19 @@ def stored_dates(lake: Lake) -> DataFrame:
 
 def unify_history(raw_markets: DataFrame, raw_tickers: DataFrame) -> DataFrame:
     """The unified snapshot of every date, each with the exchange snapshot that was the latest by then."""
-    dated = priced_listings(raw_markets, "date").select("date", F.lit(None).cast("date").alias("quoted"))
-    dated = dated.union(quotes(raw_tickers, "date").select("date", "date"))
+    by_day, _ = materialize(last_quotes(raw_tickers, "date", "num_trades_24h").withColumnRenamed("date", "ticker_date"))
+    listed = priced_listings(raw_markets, "date").select("date", F.lit(None).cast("date").alias("ticker_date"))
     # One row per date, so both the window and the broadcast are bounded by the calendar.
-    calendar = (
-        dated.groupBy("date")
-        .agg(F.max("quoted").alias("quoted"))
-        .select("date", F.max("quoted").over(Window.orderBy("date")).alias("ticker_date"))
+    calendar = F.broadcast(
+        listed.union(by_day.select("ticker_date", "ticker_date"))
+        .groupBy("date")
+        .agg(F.max("ticker_date").alias("ticker_date"))
+        .withColumn("ticker_date", F.max("ticker_date").over(Window.orderBy("date")))
     )
-    closes = daily_closes(raw_markets, "symbol").join(F.broadcast(calendar), "date", "left")
-    by_day = last_quotes(raw_tickers, "date", "num_trades_24h").withColumnRenamed("date", "ticker_date")
-    return lookup(closes, by_day, ["symbol", "ticker_date"], ["coin_id"]).withColumn("price_diff_pct", price_diff_pct())
+    served = by_day.join(calendar, "ticker_date").drop("ticker_date")
+    closes = daily_closes(raw_markets, "symbol").join(calendar, "date", "left")
+    unified = lookup(closes, served, ["symbol", "date"], ["coin_id"], hot=hot_symbols(raw_markets, "date"))
+    return unified.withColumn("price_diff_pct", price_diff_pct())
 
 
 def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:

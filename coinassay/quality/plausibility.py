@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import percent
-from coinassay.functions.times import in_micros, micros_between
-from coinassay.operators.timeline import equal_runs
 from coinassay.plans.bronze import surviving_rows
-from coinassay.records import daily_closes, quotes
+from coinassay.records import daily_closes, quote_timeline
 from coinassay.sources.feeds import GLOBAL
 from coinassay.sources.inputs import market_records, ticker_records
 from coinassay.sources.payloads import read_payloads, screen
 
 
 def reconcile_totals(markets: DataFrame, summaries: DataFrame) -> DataFrame:
-    """``summaries`` has one row per date, as in the lake's raw table of market summaries."""
+    """The sums over each date's closes beside the totals reported for the whole market.
+
+    ``summaries`` has one row per date, as in the lake's raw table of market summaries.
+    """
     tracked = (
         daily_closes(markets, "market_cap", "total_volume")
         .groupBy("date")
@@ -38,8 +39,9 @@ def reconcile_totals(markets: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def frozen_prices(tickers: DataFrame, at_least: timedelta = timedelta(hours=48)) -> DataFrame:
-    runs = equal_runs(quotes(tickers).distinct(), ["symbol"], ["exchange_price_usd"])
-    return runs.where(micros_between("first_at", "last_at") >= in_micros(at_least)).select(
+    """The runs of quotes at one and the same price that span ``at_least`` so long."""
+    runs = quote_timeline(tickers).equal_runs(["exchange_price_usd"], at_least)
+    return runs.select(
         "symbol",
         F.col("first_at").alias("frozen_from"),
         F.col("last_at").alias("frozen_to"),

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import or_zero, percent, positive
 from coinassay.operators.components import connected_components
-from coinassay.operators.skew import lookup
-from coinassay.records import daily_closes, quotes
+from coinassay.operators.skew import hot_keys, lookup
+from coinassay.records import daily_closes, quote_keys, quotes
 from coinassay.session import materialize
 from coinassay.sources.inputs import market_records, ticker_records
 
 
 def shared_symbols(markets: DataFrame) -> DataFrame:
+    """The dates and symbols with several coins, each with its largest coin and its range of prices."""
     largest_first = F.struct(F.isnull("market_cap"), -F.col("market_cap"), "coin_id")
     return (
         daily_closes(markets, "symbol", "market_cap")
@@ -30,11 +31,16 @@ def shared_symbols(markets: DataFrame) -> DataFrame:
 
 
 def repeated_quote_keys(tickers: DataFrame) -> DataFrame:
-    # Copies of a record are alike, so after merging them only the spellings need a distinct count.
+    """The symbols and poll times that have more than one quote, with how far those disagree."""
+    key = ["symbol", "ingestion_timestamp"]
     records = quotes(tickers, "pair")
+    if not hot_keys(quote_keys(tickers), key):
+        # Nearly all keys are unique. One window sets those aside, which spares them three aggregates.
+        records = records.withColumn("rows", F.count("*").over(Window.partitionBy(*key))).where("rows > 1").drop("rows")
+    # Copies of a record are alike, so after merging them only the spellings need a distinct count.
     records = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
     return (
-        records.groupBy("symbol", "ingestion_timestamp")
+        records.groupBy(*key)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("records"),
@@ -49,7 +55,10 @@ def repeated_quote_keys(tickers: DataFrame) -> DataFrame:
 
 
 def match_coverage(markets: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Both sources are summed per date and symbol in one aggregate, so no join has to bear a common symbol."""
+    """Per date, the coins with and without a quote and the quoted symbols without a coin.
+
+    Both sources are summed per date and symbol in one aggregate, so no join has to bear a common symbol.
+    """
     listed = daily_closes(markets, "symbol", "market_cap").select(
         "date", "symbol", F.lit(1).alias("coins"), positive("market_cap").alias("cap"), F.lit(0).alias("quotes")
     )
@@ -67,7 +76,10 @@ def match_coverage(markets: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def alias_groups(markets: DataFrame) -> DataFrame:
-    """Each coin is linked to the smallest coin of each of its symbols, never to all the others."""
+    """Each coin with the group of coins to which shared symbols chain it.
+
+    A coin is linked to the smallest coin of each of its symbols, never to all the others.
+    """
     sightings = markets.select(F.col("id").alias("coin_id"), F.upper("symbol").alias("symbol"))
     carried, size = materialize(sightings.distinct())
     named = carried.where(F.isnotnull("symbol"))

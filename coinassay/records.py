@@ -10,13 +10,15 @@ lake's raw tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import coin_symbol
-from coinassay.functions.numbers import finite, is_positive, is_positive_text, parse_number
+from coinassay.functions.numbers import finite, is_positive, parse_number, parse_unbounded
 from coinassay.functions.times import utc_date, utc_hour
 from coinassay.operators.frames import POLL_ORDER, latest_per_key
+from coinassay.operators.skew import HotKeys, hot_keys, hot_keys_by
+from coinassay.operators.timeline import Timeline
 
 # The listing's numbers by the names that jobs use. NaN and the infinities read as null.
 LISTING_NUMBERS = {
@@ -73,17 +75,40 @@ def quotes(ticker_records: DataFrame, *columns: str) -> DataFrame:
     A name is a period, one of ``QUOTE_NUMBERS``, ``num_trades_24h``, the ``pair`` as the exchange
     spelled it, or an input column that is passed through.
     """
-    return ticker_records.where(is_positive_text("last_price")).select(
-        coin_symbol("symbol").alias("symbol"),
-        F.col("last_price").try_cast("double").alias("exchange_price_usd"),
-        *POLL_ORDER,
-        *map(_column, columns),
-    )
+    # No filter on the price can be pushed through a generator, where each would parse the text again.
+    price = F.explode(F.array(parse_unbounded("last_price"))).alias("exchange_price_usd")
+    priced = ticker_records.select("*", price).where(is_positive("exchange_price_usd"))
+    symbol = coin_symbol("symbol").alias("symbol")
+    return priced.select(symbol, "exchange_price_usd", *POLL_ORDER, *map(_column, columns))
+
+
+def poll_timeline(polls: DataFrame, key: str, raw_keys: DataFrame | None = None) -> Timeline:
+    """Each key's polls in order. Redeliveries stay, unless an instant has so many rows that they would pile up.
+
+    ``raw_keys`` has the key and the poll time of about the same rows, in a form that is cheaper to read.
+    """
+    hot, crowded = hot_keys_by(polls if raw_keys is None else raw_keys, [key], [key, "ingestion_timestamp"])
+    return Timeline(polls.distinct() if crowded else polls, [key], hot)
+
+
+def quote_keys(ticker_records: DataFrame) -> DataFrame:
+    """The ``symbol`` and poll time of every row, priced or not, for which no number has to be parsed."""
+    return ticker_records.select(coin_symbol("symbol").alias("symbol"), "ingestion_timestamp")
+
+
+def quote_timeline(ticker_records: DataFrame) -> Timeline:
+    """Each symbol's quotes in the order of their polls."""
+    return poll_timeline(quotes(ticker_records), "symbol", quote_keys(ticker_records))
+
+
+def hot_symbols(market_records: DataFrame, *periods: str) -> HotKeys:
+    """The symbols, overall or per period, under which so many listings come that a join must split them."""
+    return hot_keys(priced_listings(market_records, "symbol", *periods), ["symbol", *periods])
 
 
 def daily_closes(market_records: DataFrame, *columns: str) -> DataFrame:
     """One row per coin and date, so the calendar bounds what a window over one coin has to hold."""
-    return latest_per_key(priced_listings(market_records, "date", *columns), ["coin_id", "date"])
+    return latest_per_key(priced_listings(market_records, "date", *columns), ["coin_id", "date"]).drop(*POLL_ORDER)
 
 
 def last_quotes(ticker_records: DataFrame, period: str, *columns: str) -> DataFrame:
@@ -91,7 +116,7 @@ def last_quotes(ticker_records: DataFrame, period: str, *columns: str) -> DataFr
     return latest_per_key(quotes(ticker_records, period, *columns), ["symbol", period]).drop(*POLL_ORDER)
 
 
-def by_day(key: str = "coin_id"):
+def by_day(key: str = "coin_id") -> WindowSpec:
     """A window over one key's daily rows, in which range frames count calendar days."""
     return Window.partitionBy(key).orderBy(F.unix_date("date"))
 

@@ -26,16 +26,32 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every start of a stream clones the session. Isolated clones would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine folders are cheap to list, small tasks are cheap to start, and nobody minds a pause.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("coinassay").config(map={**SETTINGS, **(settings or {})})
+    tuning = SINGLE_MACHINE_SETTINGS if master and _is_single_machine(master) else {}
+    builder = SparkSession.builder.appName("coinassay").config(map={**SETTINGS, **tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_single_machine(master: str) -> bool:
+    return master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_single_machine(context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _local_folder()
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coinassay.functions.times import from_micros
 
 _PAGED_PAYLOADS = "payload_id bigint, run_at timestamp, page int, http_status int, body string"
 
@@ -34,6 +37,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One input table, read with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
@@ -45,6 +49,15 @@ def ticker_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "ticker_records")
 
 
+def in_landing_order(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """Cut records or payloads into ``parts`` equally long spans of the time at which they arrived."""
+    landed = F.col("landed_at" if "landed_at" in rows.columns else "run_at")
+    first, last = rows.agg(F.unix_micros(F.min(landed)), F.unix_micros(F.max(landed))).first()
+    first, last = first or 0, last or 0
+    borders = [from_micros(first + (last + 1 - first) * part // parts) for part in range(parts + 1)]
+    return [rows.where((landed >= start) & (landed < end)) for start, end in zip(borders, borders[1:])]
+
+
 def stream_input(spark: SparkSession, inbox: str, table: str, bytes_per_batch: int) -> DataFrame:
     """The files that arrive in a table's folder, at most about ``bytes_per_batch`` at a time."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)

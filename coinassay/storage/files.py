@@ -6,6 +6,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class DamagedFile(OSError):
+    """A file does not match its checksum, as when its writer died halfway."""
+
+
+def _is(error: Py4JJavaError, java_class: str) -> bool:
+    return error.java_exception.getClass().getSimpleName() == java_class
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -29,10 +37,15 @@ def modified_at(spark: SparkSession, path: str) -> float:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if _is(error, "ChecksumException"):
+            raise DamagedFile(path) from error
+        raise
     finally:
         stream.close()
 
@@ -47,6 +60,6 @@ def write_text(spark: SparkSession, path: str, text: str = "", overwrite: bool =
         finally:
             stream.close()
     except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+        if _is(error, "FileAlreadyExistsException"):
             raise FileExistsError(path) from error
         raise

@@ -63,7 +63,7 @@ class Progress:
             return {}
         try:
             return json.loads(files.read_text(self.spark, self.path))
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, files.DamagedFile):
             return {}
 
     def save(self, note: dict[str, Any]) -> None:

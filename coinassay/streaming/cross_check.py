@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinassay.functions.times import utc_date
-from coinassay.operators.skew import lookup
+from coinassay.operators.skew import hot_keys, lookup
 from coinassay.records import priced_listings, quotes
-from coinassay.streaming.live import RevisedByDate
+from coinassay.streaming.live import LISTING_INPUT, QUOTE_INPUT, RevisedByDate
 from coinassay.streaming.replay import replayed
 
 
 class LiveDiscrepancy(RevisedByDate):
     """Each coin's hourly mean price beside the exchange's. Both feeds share one log, so either may come first."""
 
-    inputs = ("market_records", "ticker_records")
+    inputs = {"market_records": LISTING_INPUT, "ticker_records": QUOTE_INPUT}
     # Rows from the exchange are those without a coin_id.
     log_schema = "record_id bigint, coin_id string, symbol string, hour_start timestamp, price double, date date"
     schema = """
@@ -34,7 +34,8 @@ class LiveDiscrepancy(RevisedByDate):
         means = groups.agg(F.avg("price").alias("price_usd"), F.count("*").alias("quotes"))
         listed = means.where(F.isnotnull("coin_id")).drop("quotes")
         traded = means.where(F.isnull("coin_id")).drop("coin_id").withColumnRenamed("price_usd", "exchange_price_usd")
-        return lookup(listed, traded, hour, ["coin_id"]).withColumns(
+        hot = hot_keys(rows.where(F.isnotnull("coin_id")), hour)
+        return lookup(listed, traded, hour, ["coin_id"], hot=hot).withColumns(
             {
                 "quotes": F.zeroifnull("quotes"),
                 "price_ratio": F.col("exchange_price_usd") / F.col("price_usd"),

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import change_summary
-from coinassay.functions.numbers import or_zero
+from coinassay.functions.numbers import or_zero, whole_units
 from coinassay.functions.times import utc_date
 from coinassay.operators.frames import latest_per_key, on_latest_date
 from coinassay.plans.gold import top_coins
-from coinassay.plans.silver import clean_prices
 from coinassay.records import priced_listings
 from coinassay.storage.schemas import CHANGE_SUMMARY
 from coinassay.storage.tables import SnapshotTable
-from coinassay.streaming.live import BatchLog, LiveTable, RevisedByDate
+from coinassay.streaming.live import LISTING_INPUT, BatchLog, LiveTable, RevisedByDate
 from coinassay.streaming.replay import replayed
 
 _COIN = "coin_id string, symbol string, price_usd double, market_cap_usd bigint"
@@ -23,7 +22,7 @@ _COIN = "coin_id string, symbol string, price_usd double, market_cap_usd bigint"
 class LivePrices(LiveTable):
     """Clean prices, each record once however far apart its deliveries are."""
 
-    inputs = ("market_records",)
+    inputs = {"market_records": (*LISTING_INPUT, "market_cap", "total_volume", "price_change_percentage_24h")}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -31,7 +30,17 @@ class LivePrices(LiveTable):
         self.table = BatchLog(spark, f"{root}/table", f"record_id bigint, {_COIN}, {figures}")
 
     def prepare(self, markets: DataFrame) -> DataFrame:
-        return clean_prices(markets).select(*[name for name in self.table.schema.names if name != "batch_id"])
+        return priced_listings(markets, "symbol", "market_cap", "total_volume", "change_24h", "date").select(
+            "record_id",
+            "coin_id",
+            "symbol",
+            "price_usd",
+            whole_units("market_cap").alias("market_cap_usd"),
+            whole_units("total_volume").alias("volume_24h_usd"),
+            or_zero("change_24h").alias("price_change_24h_pct"),
+            "ingestion_timestamp",
+            "date",
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append_unseen(batch, batch_id)
@@ -40,7 +49,7 @@ class LivePrices(LiveTable):
 class LiveTopCoins(LiveTable):
     """The top coins of the newest date. The state is that date's last poll of each coin, and no more."""
 
-    inputs = ("market_records",)
+    inputs = {"market_records": (*LISTING_INPUT, "market_cap")}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -48,7 +57,8 @@ class LiveTopCoins(LiveTable):
         self.table = SnapshotTable(spark, f"{root}/table", f"rank int, {_COIN}, ingestion_timestamp timestamp")
 
     def prepare(self, markets: DataFrame) -> DataFrame:
-        return clean_prices(markets).select(*self.coins.schema.names)
+        listings = priced_listings(markets, "symbol", "market_cap")
+        return listings.withColumn("market_cap_usd", whole_units("market_cap")).select(*self.coins.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.coins.replace(latest_per_key(on_latest_date(self.coins.read().unionByName(batch)), ["coin_id"]))
@@ -58,7 +68,7 @@ class LiveTopCoins(LiveTable):
 class LiveHourlySentiment(RevisedByDate):
     """The market summary of every clock hour, in which each coin counts with its last poll."""
 
-    inputs = ("market_records",)
+    inputs = {"market_records": (*LISTING_INPUT, "total_volume", "price_change_percentage_24h")}
     log_schema = """
         coin_id string, hour_start timestamp, ingestion_timestamp timestamp, record_id bigint,
         total_volume double, change_24h double, date date"""

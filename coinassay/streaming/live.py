@@ -9,6 +9,7 @@ id, which with the stream's checkpoint makes each row count exactly once across
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,10 @@ from coinassay.storage.tables import DatedTable, SnapshotTable, Written
 
 BYTES_PER_BATCH = 64 * 2**30
 
+# The input columns that a priced listing and a quote are made of.
+LISTING_INPUT = ("record_id", "id", "symbol", "current_price", "ingestion_timestamp")
+QUOTE_INPUT = ("record_id", "symbol", "last_price", "ingestion_timestamp")
+
 
 class BatchLog(DatedTable):
     """An append-only table. Each batch owns one folder per date, so a replay replaces its own rows."""
@@ -29,6 +34,7 @@ class BatchLog(DatedTable):
         super().__init__(spark, path, f"{schema}, batch_id bigint", (date_column, "batch_id"))
 
     def append(self, rows: DataFrame, batch_id: int) -> Written:
+        """Store a batch's rows, in place of any that an earlier try at the same batch left."""
         return self.replace(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> Written:
@@ -41,7 +47,8 @@ class BatchLog(DatedTable):
 class LiveTable(ABC):
     """A stored table under ``root`` that follows one or more input tables in an inbox folder."""
 
-    inputs: tuple[str, ...]
+    # The input tables that it follows, each with the columns that it reads.
+    inputs: Mapping[str, tuple[str, ...]]
     table: DatedTable | SnapshotTable
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -57,11 +64,15 @@ class LiveTable(ABC):
         """Bring the stored tables up to date with a batch of prepared rows. Must bear being repeated."""
 
     def read(self) -> DataFrame:
+        """The table as the last finished batch left it."""
         return self.table.read().drop("batch_id")
 
     def start(self, inbox: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
         """Resume from the checkpoint. Runs a batch ``every`` so long, or else until the inbox is done."""
-        streams = [stream_input(self.spark, inbox, name, bytes_per_batch) for name in self.inputs]
+        streams = [
+            stream_input(self.spark, inbox, name, bytes_per_batch).select(*columns)
+            for name, columns in self.inputs.items()
+        ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

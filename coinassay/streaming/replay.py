@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coinassay.functions.times import from_micros
-from coinassay.session import scratch_folder
-from coinassay.sources.inputs import input_path, read_input
+from coinassay.session import in_parallel, scratch_folder
+from coinassay.sources.inputs import in_landing_order, input_path, read_input
 from coinassay.streaming.live import LiveTable
 
 DELIVERIES = 3
 
 
-def in_landing_order(rows: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """Cut records or payloads into ``parts`` equally long spans of the time at which they arrived."""
-    landed = F.col("landed_at" if "landed_at" in rows.columns else "run_at")
-    first, last = rows.agg(F.unix_micros(F.min(landed)), F.unix_micros(F.max(landed))).first()
-    first, last = first or 0, last or 0
-    borders = [from_micros(first + (last + 1 - first) * part // parts) for part in range(parts + 1)]
-    return (rows.where((landed >= start) & (landed < end)) for start, end in zip(borders, borders[1:]))
-
-
 def replay(live: LiveTable, data_dir: str, inbox: str, deliveries: int = DELIVERIES) -> None:
     """Deliver the history to ``inbox`` in several parts. After each, the stream resumes, catches up and stops."""
-    histories = [in_landing_order(read_input(live.spark, data_dir, name), deliveries) for name in live.inputs]
-    for delivery in zip(*histories):
-        for name, rows in zip(live.inputs, delivery):
-            rows.write.mode("append").parquet(input_path(inbox, name))
+    histories = {name: in_landing_order(read_input(live.spark, data_dir, name), deliveries) for name in live.inputs}
+
+    def deliver(name: str, part: int) -> None:
+        histories[name][part].select(*live.inputs[name]).write.mode("append").parquet(input_path(inbox, name))
+
+    for part in range(deliveries):
+        in_parallel(live.spark, *[partial(deliver, name, part) for name in live.inputs])
         live.catch_up(inbox)
 
 

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.market import rise_pct
 from coinassay.functions.times import HOUR, in_micros, micros_between, period_number, period_start, utc_date
-from coinassay.operators.frames import POLL_ORDER
-from coinassay.operators.timeline import earlier_max, with_running
+from coinassay.operators.timeline import previous
 from coinassay.plans.bronze import ticker_rows
 from coinassay.plans.silver import clean_tickers
-from coinassay.records import quotes
+from coinassay.records import poll_timeline, quotes
 from coinassay.session import in_parallel
 from coinassay.sources.feeds import TICKERS
 from coinassay.sources.payloads import rejects, screen, unpack
 from coinassay.storage.schemas import QUARANTINE, QUOTE_FIGURES
 from coinassay.storage.tables import SnapshotTable
-from coinassay.streaming.live import BatchLog, LiveTable, RevisedByDate
+from coinassay.streaming.live import QUOTE_INPUT, BatchLog, LiveTable, RevisedByDate
 from coinassay.streaming.replay import replayed
 
 QUOTE_LOG = "symbol string, exchange_price_usd double, ingestion_timestamp timestamp, record_id bigint, date date"
@@ -28,7 +27,7 @@ QUOTE_LOG = "symbol string, exchange_price_usd double, ingestion_timestamp times
 class LiveTickers(LiveTable):
     """Clean ticker rows appended from landing responses. Every run is kept; faulty responses are quarantined."""
 
-    inputs = (TICKERS.payload_table,)
+    inputs = {TICKERS.payload_table: ("payload_id", "run_at", "http_status", "body")}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -54,7 +53,7 @@ class LiveTickers(LiveTable):
 class LiveVolatility(RevisedByDate):
     """Each pair's observed price range in 24-hour windows that start every six hours from UTC midnight."""
 
-    inputs = ("ticker_records",)
+    inputs = {"ticker_records": QUOTE_INPUT}
     log_schema = QUOTE_LOG
     schema = """
         symbol string, window_start timestamp, quotes bigint, max_price double, min_price double,
@@ -92,7 +91,7 @@ class LiveVolatility(RevisedByDate):
 class LiveJumpAlerts(RevisedByDate):
     """Quotes that jumped from the one just before. A late quote in between can raise an alert or withdraw one."""
 
-    inputs = ("ticker_records",)
+    inputs = {"ticker_records": QUOTE_INPUT}
     log_schema = QUOTE_LOG
     schema = """
         record_id bigint, symbol string, ingestion_timestamp timestamp, price double, previous_at timestamp,
@@ -110,11 +109,10 @@ class LiveJumpAlerts(RevisedByDate):
         return quotes(tickers, "date")
 
     def compute(self, rows: DataFrame) -> DataFrame:
-        polls = rows.withColumnRenamed("exchange_price_usd", "price").distinct()
+        # A redelivery follows its own original, so it has not moved and raises no second alert.
+        polls = poll_timeline(rows.withColumnRenamed("exchange_price_usd", "price"), "symbol")
         return (
-            with_running(polls, ["symbol"], previous=earlier_max(F.struct(*POLL_ORDER, "price")))
-            .withColumn("previous_at", F.col("previous.ingestion_timestamp"))
-            .withColumn("previous_price", F.col("previous.price"))
+            polls.with_running(previous_at=previous("ingestion_timestamp"), previous_price=previous("price"))
             .withColumn("move_pct", rise_pct("previous_price", "price"))
             .where(micros_between("previous_at", "ingestion_timestamp") <= in_micros(self.within))
             .where(F.abs("move_pct") > self.threshold_pct)
@@ -124,7 +122,7 @@ class LiveJumpAlerts(RevisedByDate):
 class LiveFeedSessions(LiveTable):
     """The stretches in which a pair's quotes kept coming. A late quote can join two of them into one."""
 
-    inputs = ("ticker_records",)
+    inputs = {"ticker_records": QUOTE_INPUT}
 
     def __init__(self, spark: SparkSession, root: str, max_silence: timedelta = timedelta(hours=25)) -> None:
         super().__init__(spark, root)

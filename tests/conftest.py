@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -36,7 +36,7 @@ def lake(spark, tmp_path):
 
 def _treat_all_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(skew, "ROWS_PER_PIECE", 3)
-    patch.setattr(skew, "MAX_HEAVY_KEYS", 5)
+    patch.setattr(skew, "MAX_HOT_KEYS", 5)
     patch.setattr(skew, "BROADCAST_ROWS", 0)
 
 

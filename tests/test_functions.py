@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.display import decimal_text, dollar_text
 from coinassay.functions.market import coin_symbol, price_diff_pct
-from coinassay.functions.numbers import is_positive_text, parse_integer, parse_number, whole_units
+from coinassay.functions.numbers import is_positive, parse_integer, parse_number, parse_unbounded, whole_units
 from coinassay.functions.times import DateRange, utc_date, utc_hour
 from tests.support import at, frame, records
 
@@ -24,7 +24,7 @@ def test_only_decimal_and_exponent_text_is_a_number(spark):
     junk = [None, "", " ", ".", "N/A", "--", "12,50", "NaN", "inf", "1e999", "1d", "0x1p3", "1 2", "5\n", "\t5", "٥"]
     texts, expected = [*numbers, *junk], [*numbers.values(), *[None] * len(junk)]
     assert mapped(spark, "string", texts, parse_number("x")) == expected
-    accepted = mapped(spark, "string", texts, is_positive_text("x"))
+    accepted = mapped(spark, "string", texts, is_positive(parse_unbounded("x")))
     assert [bool(flag) for flag in accepted] == [bool(number and number > 0) for number in expected]
 
 

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinassay.plans.incremental import load_new_prices, merge_identities, merge_latest_prices, record_sentiment
-from coinassay.sources.inputs import market_records
-from coinassay.streaming.replay import in_landing_order
+from coinassay.sources.inputs import in_landing_order, market_records
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, at, file_stamps, input_frame, listing, stated, tuples, write_inputs
 

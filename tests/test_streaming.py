@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from coinassay.catalog import LIVE_TABLES
 from coinassay.session import scratch_folder
-from coinassay.sources.inputs import input_path, read_input
-from coinassay.streaming.replay import in_landing_order
+from coinassay.sources.inputs import in_landing_order, input_path, read_input
 from coinassay.streaming.tickers import LiveFeedSessions, LiveJumpAlerts, LiveTickers
 from tests.awkward_data import awkward_tables
 from tests.support import (
