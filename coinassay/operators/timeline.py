@@ -53,9 +53,9 @@ def earlier_count() -> Running:
     """The number of earlier rows."""
     return Running(
         F.lit(1),
-        over=lambda name, window: F.sum(name).over(_earlier(window)),
+        over=lambda name, window: F.zeroifnull(F.sum(name).over(_earlier(window))),
         summary=lambda name, order: F.sum(name),
-        combine=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
+        combine=lambda own, carried: own + F.zeroifnull(carried),
     )
 
 

@@ -46,6 +46,13 @@ def as_if_large(monkeypatch):
     _treat_all_as_large(monkeypatch)
 
 
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request, monkeypatch):
+    """Run a test twice: as its few rows would be treated, and as if they were many."""
+    if request.param == "large":
+        _treat_all_as_large(monkeypatch)
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def any_data(request, spark, tmp_path_factory):
     """A data folder: realistic rows, rows made to hit every tie and border, and no rows at all."""

@@ -41,10 +41,7 @@ def all_profitable_cycles(prices: dict[tuple[str, str], float]) -> dict[tuple[st
     return found
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_every_reported_cycle_is_real_and_no_snapshot_with_one_is_missed(spark, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_every_reported_cycle_is_real_and_no_snapshot_with_one_is_missed(spark, at_any_size):
     draw = random.Random(8)
     worth = {asset: math.exp(draw.uniform(-5, 5)) for asset in "ABCDEFG"}
     snapshots = {

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -16,9 +17,9 @@ from coinassay.operators import skew
 from coinassay.operators.components import connected_components
 from coinassay.operators.frames import flatten_structs
 from coinassay.operators.neighbours import nearest_neighbours
-from coinassay.operators.ranking import ladder_median, value_ladder, with_rank, with_top_rank
-from coinassay.operators.skew import heavy_keys, lookup
-from coinassay.operators.timeline import earlier_count, earlier_max, equal_runs, later_min, with_running
+from coinassay.operators.ranking import medians, with_standing, with_top_rank
+from coinassay.operators.skew import HotKeys, hot_keys, lookup
+from coinassay.operators.timeline import Timeline, earlier_count, earlier_max, following, previous
 from tests.support import assert_same_rows, at, frame, records, tuples
 
 
@@ -36,10 +37,11 @@ def test_lookup_equals_a_plain_join(spark, as_if_large, skewed, how, table_rows)
     assert_same_rows(lookup(skewed, table, ["key"], ["id"], how, table_rows=table_rows), skewed.join(table, "key", how))
 
 
-def test_heavy_keys_are_bounded_and_include_null(as_if_large, skewed):
-    heavy = dict(tuples(heavy_keys(skewed, ["key"])))
-    assert len(heavy) == skew.MAX_HEAVY_KEYS
-    assert min(heavy["hot"], heavy[None]) > 50
+def test_hot_keys_are_bounded_and_include_null(as_if_large, skewed):
+    hot = hot_keys(skewed, ["key"])
+    pieces = dict(tuples(skewed.where(hot.include(["key"])).select("key", hot.pieces_of(["key"])).distinct()))
+    assert len(pieces) == skew.MAX_HOT_KEYS
+    assert min(pieces["hot"], pieces[None]) > 50
 
 
 def test_no_task_of_a_lookup_gets_a_hot_key_whole(spark, as_if_large, skewed):
@@ -67,8 +69,10 @@ def brute_rank(rows, group, value):
 
 def test_ranks_equal_a_count_of_greater_values(spark, as_if_large, valued):
     valued += [(1000, "a", math.inf), (1001, "b", -math.inf)]
-    ranked = with_rank(frame(spark, "id int, g string, v double", valued), "v", ["id"], ["g"])
-    assert {row["id"]: row["rank"] for row in records(ranked)} == {i: brute_rank(valued, g, v) for i, g, v in valued}
+    ranked = with_standing(frame(spark, "id int, g string, v double", valued), "v", ["id"], ["g"])
+    ties = Counter((g, v) for _, g, v in valued)
+    expected = {i: (brute_rank(valued, g, v), ties[g, v]) for i, g, v in valued if v is not None}
+    assert {row["id"]: (row["ahead"] + 1, row["ties"]) for row in records(ranked)} == expected
 
 
 def test_top_ranks_keep_ties_at_the_cut(spark, valued):
@@ -82,12 +86,12 @@ def test_dense_top_ranks_leave_no_gaps(spark):
     assert tuples(with_top_rank(rows, "v", 2, dense=True)) == [(7, 2), (9, 1), (9, 1)]
 
 
-def test_the_ladder_gives_exact_medians(spark, valued):
+def test_medians_are_exact(spark, at_any_size, valued):
     valued += [(1000, "even", 1.0), (1001, "even", 4.0), (1002, "single", 2.0)]
-    ladder = value_ladder(frame(spark, "id int, g string, v double", valued), "v", ["g"])
+    found = medians(frame(spark, "id int, g string, v double", valued), "v", ["id"], ["g"])
     groups = {group for _, group, _ in valued}
     expected = {group: statistics.median(v for _, g, v in valued if g == group and v is not None) for group in groups}
-    assert dict(tuples(ladder.groupBy("g").agg(ladder_median("v")))) == expected
+    assert dict(tuples(found)) == expected
 
 
 @pytest.fixture
@@ -109,13 +113,20 @@ def by_key(polls):
     return [list(rows) for _, rows in itertools.groupby(sorted(polls, key=lambda row: row[:3]), lambda row: row[0])]
 
 
-def test_running_aggregates_cross_slice_borders(spark, as_if_large, polls):
-    measures = {"high": earlier_max("v"), "low": later_min("v"), "before": earlier_count()}
-    actual = with_running(frame(spark, POLLS, polls), ["key"], **measures).select("record_id", *measures)
+@pytest.fixture(params=["whole", "sliced"])
+def timeline(request, spark, as_if_large, polls):
+    rows = frame(spark, POLLS, polls)
+    return Timeline(rows, ["key"], hot_keys(rows, ["key"]) if request.param == "sliced" else HotKeys({}))
+
+
+def test_running_aggregates_cross_slice_borders(timeline, polls):
+    measures = {"high": earlier_max("v"), "last": previous("v"), "next": following("v"), "before": earlier_count()}
+    actual = timeline.with_running(**measures).select("record_id", *measures)
     expected = {
         row[2]: (
             max((v for *_, v in rows[:place] if v is not None), default=None),
-            min((v for *_, v in rows[place + 1 :] if v is not None), default=None),
+            next((v for *_, v in reversed(rows[:place]) if v is not None), None),
+            next((v for *_, v in rows[place + 1 :] if v is not None), None),
             place,
         )
         for rows in by_key(polls)
@@ -124,17 +135,14 @@ def test_running_aggregates_cross_slice_borders(spark, as_if_large, polls):
     assert {row[0]: row[1:] for row in tuples(actual)} == expected
 
 
-def test_equal_runs_are_stitched_across_slices(spark, as_if_large, polls):
+def test_equal_runs_are_stitched_across_slices(spark, timeline, polls):
     runs = [(rows, list(run)) for rows in by_key(polls) for _, run in itertools.groupby(rows, lambda row: row[3])]
     expected = [(run[0][0], run[0][3], run[0][1], run[-1][1], len(run), run[-1] is rows[-1]) for rows, run in runs]
     schema = "key string, v bigint, first_at timestamp, last_at timestamp, length bigint, is_last boolean"
-    assert_same_rows(equal_runs(frame(spark, POLLS, polls), ["key"], ["v"]), frame(spark, schema, expected))
+    assert_same_rows(timeline.equal_runs(["v"]), frame(spark, schema, expected))
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_components_of_long_chains_and_hubs(spark, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_components_of_long_chains_and_hubs(spark, at_any_size):
     shuffled = random.Random(4).sample(range(1000, 1300), 300)
     groups = [list(range(600)), shuffled, list(range(2000, 2100)), [3000, 3001]]
     chains = [pair for chain in groups[:2] for pair in zip(chain, chain[1:])]
@@ -172,4 +180,7 @@ def test_few_points_get_as_many_neighbours_as_there_are(spark, size):
 
 def test_structs_flatten_to_any_depth(spark):
     rows = frame(spark, "a int, b struct<c: int, d: struct<`e.f`: int>>", [(1, {"d": {"e.f": 2}}), (3, None)])
-    assert records(flatten_structs(rows)) == [{"a": 1, "b_c": None, "b_d_e.f": 2}, {"a": 3, "b_c": None, "b_d_e.f": None}]
+    assert records(flatten_structs(rows)) == [
+        {"a": 1, "b_c": None, "b_d_e.f": 2},
+        {"a": 3, "b_c": None, "b_d_e.f": None},
+    ]
