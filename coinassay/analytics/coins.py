@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import correlation, is_positive
-from coinassay.operators.frames import latest_per_key, on_latest_date
+from coinassay.operators.frames import latest_values, on_latest_date
 from coinassay.operators.ranking import first_rows
 from coinassay.operators.timeline import earlier_max
 from coinassay.records import by_day, daily_closes, poll_timeline, priced_listings, with_log_return
@@ -113,7 +113,7 @@ def return_correlations(markets: DataFrame, size: int = 100, min_days: int = MIN
     if size > MAX_MATRIX_COINS:
         raise ValueError(f"A matrix of {size} coins is too large; search for each coin's neighbours instead")
     latest = on_latest_date(priced_listings(markets, "market_cap"))
-    sized = latest_per_key(latest, ["coin_id"]).where(F.isnotnull("market_cap"))
+    sized = latest_values(latest, ["coin_id"]).where(F.isnotnull("market_cap"))
     universe = first_rows(sized, size, [F.desc("market_cap"), "coin_id"]).select(F.col("coin_id").alias("id"))
     closes = daily_closes(markets.join(F.broadcast(universe), "id", "left_semi"))
     returns, _ = materialize(with_log_return(closes).select("date", "coin_id", "log_return").dropna())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import price_diff_pct
 from coinassay.functions.numbers import is_positive, percent
 from coinassay.functions.times import in_micros, micros_between
-from coinassay.operators.frames import latest_per_key
+from coinassay.operators.frames import latest_per_key, latest_values
 from coinassay.operators.skew import HotKeys, hot_keys_by, lookup
 from coinassay.operators.timeline import Timeline, earlier_max, following, previous
 from coinassay.records import daily_closes, hot_symbols, last_quotes, priced_listings, quote_keys, quotes
@@ -22,7 +22,7 @@ INSTANT = ("symbol", "ingestion_timestamp")
 
 def hourly_comparisons(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each coin's last price of every clock hour beside that hour's last quote, where there is one."""
-    listed = latest_per_key(priced_listings(markets, "symbol", "hour_start"), ["coin_id", "hour_start"])
+    listed = latest_values(priced_listings(markets, "symbol", "hour_start"), ["coin_id", "hour_start"])
     quoted, hot = last_quotes(tickers, "hour_start"), hot_symbols(markets, "hour_start")
     matched = lookup(listed, quoted, ["symbol", "hour_start"], ["coin_id"], "inner", hot=hot)
     return matched.select(

@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.market import DOLLAR_ASSET
 from coinassay.functions.numbers import percent
-from coinassay.operators.frames import POLL_ORDER, latest_per_key, union_all
+from coinassay.operators.cycles import gaining_cycles
+from coinassay.operators.frames import latest_values, union_all
 from coinassay.operators.skew import hot_keys, hot_keys_by, lookup
 from coinassay.records import quotes
 from coinassay.session import materialize
 from coinassay.sources.inputs import read_input, ticker_records
 
-# A smaller logarithmic gain is rounding noise.
-MIN_GAIN = 1e-9
-
 
 def pair_prices(tickers: DataFrame, *periods: str) -> DataFrame:
     """Each pair's last ``price`` under its exact ``symbol``, overall or per period."""
     names = {"pair": "symbol", "exchange_price_usd": "price"}
     polls = quotes(tickers, "pair", *periods).drop("symbol").withColumnsRenamed(names)
-    return latest_per_key(polls, ["symbol", *periods]).drop(*POLL_ORDER)
+    return latest_values(polls, ["symbol", *periods])
 
 
 def _trading(pairs: DataFrame) -> DataFrame:
@@ -98,91 +96,33 @@ def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(pairs: DataFrame) -> DataFrame:
-    """Peel off the pairs of assets that have no other pair, as long as there are any; no cycle uses them."""
-    pairs, size = materialize(pairs)
-    while True:
-        ends = pairs.select("symbol", F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
-        dead_ends = ends.groupBy("asset").agg(F.count("*").alias("pairs"), F.min("symbol").alias("symbol"))
-        pairs, left = materialize(pairs.join(dead_ends.where(F.col("pairs") == 1), "symbol", "left_anti"))
-        if left == size:
-            return pairs
-        size = left
-
-
-def _close_cycles(steps: DataFrame) -> DataFrame:
-    """The profitable cycles among ``steps`` that lead back into their own path, each from its smallest asset."""
-    entry = F.array_position("assets", F.col("neighbour")).cast("int")
-    length = F.size("assets") - entry + 1
-    loops = steps.where(F.array_contains("assets", F.col("neighbour"))).select(
-        "hour_start",
-        F.slice("assets", entry, length).alias("assets"),
-        F.slice(F.array_append("symbols", F.col("symbol")), entry, length).alias("symbols"),
-        (F.col("next_gain") - F.element_at("gains", entry)).alias("gain"),
-    )
-    start = F.array_position("assets", F.array_min("assets")).cast("int")
-    rotated = {name: F.slice(F.concat(name, name), start, F.size(name)) for name in ("assets", "symbols")}
-    return loops.where(F.col("gain") > MIN_GAIN).withColumns(rotated)
+    """Leave out the pairs of assets that have no other pair. That is most of them, and no cycle uses one."""
+    ends = pairs.select("symbol", F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
+    assets = ends.groupBy("asset").agg(F.count("*").alias("pairs"), F.min("symbol").alias("symbol"))
+    return pairs.join(assets.where(F.col("pairs") == 1), "symbol", "left_anti")
 
 
 def profitable_cycles(tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1) -> DataFrame:
-    """A Bellman-Ford search on logarithmic rates, in all hourly snapshots at once.
+    """Chains of trades that end with more of the asset they began with, after a fee on each trade.
 
-    Every asset keeps the best path that ends in it. Paths that just improved are extended by one
-    trade, until none improves; a trade back into the path closes a cycle. There can be exponentially
-    many cycles, so not all are listed. Every one that is listed gains after a fee on each trade, and a
-    snapshot that has any such cycle, however long, yields at least one.
+    A snapshot is the last price of every trading pair in one clock hour. Rates multiply along a chain,
+    so their logarithms are the weights of a graph in which a profitable chain is a cycle that gains.
     """
     usable = _without_dead_ends(_trading(pairs)).join(pair_prices(tickers, "hour_start"), "symbol")
     log_rate = F.when(F.col("is_base"), F.ln("price")).otherwise(-F.ln("price")) + math.log1p(-fee_pct / 100)
-    trades, size = materialize(
-        usable.select("hour_start", "symbol", "price", _both_directions()).select(
-            "hour_start", "asset", "neighbour", "symbol", log_rate.alias("log_rate")
-        )
+    trades = usable.select("hour_start", "symbol", "price", _both_directions()).select(
+        F.unix_micros("hour_start").alias("graph"),
+        F.col("asset").alias("node"),
+        F.col("neighbour").alias("target"),
+        F.col("symbol").alias("label"),
+        log_rate.alias("weight"),
     )
-    place = ["hour_start", "asset"]
-    hubs = hot_keys(trades, place, size["rows"])
-    paths = trades.select(*place).distinct().withColumns(
-        {
-            "gain": F.lit(0.0),
-            "settled": F.lit(False),
-            "assets": F.array("asset"),
-            "symbols": F.array().cast("array<string>"),
-            "gains": F.array(F.lit(0.0)),
-        }
-    )
-    moving, cycles = size["rows"], []
-    while True:
-        steps = lookup(trades, paths.where("NOT settled"), place, ["symbol"], "inner", hot=hubs, table_rows=moving)
-        steps = steps.withColumn("next_gain", F.col("gain") + F.col("log_rate"))
-        cycles.append(_close_cycles(steps))
-        longer = steps.where(~F.array_contains("assets", F.col("neighbour"))).select(
-            "hour_start",
-            "neighbour",
-            "next_gain",
-            F.lit(False),
-            F.array_append("assets", F.col("neighbour")),
-            F.array_append("symbols", F.col("symbol")),
-            F.array_append("gains", F.col("next_gain")),
-        )
-        # On equal gain the settled path wins, so only a real improvement is extended again.
-        best = F.max(F.struct("gain", "settled", "assets", "symbols", "gains")).alias("best")
-        contenders = paths.withColumn("settled", F.lit(True)).union(longer)
-        winners = contenders.groupBy(*place).agg(best).select(*place, "best.*")
-        paths, state = materialize(winners, moving=F.count_if(~F.col("settled")))
-        moving = state["moving"]
-        if not moving:
-            break
-    return (
-        union_all(cycles)
-        .groupBy("hour_start", "assets", "symbols")
-        .agg((F.expm1(F.max("gain")) * 100).alias("profit_pct"))
-        .select(
-            "hour_start",
-            F.array_join(F.array_append("assets", F.element_at("assets", 1)), ">").alias("route"),
-            F.array_join("symbols", ",").alias("pairs"),
-            F.size("symbols").alias("trades"),
-            "profit_pct",
-        )
+    return gaining_cycles(trades).select(
+        F.timestamp_micros("graph").alias("hour_start"),
+        F.array_join(F.array_append("nodes", F.element_at("nodes", 1)), ">").alias("route"),
+        F.array_join("labels", ",").alias("pairs"),
+        F.size("labels").alias("trades"),
+        (F.expm1("gain") * 100).alias("profit_pct"),
     )
 
 

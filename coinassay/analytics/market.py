@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import volatility_pct
 from coinassay.functions.numbers import correlation, finite, is_positive, or_zero, percent, positive, whole_units
 from coinassay.functions.times import utc_date
-from coinassay.operators.frames import POLL_ORDER, latest_per_key
+from coinassay.operators.frames import POLL_ORDER, latest_values
 from coinassay.operators.ranking import first_rows, medians, with_standing, with_top_rank
 from coinassay.operators.skew import lookup
 from coinassay.plans.gold import TOP_COINS
@@ -34,7 +34,7 @@ def tracked_universe(markets: DataFrame, size: int = UNIVERSE_SIZE) -> DataFrame
         finite("current_price").alias("current_price"),
         *POLL_ORDER,
     )
-    last_polls = latest_per_key(polls, ["coin_id", "date"])
+    last_polls = latest_values(polls, ["coin_id", "date"])
     page = first_rows(last_polls, size, [F.desc_nulls_last("market_cap"), "coin_id"], ["date"])
     return page.select("date", "position", "coin_id", "symbol", "market_cap", "current_price")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import finite, or_zero
-from coinassay.operators.frames import latest_per_key
+from coinassay.operators.frames import computed_once, latest_values
 from coinassay.records import by_day, daily_closes, quotes
 from coinassay.session import materialize, scratch_folder
 from coinassay.sources.inputs import market_records, ticker_records
@@ -98,9 +98,9 @@ def volatility_features(tickers: DataFrame) -> DataFrame:
     The model works on logarithms, where ranges are about symmetric: a least-squares fit there aims at
     the median, which is what an absolute error rewards.
     """
-    ranged = quotes(tickers, "date", "high_24h", "low_24h")
+    ranged = computed_once(quotes(tickers, "date", "high_24h", "low_24h").drop("exchange_price_usd"))
     sound = ranged.where((F.col("high_24h") >= F.col("low_24h")) & (F.col("low_24h") > 0))
-    days = latest_per_key(sound, ["symbol", "date"]).withColumn("volatility_pct", rise_pct("low_24h", "high_24h"))
+    days = latest_values(sound, ["symbol", "date"]).withColumn("volatility_pct", rise_pct("low_24h", "high_24h"))
     level = F.log1p(finite("volatility_pct"))
     levels = [or_zero(F.avg(level).over(by_day("symbol").rangeBetween(1 - span, 0))) for span in (1, 3, 10, 60)]
     return days.select(

@@ -15,15 +15,23 @@ from coinassay.functions.times import DAY, period_start
 POLL_ORDER = ("ingestion_timestamp", "record_id")
 
 
+def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*columns), F.struct(*order)).alias("latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POLL_ORDER) -> DataFrame:
     """Each key's last row in ``order``.
 
     This is an aggregate, not a window: every task reduces its rows to one per key before the shuffle,
     so neither a much-polled key nor a much-repeated row piles up anywhere.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+    return _latest(rows, keys, order, [name for name in rows.columns if name not in keys])
+
+
+def latest_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POLL_ORDER) -> DataFrame:
+    """Like ``latest_per_key`` but without the ``order`` columns, which then need not be shuffled twice over."""
+    return _latest(rows, keys, order, [name for name in rows.columns if name not in (*keys, *order)])
 
 
 def on_latest_date(rows: DataFrame) -> DataFrame:
@@ -35,6 +43,14 @@ def on_latest_date(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ingestion_timestamp") >= last_midnight.scalar())
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that later filters cannot be pushed through.
+
+    Pushed below a projection, a filter computes a costly column again for every mention of it.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

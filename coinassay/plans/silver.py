@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import price_diff_pct
 from coinassay.functions.numbers import or_zero, whole_units
 from coinassay.functions.times import ALL_DATES, DateRange
-from coinassay.operators.frames import POLL_ORDER, latest_per_key, on_latest_date, union_all
+from coinassay.operators.frames import POLL_ORDER, latest_per_key, latest_values, on_latest_date, union_all
 from coinassay.operators.skew import HotKeys, lookup
 from coinassay.records import (
     LISTING_NUMBERS,
@@ -72,7 +72,7 @@ def unify(prices: DataFrame, tickers: DataFrame, hot: HotKeys | None = None) ->
     ``hot`` names the symbols that very many coins share, if they are known.
     """
     coins = last_prices(prices).drop("record_id", "position")
-    last = latest_per_key(tickers, ["symbol"], RECORD_ORDER)
+    last = latest_values(tickers, ["symbol"], RECORD_ORDER)
     by_symbol = last.select("symbol", *QUOTE_COLUMNS, F.col("date").alias("ticker_date"))
     return lookup(coins, by_symbol, ["symbol"], ["coin_id"], hot=hot).withColumn("price_diff_pct", price_diff_pct())
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import coin_symbol
 from coinassay.functions.numbers import finite, is_positive, parse_number, parse_unbounded
 from coinassay.functions.times import utc_date, utc_hour
-from coinassay.operators.frames import POLL_ORDER, latest_per_key
+from coinassay.operators.frames import POLL_ORDER, latest_values
 from coinassay.operators.skew import HotKeys, hot_keys, hot_keys_by
 from coinassay.operators.timeline import Timeline
 
@@ -108,12 +108,14 @@ def hot_symbols(market_records: DataFrame, *periods: str) -> HotKeys:
 
 def daily_closes(market_records: DataFrame, *columns: str) -> DataFrame:
     """One row per coin and date, so the calendar bounds what a window over one coin has to hold."""
-    return latest_per_key(priced_listings(market_records, "date", *columns), ["coin_id", "date"]).drop(*POLL_ORDER)
+    return latest_values(priced_listings(market_records, "date", *columns), ["coin_id", "date"])
 
 
 def last_quotes(ticker_records: DataFrame, period: str, *columns: str) -> DataFrame:
-    """Each symbol's last quote of every ``date`` or ``hour_start``, without the poll order."""
-    return latest_per_key(quotes(ticker_records, period, *columns), ["symbol", period]).drop(*POLL_ORDER)
+    """Each symbol's last quote of every ``date`` or ``hour_start``. Only its other numbers get parsed."""
+    as_text = quotes(ticker_records, period, *[QUOTE_NUMBERS.get(name, name) for name in columns])
+    typed = [_column(name) if name in QUOTE_NUMBERS else name for name in columns]
+    return latest_values(as_text, ["symbol", period]).select("symbol", period, "exchange_price_usd", *typed)
 
 
 def by_day(key: str = "coin_id") -> WindowSpec:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import change_summary
 from coinassay.functions.numbers import or_zero, whole_units
 from coinassay.functions.times import utc_date
-from coinassay.operators.frames import latest_per_key, on_latest_date
+from coinassay.operators.frames import latest_per_key, latest_values, on_latest_date
 from coinassay.plans.gold import top_coins
 from coinassay.records import priced_listings
 from coinassay.storage.schemas import CHANGE_SUMMARY
@@ -79,7 +79,7 @@ class LiveHourlySentiment(RevisedByDate):
 
     def compute(self, rows: DataFrame) -> DataFrame:
         return (
-            latest_per_key(rows.drop("date"), ["coin_id", "hour_start"])
+            latest_values(rows.drop("date"), ["coin_id", "hour_start"])
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("coins"),

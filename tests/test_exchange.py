@@ -8,7 +8,8 @@ import random
 import pytest
 
 from coinassay.analytics.exchange import conversion_routes, profitable_cycles
-from tests.support import at, frame, input_frame, records, ticker
+from coinassay.operators import skew
+from tests.support import assert_same_rows, at, frame, input_frame, records, ticker
 
 FEE = 0.001
 
@@ -41,16 +42,20 @@ def all_profitable_cycles(prices: dict[tuple[str, str], float]) -> dict[tuple[st
     return found
 
 
-def test_every_reported_cycle_is_real_and_no_snapshot_with_one_is_missed(spark, at_any_size):
+@pytest.fixture
+def snapshots():
     draw = random.Random(8)
     worth = {asset: math.exp(draw.uniform(-5, 5)) for asset in "ABCDEFG"}
-    snapshots = {
+    return {
         hour: {
             (base, quote): worth[base] / worth[quote] * (1 + draw.gauss(0, 0.0012))
             for base, quote in (draw.sample(list(worth), 2) for _ in range(10))
         }
         for hour in range(24)
     }
+
+
+def test_every_reported_cycle_is_real_and_no_snapshot_with_one_is_missed(spark, at_any_size, snapshots):
     found = records(profitable_cycles(*exchange(spark, snapshots)))
     possible = {at(f"03-01 {hour:02}:00"): all_profitable_cycles(prices) for hour, prices in snapshots.items()}
     assert 3 < sum(map(bool, possible.values())) < 21
@@ -60,6 +65,14 @@ def test_every_reported_cycle_is_real_and_no_snapshot_with_one_is_missed(spark,
         assert row["profit_pct"] == pytest.approx(possible[row["hour_start"]][row["route"], row["pairs"]], rel=1e-6)
 
 
+def test_the_cycles_do_not_depend_on_which_snapshots_count_as_large(spark, monkeypatch, snapshots):
+    all_small = profitable_cycles(*exchange(spark, snapshots)).toArrow()
+    trades = [2 * len(prices) for prices in snapshots.values()]
+    assert min(trades) < max(trades)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", min(trades))
+    assert_same_rows(profitable_cycles(*exchange(spark, snapshots)), all_small)
+
+
 def test_a_long_cycle_without_shortcuts_is_found_beside_dead_ends(spark):
     ring = "ABCDEFGHI"
     prices = {(base, quote): 1.002 for base, quote in zip(ring, ring[1:] + "A")} | {("X", "A"): 3.0, ("Y", "X"): 9.0}
