@@ -12,8 +12,8 @@ from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import correlation, is_positive
 from coinassay.operators.frames import latest_values, on_latest_date
 from coinassay.operators.ranking import first_rows
-from coinassay.operators.timeline import earlier_max
-from coinassay.records import by_day, daily_closes, poll_timeline, priced_listings, with_log_return
+from coinassay.operators.timeline import Timeline, earlier_max
+from coinassay.records import by_day, daily_closes, priced_listings, with_log_return
 from coinassay.session import materialize
 from coinassay.sources.inputs import market_records
 
@@ -56,7 +56,7 @@ def rolling_stats(markets: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataF
 
 def new_highs(markets: DataFrame) -> DataFrame:
     """The polls above all earlier prices and reported highs. A redelivery cannot beat its own original."""
-    polls = poll_timeline(priced_listings(markets, "all_time_high_usd"), "coin_id")
+    polls = Timeline.of(priced_listings(markets, "all_time_high_usd"), ["coin_id"])
     highs = polls.with_running(previous_high=earlier_max(F.greatest("price_usd", "all_time_high_usd")))
     return highs.where(F.col("price_usd") > F.col("previous_high")).select(
         "record_id",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import price_diff_pct
 from coinassay.functions.numbers import is_positive, percent
 from coinassay.functions.times import in_micros, micros_between
-from coinassay.operators.frames import latest_per_key, latest_values
-from coinassay.operators.skew import HotKeys, hot_keys_by, lookup
+from coinassay.operators.frames import latest_values
+from coinassay.operators.skew import lookup
 from coinassay.operators.timeline import Timeline, earlier_max, following, previous
 from coinassay.records import daily_closes, hot_symbols, last_quotes, priced_listings, quote_keys, quotes
 from coinassay.sources.inputs import market_records, ticker_records
@@ -61,18 +61,24 @@ def lasting_gaps(comparisons: DataFrame, threshold_pct: float = THRESHOLD_PCT, m
     )
 
 
-def _with_nearest_quote(polls: DataFrame, quoted: DataFrame, hot: HotKeys, within: timedelta) -> DataFrame:
-    """Merge both sources into one line per symbol, on which each poll takes the closer of the quotes around it."""
+def nearest_quotes(markets: DataFrame, tickers: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Every priced listing with the quote nearest to it in time: an as-of join in both directions.
+
+    Both sources are merged into one line per symbol, on which a listing takes the closer of the two
+    quotes around it. It is never paired with all the quotes ``within`` reach.
+    """
+    polls = priced_listings(markets, "symbol")
     quote = F.struct(
         F.col("ingestion_timestamp").alias("quote_time"),
         F.col("record_id").alias("quote_record_id"),
         "exchange_price_usd",
     )
-    both = polls.unionByName(quoted.select(*INSTANT, "record_id", quote.alias("quote")), allowMissingColumns=True)
+    quoted = quotes(tickers).where(F.isnotnull("symbol")).select(*INSTANT, "record_id", quote.alias("quote"))
     # Within an instant the quotes come first, the latest correction at their head.
     tie_breaks = {"is_poll": F.isnull("quote"), "latest_first": F.bitwise_not("record_id")}
-    line = Timeline(both.withColumns(tie_breaks), ["symbol"], hot, ["ingestion_timestamp", *tie_breaks])
-    around = line.with_running(
+    both = polls.unionByName(quoted, allowMissingColumns=True).withColumns(tie_breaks)
+    outline = polls.select(*INSTANT).union(quote_keys(tickers))
+    around = Timeline.of(both, ["symbol"], ["ingestion_timestamp", *tie_breaks], outline=outline).with_running(
         before=earlier_max("quote"),
         after=following("quote"),
         poll_before=previous(F.when(F.col("is_poll"), F.col("record_id"))),
@@ -84,21 +90,7 @@ def _with_nearest_quote(polls: DataFrame, quoted: DataFrame, hot: HotKeys, withi
         F.when(ahead <= in_micros(within), F.col("after")),
     )
     first_deliveries = around.where(F.col("is_poll") & ~F.col("poll_before").eqNullSafe(F.col("record_id")))
-    return first_deliveries.select(*polls.columns, nearest.alias("nearest"))
-
-
-def nearest_quotes(markets: DataFrame, tickers: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
-    """An as-of join in both directions, without pairing a poll with every quote around it."""
-    polls, quoted = priced_listings(markets, "symbol"), quotes(tickers).where(F.isnotnull("symbol"))
-    hot, crowded = hot_keys_by(polls.select(*INSTANT).union(quote_keys(tickers)), ["symbol"], INSTANT)
-    if crowded:
-        # Slicing by time cannot divide an instant, so one row stands in for all its polls, which then look it up.
-        instants = polls.select(*INSTANT).distinct().withColumn("record_id", F.lit(0))
-        answers = _with_nearest_quote(instants, latest_per_key(quoted, INSTANT), hot, within).drop("record_id")
-        answered = lookup(polls.distinct(), answers, INSTANT, ["record_id"], hot=crowded)
-    else:
-        answered = _with_nearest_quote(polls, quoted, hot, within)
-    return answered.select(
+    return first_deliveries.withColumn("nearest", nearest).select(
         "record_id",
         "coin_id",
         "ingestion_timestamp",

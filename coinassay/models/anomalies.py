@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinassay.functions.times import MINUTE, micros_between
+from coinassay.functions.numbers import or_zero
+from coinassay.functions.times import MINUTE, micros_between, utc_hour
 from coinassay.operators.frames import POLL_ORDER
-from coinassay.operators.skew import hot_keys_by, lookup
+from coinassay.operators.skew import hot_keys, lookup
 from coinassay.operators.timeline import Timeline, following, previous
 from coinassay.records import priced_listings, quotes
 from coinassay.session import materialize, scratch_folder
 from coinassay.sources.inputs import market_records, ticker_records
 
 WITNESSES = ("previous", "next", "other_source")
-MODEL_SCHEMA = "situation string, usual_distance double, examples bigint"
+POLL_COLUMNS = ("feed", "record_id", "series", "ingestion_timestamp", "price")
+MODEL_SCHEMA = "feed string, witness string, gap int, usual_distance double, examples bigint"
 
 # The usual distance is this quantile, which errors and symbols shared by unrelated coins barely move.
 USUAL_QUANTILE = 0.75
@@ -31,62 +33,74 @@ ERROR_SCORE = 8.0
 
 
 def witnessed_polls(markets: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The priced polls of both sources, each with the log ``distance`` to every witness and its ``situation``."""
-    listed = priced_listings(markets, "symbol", "hour_start", "market_cap").select(
+    """The priced polls of both sources, with two columns for each witness that a poll has.
+
+    ``<witness>_distance`` is the distance between the logarithms of the two prices. ``<witness>_gap``
+    is the time between the two polls in minutes, as a power of four.
+    """
+    listed = priced_listings(markets, "symbol", "market_cap").select(
         F.lit("markets").alias("feed"),
         F.col("coin_id").alias("series"),
         "symbol",
-        "hour_start",
         *POLL_ORDER,
         F.col("price_usd").alias("price"),
         "market_cap",
     )
-    traded = quotes(tickers, "hour_start").select(
-        F.lit("tickers"), "symbol", "symbol", "hour_start", *POLL_ORDER, "exchange_price_usd", F.lit(None)
-    )
+    traded = quotes(tickers).select(F.lit("tickers"), "symbol", "symbol", *POLL_ORDER, "exchange_price_usd", F.lit(None))
     polls, size = materialize(listed.union(traded).distinct())
-    series, same_hour = ["feed", "series"], ["feed", "symbol", "hour_start"]
-    hot_series, hot_hours = hot_keys_by(polls, series, same_hour, size=size["rows"])
+    poll, hour = F.struct("ingestion_timestamp", "price"), {"hour_start": utc_hour("ingestion_timestamp")}
+    line = Timeline.of(polls, ["series", "feed"], size=size["rows"])
+    in_line = line.with_running(previous=previous(poll), next=following(poll)).withColumns(hour)
 
-    poll = F.struct(*POLL_ORDER, "price")
-    in_line = Timeline(polls, series, hot_series).with_running(previous=previous(poll), next=following(poll))
+    same_hour = ["symbol", "hour_start", "feed"]
     # Where coins share a symbol, the exchange is taken to trade the largest.
     testimony = (
         polls.where(F.isnotnull("symbol"))
-        .withColumn("feed", F.when(F.col("feed") == "markets", "tickers").otherwise("markets"))
+        .withColumns({"feed": F.when(F.col("feed") == "markets", "tickers").otherwise("markets"), **hour})
         .groupBy(*same_hour)
         .agg(F.max_by(poll, F.struct("market_cap", *POLL_ORDER)).alias("other_source"))
     )
-    compared = lookup(in_line, testimony, same_hour, ["record_id"], hot=hot_hours)
-
-    def evidence(witness: str) -> Column:
+    hot = hot_keys(polls.withColumns(hour), same_hour, size["rows"])
+    evidence = []
+    for witness in WITNESSES:
         minutes = F.abs(micros_between("ingestion_timestamp", f"{witness}.ingestion_timestamp")) / MINUTE
-        situation = F.concat_ws("/", "feed", F.lit(witness), F.floor(F.log(4.0, minutes + 1)))
-        distance = F.abs(F.ln("price") - F.ln(f"{witness}.price"))
-        return F.when(F.isnotnull(witness), F.struct(situation.alias("situation"), distance.alias("distance")))
-
-    heard = F.array_compact(F.array(*map(evidence, WITNESSES)))
-    return compared.select("feed", "record_id", "series", "ingestion_timestamp", "price", heard.alias("evidence"))
+        evidence += [
+            F.log(4.0, minutes + 1).cast("int").alias(f"{witness}_gap"),
+            F.abs(F.ln("price") - F.ln(f"{witness}.price")).alias(f"{witness}_distance"),
+        ]
+    return lookup(in_line, testimony, same_hour, ["record_id"], hot=hot).select(*POLL_COLUMNS, *evidence)
 
 
 def fit_usual_distances(polls: DataFrame, model_path: str) -> None:
     """Store the model. Time gaps are grouped by powers of four, so it has some dozens of rows at most."""
+    cases = polls.select("feed", F.inline(F.array(*map(_evidence, WITNESSES)))).where(F.isnotnull("gap"))
     usual = F.greatest(F.percentile_approx("distance", USUAL_QUANTILE), F.lit(MIN_USUAL_DISTANCE))
-    situations = polls.select(F.inline("evidence")).groupBy("situation")
+    situations = cases.groupBy("feed", "witness", "gap")
     situations.agg(usual.alias("usual_distance"), F.count("*").alias("examples")).write.parquet(model_path)
 
 
+def _evidence(witness: str) -> Column:
+    parts = [F.col(f"{witness}_{name}").alias(name) for name in ("gap", "distance")]
+    return F.struct(F.lit(witness).alias("witness"), *parts)
+
+
 def score_polls(polls: DataFrame, model_path: str, error_score: float = ERROR_SCORE) -> DataFrame:
     """Add ``anomaly_score`` and ``is_error``. One witness alone cannot say which of two polls is wrong."""
     model = polls.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path).collect()
-    usual = F.create_map(*[F.lit(value) for row in model for value in (row.situation, row.usual_distance)])
-    usual = usual.cast("map<string, double>")
-    scores = F.transform("evidence", lambda witness: witness.distance / F.try_element_at(usual, witness.situation))
+
+    def score(witness: str) -> Column:
+        usual = F.when(F.isnull(f"{witness}_gap"), F.lit(None).cast("double"))
+        for row in model:
+            if row.witness == witness:
+                usual = usual.when((F.col(f"{witness}_gap") == row.gap) & (F.col("feed") == row.feed), row.usual_distance)
+        return F.col(f"{witness}_distance") / usual
+
+    heard = sum(F.isnotnull(witness).cast("int") for witness in WITNESSES)
     return (
-        polls.withColumn("scores", F.array_compact(scores))
-        .withColumns({"witnesses": F.size("scores"), "anomaly_score": F.coalesce(F.array_min("scores"), F.lit(0.0))})
+        polls.select(*POLL_COLUMNS, *[score(witness).alias(witness) for witness in WITNESSES])
+        .withColumns({"witnesses": heard, "anomaly_score": or_zero(F.least(*WITNESSES))})
         .withColumn("is_error", (F.col("witnesses") > 1) & (F.col("anomaly_score") > error_score))
-        .drop("evidence", "scores")
+        .drop(*WITNESSES)
     )
 
 

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from coinassay.operators import skew
 from coinassay.session import materialize
 
-# The values are cut into bands at about this many places at most, which is all that is collected.
-MAX_CUTS = 8192
-
 
 def first_rows(rows: DataFrame, limit: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows of each group in a total ``order``, numbered by ``position`` from 1.
@@ -69,7 +66,7 @@ def _with_band(rows: DataFrame, value: str, size: int) -> DataFrame:
     """
     # Adding zero turns -0.0, which the search for the band would tell apart, into 0.0.
     numbers = rows.withColumn("_number", F.col(value).cast("double") + 0.0)
-    drawn = numbers.select("_number").sample(min(1 / skew.ROWS_PER_PIECE, MAX_CUTS / size), skew.SEED).collect()
+    drawn = numbers.select("_number").sample(min(1 / skew.ROWS_PER_PIECE, skew.MAX_CUTS / size), skew.SEED).collect()
     borders = [-math.inf]
     for cut in sorted({0.0, *(number for (number,) in drawn)}):
         if borders[-1] < cut and math.nextafter(cut, math.inf) < math.inf:

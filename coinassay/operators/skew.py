@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One task sorts or joins this many rows in well under a second. A key with more is split.
+# One task sorts or joins this many rows in well under a second. A hot key is split into such pieces.
 ROWS_PER_PIECE = 100_000
 MAX_PIECES = 50_000
-# Bounds the list that is collected. Any other key has fewer rows than each key on it, so less than
-# about this fraction of all rows.
+# A key is hot if it fills more than one piece and holds more than one part in this many of its table.
+# There are thus fewer hot keys than this, which bounds the list that is collected.
 MAX_HOT_KEYS = 4096
+# Ordered rows are cut into pieces at about this many places at most, which is all that is collected.
+MAX_CUTS = 8192
 # A key of one piece is seen about this often by the estimate, which makes that good to about 10%.
 SIGHTINGS_PER_PIECE = 100
 # A table that was counted and has at most this many rows is broadcast instead of shuffled.
@@ -50,22 +52,24 @@ def hot_keys_by(rows: DataFrame, *groupings: Sequence[Column | str], size: int |
 
     ``size`` is the number of rows, if it is known; a table too small to have a hot key is not read.
     """
-    found = []
-    if size is None or size > ROWS_PER_PIECE:
-        share = min(1.0, SIGHTINGS_PER_PIECE / ROWS_PER_PIECE)
-        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in groupings])).alias("grouping", "hash")
-        found = (
-            rows.sample(share, SEED)
-            .select(hashes)
-            .groupBy("grouping", "hash")
-            .agg((F.count("*") / (share * ROWS_PER_PIECE)).alias("pieces"))
-            .where(F.col("pieces") > 1)
-            .orderBy(F.desc("pieces"), "hash")
-            .limit(MAX_HOT_KEYS)
-            .collect()
-        )
+    if size is not None and size <= ROWS_PER_PIECE:
+        return [HotKeys({}) for _ in groupings]
+    share = min(1.0, SIGHTINGS_PER_PIECE / ROWS_PER_PIECE)
+    # One more grouping has all rows under a single key, and so measures the table.
+    hashes = F.array(*[F.xxhash64(*keys) for keys in groupings], F.lit(0))
+    largest = (
+        rows.sample(share, SEED)
+        .select(F.posexplode(hashes).alias("grouping", "hash"))
+        .groupBy("grouping", "hash")
+        .agg((F.count("*") / (share * ROWS_PER_PIECE)).alias("pieces"))
+        .where(F.col("pieces") > 1)
+        .orderBy(F.desc("pieces"))
+        .limit(MAX_HOT_KEYS * len(groupings) + 1)
+        .collect()
+    )
+    hot = [key for key in largest if key.pieces > largest[0].pieces / MAX_HOT_KEYS]
     return [
-        HotKeys({key.hash: min(math.ceil(key.pieces), MAX_PIECES) for key in found if key.grouping == grouping})
+        HotKeys({key.hash: min(math.ceil(key.pieces), MAX_PIECES) for key in hot if key.grouping == grouping})
         for grouping in range(len(groupings))
     ]
 

@@ -1,14 +1,16 @@
 """Looking back and ahead along each key's polls, even where one key has too many for one task.
 
 A plain window would sort a key's whole history in one place. Here the hot keys are cut into slices of
-a minute. Windows run inside slices, and what a slice needs from the others travels as one summary row
-per slice. All other keys stay in one piece. Either way the rows are shuffled once and sorted once.
+a minute, and a minute that is still too large is cut again at rows drawn from it. Windows run inside
+slices, and what a slice needs from the others travels as one summary row per slice. All other keys
+stay in one piece. Either way the rows are shuffled once and sorted once.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import as_column
 from coinassay.functions.times import MINUTE, in_micros, micros_between, period_number
-from coinassay.operators.frames import POLL_ORDER
-from coinassay.operators.skew import HotKeys
+from coinassay.operators import skew
+from coinassay.operators.frames import POLL_ORDER, latest_per_key
+from coinassay.session import materialize
 
 
 @dataclass(frozen=True)
@@ -79,15 +82,57 @@ def following(value: Column | str) -> Running:
     )
 
 
+def _cuts_passed(crowd: DataFrame, order: Sequence[str]) -> Column:
+    """Draw about one row per piece from ``crowd`` as cuts, and count the cuts up to a row by binary search."""
+    place = F.array(F.unix_micros(order[0]), *[F.col(name).cast("bigint") for name in order[1:]])
+    lots = crowd.select(place.alias("place"), F.xxhash64(place).alias("lot"))
+    drawn = lots.where(F.pmod("lot", F.lit(skew.ROWS_PER_PIECE)) == 0).orderBy("lot").limit(skew.MAX_CUTS).collect()
+    cuts = F.from_json(F.lit(json.dumps(sorted(row.place for row in drawn))), "array<array<bigint>>")
+    strides = F.lit([2**power for power in range(len(drawn).bit_length(), -1, -1)])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+@dataclass(frozen=True, eq=False)
 class Timeline:
-    """The rows of each non-null key in an ``order`` that starts with a timestamp. Only copies may tie in it."""
+    """The rows of each non-null key in an ``order``: a timestamp, then integers. Only copies may tie in it."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot: skew.HotKeys
+    divides_instants: bool
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = POLL_ORDER,
+        *,
+        outline: DataFrame | None = None,
+        size: int | None = None,
+    ) -> Timeline:
+        """Find the keys that need slicing. Copies of a row may or may not be left in.
+
+        ``outline`` has the keys and timestamps of about the same rows, in a form that is cheaper to
+        read. ``size`` is the number of rows, if it is known.
+        """
+        piece = period_number(order[0], MINUTE)
+        same_minute = [*keys, piece]
+        hot, crowded = skew.hot_keys_by(rows if outline is None else outline, keys, same_minute, size=size)
+        if crowded:
+            # No cut can part the copies of a row.
+            rows, _ = materialize(rows.distinct())
+            piece += _cuts_passed(rows.where(crowded.include(same_minute)), order)
+        return cls(rows.withColumn("_slice", F.when(hot.include(keys), piece)), keys, order, hot, bool(crowded))
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], hot: HotKeys, order: Sequence[str] = POLL_ORDER) -> None:
-        self.keys, self.hot, self.order = keys, hot, order
-        if "_slice" not in rows.columns:
-            rows = rows.withColumn("_slice", F.when(hot.include(keys), period_number(order[0], MINUTE)))
-        self.rows = rows
-        self._part = [*keys, "_slice"] if hot else [*keys]
+    @property
+    def _part(self) -> list[str]:
+        return [*self.keys, "_slice"] if self.hot else [*self.keys]
 
     @property
     def same_slice(self) -> WindowSpec:
@@ -101,9 +146,10 @@ class Timeline:
     def corrected(self) -> Timeline:
         """Only the last row of each instant, so that corrections replace what they correct."""
         instant = self.order[0]
+        if self.divides_instants:
+            return replace(self, rows=latest_per_key(self.rows, [*self.keys, instant], self.order))
         is_last = ~F.lead(instant).over(self._in_order).eqNullSafe(F.col(instant))
-        rows = self.rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
-        return Timeline(rows, self.keys, self.hot, self.order)
+        return replace(self, rows=self.rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last"))
 
     def with_running(self, **columns: Running) -> DataFrame:
         """The rows, with one more column for each running value."""
@@ -114,7 +160,7 @@ class Timeline:
 
         summaries = [running.summary(name, F.struct(*self.order)).alias(name) for name, running in columns.items()]
         slices = rows.where(self.hot.include(self.keys)).groupBy(*self._part).agg(*summaries)
-        # A key has at most one slice per minute, so the calendar bounds this window.
+        # A key has at most one slice per minute and cut, which bounds this window.
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = slices.select(
             *self._part, *[running.over(name, across).alias(f"_carried_{name}") for name, running in columns.items()]

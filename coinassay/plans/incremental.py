@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.times import ALL_DATES, DateRange, as_utc, count_of_date, from_micros, midnight, utc_date
 from coinassay.operators.frames import POLL_ORDER
-from coinassay.operators.skew import hot_keys
 from coinassay.operators.timeline import Timeline, earlier_count, following
 from coinassay.plans.gold import sentiment_measures
 from coinassay.plans.silver import clean_prices, last_prices
-from coinassay.records import poll_timeline, priced_listings
+from coinassay.records import priced_listings
 from coinassay.session import materialize
 from coinassay.storage.lake import Lake
 from coinassay.storage.runs import Progress
@@ -94,9 +93,9 @@ def merge_latest_prices(lake: Lake, batch: DataFrame) -> int:
 
 def identity_periods(sightings: DataFrame) -> DataFrame:
     """Number the periods in which each coin kept one symbol and name. They neither overlap nor leave gaps."""
-    runs = poll_timeline(sightings, "coin_id").corrected().equal_runs(["symbol", "name"])
+    runs = Timeline.of(sightings, ["coin_id"]).corrected().equal_runs(["symbol", "name"])
     starts, size = materialize(runs.select("coin_id", "symbol", "name", F.col("first_at").alias("valid_from")))
-    line = Timeline(starts, ["coin_id"], hot_keys(starts, ["coin_id"], size["rows"]), ["valid_from"])
+    line = Timeline.of(starts, ["coin_id"], ["valid_from"], size=size["rows"])
     periods = line.with_running(earlier=earlier_count(), valid_to=following("valid_from"))
     return periods.withColumns({"version": (F.col("earlier") + 1).cast("int"), "is_current": F.isnull("valid_to")})
 

@@ -17,7 +17,7 @@ from coinassay.functions.market import coin_symbol
 from coinassay.functions.numbers import finite, is_positive, parse_number, parse_unbounded
 from coinassay.functions.times import utc_date, utc_hour
 from coinassay.operators.frames import POLL_ORDER, latest_values
-from coinassay.operators.skew import HotKeys, hot_keys, hot_keys_by
+from coinassay.operators.skew import HotKeys, hot_keys
 from coinassay.operators.timeline import Timeline
 
 # The listing's numbers by the names that jobs use. NaN and the infinities read as null.
@@ -82,15 +82,6 @@ def quotes(ticker_records: DataFrame, *columns: str) -> DataFrame:
     return priced.select(symbol, "exchange_price_usd", *POLL_ORDER, *map(_column, columns))
 
 
-def poll_timeline(polls: DataFrame, key: str, raw_keys: DataFrame | None = None) -> Timeline:
-    """Each key's polls in order. Redeliveries stay, unless an instant has so many rows that they would pile up.
-
-    ``raw_keys`` has the key and the poll time of about the same rows, in a form that is cheaper to read.
-    """
-    hot, crowded = hot_keys_by(polls if raw_keys is None else raw_keys, [key], [key, "ingestion_timestamp"])
-    return Timeline(polls.distinct() if crowded else polls, [key], hot)
-
-
 def quote_keys(ticker_records: DataFrame) -> DataFrame:
     """The ``symbol`` and poll time of every row, priced or not, for which no number has to be parsed."""
     return ticker_records.select(coin_symbol("symbol").alias("symbol"), "ingestion_timestamp")
@@ -98,7 +89,7 @@ def quote_keys(ticker_records: DataFrame) -> DataFrame:
 
 def quote_timeline(ticker_records: DataFrame) -> Timeline:
     """Each symbol's quotes in the order of their polls."""
-    return poll_timeline(quotes(ticker_records), "symbol", quote_keys(ticker_records))
+    return Timeline.of(quotes(ticker_records), ["symbol"], outline=quote_keys(ticker_records))
 
 
 def hot_symbols(market_records: DataFrame, *periods: str) -> HotKeys:

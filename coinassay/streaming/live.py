@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ class LiveTable(ABC):
 
 
 class RevisedByDate(LiveTable):
-    """A live table whose rows of one date follow from the logged input of that date and its neighbours.
+    """A live table whose rows of one date follow from the logged input of that date and those just before.
 
     The dates that a batch bears on are computed again from the log, so a late row takes its proper
     place and a write that was cut short mends itself on the replay.
@@ -96,9 +96,8 @@ class RevisedByDate(LiveTable):
 
     log_schema: str
     schema: str
-    # An input row also changes results that are dated this many days before, and after, its own date.
-    days_before = 0
-    days_after = 0
+    # An input row also changes the results of this many days after its own date.
+    reach_days = 0
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -112,14 +111,11 @@ class RevisedByDate(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.log.append(batch, batch_id).dates
         if touched:
-            revised = _around(touched, self.days_before, self.days_after)
-            needed = _around(revised, self.days_after, self.days_before)
+            reach = [timedelta(days) for days in range(self.reach_days + 1)]
+            revised = {day + shift for day in touched for shift in reach}
+            needed = {day - shift for day in revised for shift in reach}
             result = self.compute(self.log.read(needed).drop("batch_id"))
             self.table.replace(result.where(F.col("date").isin(sorted(revised))), covering=revised)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
-
-
-def _around(dates: frozenset[date], before: int, after: int) -> frozenset[date]:
-    return frozenset(day + timedelta(shift) for day in dates for shift in range(-before, after + 1))

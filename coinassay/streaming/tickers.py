@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import rise_pct
-from coinassay.functions.times import HOUR, in_micros, micros_between, period_number, period_start, utc_date
-from coinassay.operators.timeline import previous
+from coinassay.functions.times import HOUR, in_micros, micros_between, period_number, period_start
+from coinassay.operators.timeline import Timeline, previous
 from coinassay.plans.bronze import ticker_rows
 from coinassay.plans.silver import clean_tickers
-from coinassay.records import poll_timeline, quotes
+from coinassay.records import quotes
 from coinassay.session import in_parallel
 from coinassay.sources.feeds import TICKERS
 from coinassay.sources.payloads import rejects, screen, unpack
@@ -51,40 +51,38 @@ class LiveTickers(LiveTable):
 
 
 class LiveVolatility(RevisedByDate):
-    """Each pair's observed price range in 24-hour windows that start every six hours from UTC midnight."""
+    """Each pair's observed price range in 24-hour windows that start every six hours from UTC midnight.
+
+    What is stored are the six-hour panes, four of which make a window when the table is read. A late
+    quote thus revises one row on its own date, not four rows on two dates.
+    """
 
     inputs = {"ticker_records": QUOTE_INPUT}
     log_schema = QUOTE_LOG
-    schema = """
-        symbol string, window_start timestamp, quotes bigint, max_price double, min_price double,
-        volatility_pct double"""
-    days_before = 1
+    schema = "symbol string, pane_start timestamp, quotes bigint, max_price double, min_price double"
 
     def prepare(self, tickers: DataFrame) -> DataFrame:
         return quotes(tickers, "date")
 
     def compute(self, rows: DataFrame) -> DataFrame:
-        # Quotes are summed per six hours first, so it is the sums that get copied into four windows.
         price = F.col("exchange_price_usd")
-        panes = (
+        return (
             rows.distinct()
-            .groupBy("symbol", period_start("ingestion_timestamp", 6 * HOUR).alias("pane_start"))
+            .groupBy("date", "symbol", period_start("ingestion_timestamp", 6 * HOUR).alias("pane_start"))
             .agg(F.count("*").alias("quotes"), F.max(price).alias("max_price"), F.min(price).alias("min_price"))
         )
+
+    def read(self) -> DataFrame:
+        window = F.window("pane_start", "24 hours", "6 hours")
         return (
-            panes.groupBy("symbol", F.window("pane_start", "24 hours", "6 hours"))
+            self.table.read()
+            .groupBy("symbol", window["start"].alias("window_start"))
             .agg(
                 F.sum("quotes").alias("quotes"),
                 F.max("max_price").alias("max_price"),
                 F.min("min_price").alias("min_price"),
             )
-            .withColumns(
-                {
-                    "window_start": F.col("window.start"),
-                    "volatility_pct": rise_pct("min_price", "max_price"),
-                    "date": utc_date("window.start"),
-                }
-            )
+            .withColumn("volatility_pct", rise_pct("min_price", "max_price"))
         )
 
 
@@ -103,14 +101,14 @@ class LiveJumpAlerts(RevisedByDate):
         super().__init__(spark, root)
         self.threshold_pct = threshold_pct
         self.within = within
-        self.days_after = within.days + 1
+        self.reach_days = within.days + 1
 
     def prepare(self, tickers: DataFrame) -> DataFrame:
         return quotes(tickers, "date")
 
     def compute(self, rows: DataFrame) -> DataFrame:
         # A redelivery follows its own original, so it has not moved and raises no second alert.
-        polls = poll_timeline(rows.withColumnRenamed("exchange_price_usd", "price"), "symbol")
+        polls = Timeline.of(rows.withColumnRenamed("exchange_price_usd", "price"), ["symbol"])
         return (
             polls.with_running(previous_at=previous("ingestion_timestamp"), previous_price=previous("price"))
             .withColumn("move_pct", rise_pct("previous_price", "price"))

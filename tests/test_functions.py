@@ -22,6 +22,7 @@ def mapped(spark, data_type, values, column):
 def test_only_decimal_and_exponent_text_is_a_number(spark):
     numbers = {"0.0431": 0.0431, " 4.31000E-02 ": 0.0431, "+5": 5.0, "-.5": -0.5, "5.": 5.0, "1e-999": 0.0}
     junk = [None, "", " ", ".", "N/A", "--", "12,50", "NaN", "inf", "1e999", "1d", "0x1p3", "1 2", "5\n", "\t5", "٥"]
+    junk += ["e", "1e", "e5", "1e+", "1e 5", "1e5.0", "+-1", "1-2", "- 1", "1.2.3", "+"]
     texts, expected = [*numbers, *junk], [*numbers.values(), *[None] * len(junk)]
     assert mapped(spark, "string", texts, parse_number("x")) == expected
     accepted = mapped(spark, "string", texts, is_positive(parse_unbounded("x")))
@@ -29,8 +30,8 @@ def test_only_decimal_and_exponent_text_is_a_number(spark):
 
 
 def test_integer_text_keeps_all_64_bits(spark):
-    texts = [str(2**63 - 1), " -7 ", str(2**63), "1.0", "1e3", ""]
-    assert mapped(spark, "string", texts, parse_integer("x")) == [2**63 - 1, -7, None, None, None, None]
+    texts = [str(2**63 - 1), " -7 ", str(2**63), "1.0", "1e3", "", " ", "-", "- 1", "1 2", "+-1"]
+    assert mapped(spark, "string", texts, parse_integer("x")) == [2**63 - 1, -7, *[None] * 9]
 
 
 def test_whole_units_truncate_toward_zero_and_never_overflow(spark):

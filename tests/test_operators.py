@@ -18,7 +18,7 @@ from coinassay.operators.components import connected_components
 from coinassay.operators.frames import flatten_structs
 from coinassay.operators.neighbours import nearest_neighbours
 from coinassay.operators.ranking import medians, with_standing, with_top_rank
-from coinassay.operators.skew import HotKeys, hot_keys, lookup
+from coinassay.operators.skew import hot_keys, lookup
 from coinassay.operators.timeline import Timeline, earlier_count, earlier_max, following, previous
 from tests.support import assert_same_rows, at, frame, records, tuples
 
@@ -37,10 +37,12 @@ def test_lookup_equals_a_plain_join(spark, as_if_large, skewed, how, table_rows)
     assert_same_rows(lookup(skewed, table, ["key"], ["id"], how, table_rows=table_rows), skewed.join(table, "key", how))
 
 
-def test_hot_keys_are_bounded_and_include_null(as_if_large, skewed):
-    hot = hot_keys(skewed, ["key"])
+@pytest.mark.parametrize("most", [5, 70])
+def test_hot_keys_are_those_with_a_large_share_and_include_null(as_if_large, monkeypatch, skewed, most):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", most)
+    hot, counts = hot_keys(skewed, ["key"]), Counter(row["key"] for row in records(skewed))
     pieces = dict(tuples(skewed.where(hot.include(["key"])).select("key", hot.pieces_of(["key"])).distinct()))
-    assert len(pieces) == skew.MAX_HOT_KEYS
+    assert pieces == {key: math.ceil(rows / 3) for key, rows in counts.items() if rows > counts.total() / most}
     assert min(pieces["hot"], pieces[None]) > 50
 
 
@@ -113,10 +115,25 @@ def by_key(polls):
     return [list(rows) for _, rows in itertools.groupby(sorted(polls, key=lambda row: row[:3]), lambda row: row[0])]
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def timeline(request, spark, as_if_large, polls):
-    rows = frame(spark, POLLS, polls)
-    return Timeline(rows, ["key"], hot_keys(rows, ["key"]) if request.param == "sliced" else HotKeys({}))
+@pytest.fixture(params=[1000, 100, 3], ids=["whole", "by minute", "within minutes"])
+def timeline(request, spark, as_if_large, monkeypatch, polls):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", request.param)
+    line = Timeline.of(frame(spark, POLLS, polls), ["key"])
+    assert (bool(line.hot), line.divides_instants) == (request.param < 1000, request.param < 100)
+    return line
+
+
+def test_a_key_whose_rows_share_one_instant_is_still_divided(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 50)
+    rows = [("hot", at("03-01 00:00"), record_id * 2**40, 1) for record_id in range(-1000, 1000)]
+    line = Timeline.of(frame(spark, POLLS, rows + rows[:1] * 1000), ["key"])
+    together = [size for (size,) in tuples(line.rows.select(F.count("*").over(line.same_slice)))]
+    assert len(together) == len(rows) and max(together) < len(rows) / 5
+
+
+def test_corrections_replace_the_other_rows_of_their_instant(timeline, polls):
+    winners = {(key, instant): record_id for key, instant, record_id in sorted(row[:3] for row in polls)}
+    assert sorted(row["record_id"] for row in records(timeline.corrected().rows)) == sorted(winners.values())
 
 
 def test_running_aggregates_cross_slice_borders(timeline, polls):

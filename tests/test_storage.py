@@ -53,8 +53,9 @@ def test_readers_never_see_a_publication_that_failed(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(2))
     opened_before = table.read()
+    failing = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("made-up failure"))
     with pytest.raises(PySparkException, match="made-up failure"):
-        table.replace(spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("made-up failure")).alias("id")))
+        table.replace(spark.range(8).select(failing.alias("id")))
     assert tuples(table.read()) == [(0,), (1,)]
     assert table.replace(table.read().where("id = 1")) == 1
     assert tuples(table.read()) == [(1,)]
