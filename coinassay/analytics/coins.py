@@ -25,6 +25,7 @@ TREND_POINT = """struct<
 
 
 def gap_filled_prices(markets: DataFrame) -> DataFrame:
+    """One row per coin and calendar day from its first close to its last, with the latest close by then."""
     spans = daily_closes(markets).withColumns(
         {
             "days_held": F.coalesce(F.datediff(F.lead("date").over(by_day()), "date"), F.lit(1)),
@@ -43,6 +44,7 @@ def gap_filled_prices(markets: DataFrame) -> DataFrame:
 
 
 def rolling_stats(markets: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Every close with the coin's mean price and the deviation of its returns over each span of calendar days."""
     windows = {days: by_day().rangeBetween(1 - days, 0) for days in spans}
     return with_log_return(daily_closes(markets)).select(
         "coin_id",
@@ -71,6 +73,7 @@ def new_highs(markets: DataFrame) -> DataFrame:
 def unusual_volumes(
     markets: DataFrame, lookback_days: int = 14, min_history: int = 5, factor: float = 3.0
 ) -> DataFrame:
+    """The closes whose volume is over ``factor`` times the coin's median of the days before."""
     closes = daily_closes(markets, "total_volume").where(is_positive("total_volume"))
     # At most one volume per day of the lookback.
     history = F.sort_array(F.collect_list("total_volume").over(by_day().rangeBetween(-lookback_days, -1)))
@@ -91,6 +94,7 @@ def unusual_volumes(
 
 
 def betas(markets: DataFrame, min_days: int = MIN_RETURN_DAYS) -> DataFrame:
+    """Each coin's least-squares line on the market, whose return is the mean of all coins' on that date."""
     returns = with_log_return(daily_closes(markets)).where(F.isnotnull("log_return"))
     market_returns = returns.groupBy("date").agg(F.avg("log_return").alias("market_return"))
     market_moves = F.min("market_return") < F.max("market_return")
@@ -109,7 +113,10 @@ def betas(markets: DataFrame, min_days: int = MIN_RETURN_DAYS) -> DataFrame:
 
 
 def return_correlations(markets: DataFrame, size: int = 100, min_days: int = MIN_RETURN_DAYS) -> DataFrame:
-    """The matrix is square in ``size``, not in the data: other coins are dropped before any shuffle."""
+    """The correlation of returns for each pair among the ``size`` largest coins of the latest date.
+
+    The matrix is square in ``size``, not in the data: other coins are dropped before any shuffle.
+    """
     if size > MAX_MATRIX_COINS:
         raise ValueError(f"A matrix of {size} coins is too large; search for each coin's neighbours instead")
     latest = on_latest_date(priced_listings(markets, "market_cap"))
@@ -127,7 +134,11 @@ def return_correlations(markets: DataFrame, size: int = 100, min_days: int = MIN
 
 
 def price_trends(markets: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Each average depends on its own last value, which no window can express, so a coin's closes are folded."""
+    """Every close with the coin's fast and slow exponential averages, their ratio and its signal line.
+
+    Each average depends on its own last value, which no window can express, so a coin's closes, one
+    per day, are gathered and folded.
+    """
 
     def smoothed(previous: Column, value: Column, span: int) -> Column:
         return F.coalesce(previous + 2 / (span + 1) * (value - previous), value)

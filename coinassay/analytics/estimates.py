@@ -20,6 +20,7 @@ COUNTERS_PER_SHARE = 40
 
 
 def volatility_quantiles(tickers: DataFrame) -> DataFrame:
+    """Per date, the exact number of quotes with a range and three estimated quantiles of it."""
     ranges = quotes(tickers, "date", "high_24h", "low_24h")
     volatility = rise_pct("low_24h", "high_24h")
     days = ranges.groupBy("date").agg(
@@ -55,10 +56,8 @@ def heavy_pairs(tickers: DataFrame, share: float = 0.01) -> DataFrame:
         F.call_function("approx_top_k", "symbol", most_reported, counters).alias("leaders"),
         F.count("*").alias("total_rows"),
     )
-    return (
-        summary.select(F.inline("leaders").alias("symbol", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    leaders = summary.select(F.inline("leaders").alias("symbol", "estimated_rows"), "total_rows")
+    return leaders.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
 
 
 def approx_volatility_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

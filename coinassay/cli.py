@@ -15,24 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.catalog import JOBS, LIVE_TABLES
 from coinassay.functions.times import DateRange, as_utc
+from coinassay.models import forecasts
 from coinassay.plans.bronze import backfill_archive, load_feed, run_bronze
 from coinassay.plans.daily import run_daily
 from coinassay.plans.dashboard import panels
 from coinassay.plans.gold import run_gold
-from coinassay.plans.incremental import load_new_prices, merge_identities, merge_latest_prices, record_sentiment
+from coinassay.plans.incremental import load_new_prices, merge_identities, merge_latest_prices
 from coinassay.plans.silver import run_silver
 from coinassay.plans.validation import ValidationError, require_valid, validation_report
 from coinassay.quality.payloads import FaultyPayloads, quarantine_payloads
 from coinassay.session import build_session
 from coinassay.sources.feeds import FEEDS, MARKETS, TICKERS
-from coinassay.sources.inputs import market_records, read_input
+from coinassay.sources.inputs import market_records, read_input, ticker_records
 from coinassay.sources.json_files import read_response_files
+from coinassay.sources.polling import Endpoint, land
 from coinassay.storage.lake import Lake
 from coinassay.storage.runs import RunInProgress, exclusive_run
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 SHOWN_ROWS = 50
 
+# Each forecast's input, and the functions that train and apply it.
+FORECASTS = {
+    "direction": (market_records, forecasts.train_direction, forecasts.forecast_direction),
+    "volatility": (ticker_records, forecasts.train_volatility, forecasts.forecast_volatility),
+}
+
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--landing": {"required": True, "help": "data folder with the payload tables"},
@@ -47,6 +55,11 @@ OPTIONS = {
     "--require-fresh": {"action": "store_true", "help": "fail if the snapshot is older than the run's date"},
     "--strict": {"action": "store_true", "help": "fail if any payload is faulty"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show the first rows)"},
+    "--url": {"required": True, "help": "address of the feed; {page} stands for the page number"},
+    "--pages": {"type": int, "default": Endpoint.pages, "help": "number of pages to ask for"},
+    "--calls-per-minute": {"type": float, "default": Endpoint.calls_per_minute, "help": "the feed's rate limit"},
+    "--connections": {"type": int, "default": Endpoint.connections, "help": "number of tasks that ask side by side"},
+    "--model": {"required": True, "help": "folder of the model and its evaluation"},
     "--root": {"required": True, "help": "folder of the live table and its checkpoint"},
     "--inbox": {"required": True, "help": "data folder in whose tables new files arrive"},
     "--every": {"help": "keep running with a batch this often, such as '1 minute' (default: catch up and stop)"},
@@ -65,6 +78,13 @@ def _watched(lake: Lake, args: Namespace) -> DataFrame | None:
     return read_input(lake.spark, args.landing, "watched_pairs") if args.watched else None
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(SHOWN_ROWS)
+
+
 def daily(lake: Lake, args: Namespace) -> dict:
     """Load, clean, publish and validate."""
     options = {"watched": _watched(lake, args), "require_fresh": args.require_fresh}
@@ -123,8 +143,7 @@ def backfill(lake: Lake, args: Namespace) -> dict:
 def catch_up_prices(lake: Lake, args: Namespace) -> dict:
     """Add newly landed market records to the price table, and revise the summaries of their dates."""
     with exclusive_run(lake):
-        added = load_new_prices(lake, market_records(lake.spark, args.data), args.until)
-        record_sentiment(lake, set(added))
+        added = load_new_prices(lake, market_records(lake.spark, args.data), args.until, summarise=True)
     return {day.isoformat(): rows for day, rows in sorted(added.items())}
 
 
@@ -138,13 +157,36 @@ def merge_coins(lake: Lake, args: Namespace) -> dict:
         }
 
 
+def superseded(lake: Lake, args: Namespace) -> list[str]:
+    """List the folders of replaced publications, which may be deleted."""
+    return lake.superseded()
+
+
+def poll(spark: SparkSession, args: Namespace) -> dict:
+    """Ask a feed for its pages and append the answers to its payload table."""
+    endpoint = Endpoint(args.url, args.pages, args.calls_per_minute, args.connections)
+    answered = land(spark, args.landing, FEEDS_BY_NAME[args.feed], endpoint, _run_time(args))
+    if answered < args.pages:
+        raise FaultyPayloads(f"Only {answered} of {args.pages} pages of {args.feed} were answered")
+    return {args.feed: answered}
+
+
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run one job on a data folder."""
-    result = JOBS[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(SHOWN_ROWS)
+    _deliver(JOBS[args.name](spark, args.data), args)
+
+
+def train(spark: SparkSession, args: Namespace) -> dict:
+    """Fit a next-day model, save it to a new folder and print its evaluation."""
+    read, fit, _ = FORECASTS[args.name]
+    fit(read(spark, args.data), args.model)
+    return forecasts.read_evaluation(spark, args.model)
+
+
+def forecast(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved next-day model to the latest date."""
+    read, _, apply = FORECASTS[args.name]
+    _deliver(apply(read(spark, args.data), args.model), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +194,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     LIVE_TABLES[args.name](spark, args.root).start(args.inbox, args.every).awaitTermination()
 
 
+def read_stream(spark: SparkSession, args: Namespace) -> None:
+    """Read a live table as its last batch left it."""
+    _deliver(LIVE_TABLES[args.name](spark, args.root).read(), args)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coinassay", description="A Spark lakehouse for coin market data.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or else local)")
@@ -164,6 +211,8 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **OPTIONS[option])
         return subparser
 
+    polling = command(poll, "--landing", "--url", "--pages", "--calls-per-minute", "--connections", "--run-time")
+    polling.add_argument("feed", choices=FEEDS_BY_NAME)
     command(daily, "--lake", "--landing", "--run-time", "--from", "--to", "--watched", "--require-fresh")
     command(bronze, "--lake", "--landing", "--from", "--to", "--watched")
     command(silver, "--lake", "--from", "--to", "--history")
@@ -175,8 +224,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(backfill, "--lake", "--folder", "--from", "--to").add_argument("feed", choices=[MARKETS.name, TICKERS.name])
     command(catch_up_prices, "--lake", "--data", "--until")
     command(merge_coins, "--lake", "--data").add_argument("batch_id", type=int, help="repeat it to replay the batch")
+    command(superseded, "--lake")
+    command(train, "--data", "--model").add_argument("name", choices=FORECASTS)
+    command(forecast, "--data", "--model", "--output").add_argument("name", choices=FORECASTS)
     command(job, "--data", "--output").add_argument("name", choices=JOBS, metavar="name", help="see the jobs command")
     command(stream, "--root", "--inbox", "--every").add_argument("name", choices=LIVE_TABLES)
+    command(read_stream, "--root", "--output").add_argument("name", choices=LIVE_TABLES)
     commands.add_parser("jobs", help="List the jobs and what they do.")
     return parser
 

@@ -54,6 +54,7 @@ def _report(scored: DataFrame, folder: str, **measures: Column) -> None:
 
 
 def read_evaluation(spark: SparkSession, folder: str) -> dict[str, dict[str, float]]:
+    """The measures per split that were stored beside a model when it was trained."""
     return json.loads(files.read_text(spark, f"{folder}/evaluation.json"))
 
 
@@ -136,6 +137,20 @@ def train_volatility(tickers: DataFrame, folder: str) -> DataFrame:
     return scored.select("symbol", "date", "split", "volatility_pct", "next_volatility_pct", "forecast_pct")
 
 
+def _newest(days: DataFrame) -> DataFrame:
+    return days.where(F.col("date") == days.agg(F.max("date")).scalar())
+
+
+def forecast_direction(markets: DataFrame, folder: str) -> DataFrame:
+    """For the coins of the latest date, the probability of being up on the day that has not come yet."""
+    return score_direction(_newest(direction_features(markets)), folder).select("coin_id", "date", "probability_up")
+
+
+def forecast_volatility(tickers: DataFrame, folder: str) -> DataFrame:
+    """For the pairs of the latest date, the range to expect on the day that has not come yet."""
+    return score_volatility(_newest(volatility_features(tickers)), folder).select("symbol", "date", "forecast_pct")
+
+
 def next_day_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a coin is up tomorrow, by logistic regression on its momentum."""
     return train_direction(market_records(spark, data_dir), scratch_folder(spark, "direction-model"))

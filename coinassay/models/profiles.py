@@ -19,6 +19,7 @@ SEED = 7
 
 
 def coin_traits(markets: DataFrame, min_days: int = 7) -> DataFrame:
+    """The mean and spread of the daily change, and the mean log turnover, of each coin with enough closes."""
     return (
         sized_closes(markets)
         .groupBy("coin_id")

@@ -20,12 +20,14 @@ from coinassay.storage.runs import Progress
 from coinassay.storage.tables import Written
 
 
-def load_new_prices(lake: Lake, market_records: DataFrame, until: datetime | None = None) -> dict[date, int]:
+def load_new_prices(
+    lake: Lake, market_records: DataFrame, until: datetime | None = None, summarise: bool = False
+) -> dict[date, int]:
     """Bring the price table up to date with what has landed since the last call, and before ``until``.
 
     Only the dates that gain rows are rewritten, each from all its raw rows, so a late row joins the
     earlier ones. How far the input was read is noted last: a load that dies is simply done again.
-    Returns the rows added per date.
+    With ``summarise``, those dates' market summaries are revised too. Returns the rows added per date.
 
     While rows are still being written, pass an ``until`` that all writers have moved beyond.
     """
@@ -51,6 +53,8 @@ def load_new_prices(lake: Lake, market_records: DataFrame, until: datetime | Non
         & (F.col("landed_at") <= from_micros(read_through))
     )
     lake.prices.replace(clean_prices(touched).where(F.col("date").isin(list(added))))
+    if summarise:
+        record_sentiment(lake, added)
     progress.save({"read_through": read_through})
     return added
 

@@ -27,6 +27,7 @@ def _both_feeds(markets: DataFrame, tickers: DataFrame, *columns: Column | str)
 
 
 def audit_cleaning(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per feed and date, what becomes of the raw rows. The dropped and the kept add up to all of them."""
     kept = F.col("price") > 0
     return (
         _both_feeds(markets, tickers)
@@ -60,6 +61,7 @@ def run_checks(rows: DataFrame, feed: str, faults: dict[str, Column]) -> DataFra
 
 
 def check_clean_rows(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The standard checks on the priced rows of both feeds."""
     price, high, low = F.col("exchange_price_usd"), F.col("high_24h"), F.col("low_24h")
     listing_faults = {
         "symbol_present": F.isnull("symbol"),
@@ -78,6 +80,7 @@ def check_clean_rows(markets: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def feed_freshness(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """One row per feed and calendar day, days without records included, with the date that was served on it."""
     late = (utc_date("landed_at") > utc_date("ingestion_timestamp")).alias("late")
     priced = (F.col("price") > 0).alias("priced")
     records = _both_feeds(markets, tickers, late).select("feed", "date", "record_id", "late", priced)
@@ -107,6 +110,7 @@ def feed_freshness(markets: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def landing_delays(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per feed and number of days late: the records, and the share of all that had landed by then."""
     days_late = F.datediff(utc_date("landed_at"), utc_date("ingestion_timestamp")).alias("days_late")
     counts = (
         _both_feeds(markets, tickers, days_late)

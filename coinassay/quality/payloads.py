@@ -41,6 +41,7 @@ def quarantine_payloads(lake: Lake, landing: str, dates: DateRange = ALL_DATES,
 
 
 def quarantine_report(lake: Lake) -> DataFrame:
+    """What lies in the lake's quarantine, with each body's length in place of the body."""
     stored = union_all(table.read() for table in lake.quarantine.values())
     return stored.select("feed", "payload_id", "run_at", "http_status", "reason", F.length("body").alias("body_chars"))
 

@@ -13,6 +13,7 @@ BLANK_BODY = r"^[ \t\r\n]*\z"
 
 
 def read_payloads(spark: SparkSession, landing: str, feed: Feed, dates: DateRange = ALL_DATES) -> DataFrame:
+    """A feed's landed responses whose runs fall on ``dates``."""
     return read_input(spark, landing, feed.payload_table).where(dates.covers("run_at"))
 
 

@@ -47,6 +47,11 @@ class Lake:
         self.sentiment_history = dated("gold/sentiment_history", schemas.SENTIMENT_HISTORY, "date")
         self.pair_sketches = dated("gold/pair_sketches", schemas.PAIR_SKETCHES, "date")
 
+    def superseded(self) -> list[str]:
+        """The folders of all publications that were replaced. How long to keep them is up to the lake's owner."""
+        tables = [table for table in vars(self).values() if isinstance(table, SnapshotTable)]
+        return [folder for table in tables for folder in table.superseded()]
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake under the shared folder, for a job that is run on its own."""

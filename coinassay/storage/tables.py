@@ -137,7 +137,13 @@ class SnapshotTable(Table):
         published = (n for n in self._versions() if files.exists(self.spark, f"{self._folder(n)}/{self.MARKER}"))
         return next(published, None)
 
+    def superseded(self) -> list[str]:
+        """The folders that no reader opens any more. They can be deleted once earlier readers are done."""
+        current = self.version() or 0
+        return [self._folder(version) for version in self._versions() if version < current]
+
     def read(self) -> DataFrame:
+        """The current publication. The result goes on showing it after a later one has come."""
         version = self.version()
         return self.empty() if version is None else self._reader().load(self._folder(version))
 

@@ -6,6 +6,7 @@ import pytest
 
 from coinassay import cli
 from coinassay.catalog import JOBS
+from coinassay.sources.inputs import input_path, market_records
 from tests.support import assert_same_rows, sample_data, stated
 
 DATA = sample_data("sf0.001")
@@ -39,6 +40,37 @@ def test_the_stages_one_by_one_publish_what_the_daily_run_does(run, tmp_path):
     assert json.loads(run("dashboard", *staged)) == json.loads(run("dashboard", *daily))
 
 
+def test_only_replaced_publications_are_listed_as_superseded(run, lake):
+    for table in (lake.unified, lake.top_coins, lake.top_coins):
+        table.replace(table.empty())
+    assert json.loads(run("superseded", "--lake", lake.root)) == [f"{lake.top_coins.path}/version=0"]
+
+
+def test_a_poll_that_gets_no_answer_exits_with_an_error(run, tmp_path):
+    answer = tmp_path / "summary.json"
+    arguments = ("poll", "global", "--landing", tmp_path, "--url", answer.as_uri(), "--calls-per-minute", 1e6)
+    assert "0 of 1 pages" in run(*arguments, exit_code=1)
+    answer.write_text("{}")
+    assert json.loads(run(*arguments)) == {"global": 1}
+
+
+@pytest.mark.parametrize(("model", "days"), [("direction", "closes"), ("volatility", "closing_quotes")])
+def test_a_saved_model_forecasts_from_the_latest_date(run, spark, tmp_path, model, days):
+    arguments = (model, "--data", DATA, "--model", tmp_path / "model")
+    assert json.loads(run("train", *arguments)).keys() == {"train", "test"}
+    run("forecast", *arguments, "--output", tmp_path / "tomorrow")
+    tomorrow = spark.read.parquet(f"{tmp_path}/tomorrow").toArrow()
+    assert set(tomorrow["date"].to_pylist()) == {max(stated(DATA, days)["date"].to_pylist())}
+    assert tomorrow.columns[-1].null_count == 0
+
+
+def test_a_live_table_is_fed_and_read_by_name(run, spark, tmp_path):
+    market_records(spark, DATA).write.parquet(input_path(f"{tmp_path}/inbox", "market_records"))
+    run("stream", "top_coins", "--root", tmp_path / "live", "--inbox", tmp_path / "inbox")
+    run("read-stream", "top_coins", "--root", tmp_path / "live", "--output", tmp_path / "top")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), stated(DATA, "stream_top_coins"))
+
+
 def test_a_strict_quarantine_exits_with_an_error(run, tmp_path):
     assert "Faulty" in run("quarantine", "--lake", tmp_path, "--landing", DATA, "--strict", exit_code=1)
 
