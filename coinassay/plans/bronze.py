@@ -21,7 +21,7 @@ from coinassay.session import in_parallel
 from coinassay.sources.feeds import FEEDS, GLOBAL, MARKETS, TICKERS, Feed
 from coinassay.sources.inputs import read_input
 from coinassay.sources.json_files import read_archive
-from coinassay.sources.payloads import read_payloads, rejects, screen, unpack
+from coinassay.sources.payloads import read_payloads, record_symbols, rejects, screen, unpack
 from coinassay.storage.lake import Lake
 from coinassay.storage.tables import Written
 
@@ -61,6 +61,13 @@ def market_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def _of_collected_pairs(records: DataFrame, watched: DataFrame | None) -> DataFrame:
+    if watched is None:
+        return records.where(is_dollar_pair("symbol"))
+    wanted = watched.select("symbol").distinct()
+    return lookup(records, wanted, ["symbol"], ["payload_id", "position"], "inner", table_rows=watched.count())
+
+
 def ticker_rows(records: DataFrame, watched: DataFrame | None = None) -> DataFrame:
     """Unpacked tickers as raw rows, their numbers still as text.
 
@@ -68,10 +75,7 @@ def ticker_rows(records: DataFrame, watched: DataFrame | None = None) -> DataFra
     """
     texts = [F.col(f"record.{field}").alias(name) for name, field in TICKER_TEXTS.items()]
     rows = _with_fields(records, TICKERS, *texts, parse_integer("record.count").alias("trade_count"))
-    if watched is None:
-        return rows.where(is_dollar_pair("symbol"))
-    wanted = watched.select("symbol").distinct()
-    return lookup(rows, wanted, ["symbol"], ["record_id", "position"], "inner", table_rows=watched.count())
+    return _of_collected_pairs(rows, watched)
 
 
 def global_rows(records: DataFrame) -> DataFrame:
@@ -105,30 +109,36 @@ def history_rows(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def last_run_of_each_date(rows: DataFrame) -> DataFrame:
-    """The rows of each date's latest run. What is broadcast is one timestamp per date."""
-    last_runs = rows.groupBy("ingestion_date").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
-    return rows.join(F.broadcast(last_runs.select("ingestion_timestamp")), "ingestion_timestamp", "left_semi")
+def last_runs(screened: DataFrame, feed: Feed, watched: DataFrame | None = None) -> DataFrame:
+    """The ``run_at`` of each date's latest run that brought records; one row per date, so fit to broadcast."""
+    records = record_symbols(screened)
+    if feed == TICKERS:
+        records = _of_collected_pairs(records, watched)
+    return records.groupBy(utc_date("run_at")).agg(F.max("run_at").alias("run_at")).select("run_at")
 
 
-def surviving_rows(screened: DataFrame, feed: Feed, watched: DataFrame | None = None) -> DataFrame:
-    """What screened payloads leave in the feed's raw table."""
-    records = unpack(screened)
-    if feed == GLOBAL:
-        return latest_per_key(global_rows(records), ["ingestion_date"])
-    return last_run_of_each_date(market_rows(records) if feed == MARKETS else ticker_rows(records, watched))
+def daily_summaries(payloads: DataFrame) -> DataFrame:
+    """Each date's last usable market summary as a raw row."""
+    return latest_per_key(global_rows(unpack(payloads, GLOBAL)), ["ingestion_date"])
 
 
 def load_feed(lake: Lake, feed: Feed, payloads: DataFrame, watched: DataFrame | None = None) -> Written:
     """Store a feed's records in the raw layer and its faulty payloads in the quarantine.
 
-    The JSON is parsed once for both. Only the dates for which there are records are replaced.
+    One light pass judges all payloads. Only the runs that survive are then unpacked, and their records
+    go from scan to file without a shuffle. Only the dates for which there are records are replaced.
     """
-    screened = screen(payloads, feed).persist()
+    screened = screen(payloads, feed)
+    if feed == GLOBAL:
+        rows = daily_summaries(payloads)
+    else:
+        survivors = F.broadcast(last_runs(screened.persist(), feed, watched))
+        records = unpack(payloads.join(survivors, "run_at", "left_semi"), feed)
+        rows = market_rows(records) if feed == MARKETS else ticker_rows(records, watched)
     try:
         written, _ = in_parallel(
             lake.spark,
-            lambda: lake.bronze[feed.name].replace(surviving_rows(screened, feed, watched)),
+            lambda: lake.bronze[feed.name].replace(rows, regroup=False),
             lambda: lake.quarantine[feed.name].replace(rejects(screened, feed)),
         )
     finally:
@@ -166,7 +176,7 @@ def run_bronze(
 def backfill_archive(lake: Lake, feed: Feed, folder: str, dates: DateRange = ALL_DATES) -> Written:
     """Load dated folders of JSON Lines into the raw market or ticker table. All polls of a date are kept."""
     to_rows = {MARKETS: market_rows, TICKERS: ticker_rows}[feed]
-    return lake.bronze[feed.name].replace(to_rows(read_archive(lake.spark, folder, feed, dates)))
+    return lake.bronze[feed.name].replace(to_rows(read_archive(lake.spark, folder, feed, dates)), regroup=False)
 
 
 def stored_dates(lake: Lake) -> DataFrame:
@@ -220,6 +230,6 @@ def bronze_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_pairs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the tickers that users asked for, from every run and in any quote currency."""
-    records = unpack(screen(read_payloads(spark, data_dir, TICKERS), TICKERS))
+    records = unpack(read_payloads(spark, data_dir, TICKERS), TICKERS, keep_json=False)
     rows = ticker_rows(records, read_input(spark, data_dir, "watched_pairs"))
     return rows.select("payload_id", "symbol", "last_price", "volume", "ingestion_timestamp")

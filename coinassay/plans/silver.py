@@ -86,14 +86,17 @@ def unify_records(raw_markets: DataFrame, raw_tickers: DataFrame) -> DataFrame:
 def load_prices(lake: Lake, dates: Container[date] = ALL_DATES, raw: DataFrame | None = None) -> Written:
     """Rebuild ``dates`` of the price table. A date that no longer has a valid row ends up empty.
 
-    The raw rows are the lake's own, unless ``raw`` brings those of the same dates from elsewhere.
+    The raw rows are the lake's own, which lie by date and need no shuffle, unless ``raw`` brings those
+    of the same dates from elsewhere.
     """
-    return lake.prices.replace(clean_prices(lake.bronze["markets"].read(dates) if raw is None else raw), dates)
+    rows = clean_prices(lake.bronze["markets"].read(dates) if raw is None else raw)
+    return lake.prices.replace(rows, dates, regroup=raw is not None)
 
 
 def load_tickers(lake: Lake, dates: Container[date] = ALL_DATES, raw: DataFrame | None = None) -> Written:
     """Rebuild ``dates`` of the ticker table, in the way of ``load_prices``."""
-    return lake.tickers.replace(clean_tickers(lake.bronze["tickers"].read(dates) if raw is None else raw), dates)
+    rows = clean_tickers(lake.bronze["tickers"].read(dates) if raw is None else raw)
+    return lake.tickers.replace(rows, dates, regroup=raw is not None)
 
 
 def reprocess_tickers(lake: Lake, dates: DateRange) -> DataFrame:

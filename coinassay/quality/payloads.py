@@ -50,7 +50,7 @@ def run_completeness(payloads: dict[Feed, DataFrame]) -> DataFrame:
     """One row per run of a paged feed. A page counts as answered if any try brought a usable array."""
     pages = union_all(
         screen(rows, feed).select(
-            F.lit(feed.name).alias("feed"), "run_at", "page", F.array_size(F.array_compact("records")).alias("records")
+            F.lit(feed.name).alias("feed"), "run_at", "page", F.array_size(F.array_compact("elements")).alias("records")
         )
         for feed, rows in payloads.items()
     )

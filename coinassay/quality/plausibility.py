@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import percent
-from coinassay.plans.bronze import surviving_rows
+from coinassay.plans.bronze import daily_summaries
 from coinassay.records import daily_closes, quote_timeline
 from coinassay.sources.feeds import GLOBAL
 from coinassay.sources.inputs import market_records, ticker_records
-from coinassay.sources.payloads import read_payloads, screen
+from coinassay.sources.payloads import read_payloads
 
 
 def reconcile_totals(markets: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def frozen_prices(tickers: DataFrame, at_least: timedelta = timedelta(hours=48))
 
 def global_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the capitalisation and volume reported for the whole market the tracked coins explain."""
-    summaries = surviving_rows(screen(read_payloads(spark, data_dir, GLOBAL), GLOBAL), GLOBAL)
+    summaries = daily_summaries(read_payloads(spark, data_dir, GLOBAL))
     return reconcile_totals(market_records(spark, data_dir), summaries)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinassay.functions.times import ALL_DATES, DateRange, period_number, utc_date
+from coinassay.functions.times import ALL_DATES, DateRange, utc_date
+from coinassay.operators.frames import computed_once
 from coinassay.sources.feeds import Feed
 from coinassay.sources.inputs import read_input
 
@@ -42,43 +43,55 @@ def with_document(payloads: DataFrame, data_type: str) -> DataFrame:
     return _parse(payloads).withColumn("document", F.try_variant_get("parsed", "$[0]", data_type)).drop("parsed")
 
 
+def _elements(feed: Feed, record_type: str) -> Column:
+    """The elements of a parsed body, each null unless it is an object; null for a body of the wrong shape."""
+    if feed.answers_with_list:
+        return F.try_variant_get("parsed", "$[0]", f"array<{record_type}>")
+    only = F.try_variant_get("parsed", "$[0]", record_type)
+    return F.when(only.isNotNull(), F.array(only))
+
+
 def screen(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Parse every payload once, adding its records and the ``reason`` why it is faulty, if it is.
+    """Judge every payload without unpacking it, adding the ``reason`` why it is faulty, if it is.
 
-    ``records`` holds the declared fields of each element, or null for one that is no object;
-    ``record_texts`` holds the same elements as JSON, undeclared fields included. Only a faulty payload
-    keeps its ``body``.
+    The result is a small fraction of the input: only a faulty payload keeps its ``body``, and
+    ``elements`` holds no more than the ``symbol`` of each element, or null for one that is no object.
     """
-    if feed.answers_with_list:
-        records = F.try_variant_get("parsed", "$[0]", f"array<{feed.record_type}>")
-        texts = F.try_variant_get("parsed", "$[0]", "array<string>")
-    else:
-        only = F.try_variant_get("parsed", "$[0]", feed.record_type)
-        records, texts = F.when(only.isNotNull(), F.array(only)), F.array("body")
     reason = (
         F.when(~_answered(), "http_error")
         .when(F.col("body").isNull() | F.col("body").rlike(BLANK_BODY), "empty_body")
         .when(F.isnull("parsed"), "malformed_json")
-        .when(F.isnull("records"), "wrong_shape")
-        .when(F.exists("records", F.isnull), "bad_elements")
+        .when(F.isnull("elements"), "wrong_shape")
+        .when(F.exists("elements", F.isnull), "bad_elements")
     )
-    unpacked = _parse(payloads).withColumns({"records": records, "record_texts": texts})
-    # A sound body lives on in its records; dropping it here keeps it out of caches.
+    judged = _parse(payloads).withColumn("elements", _elements(feed, "struct<symbol: string>"))
     faulty_body = F.when(F.isnotnull("reason"), F.col("body"))
-    return unpacked.withColumn("reason", reason).withColumn("body", faulty_body).drop("parsed")
+    return judged.withColumn("reason", reason).withColumn("body", faulty_body).drop("parsed")
+
+
+def record_symbols(screened: DataFrame) -> DataFrame:
+    """One row per object in a usable payload, with nothing but its run, its place and its ``symbol``."""
+    elements = screened.select("payload_id", "run_at", F.posexplode_outer("elements").alias("position", "element"))
+    return elements.where(F.isnotnull("element")).select("payload_id", "run_at", "position", "element.symbol")
+
 
+def unpack(payloads: DataFrame, feed: Feed, keep_json: bool = True) -> DataFrame:
+    """One row per object in a usable payload: its place in the body, its declared fields and all its JSON.
 
-def unpack(screened: DataFrame) -> DataFrame:
-    """One row per object in a usable payload: its place in the body, its fields and its JSON."""
-    elements = F.posexplode(F.arrays_zip("records", "record_texts")).alias("position", "element")
+    Writing the JSON out costs as much as reading the fields. Without ``keep_json``, ``raw_json`` is null.
+    """
+    texts = F.array().cast("array<string>")
+    if keep_json:
+        texts = F.try_variant_get("parsed", "$[0]", "array<string>") if feed.answers_with_list else F.array("body")
+    both = F.arrays_zip(_elements(feed, feed.record_type).alias("record"), texts.alias("raw_json"))
     return (
-        screened.select("payload_id", "run_at", elements)
-        .where(F.isnotnull("element.records"))
+        _parse(payloads)
+        .select("payload_id", "run_at", F.posexplode(both).alias("position", "element"))
+        .where(F.isnotnull("element.record"))
         .select(
             "payload_id",
             "position",
-            F.col("element.records").alias("record"),
-            F.col("element.record_texts").alias("raw_json"),
+            "element.*",
             F.col("run_at").alias("ingestion_timestamp"),
             utc_date("run_at").alias("ingestion_date"),
         )
@@ -87,17 +100,19 @@ def unpack(screened: DataFrame) -> DataFrame:
 
 def rejects(screened: DataFrame, feed: Feed) -> DataFrame:
     """The faulty payloads with their bodies unchanged, and the places of elements that are no objects."""
-    # A plain filter would be pushed below the parse, which would then run once per mention.
-    reason = F.explode(F.when(F.isnotnull("reason"), F.array("reason"))).alias("reason")
-    bad_positions = F.array_compact(F.transform("records", lambda record, place: F.when(record.isNull(), place)))
-    return screened.select(
-        F.lit(feed.name).alias("feed"),
-        "payload_id",
-        "run_at",
-        "http_status",
-        reason,
-        bad_positions.alias("bad_positions"),
-        "body",
-        utc_date("run_at").alias("ingestion_date"),
-        period_number("run_at", 1).alias("run_id"),
+    bad_positions = F.array_compact(F.transform("elements", lambda element, place: F.when(element.isNull(), place)))
+    return (
+        computed_once(screened)
+        .where(F.isnotnull("reason"))
+        .select(
+            F.lit(feed.name).alias("feed"),
+            "payload_id",
+            "run_at",
+            "http_status",
+            "reason",
+            bad_positions.alias("bad_positions"),
+            "body",
+            utc_date("run_at").alias("ingestion_date"),
+            F.unix_micros("run_at").alias("run_id"),
+        )
     )

@@ -89,18 +89,20 @@ class DatedTable(Table):
                 return rows
         return self.empty()
 
-    def replace(self, rows: DataFrame, covering: Container[date] = ()) -> Written:
+    def replace(self, rows: DataFrame, covering: Container[date] = (), regroup: bool = True) -> Written:
         """Replace the partitions that ``rows`` fall in, and leave the files of all others alone.
 
-        Stored dates in ``covering`` for which there are no rows are emptied. The rows are rebalanced
-        first, so a huge date is written by many tasks and a small one does not become many tiny files.
+        Stored dates in ``covering`` for which there are no rows are emptied. The rows are regrouped
+        by date first, so a huge date is written by many tasks and a small one does not become many tiny
+        files. Where each task has few dates already, ``regroup=False`` saves that shuffle.
         """
+        rows = rows.to(self.schema)
+        if regroup:
+            rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         measures = F.count("*").alias("rows"), F.collect_set(F.unix_date(self.date_column)).alias("days")
         (
-            rows.to(self.schema)
-            .hint("rebalance", *self.partition_by)
-            .observe(observation, *measures)
+            rows.observe(observation, *measures)
             .write.format(self.file_format)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -30,12 +30,11 @@ class LiveDiscrepancy(RevisedByDate):
 
     def compute(self, rows: DataFrame) -> DataFrame:
         hour = ["symbol", "hour_start"]
-        groups = rows.distinct().groupBy("coin_id", *hour)
-        means = groups.agg(F.avg("price").alias("price_usd"), F.count("*").alias("quotes"))
-        listed = means.where(F.isnotnull("coin_id")).drop("quotes")
-        traded = means.where(F.isnull("coin_id")).drop("coin_id").withColumnRenamed("price_usd", "exchange_price_usd")
-        hot = hot_keys(rows.where(F.isnotnull("coin_id")), hour)
-        return lookup(listed, traded, hour, ["coin_id"], hot=hot).withColumns(
+        listings, quoted = rows.where(F.isnotnull("coin_id")), rows.where(F.isnull("coin_id"))
+        listed = listings.distinct().groupBy("coin_id", *hour).agg(F.avg("price").alias("price_usd"))
+        measures = F.avg("price").alias("exchange_price_usd"), F.count("*").alias("quotes")
+        traded = quoted.distinct().groupBy(*hour).agg(*measures)
+        return lookup(listed, traded, hour, ["coin_id"], hot=hot_keys(listings, hour)).withColumns(
             {
                 "quotes": F.zeroifnull("quotes"),
                 "price_ratio": F.col("exchange_price_usd") / F.col("price_usd"),

@@ -33,15 +33,18 @@ class BatchLog(DatedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str = "date") -> None:
         super().__init__(spark, path, f"{schema}, batch_id bigint", (date_column, "batch_id"))
 
-    def append(self, rows: DataFrame, batch_id: int) -> Written:
-        """Store a batch's rows, in place of any that an earlier try at the same batch left."""
-        return self.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+    def append(self, rows: DataFrame, batch_id: int, regroup: bool = False) -> Written:
+        """Store a batch's rows, in place of any that an earlier try at the same batch left.
+
+        A file that has just landed holds few dates, so rows need to be regrouped only after a shuffle.
+        """
+        return self.replace(rows.withColumn("batch_id", F.lit(batch_id)), regroup=regroup)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> Written:
         """Append the records that no earlier batch brought. Copies share a date, so only those dates are read."""
         records = rows.dropDuplicates(["record_id"])
         seen = self.read(distinct_dates(rows)).where(F.col("batch_id") < batch_id)
-        return self.append(records.join(seen, "record_id", "left_anti"), batch_id)
+        return self.append(records.join(seen, "record_id", "left_anti"), batch_id, regroup=True)
 
 
 class LiveTable(ABC):

@@ -36,18 +36,15 @@ class LiveTickers(LiveTable):
         self.quarantine = BatchLog(spark, f"{root}/quarantine", QUARANTINE, "ingestion_date")
 
     def prepare(self, payloads: DataFrame) -> DataFrame:
-        return screen(payloads, TICKERS)
+        return payloads
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            in_parallel(
-                self.spark,
-                lambda: self.table.append(clean_tickers(ticker_rows(unpack(batch)), "payload_id"), batch_id),
-                lambda: self.quarantine.append(rejects(batch, TICKERS), batch_id),
-            )
-        finally:
-            batch.unpersist()
+        clean = clean_tickers(ticker_rows(unpack(batch, TICKERS, keep_json=False)), "payload_id")
+        in_parallel(
+            self.spark,
+            lambda: self.table.append(clean, batch_id),
+            lambda: self.quarantine.append(rejects(screen(batch, TICKERS), TICKERS), batch_id),
+        )
 
 
 class LiveVolatility(RevisedByDate):

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from coinassay.catalog import JOBS
-from tests.support import sample_data
+from coinassay.plans.bronze import history_rows
+from coinassay.plans.silver import load_prices
+from coinassay.sources.feeds import MARKETS
+from tests.support import input_frame, listing, sample_data
 
 # Jobs that are one plan from scan to result, with the shuffles that each needs.
 SHUFFLES = {
@@ -72,5 +75,17 @@ def test_a_response_is_parsed_once(plan):
     assert plan("watched_pairs_ingest").count("parseJson") == 1
 
 
+def test_cleaning_a_raw_date_is_a_single_stage(spark, lake):
+    history = input_frame(spark, "market_records", [listing(1, "a", "03-01 00:00")])
+    lake.bronze["markets"].replace(history_rows(history, MARKETS))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("cleaning", "")
+    try:
+        load_prices(lake)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("cleaning")] == [1]
+
+
 def test_a_price_is_parsed_once(plan):
     assert plan("price_candles").count("RLIKE") == 1
