@@ -66,12 +66,15 @@ _JOBS: tuple[Job, ...] = (
     cleaning.silver_quality_checks,
     cleaning.source_freshness,
     cleaning.landing_delay_profile,
+    cleaning.sentiment_restatements,
     symbols.symbol_collisions,
     symbols.ticker_key_conflicts,
     symbols.symbol_match_coverage,
     symbols.coin_alias_groups,
+    symbols.ticker_coin_resolution,
     plausibility.global_total_reconciliation,
     plausibility.frozen_price_runs,
+    plausibility.reported_change_audit,
     pairs.price_candles,
     pairs.time_weighted_price,
     pairs.max_drawdown,

@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinassay.operators import skew
 from coinassay.operators.ranking import first_rows
 from coinassay.session import materialize
 
@@ -78,15 +79,16 @@ def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, visits: int) -
         yield pa.record_batch({"id": block["id"], "vector": block["vector"], "home": homes, "cells": cells})
 
 
-def _search_cell(visitors: pa.Table, reserve: pa.Table, count: int) -> pa.Table:
+def _search_cell(present: pa.Table, reserve: pa.Table, count: int) -> pa.Table:
     """Each visitor's best matches among the cell's members and a reserve that makes up for a small cell."""
-    residents = visitors.filter(visitors["is_member"]).select(reserve.column_names).cast(reserve.schema)
+    visitors = present.filter(present["is_visitor"])
+    residents = present.filter(present["is_member"]).select(reserve.column_names).cast(reserve.schema)
     members = pa.concat_tables([residents, reserve])
     ids, places = np.unique(members["id"].to_numpy(), return_index=True)
     vectors = _matrix(members)[places]
     # One more than asked for, because a member finds itself.
     kept = min(count + 1, len(ids))
-    matches = []
+    matches = [pa.schema({"id": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()}).empty_table()]
     for block in _blocks(visitors, len(ids)):
         scores = _matrix(block) @ vectors.T
         best = _best(scores, kept)
@@ -134,14 +136,19 @@ def nearest_neighbours(points: DataFrame, count: int, tolerance: float) -> DataF
     sample = _drawn(points, size["rows"], cells, "pivot").select(["id", "vector"])
     trial = _drawn(points, size["rows"], TRIAL_POINTS, "trial")
     pivots, reserve = _matrix(sample), sample.slice(0, count + 1)
+    visits = _cells_to_visit(points, trial, pivots, count, tolerance)
     routed = points.mapInArrow(
-        partial(_route, pivots=pivots, visits=_cells_to_visit(points, trial, pivots, count, tolerance)),
-        "id string, vector array<double>, home bigint, cells array<bigint>",
+        partial(_route, pivots=pivots, visits=visits), "id string, vector array<double>, home bigint, cells array<bigint>"
     )
+    # A cell's visitors come in shifts that fit one task. Its members are present in every shift.
+    shifts = math.ceil(size["rows"] * visits / (cells * skew.ROWS_PER_PIECE))
+    own_shift, is_member = F.pmod(F.xxhash64("id"), F.lit(shifts)), F.col("cell") == F.col("home")
+    attended = F.when(is_member, F.sequence(F.lit(0), F.lit(shifts - 1))).otherwise(F.array(own_shift))
     matches = (
-        routed.select("id", "vector", "home", F.explode(F.array_union("cells", F.array("home"))).alias("cell"))
-        .select("id", "vector", "cell", (F.col("cell") == F.col("home")).alias("is_member"))
-        .groupBy("cell")
+        routed.withColumn("cell", F.explode(F.array_union("cells", F.array("home"))))
+        .select("id", "vector", "cell", is_member.alias("is_member"), F.explode(attended).alias("shift"))
+        .withColumn("is_visitor", F.col("shift") == own_shift)
+        .groupBy("cell", "shift")
         .applyInArrow(lambda cell: _search_cell(cell, reserve, count), "id string, neighbour string, similarity double")
         .where(F.col("id") != F.col("neighbour"))
         .repartition("id")

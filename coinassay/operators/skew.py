@@ -23,6 +23,8 @@ MAX_HOT_KEYS = 4096
 MAX_CUTS = 8192
 # A key of one piece is seen about this often by the estimate, which makes that good to about 10%.
 SIGHTINGS_PER_PIECE = 100
+# Files with fewer bytes than one piece of rows this wide are not worth a search for hot keys.
+BYTES_PER_ROW = 100
 # A table that was counted and has at most this many rows is broadcast instead of shuffled.
 BROADCAST_ROWS = 200_000
 SEED = 1
@@ -47,12 +49,18 @@ class HotKeys:
         return F.when(self.include(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from, which Spark knows without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+
+
 def hot_keys_by(rows: DataFrame, *groupings: Sequence[Column | str], size: int | None = None) -> list[HotKeys]:
     """The hot keys, null included, of each grouping, in one pass that reads only the key columns.
 
     ``size`` is the number of rows, if it is known; a table too small to have a hot key is not read.
     """
-    if size is not None and size <= ROWS_PER_PIECE:
+    if (_input_bytes(rows) // BYTES_PER_ROW if size is None else size) <= ROWS_PER_PIECE:
         return [HotKeys({}) for _ in groupings]
     share = min(1.0, SIGHTINGS_PER_PIECE / ROWS_PER_PIECE)
     # One more grouping has all rows under a single key, and so measures the table.

@@ -1,4 +1,4 @@
-"""What cleaning drops, what it lets through, and when a feed brought nothing usable."""
+"""What cleaning drops, what it lets through, and what it costs when a feed is late or brings nothing."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import finite, parse_number, percent
 from coinassay.functions.times import utc_date
+from coinassay.operators.frames import POLL_ORDER
 from coinassay.records import LISTING_NUMBERS, priced_listings, quotes
 from coinassay.sources.inputs import market_records, ticker_records
 
@@ -122,6 +123,28 @@ def landing_delays(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     return counts.withColumn("landed_by_then_pct", percent(landed, F.sum("records").over(feed)))
 
 
+def restatements(markets: DataFrame) -> DataFrame:
+    """Each date's market summary from the records that had landed by its end, beside that from all records."""
+    close, order = F.struct("record_id", "market_cap", "change_24h"), F.struct(*POLL_ORDER)
+    in_time = utc_date("landed_at") <= F.col("date")
+    closes = (
+        priced_listings(markets, "date", "landed_at", "market_cap", "change_24h")
+        .groupBy("coin_id", "date")
+        .agg(F.max_by(close, F.when(in_time, order)).alias("first"), F.max_by(close, order).alias("final"))
+    )
+
+    def summary(version: str) -> list[Column]:
+        coins, risers = F.count(version), F.count_if(F.col(f"{version}.change_24h") > 0)
+        return [
+            coins.alias(f"{version}_coins"),
+            F.sum(f"{version}.market_cap").alias(f"{version}_market_cap_usd"),
+            percent(risers, coins).alias(f"{version}_pct_coins_up"),
+        ]
+
+    replaced = F.count_if(F.col("first.record_id") != F.col("final.record_id")).alias("closes_replaced")
+    return closes.groupBy("date").agg(*summary("first"), *summary("final"), replaced)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row per feed and day: dropped for its price, kept, imputed or repeated."""
     return audit_cleaning(market_records(spark, data_dir), ticker_records(spark, data_dir))
@@ -137,6 +160,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_freshness(market_records(spark, data_dir), ticker_records(spark, data_dir))
 
 
+def sentiment_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late records moved each day's market summary from what could be published at that day's end."""
+    return restatements(market_records(spark, data_dir))
+
+
 def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their poll records land, which tells how long a stored date may still change."""
     return landing_delays(market_records(spark, data_dir), ticker_records(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Signs that values which look valid are not: totals that do not add up and prices that never move."""
+"""Signs that values which look valid are not: figures that do not add up and prices that never move."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import percent
+from coinassay.functions.times import DAY, in_micros, micros_between
+from coinassay.operators.frames import latest_per_key
 from coinassay.plans.bronze import daily_summaries
-from coinassay.records import daily_closes, quote_timeline
+from coinassay.records import by_day, daily_closes, priced_listings, quote_timeline
 from coinassay.sources.feeds import GLOBAL
 from coinassay.sources.inputs import market_records, ticker_records
 from coinassay.sources.payloads import read_payloads
@@ -51,6 +54,35 @@ def frozen_prices(tickers: DataFrame, at_least: timedelta = timedelta(hours=48))
     )
 
 
+def audit_changes(markets: DataFrame, tolerance_pct: float = 1.0, slack: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per date, how the reported 24-hour changes compare with those between closes that are about a day apart.
+
+    Cleaning takes a missing change for none. ``imputed_risers`` counts the coins that had in fact risen.
+    """
+    closes = latest_per_key(priced_listings(markets, "date", "change_24h"), ["coin_id", "date"])
+    before = {name: F.lag(name).over(by_day()) for name in ("date", "ingestion_timestamp", "price_usd")}
+    off_by = F.abs(micros_between(before["ingestion_timestamp"], "ingestion_timestamp") - DAY)
+    comparable = (F.datediff("date", before["date"]) == 1) & (off_by <= in_micros(slack))
+    reported, observed = F.col("change_24h"), F.col("observed")
+    return (
+        closes.withColumn("observed", F.when(comparable, rise_pct(before["price_usd"], "price_usd")))
+        .where(observed.isNotNull())
+        .groupBy("date")
+        .agg(
+            F.count(reported).alias("coins_compared"),
+            F.count_if(F.abs(reported - observed) > tolerance_pct).alias("coins_disagreeing"),
+            F.count_if((reported > 0) != (observed > 0)).alias("wrong_direction"),
+            F.count_if(reported.isNull()).alias("coins_imputed"),
+            F.count_if(reported.isNull() & (observed > 0)).alias("imputed_risers"),
+        )
+    )
+
+
+def reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the reported 24-hour change, on which all sentiment rests, against the prices that were polled."""
+    return audit_changes(market_records(spark, data_dir))
+
+
 def global_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the capitalisation and volume reported for the whole market the tracked coins explain."""
     summaries = daily_summaries(read_payloads(spark, data_dir, GLOBAL))

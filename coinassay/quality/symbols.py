@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import or_zero, percent, positive
 from coinassay.operators.components import connected_components
 from coinassay.operators.skew import hot_keys, lookup
-from coinassay.records import daily_closes, quote_keys, quotes
+from coinassay.records import daily_closes, hot_symbols, last_quotes, quote_keys, quotes
 from coinassay.session import materialize
 from coinassay.sources.inputs import market_records, ticker_records
 
@@ -100,6 +101,27 @@ def alias_groups(markets: DataFrame) -> DataFrame:
     return joined.select("coin_id", "group_id", "group_coins", "group_symbols")
 
 
+def traded_coins(markets: DataFrame, tickers: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
+    """For each matched symbol, the coin whose closes most often agreed with its quotes; null if none ever did.
+
+    ``false_matches`` counts the closes of all other ``candidates``, which a join by symbol gave a wrong quote.
+    """
+    closes, quoted = daily_closes(markets, "symbol"), last_quotes(tickers, "date")
+    agrees = F.abs(rise_pct("price_usd", "exchange_price_usd")) <= tolerance_pct
+    claims = (
+        lookup(closes, quoted, ["symbol", "date"], ["coin_id"], "inner", hot=hot_symbols(markets, "date"))
+        .groupBy("symbol", "coin_id")
+        .agg(F.count("*").alias("days"), F.count_if(agrees).alias("days_agreeing"))
+    )
+    best_first = F.when(F.col("days_agreeing") > 0, F.struct(-F.col("days_agreeing"), "coin_id"))
+    return claims.groupBy("symbol").agg(
+        F.min_by("coin_id", best_first).alias("coin_id"),
+        F.max("days_agreeing").alias("days_agreeing"),
+        F.count("*").alias("candidates"),
+        (F.sum("days") - F.zeroifnull(F.min_by("days", best_first))).alias("false_matches"),
+    )
+
+
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that several coins closed a day under, so that all of them got the same quote."""
     return shared_symbols(market_records(spark, data_dir))
@@ -115,6 +137,11 @@ def symbol_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_coverage(market_records(spark, data_dir), ticker_records(spark, data_dir))
 
 
+def ticker_coin_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell by their prices which of the coins that carry a symbol is the one that the exchange trades."""
+    return traded_coins(market_records(spark, data_dir), ticker_records(spark, data_dir))
+
+
 def coin_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the coins that are chained together by ever having carried the same symbol."""
     return alias_groups(market_records(spark, data_dir))

@@ -188,6 +188,16 @@ def test_neighbours_come_close_to_the_exact_ones(spark, copies):
     assert np.mean(similarities) > np.sort(cosines)[:, -5:].mean() - 0.03
 
 
+def test_neighbours_are_the_same_when_a_cell_is_visited_in_shifts(spark, monkeypatch):
+    def pairs():
+        found, _ = neighbours_of(spark, np.random.default_rng(6).normal(size=(300, 8)))
+        return sorted((row["id"], row["position"], row["neighbour"]) for row in found)
+
+    in_one_shift = pairs()
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 3)
+    assert pairs() == in_one_shift
+
+
 @pytest.mark.parametrize("size", [1, 2, 6, 7])
 def test_few_points_get_as_many_neighbours_as_there_are(spark, size):
     found, _ = neighbours_of(spark, np.random.default_rng(size).normal(size=(size, 4)))
