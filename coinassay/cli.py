@@ -31,8 +31,10 @@ from coinassay.sources.json_files import read_response_files
 from coinassay.sources.polling import Endpoint, land
 from coinassay.storage.lake import Lake
 from coinassay.storage.runs import RunInProgress, exclusive_run
+from coinassay.streaming import history
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+LIST_FEEDS = [MARKETS.name, TICKERS.name]
 SHOWN_ROWS = 50
 
 # Each forecast's input, and the functions that train and apply it.
@@ -171,6 +173,11 @@ def poll(spark: SparkSession, args: Namespace) -> dict:
     return {args.feed: answered}
 
 
+def append_records(spark: SparkSession, args: Namespace) -> None:
+    """Append the records of newly landed payloads to the record history."""
+    history.append_records(spark, args.data, FEEDS_BY_NAME[args.feed], args.every).awaitTermination()
+
+
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run one job on a data folder."""
     _deliver(JOBS[args.name](spark, args.data), args)
@@ -213,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     polling = command(poll, "--landing", "--url", "--pages", "--calls-per-minute", "--connections", "--run-time")
     polling.add_argument("feed", choices=FEEDS_BY_NAME)
+    command(append_records, "--data", "--every").add_argument("feed", choices=LIST_FEEDS)
     command(daily, "--lake", "--landing", "--run-time", "--from", "--to", "--watched", "--require-fresh")
     command(bronze, "--lake", "--landing", "--from", "--to", "--watched")
     command(silver, "--lake", "--from", "--to", "--history")
@@ -221,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(dashboard, "--lake")
     command(quarantine, "--lake", "--landing", "--from", "--to", "--strict")
     command(load_responses, "--lake", "--folder").add_argument("feed", choices=FEEDS_BY_NAME)
-    command(backfill, "--lake", "--folder", "--from", "--to").add_argument("feed", choices=[MARKETS.name, TICKERS.name])
+    command(backfill, "--lake", "--folder", "--from", "--to").add_argument("feed", choices=LIST_FEEDS)
     command(catch_up_prices, "--lake", "--data", "--until")
     command(merge_coins, "--lake", "--data").add_argument("batch_id", type=int, help="repeat it to replay the batch")
     command(superseded, "--lake")

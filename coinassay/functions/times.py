@@ -65,6 +65,11 @@ def distinct_dates(rows: DataFrame, column: Column | str = "date") -> list[date]
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def last_date(rows: DataFrame, instant: str = "ingestion_timestamp") -> date | None:
+    """The greatest UTC date of the rows, if there are any."""
+    return rows.agg(utc_date(F.max(instant))).first()[0]
+
+
 def rows_per_date(rows: DataFrame, column: str = "date") -> dict[date, int]:
     """How many rows each date has."""
     return dict(rows.groupBy(column).count().collect())

@@ -46,7 +46,9 @@ def witnessed_polls(markets: DataFrame, tickers: DataFrame) -> DataFrame:
         F.col("price_usd").alias("price"),
         "market_cap",
     )
-    traded = quotes(tickers).select(F.lit("tickers"), "symbol", "symbol", *POLL_ORDER, "exchange_price_usd", F.lit(None))
+    traded = quotes(tickers).select(
+        F.lit("tickers"), "symbol", "symbol", *POLL_ORDER, "exchange_price_usd", F.lit(None)
+    )
     polls, size = materialize(listed.union(traded).distinct())
     poll, hour = F.struct("ingestion_timestamp", "price"), {"hour_start": utc_hour("ingestion_timestamp")}
     line = Timeline.of(polls, ["series", "feed"], size=size["rows"])
@@ -89,10 +91,11 @@ def score_polls(polls: DataFrame, model_path: str, error_score: float = ERROR_SC
     model = polls.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path).collect()
 
     def score(witness: str) -> Column:
-        usual = F.when(F.isnull(f"{witness}_gap"), F.lit(None).cast("double"))
+        gap = F.col(f"{witness}_gap")
+        usual = F.when(gap.isNull(), F.lit(None).cast("double"))
         for row in model:
             if row.witness == witness:
-                usual = usual.when((F.col(f"{witness}_gap") == row.gap) & (F.col("feed") == row.feed), row.usual_distance)
+                usual = usual.when((gap == row.gap) & (F.col("feed") == row.feed), row.usual_distance)
         return F.col(f"{witness}_distance") / usual
 
     heard = sum(F.isnotnull(witness).cast("int") for witness in WITNESSES)

@@ -69,8 +69,8 @@ def _extended() -> Column:
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     longer = result(False, total, F.array_append("nodes", F.col("target")), labels, F.array_append("gains", total))
-    cycle = result(True, around, *[F.slice(part, entry, F.size("nodes")) for part in ("nodes", labels)], F.array(around))
-    return F.when(entry == 0, longer).when(around > MIN_GAIN, cycle)
+    loop = [F.slice(part, entry, F.size("nodes")) for part in ("nodes", labels)]
+    return F.when(entry == 0, longer).when(around > MIN_GAIN, result(True, around, *loop, F.array(around)))
 
 
 def _search_by_joins(edges: DataFrame, size: int) -> DataFrame:

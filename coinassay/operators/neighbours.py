@@ -138,7 +138,8 @@ def nearest_neighbours(points: DataFrame, count: int, tolerance: float) -> DataF
     pivots, reserve = _matrix(sample), sample.slice(0, count + 1)
     visits = _cells_to_visit(points, trial, pivots, count, tolerance)
     routed = points.mapInArrow(
-        partial(_route, pivots=pivots, visits=visits), "id string, vector array<double>, home bigint, cells array<bigint>"
+        partial(_route, pivots=pivots, visits=visits),
+        "id string, vector array<double>, home bigint, cells array<bigint>",
     )
     # A cell's visitors come in shifts that fit one task. Its members are present in every shift.
     shifts = math.ceil(size["rows"] * visits / (cells * skew.ROWS_PER_PIECE))

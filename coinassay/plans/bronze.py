@@ -68,14 +68,15 @@ def _of_collected_pairs(records: DataFrame, watched: DataFrame | None) -> DataFr
     return lookup(records, wanted, ["symbol"], ["payload_id", "position"], "inner", table_rows=watched.count())
 
 
-def ticker_rows(records: DataFrame, watched: DataFrame | None = None) -> DataFrame:
-    """Unpacked tickers as raw rows, their numbers still as text.
-
-    The pairs quoted in USDT are kept, or else exactly those in the ``symbol`` column of ``watched``.
-    """
+def ticker_fields(records: DataFrame) -> DataFrame:
+    """Unpacked tickers of any pair as flat rows, their numbers still as text."""
     texts = [F.col(f"record.{field}").alias(name) for name, field in TICKER_TEXTS.items()]
-    rows = _with_fields(records, TICKERS, *texts, parse_integer("record.count").alias("trade_count"))
-    return _of_collected_pairs(rows, watched)
+    return _with_fields(records, TICKERS, *texts, parse_integer("record.count").alias("trade_count"))
+
+
+def ticker_rows(records: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+    """Raw rows for the pairs quoted in USDT, or else for exactly those in the ``symbol`` column of ``watched``."""
+    return _of_collected_pairs(ticker_fields(records), watched)
 
 
 def global_rows(records: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coinassay.functions.times import ALL_DATES, DateRange, midnight, utc_date
+from coinassay.functions.times import ALL_DATES, DateRange, last_date, midnight
 from coinassay.plans.bronze import history_rows, reload_markets
 from coinassay.plans.daily import run_daily, table_sizes
 from coinassay.plans.gold import published_coins, run_gold
@@ -38,9 +37,9 @@ class _Stopped(Exception):
     """Ends a run in the middle."""
 
 
-def last_date(rows: DataFrame, instant: str = "ingestion_timestamp") -> date:
-    """The greatest UTC date of the rows, or today's if there are none."""
-    return rows.agg(utc_date(F.max(instant))).first()[0] or datetime.now(UTC).date()
+def _final_day(rows: DataFrame, instant: str = "ingestion_timestamp") -> date:
+    """The day that a drill holds back: the last one with rows, or today if there are none."""
+    return last_date(rows, instant) or datetime.now(UTC).date()
 
 
 def bronze_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the prices that had landed before the last date, then the rest twice; show what each date gained."""
     lake = Lake.scratch(spark)
     markets = market_records(spark, data_dir)
-    load_new_prices(lake, markets, until=midnight(last_date(markets)))
+    load_new_prices(lake, markets, until=midnight(_final_day(markets)))
     added = load_new_prices(lake, markets)
     load_new_prices(lake, markets)
     return price_dates(lake, added)
@@ -65,7 +64,7 @@ def gold_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     markets, tickers = market_records(spark, data_dir), ticker_records(spark, data_dir)
     now = datetime.now(UTC)
-    for dates, run_time in ((DateRange(last=last_date(markets) - ONE_DAY), now - ONE_DAY), (ALL_DATES, now)):
+    for dates, run_time in ((DateRange(last=_final_day(markets) - ONE_DAY), now - ONE_DAY), (ALL_DATES, now)):
         inside = dates.covers("ingestion_timestamp")
         lake.unified.replace(unify_records(markets.where(inside), tickers.where(inside)))
         run_gold(lake, run_time)
@@ -76,7 +75,7 @@ def sentiment_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the market summaries of all dates but the last, add the last one twice, and return the history."""
     lake = Lake.scratch(spark)
     prices = clean_prices(market_records(spark, data_dir))
-    last = last_date(prices)
+    last = _final_day(prices)
     for dates in (DateRange(last=last - ONE_DAY), DateRange(first=last), DateRange(first=last)):
         record_sentiment(lake, prices=prices.where(dates.covers("ingestion_timestamp")))
     return lake.sentiment_history.read()
@@ -102,7 +101,7 @@ def coin_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run up to the last date; run the rest, stop after the price table and restart; count every table."""
     lake = Lake.scratch(spark)
-    last = last_date(read_payloads(spark, data_dir, MARKETS), "run_at")
+    last = _final_day(read_payloads(spark, data_dir, MARKETS), "run_at")
 
     def stop_after_prices(step: str) -> None:
         if step == "prices":

@@ -19,6 +19,7 @@ from coinassay.records import (
     daily_closes,
     hot_symbols,
     last_quotes,
+    of_last_quoted_date,
     priced_listings,
     quotes,
 )
@@ -79,7 +80,7 @@ def unify(prices: DataFrame, tickers: DataFrame, hot: HotKeys | None = None) ->
 
 def unify_records(raw_markets: DataFrame, raw_tickers: DataFrame) -> DataFrame:
     """The unified snapshot straight from raw rows, for jobs that need no stored clean tables."""
-    prices, tickers = on_latest_date(clean_prices(raw_markets)), on_latest_date(clean_tickers(raw_tickers))
+    prices, tickers = on_latest_date(clean_prices(raw_markets)), clean_tickers(of_last_quoted_date(raw_tickers))
     return unify(prices, tickers, hot_symbols(raw_markets))
 
 

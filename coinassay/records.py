@@ -10,12 +10,14 @@ lake's raw tables.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import coin_symbol
 from coinassay.functions.numbers import finite, is_positive, parse_number, parse_unbounded
-from coinassay.functions.times import utc_date, utc_hour
+from coinassay.functions.times import ALL_DATES, DateRange, last_date, utc_date, utc_hour
 from coinassay.operators.frames import POLL_ORDER, latest_values
 from coinassay.operators.skew import HotKeys, hot_keys
 from coinassay.operators.timeline import Timeline
@@ -41,6 +43,9 @@ QUOTE_NUMBERS = {
 
 PERIODS = {"date": utc_date, "hour_start": utc_hour}
 
+# The latest quote is first looked for this far before the latest poll.
+USUAL_HALT = timedelta(days=2)
+
 
 def _column(name: str) -> Column:
     if name in PERIODS:
@@ -82,6 +87,15 @@ def quotes(ticker_records: DataFrame, *columns: str) -> DataFrame:
     return priced.select(symbol, "exchange_price_usd", *POLL_ORDER, *map(_column, columns))
 
 
+def of_last_quoted_date(ticker_records: DataFrame) -> DataFrame:
+    """The records of the last date that has a quote. Older prices are parsed only after a long halt."""
+    newest = last_date(ticker_records)
+    for dates in (DateRange(first=newest - USUAL_HALT), ALL_DATES) if newest else ():
+        if quoted := last_date(quotes(ticker_records.where(dates.covers("ingestion_timestamp")))):
+            return ticker_records.where(DateRange(quoted, quoted).covers("ingestion_timestamp"))
+    return ticker_records.limit(0)
+
+
 def quote_keys(ticker_records: DataFrame) -> DataFrame:
     """The ``symbol`` and poll time of every row, priced or not, for which no number has to be parsed."""
     return ticker_records.select(coin_symbol("symbol").alias("symbol"), "ingestion_timestamp")

@@ -21,6 +21,9 @@ from coinassay.functions.times import as_utc
 from coinassay.sources.feeds import Feed
 from coinassay.sources.inputs import INPUT_SCHEMAS, input_path
 
+# A payload's number is its run's second, followed by its call within the run; later ones have greater numbers.
+CALLS_PER_RUN = 2**15
+
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,6 +42,8 @@ class Endpoint:
     def __post_init__(self) -> None:
         if self.pages > 1 and "{page}" not in self.url:
             raise ValueError("To ask for several pages, put {page} in the URL")
+        if self.pages * self.tries > CALLS_PER_RUN:
+            raise ValueError(f"A run can make {CALLS_PER_RUN} calls at most")
 
     def ask(self, page: int) -> Iterator[tuple[int | None, str | None]]:
         """The status and body of each try at a page. No answer, a rate limit or a server error is tried again."""
@@ -73,8 +78,7 @@ def poll(spark: SparkSession, endpoint: Endpoint, run_time: datetime) -> DataFra
 
     pages = spark.range(1, endpoint.pages + 1, numPartitions=endpoint.connections)
     run_at = F.lit(as_utc(run_time))
-    # Counting on from the run's microsecond gives later runs and later tries the greater numbers.
-    payload_id = F.unix_micros(run_at) + F.col("page") * endpoint.tries + F.col("attempt")
+    payload_id = F.unix_seconds(run_at) * CALLS_PER_RUN + (F.col("page") - 1) * endpoint.tries + F.col("attempt")
     landed = pages.mapInArrow(answers, "page int, attempt int, http_status int, body string")
     return landed.select(payload_id.alias("payload_id"), run_at.alias("run_at"), "page", "http_status", "body")
 

@@ -27,6 +27,11 @@ LISTING_INPUT = ("record_id", "id", "symbol", "current_price", "ingestion_timest
 QUOTE_INPUT = ("record_id", "symbol", "last_price", "ingestion_timestamp")
 
 
+def trigger(every: str | None) -> dict[str, str | bool]:
+    """A batch ``every`` so long, or else batches until all that has landed is done."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 class BatchLog(DatedTable):
     """An append-only table. Each batch owns one folder per date, so a replay replaces its own rows."""
 
@@ -76,12 +81,11 @@ class LiveTable(ABC):
             stream_input(self.spark, inbox, name, bytes_per_batch).select(*columns)
             for name, columns in self.inputs.items()
         ]
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(**trigger)
+            .trigger(**trigger(every))
             .start()
         )
 

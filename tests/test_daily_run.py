@@ -19,7 +19,8 @@ FIRST, SECOND = DateRange(last=date(2024, 3, 1)), DateRange(first=date(2024, 3,
 
 
 def coin(name, price, cap, change=None):
-    return {"id": name, "symbol": name, "current_price": price, "market_cap": cap, "price_change_percentage_24h": change}
+    figures = {"current_price": price, "market_cap": cap, "price_change_percentage_24h": change}
+    return {"id": name, "symbol": name, **figures}
 
 
 def pair(symbol, price, low="8"):

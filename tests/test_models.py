@@ -15,7 +15,18 @@ from coinassay.models.forecasts import read_evaluation, train_direction, train_v
 from coinassay.models.movement import fit_move_size, return_factors, similar_coins
 from coinassay.models.profiles import TRAITS, cluster_coins, coin_traits
 from coinassay.sources.inputs import market_records, ticker_records
-from tests.support import assert_same_rows, at, frame, input_frame, listing, records, sample_data, stated, ticker, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    input_frame,
+    listing,
+    records,
+    sample_data,
+    stated,
+    ticker,
+    tuples,
+)
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -145,8 +156,8 @@ def simulated_polls(spark, seed):
                     errors.add((feed, len(rows)))
                 build, name = (listing, f"c{coin}") if feed == "markets" else (ticker, f"C{coin}USDT")
                 rows.append(build(len(rows), name, when, seen))
-    polls = witnessed_polls(input_frame(spark, "market_records", markets), input_frame(spark, "ticker_records", tickers))
-    return polls, errors
+    markets, tickers = input_frame(spark, "market_records", markets), input_frame(spark, "ticker_records", tickers)
+    return witnessed_polls(markets, tickers), errors
 
 
 def test_errors_in_unseen_polls_are_told_from_real_jumps(spark, tmp_path):

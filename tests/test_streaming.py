@@ -9,7 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from coinassay.catalog import LIVE_TABLES
 from coinassay.session import scratch_folder
+from coinassay.sources.feeds import MARKETS, TICKERS
 from coinassay.sources.inputs import in_landing_order, input_path, read_input
+from coinassay.streaming.history import append_records, as_records
+from coinassay.streaming.listings import LiveTopCoins
 from coinassay.streaming.tickers import LiveFeedSessions, LiveJumpAlerts, LiveTickers
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -98,3 +101,31 @@ def test_faulty_responses_are_quarantined_and_a_batch_may_hold_nothing_else(spar
     assert deliver(live, payload(1, "03-01 00:00", "<html>")).isEmpty()
     assert deliver(live, payload(2, "03-01 01:00", [{"symbol": "AUSDT", "lastPrice": "2"}])).count() == 1
     assert tuples(live.quarantine.read().select("payload_id", "body")) == [(1, "<html>")]
+
+
+def test_landed_polls_reach_the_history_once_and_a_live_table_through_it(spark, tmp_path):
+    data_dir, live = f"{tmp_path}/data", LiveTopCoins(spark, f"{tmp_path}/live")
+
+    def land(*rows):
+        payloads = input_frame(spark, "market_payloads", rows)
+        payloads.write.mode("append").parquet(input_path(data_dir, "market_payloads"))
+        append_records(spark, data_dir, MARKETS).awaitTermination()
+        live.catch_up(data_dir)
+
+    coin = {"id": "a", "current_price": 1, "market_cap": 9}
+    land(payload(1, "03-01 00:00", [{}, 7, coin | {"roi": {"times": "2"}}]), payload(2, "03-01 00:00", "<html>"))
+    land(payload(3, "03-01 00:00", [coin | {"current_price": 5}]))
+    history = read_input(spark, data_dir, "market_records")
+    assert tuples(history.select("current_price", "roi.times")) == [(1.0, 2.0), (5.0, None)]
+    assert tuples(live.read().select("coin_id", "price_usd")) == [("a", 5.0)]
+
+
+def test_the_history_keeps_all_quote_currencies_and_refuses_numbers_that_would_collide(spark):
+    def pairs(payload_id):
+        landed = payload(payload_id, "03-01 00:00", [{"symbol": "AUSDT"}, {"symbol": "AEUR"}, {"lastPrice": "1"}])
+        rows = as_records(input_frame(spark, "ticker_payloads", [landed]), TICKERS)
+        return tuples(rows.select("record_id", "symbol"))
+
+    assert pairs(0) == [(0, "AUSDT"), (1, "AEUR")]
+    with pytest.raises(Exception, match="cannot be numbered"):
+        pairs(2**47)
