@@ -25,6 +25,7 @@ from coinassay.plans.incremental import (
 )
 from coinassay.plans.silver import clean_prices, unify_records
 from coinassay.plans.validation import ValidationError
+from coinassay.records import polled_on
 from coinassay.sources.feeds import MARKETS
 from coinassay.sources.inputs import in_landing_order, market_records, ticker_records
 from coinassay.sources.payloads import read_payloads
@@ -65,8 +66,7 @@ def gold_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     markets, tickers = market_records(spark, data_dir), ticker_records(spark, data_dir)
     now = datetime.now(UTC)
     for dates, run_time in ((DateRange(last=_final_day(markets) - ONE_DAY), now - ONE_DAY), (ALL_DATES, now)):
-        inside = dates.covers("ingestion_timestamp")
-        lake.unified.replace(unify_records(markets.where(inside), tickers.where(inside)))
+        lake.unified.replace(unify_records(polled_on(markets, dates), polled_on(tickers, dates)))
         run_gold(lake, run_time)
     return published_coins(lake)
 
@@ -77,7 +77,7 @@ def sentiment_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = clean_prices(market_records(spark, data_dir))
     last = _final_day(prices)
     for dates in (DateRange(last=last - ONE_DAY), DateRange(first=last), DateRange(first=last)):
-        record_sentiment(lake, prices=prices.where(dates.covers("ingestion_timestamp")))
+        record_sentiment(lake, prices=polled_on(prices, dates))
     return lake.sentiment_history.read()
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import price_diff_pct
 from coinassay.functions.numbers import or_zero, whole_units
 from coinassay.functions.times import ALL_DATES, DateRange
-from coinassay.operators.frames import POLL_ORDER, latest_per_key, latest_values, on_latest_date, union_all
-from coinassay.operators.skew import HotKeys, lookup
+from coinassay.operators.frames import POLL_ORDER, latest_per_key, latest_values, union_all
+from coinassay.operators.skew import hot_keys, lookup
 from coinassay.records import (
     LISTING_NUMBERS,
     QUOTE_NUMBERS,
     daily_closes,
     hot_symbols,
     last_quotes,
+    of_last_listed_date,
     of_last_quoted_date,
+    polled_on,
     priced_listings,
     quotes,
 )
@@ -66,22 +68,24 @@ def last_prices(prices: DataFrame, *by: str) -> DataFrame:
     return latest_per_key(prices.where(F.isnotnull("coin_id")), ["coin_id", *by], RECORD_ORDER)
 
 
-def unify(prices: DataFrame, tickers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def unify(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     """One row per coin of a clean snapshot, with the last quote for its symbol if there is one.
 
     Each side is one date, not necessarily the same; ``ticker_date`` shows when the quote is stale.
-    ``hot`` names the symbols that very many coins share, if they are known.
     """
     coins = last_prices(prices).drop("record_id", "position")
     last = latest_values(tickers, ["symbol"], RECORD_ORDER)
     by_symbol = last.select("symbol", *QUOTE_COLUMNS, F.col("date").alias("ticker_date"))
-    return lookup(coins, by_symbol, ["symbol"], ["coin_id"], hot=hot).withColumn("price_diff_pct", price_diff_pct())
+    unified = lookup(coins, by_symbol, ["symbol"], ["coin_id"], hot=hot_keys(prices, ["symbol"]))
+    return unified.withColumn("price_diff_pct", price_diff_pct())
 
 
 def unify_records(raw_markets: DataFrame, raw_tickers: DataFrame) -> DataFrame:
     """The unified snapshot straight from raw rows, for jobs that need no stored clean tables."""
-    prices, tickers = on_latest_date(clean_prices(raw_markets)), clean_tickers(of_last_quoted_date(raw_tickers))
-    return unify(prices, tickers, hot_symbols(raw_markets))
+    markets, tickers = in_parallel(
+        raw_markets.sparkSession, lambda: of_last_listed_date(raw_markets), lambda: of_last_quoted_date(raw_tickers)
+    )
+    return unify(clean_prices(markets), clean_tickers(tickers))
 
 
 def load_prices(lake: Lake, dates: Container[date] = ALL_DATES, raw: DataFrame | None = None) -> Written:
@@ -127,9 +131,8 @@ def run_silver(lake: Lake, dates: DateRange = ALL_DATES, history: str | None = N
     """
     spark, raw_markets, raw_tickers = lake.spark, None, None
     if history:
-        inside = dates.covers("ingestion_timestamp")
-        raw_markets = market_records(spark, history).where(inside)
-        raw_tickers = ticker_records(spark, history).where(inside)
+        raw_markets = polled_on(market_records(spark, history), dates)
+        raw_tickers = polled_on(ticker_records(spark, history), dates)
     prices, tickers = in_parallel(
         spark, lambda: load_prices(lake, dates, raw_markets), lambda: load_tickers(lake, dates, raw_tickers)
     )

@@ -87,12 +87,23 @@ def quotes(ticker_records: DataFrame, *columns: str) -> DataFrame:
     return priced.select(symbol, "exchange_price_usd", *POLL_ORDER, *map(_column, columns))
 
 
+def polled_on(records: DataFrame, dates: DateRange) -> DataFrame:
+    """The records of some dates, by a filter with which the scan skips the row groups of all others."""
+    return records.where(dates.covers("ingestion_timestamp"))
+
+
+def of_last_listed_date(market_records: DataFrame) -> DataFrame:
+    """The records of the last date that has a priced listing."""
+    listed = last_date(priced_listings(market_records))
+    return polled_on(market_records, DateRange(listed, listed)) if listed else market_records.limit(0)
+
+
 def of_last_quoted_date(ticker_records: DataFrame) -> DataFrame:
     """The records of the last date that has a quote. Older prices are parsed only after a long halt."""
     newest = last_date(ticker_records)
     for dates in (DateRange(first=newest - USUAL_HALT), ALL_DATES) if newest else ():
-        if quoted := last_date(quotes(ticker_records.where(dates.covers("ingestion_timestamp")))):
-            return ticker_records.where(DateRange(quoted, quoted).covers("ingestion_timestamp"))
+        if quoted := last_date(quotes(polled_on(ticker_records, dates))):
+            return polled_on(ticker_records, DateRange(quoted, quoted))
     return ticker_records.limit(0)
 
 
