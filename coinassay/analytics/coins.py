@@ -5,6 +5,8 @@ Windows by coin run over daily closes, of which a coin has one per day however o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from coinassay.sources.inputs import market_records
 
 MIN_RETURN_DAYS = 10
 MAX_MATRIX_COINS = 1000
+CLOSES_PER_CHUNK = 64
 
 TREND_POINT = """struct<
     date: date, price_usd: double, ema_fast: double, ema_slow: double, trend_ratio: double, signal_ratio: double>"""
@@ -133,28 +136,45 @@ def return_correlations(markets: DataFrame, size: int = 100, min_days: int = MIN
     )
 
 
+def _states(items: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """A fold that keeps all its states: ``start``, then the one after each item."""
+    return F.aggregate(
+        items, F.array(start), lambda states, item: F.array_append(states, advance(F.element_at(states, -1), item))
+    )
+
+
 def price_trends(markets: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Every close with the coin's fast and slow exponential averages, their ratio and its signal line.
 
     Each average depends on its own last value, which no window can express, so a coin's closes, one
-    per day, are gathered and folded.
+    per day, are gathered and folded. A fold copies what it has kept at every step. One fold therefore
+    keeps only the point before each chunk of closes, and short ones fill in the chunks.
     """
 
     def smoothed(previous: Column, value: Column, span: int) -> Column:
         return F.coalesce(previous + 2 / (span + 1) * (value - previous), value)
 
-    def extend(points: Column, close: Column) -> Column:
-        last = F.try_element_at(points, F.lit(-1))
+    def next_point(last: Column, close: Column) -> Column:
         ema_fast = smoothed(last.ema_fast, close.price_usd, fast)
         ema_slow = smoothed(last.ema_slow, close.price_usd, slow)
         ratio = ema_fast / ema_slow
         signal_ratio = smoothed(last.signal_ratio, ratio, signal)
-        point = F.struct(close.date, close.price_usd, ema_fast, ema_slow, ratio, signal_ratio)
-        return F.array_append(points, point.cast(TREND_POINT))
+        return F.struct(close.date, close.price_usd, ema_fast, ema_slow, ratio, signal_ratio).cast(TREND_POINT)
 
     closes = F.sort_array(F.collect_list(F.struct("date", "price_usd")))
-    series = daily_closes(markets).groupBy("coin_id").agg(closes.alias("closes"))
-    return series.select("coin_id", F.inline(F.aggregate("closes", F.array().cast(f"array<{TREND_POINT}>"), extend)))
+    offsets = F.sequence(F.lit(1), F.size("closes"), F.lit(CLOSES_PER_CHUNK))
+    all_but_last = F.slice("chunk", 1, F.size("chunk") - 1)
+    no_point = F.lit(None).cast(TREND_POINT)
+    points = F.slice(_states(F.col("chunk"), F.col("before"), next_point), 2, CLOSES_PER_CHUNK)
+    return (
+        daily_closes(markets)
+        .groupBy("coin_id")
+        .agg(closes.alias("closes"))
+        .withColumn("chunk", F.transform(offsets, lambda offset: F.slice("closes", offset, CLOSES_PER_CHUNK)))
+        .withColumn("before", _states(all_but_last, no_point, lambda last, chunk: F.aggregate(chunk, last, next_point)))
+        .select("coin_id", F.inline(F.arrays_zip("chunk", "before")))
+        .select("coin_id", F.inline(points))
+    )
 
 
 def daily_price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

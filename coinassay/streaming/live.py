@@ -8,6 +8,7 @@ id, which with the stream's checkpoint makes each row count exactly once across
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinassay.functions.times import distinct_dates
+from coinassay.functions.times import distinct_dates, in_micros, utc_date
 from coinassay.sources.inputs import stream_input
 from coinassay.storage.tables import DatedTable, SnapshotTable, Written
 
@@ -103,8 +104,8 @@ class RevisedByDate(LiveTable):
 
     log_schema: str
     schema: str
-    # An input row also changes the results of this many days after its own date.
-    reach_days = 0
+    # A logged row also bears on results for this long after its ingestion_timestamp.
+    reach = timedelta(0)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -117,12 +118,16 @@ class RevisedByDate(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.log.append(batch, batch_id).dates
-        if touched:
-            reach = [timedelta(days) for days in range(self.reach_days + 1)]
-            revised = {day + shift for day in touched for shift in reach}
-            needed = {day - shift for day in revised for shift in reach}
-            result = self.compute(self.log.read(needed).drop("batch_id"))
-            self.table.replace(result.where(F.col("date").isin(sorted(revised))), covering=revised)
+        if not touched:
+            return
+        shifts = [timedelta(days) for days in range(math.ceil(self.reach / timedelta(days=1)) + 1)]
+        revised = {day + shift for day in touched for shift in shifts}
+        is_revised = F.col("date").isin(sorted(revised))
+        rows = self.log.read({day - shift for day in revised for shift in shifts}).drop("batch_id")
+        if self.reach:
+            reached = F.timestamp_micros(F.unix_micros("ingestion_timestamp") + in_micros(self.reach))
+            rows = rows.where(is_revised | (utc_date(reached) > F.col("date")))
+        self.table.replace(self.compute(rows).where(is_revised), covering=revised)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")

@@ -97,8 +97,7 @@ class LiveJumpAlerts(RevisedByDate):
     ) -> None:
         super().__init__(spark, root)
         self.threshold_pct = threshold_pct
-        self.within = within
-        self.reach_days = within.days + 1
+        self.reach = within
 
     def prepare(self, tickers: DataFrame) -> DataFrame:
         return quotes(tickers, "date")
@@ -109,7 +108,7 @@ class LiveJumpAlerts(RevisedByDate):
         return (
             polls.with_running(previous_at=previous("ingestion_timestamp"), previous_price=previous("price"))
             .withColumn("move_pct", rise_pct("previous_price", "price"))
-            .where(micros_between("previous_at", "ingestion_timestamp") <= in_micros(self.within))
+            .where(micros_between("previous_at", "ingestion_timestamp") <= in_micros(self.reach))
             .where(F.abs("move_pct") > self.threshold_pct)
         )
 

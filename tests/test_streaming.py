@@ -96,6 +96,13 @@ def test_a_late_quote_withdraws_an_alert_of_the_next_date(spark, tmp_path):
     assert deliver(live, ticker(3, "AUSDT", "03-01 23:50", 101.5)).isEmpty()
 
 
+def test_a_quote_at_midnight_is_compared_with_the_last_hour_of_an_earlier_batch(spark, tmp_path):
+    live = LiveJumpAlerts(spark, str(tmp_path))
+    deliver(live, ticker(1, "AUSDT", "03-01 23:00", 100), ticker(2, "BUSDT", "03-01 22:59:59.999999", 100))
+    alerts = deliver(live, ticker(3, "AUSDT", "03-02 00:00", 110), ticker(4, "BUSDT", "03-02 00:00", 110))
+    assert tuples(alerts.select("record_id", "previous_at")) == [(3, at("03-01 23:00"))]
+
+
 def test_faulty_responses_are_quarantined_and_a_batch_may_hold_nothing_else(spark, tmp_path):
     live = LiveTickers(spark, str(tmp_path))
     assert deliver(live, payload(1, "03-01 00:00", "<html>")).isEmpty()
