@@ -22,6 +22,8 @@ from coinassay.sources.inputs import stream_input
 from coinassay.storage.tables import DatedTable, SnapshotTable, Written
 
 BYTES_PER_BATCH = 64 * 2**30
+# Up to this many dates, one file per task and date costs less than another shuffle.
+FILES_PER_TASK = 5
 
 # The input columns that a priced listing and a quote are made of.
 LISTING_INPUT = ("record_id", "id", "symbol", "current_price", "ingestion_timestamp")
@@ -48,9 +50,10 @@ class BatchLog(DatedTable):
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> Written:
         """Append the records that no earlier batch brought. Copies share a date, so only those dates are read."""
-        records = rows.dropDuplicates(["record_id"])
-        seen = self.read(distinct_dates(rows)).where(F.col("batch_id") < batch_id)
-        return self.append(records.join(seen, "record_id", "left_anti"), batch_id, regroup=True)
+        dates = distinct_dates(rows)
+        seen = self.read(dates).where(F.col("batch_id") < batch_id)
+        unseen = rows.dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
+        return self.append(unseen, batch_id, regroup=len(dates) > FILES_PER_TASK)
 
 
 class LiveTable(ABC):
