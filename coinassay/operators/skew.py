@@ -6,6 +6,7 @@ the result is the same for any choice, so a cheap estimate on the raw input is a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,15 +17,13 @@ from pyspark.sql import functions as F
 # One task sorts or joins this many rows in well under a second. A hot key is split into such pieces.
 ROWS_PER_PIECE = 100_000
 MAX_PIECES = 50_000
-# A key is hot if it fills more than one piece and holds more than one part in this many of its table.
-# There are thus fewer hot keys than this, which bounds the list that is collected.
-MAX_HOT_KEYS = 4096
+# A key is hot if it fills more than one piece, whatever its share. The list that is collected holds this many
+# of the largest, so a key that is left out of it has less than 400 MB of a 100 TB table.
+MAX_HOT_KEYS = 2**18
 # Ordered rows are cut into pieces at about this many places at most, which is all that is collected.
 MAX_CUTS = 8192
 # A key of one piece is seen about this often by the estimate, which makes that good to about 10%.
 SIGHTINGS_PER_PIECE = 100
-# Files with fewer bytes than one piece of rows this wide are not worth a search for hot keys.
-BYTES_PER_ROW = 100
 # A table that was counted and has at most this many rows is broadcast instead of shuffled.
 BROADCAST_ROWS = 200_000
 SEED = 1
@@ -41,41 +40,39 @@ class HotKeys:
 
     def include(self, keys: Sequence[Column | str]) -> Column:
         """Whether a row's key is hot. The columns must have the types of those that were counted."""
-        return F.xxhash64(*keys).isin(list(self.pieces))
+        return self.pieces_of(keys) > 1 if self else F.lit(False)
 
     def pieces_of(self, keys: Sequence[Column | str]) -> Column:
-        """How many pieces a row's key is cut into; 1 unless it is hot."""
-        by_hash = F.create_map(*[F.lit(number) for entry in self.pieces.items() for number in entry])
-        return F.when(self.include(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that the rows are read from, which Spark knows without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+        """How many pieces a row's key is cut into; 1 unless it is hot. A literal hash table tells in constant time."""
+        slots = [{"hashes": [], "pieces": []} for _ in range(1 + len(self.pieces) // 4)]
+        for key_hash, pieces in self.pieces.items():
+            slots[key_hash % len(slots)]["hashes"].append(key_hash)
+            slots[key_hash % len(slots)]["pieces"].append(pieces)
+        table = F.from_json(F.lit(json.dumps(slots)), "array<struct<hashes: array<bigint>, pieces: array<int>>>")
+        own = F.xxhash64(*keys)
+        slot = F.get(table, F.pmod(own, len(slots)).cast("int"))
+        return F.coalesce(F.get(slot["pieces"], F.array_position(slot["hashes"], own).cast("int") - 1), F.lit(1))
 
 
 def hot_keys_by(rows: DataFrame, *groupings: Sequence[Column | str], size: int | None = None) -> list[HotKeys]:
-    """The hot keys, null included, of each grouping, in one pass that reads only the key columns.
+    """The hot keys, null included, of each grouping, from one sampling pass that reads only the key columns.
 
-    ``size`` is the number of rows, if it is known; a table too small to have a hot key is not read.
+    ``size`` is a known bound on the rows of any key, such as the table's row count. If that fits one
+    piece, nothing is read.
     """
-    if (_input_bytes(rows) // BYTES_PER_ROW if size is None else size) <= ROWS_PER_PIECE:
+    if size is not None and size <= ROWS_PER_PIECE:
         return [HotKeys({}) for _ in groupings]
     share = min(1.0, SIGHTINGS_PER_PIECE / ROWS_PER_PIECE)
-    # One more grouping has all rows under a single key, and so measures the table.
-    hashes = F.array(*[F.xxhash64(*keys) for keys in groupings], F.lit(0))
-    largest = (
+    hot = (
         rows.sample(share, SEED)
-        .select(F.posexplode(hashes).alias("grouping", "hash"))
+        .select(F.posexplode(F.array(*[F.xxhash64(*keys) for keys in groupings])).alias("grouping", "hash"))
         .groupBy("grouping", "hash")
         .agg((F.count("*") / (share * ROWS_PER_PIECE)).alias("pieces"))
         .where(F.col("pieces") > 1)
         .orderBy(F.desc("pieces"))
-        .limit(MAX_HOT_KEYS * len(groupings) + 1)
+        .limit(MAX_HOT_KEYS * len(groupings))
         .collect()
     )
-    hot = [key for key in largest if key.pieces > largest[0].pieces / MAX_HOT_KEYS]
     return [
         HotKeys({key.hash: min(math.ceil(key.pieces), MAX_PIECES) for key in hot if key.grouping == grouping})
         for grouping in range(len(groupings))

@@ -38,7 +38,6 @@ def lake(spark, tmp_path):
 
 def _treat_all_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(skew, "ROWS_PER_PIECE", 3)
-    patch.setattr(skew, "BYTES_PER_ROW", 1)
     patch.setattr(skew, "MAX_HOT_KEYS", 200)
     patch.setattr(skew, "BROADCAST_ROWS", 0)
 

@@ -37,15 +37,23 @@ def test_lookup_equals_a_plain_join(spark, as_if_large, skewed, how, table_rows)
     assert_same_rows(lookup(skewed, table, ["key"], ["id"], how, table_rows=table_rows), skewed.join(table, "key", how))
 
 
-@pytest.mark.parametrize("most", [5, 70])
-def test_hot_keys_are_those_with_a_large_share_and_include_null(as_if_large, monkeypatch, skewed, most):
+@pytest.mark.parametrize("most", [2, 70])
+def test_hot_keys_are_the_largest_that_overfill_a_piece_and_include_null(as_if_large, monkeypatch, skewed, most):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", most)
     hot, counts = hot_keys(skewed, ["key"]), Counter(row["key"] for row in records(skewed))
     pieces = dict(tuples(skewed.where(hot.include(["key"])).select("key", hot.pieces_of(["key"])).distinct()))
-    assert pieces == {key: math.ceil(rows / 3) for key, rows in counts.items() if rows > counts.total() / most}
+    assert pieces == {key: math.ceil(rows / 3) for key, rows in counts.most_common(most) if rows > 3}
     assert min(pieces["hot"], pieces[None]) > 50
 
 
+def test_a_hot_key_is_found_however_well_its_file_compresses(spark, tmp_path):
+    spark.range(2_000_000, numPartitions=2).selectExpr("if(id < 9, 'cold', 'hot') AS key").write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t")
+    assert sum(path.stat().st_size for path in tmp_path.glob("t/*.parquet")) < 100_000
+    pieces = dict(tuples(rows.distinct().select("key", hot_keys(rows, ["key"]).pieces_of(["key"]))))
+    assert pieces == {"cold": 1, "hot": pytest.approx(20, abs=3)}
+
+
 def test_no_task_of_a_lookup_gets_a_hot_key_whole(spark, as_if_large, skewed):
     table = frame(spark, "key string, value int", [("hot", 1)]).hint("merge")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
