@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.operators.skew import lookup
-from coinassay.session import materialize
+from coinassay.session import materialize, release
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -41,6 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, state = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), fingerprint=fingerprint)
     previous = None
     while state["rows"] and state != previous:
-        previous, count = state, state["rows"]
-        edges, state = materialize(_small_star(_large_star(edges, count), count).distinct(), fingerprint=fingerprint)
+        before, previous, count = edges, state, state["rows"]
+        edges, state = materialize(_small_star(_large_star(before, count), count).distinct(), fingerprint=fingerprint)
+        release(before)
     return edges.toDF("node", "component")

@@ -10,11 +10,14 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from coinassay.storage import files
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,6 +43,9 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.buffer.pageSize": "4m",
 }
 
+# The folder that ``materialize`` made for each table that it returned.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -90,7 +96,16 @@ def materialize(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[st
     path = scratch_folder(spark, "rows")
     named = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("rows"), *named).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _STORED[stored] = path
+    return stored, observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once all that needs them is stored. Any other is left alone."""
+    for table in tables:
+        if path := _STORED.pop(table, None):
+            files.remove(table.sparkSession, path)
 
 
 def in_parallel(spark: SparkSession, *calls: Callable[[], T]) -> list[T]:

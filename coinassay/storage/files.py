@@ -30,12 +30,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def modified_at(spark: SparkSession, path: str) -> float:
     """When the file was last written, in seconds since the epoch."""
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getModificationTime() / 1000
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller itself has made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
