@@ -13,7 +13,7 @@ from coinassay.operators.cycles import gaining_cycles
 from coinassay.operators.frames import latest_values, union_all
 from coinassay.operators.skew import hot_keys, hot_keys_by, lookup
 from coinassay.records import quotes
-from coinassay.session import materialize
+from coinassay.session import materialize, release
 from coinassay.sources.inputs import read_input, ticker_records
 
 
@@ -96,17 +96,28 @@ def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(pairs: DataFrame) -> DataFrame:
-    """Leave out the pairs of assets that have no other pair. That is most of them, and no cycle uses one."""
-    ends = pairs.select("symbol", F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
-    assets = ends.groupBy("asset").agg(F.count("*").alias("pairs"), F.min("symbol").alias("symbol"))
-    return pairs.join(assets.where(F.col("pairs") == 1), "symbol", "left_anti")
-
-
-def profitable_cycles(tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1) -> DataFrame:
+    """Leave out the pairs of assets that have no other pair, until none is left. That is most, and no cycle uses one."""
+    size = None
+    while True:
+        ends = pairs.select("symbol", F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
+        assets = ends.groupBy("asset").agg(F.count("*").alias("pairs"), F.min("symbol").alias("symbol"))
+        left, found = materialize(pairs.join(assets.where(F.col("pairs") == 1), "symbol", "left_anti"))
+        release(pairs)
+        if found["rows"] in (0, size):
+            return left
+        pairs, size = left, found["rows"]
+
+
+def profitable_cycles(
+    tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1, plausible_pct: float = 25.0
+) -> DataFrame:
     """Chains of trades that end with more of the asset they began with, after a fee on each trade.
 
     A snapshot is the last price of every trading pair in one clock hour. Rates multiply along a chain,
     so their logarithms are the weights of a graph in which a profitable chain is a cycle that gains.
+    Every profitable triangle is listed, and longer chains by the rule of ``operators.cycles``.
+
+    A profit above ``plausible_pct`` points to a bad quote. Its row stays, with ``is_plausible`` false.
     """
     usable = _without_dead_ends(_trading(pairs)).join(pair_prices(tickers, "hour_start"), "symbol")
     log_rate = F.when(F.col("is_base"), F.ln("price")).otherwise(-F.ln("price")) + math.log1p(-fee_pct / 100)
@@ -117,12 +128,14 @@ def profitable_cycles(tickers: DataFrame, pairs: DataFrame, fee_pct: float = 0.1
         F.col("symbol").alias("label"),
         log_rate.alias("weight"),
     )
+    profit = F.expm1("gain") * 100
     return gaining_cycles(trades).select(
         F.timestamp_micros("graph").alias("hour_start"),
         F.array_join(F.array_append("nodes", F.element_at("nodes", 1)), ">").alias("route"),
         F.array_join("labels", ",").alias("pairs"),
         F.size("labels").alias("trades"),
-        (F.expm1("gain") * 100).alias("profit_pct"),
+        profit.alias("profit_pct"),
+        (profit <= plausible_pct).alias("is_plausible"),
     )
 
 

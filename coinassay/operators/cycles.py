@@ -1,125 +1,76 @@
-"""Cycles of positive weight in many directed graphs at once, by a Bellman-Ford search.
+"""Cycles of positive weight in many directed graphs at once, by a Bellman-Ford search made of joins.
 
-Every node keeps the heaviest path that ends in it. Paths that just improved are extended by one edge,
-until none improves; an edge back into the path closes a cycle. There can be exponentially many cycles,
-so not all are listed. But each one that is listed gains, and a graph that has any such cycle, however
-long, yields at least one.
+There can be exponentially many such cycles, nearly all of them worse detours around the same few edges.
+Which of them are listed follows from this rule alone:
 
-The graphs are counted first. Small ones are searched in one task each, after a single shuffle. Large
-ones are searched by joins, one pass per edge of the longest path. Both ways list the same cycles.
+* A cycle is walked from its *origin*, the node on it that has the most edges; on a tie, the greater name.
+* A *best route* is any one edge from an origin to a lesser node. It is also the heaviest of all ways to reach
+  a lesser node by adding one edge to a best route, if that is heavier than every shorter best route there.
+* A cycle that gains is listed if it has up to three edges, or if all but its last two are a best route.
+
+So every gaining triangle is listed, no length is ruled out, and a graph that has any gaining cycle yields one.
+As routes only lead to lesser nodes, a hub fans out once per greater hub and not once per neighbour.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinassay.operators import skew
 from coinassay.operators.frames import union_all
-from coinassay.session import materialize
+from coinassay.operators.skew import hot_keys, lookup
+from coinassay.session import materialize, release
 
 # A smaller gain is rounding noise.
 MIN_GAIN = 1e-9
 
-_CYCLE = "graph bigint, nodes array<string>, labels array<string>, gain double"
-
-# The task function below travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _search_one_graph(edges: pa.Table) -> pa.Table:
-    leaving = defaultdict(list)
-    for edge in edges.to_pylist():
-        leaving[edge["node"]].append((edge["target"], edge["label"], edge["weight"]))
-    settled, cycles = {}, set()
-    moving = {node: (0.0, (node,), (), (0.0,)) for node in leaving}
-    while moving:
-        settled |= {node: path[0] for node, path in moving.items()}
-        improved = {}
-        for node, (gain, nodes, labels, gains) in moving.items():
-            for target, label, weight in leaving[node]:
-                total = gain + weight
-                if target in nodes:
-                    entry = nodes.index(target)
-                    if total - gains[entry] > MIN_GAIN:
-                        cycles.add((nodes[entry:], (*labels[entry:], label), total - gains[entry]))
-                elif target not in settled or total > settled[target]:
-                    path = (total, (*nodes, target), (*labels, label), (*gains, total))
-                    improved[target] = max(path, improved.get(target, path))
-        moving = improved
-    texts = pa.list_(pa.string())
-    cycle = pa.struct({"graph": pa.int64(), "nodes": texts, "labels": texts, "gain": pa.float64()})
-    graph = edges["graph"][0].as_py()
-    return pa.Table.from_struct_array(pa.array([(graph, *found) for found in cycles], cycle))
-
-
-def _extended() -> Column:
-    """What a path becomes by one more edge: a longer path, a cycle that gains, or else null."""
-    total, labels = F.col("gain") + F.col("weight"), F.array_append("labels", F.col("label"))
-    entry = F.array_position("nodes", F.col("target")).cast("int")
-    around = total - F.get("gains", entry - 1)
-
-    def result(closed: bool, gain: Column, nodes: Column, labels: Column, gains: Column) -> Column:
-        fields = {"closed": F.lit(closed), "gain": gain, "nodes": nodes, "labels": labels, "gains": gains}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    longer = result(False, total, F.array_append("nodes", F.col("target")), labels, F.array_append("gains", total))
-    loop = [F.slice(part, entry, F.size("nodes")) for part in ("nodes", labels)]
-    return F.when(entry == 0, longer).when(around > MIN_GAIN, result(True, around, *loop, F.array(around)))
-
-
-def _search_by_joins(edges: DataFrame, size: int) -> DataFrame:
-    place = ["graph", "node"]
-    hubs = skew.hot_keys(edges, place, size)
-    start = {"closed": False, "settled": False, "gain": 0.0, "gains": [0.0]}
-    paths = edges.select(*place).distinct().withColumns({name: F.lit(value) for name, value in start.items()})
-    paths = paths.withColumns({"nodes": F.array("node"), "labels": F.array().cast("array<string>")})
-    moving, cycles = size, []
-    while moving:
-        steps = skew.lookup(edges, paths.where("NOT settled"), place, ["label"], "inner", hot=hubs)
-        offers = steps.select(
-            "graph",
-            F.col("target").alias("node"),
-            F.lit(False).alias("settled"),
-            F.inline(F.array_compact(F.array(_extended()))),
-        )
-        # On equal gain the settled path wins, so only a real improvement is extended again.
-        best = F.max(F.struct("gain", "settled", "nodes", "labels", "gains")).alias("best")
-        winners = (
-            paths.withColumn("settled", F.lit(True))
-            .unionByName(offers)
-            .groupBy(*place, "closed", F.when(F.col("closed"), F.struct("nodes", "labels")))
-            .agg(best)
-            .select(*place, "closed", "best.*")
-        )
-        stored, state = materialize(winners, moving=F.count_if(~F.col("settled") & ~F.col("closed")))
-        cycles.append(stored.where("closed").select("graph", "nodes", "labels", "gain"))
-        paths, moving = stored.where("NOT closed"), state["moving"]
-    return union_all(cycles)
+
+def _ranked(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The stored edges with each end as a struct of its ``degree`` and ``name``, and their number."""
+    plain, size = materialize(edges.select("graph", "node", "target", "label", "weight"))
+    degrees, joined = plain.groupBy("graph", "node").count(), plain
+    for end in ("node", "target"):
+        own = degrees.toDF("graph", end, "degree")
+        joined = lookup(joined, own, ["graph", end], ["label"], "inner", table_rows=size["rows"])
+        joined = joined.withColumn(end, F.struct("degree", F.col(end).alias("name"))).drop("degree")
+    ranked, size = materialize(joined)
+    release(plain)
+    return ranked, size["rows"]
+
+
+def _best_routes(paths: DataFrame, length: int) -> DataFrame:
+    best = F.max(F.struct("gain", (-F.size("labels")).alias("brevity"), "labels", "nodes")).alias("best")
+    winners = paths.groupBy("graph", "origin", "node").agg(best).select("graph", "origin", "node", "best.*")
+    return winners.where(F.col("brevity") == -length)
 
 
 def gaining_cycles(edges: DataFrame) -> DataFrame:
     """Cycles with a positive ``gain``, each with its ``nodes`` and edge ``labels`` from its smallest node on.
 
     An edge has the number of its ``graph``, the ``node`` that it leaves, its ``target``, a ``label`` and
-    a finite ``weight``. Nodes and labels are text.
+    a finite ``weight``. Nodes and labels are text. The search takes one pass per edge of the longest route.
     """
-    edges, size = materialize(edges.select("graph", "node", "target", "label", "weight"))
-    found = []
-    if size["rows"] > skew.ROWS_PER_PIECE:
-        oversized = edges.groupBy("graph").count().where(F.col("count") > skew.ROWS_PER_PIECE)
-        oversized, large = materialize(oversized, edges=F.sum("count"))
-        if large["rows"]:
-            marked = skew.lookup(edges, oversized, ["graph"], ["label"], table_rows=large["rows"])
-            edges = marked.where(F.isnull("count")).drop("count")
-            found.append(_search_by_joins(marked.where(F.isnotnull("count")).drop("count"), large["edges"]))
-    found.append(edges.groupBy("graph").applyInArrow(_search_one_graph, _CYCLE))
-
+    edges, size = _ranked(edges)
+    hubs, target = hot_keys(edges, ["graph", "node"], size), F.col("target")
+    gain, labels = F.col("gain") + F.col("weight"), F.array_append("labels", F.col("label"))
+
+    def extended(steps: DataFrame) -> DataFrame:
+        onward = steps.where((target < F.col("origin")) & ~F.array_contains("nodes", target["name"]))
+        paths = onward.select("graph", "origin", target, gain, labels, F.array_append("nodes", target["name"]))
+        return paths.toDF("graph", "origin", "node", "gain", "labels", "nodes")
+
+    no_labels = F.array().cast("array<string>")
+    start = {"origin": F.col("node"), "gain": F.lit(0.0), "labels": no_labels, "nodes": F.array("node.name")}
+    level, found = materialize(extended(edges.withColumns(start)))
+    levels = [level]
+    while found["rows"]:
+        routes = _best_routes(union_all(levels), len(levels))
+        steps = lookup(edges, routes, ["graph", "node"], ["label"], "inner", hot=hubs, table_rows=found["rows"])
+        level, found = materialize(extended(steps))
+        levels.append(level)
+
+    closed = union_all(levels).join(edges.withColumnRenamed("target", "origin"), ["graph", "node", "origin"])
+    cycles = closed.withColumns({"gain": gain, "labels": labels}).where(F.col("gain") > MIN_GAIN)
     first = F.array_position("nodes", F.array_min("nodes")).cast("int")
     rotated = [F.slice(F.concat(name, name), first, F.size(name)).alias(name) for name in ("nodes", "labels")]
-    return union_all(found).groupBy("graph", *rotated).agg(F.max("gain").alias("gain"))
+    return cycles.select("graph", *rotated, "gain")

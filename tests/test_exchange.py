@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from functools import cache
 
 import pytest
 
 from coinassay.analytics.exchange import conversion_routes, profitable_cycles
-from coinassay.operators import skew
-from tests.support import assert_same_rows, at, frame, input_frame, records, ticker
+from tests.support import at, frame, input_frame, records, ticker
 
 FEE = 0.001
 
@@ -42,6 +43,32 @@ def all_profitable_cycles(prices: dict[tuple[str, str], float]) -> dict[tuple[st
     return found
 
 
+def is_due(prices: dict[tuple[str, str], float], route: str, symbols: str) -> bool:
+    """Whether the rule asks for a cycle, judged against all simple paths from its origin."""
+    trades = [(base, quote, f"{base}/{quote}", price) for (base, quote), price in prices.items()]
+    trades += [(quote, base, symbol, 1 / rate) for base, quote, symbol, rate in trades]
+    while 1 in (degree := Counter(source for source, *_ in trades)).values():
+        trades = [trade for trade in trades if min(degree[trade[0]], degree[trade[1]]) > 1]
+    rank = {asset: (count, asset) for asset, count in degree.items()}
+    origin = max(route.split(">"), key=rank.get)
+    paths = [((), (origin,), 1.0)]
+    for used, assets, amount in paths:
+        for source, target, symbol, rate in trades:
+            if source == assets[-1] and target not in assets and rank[target] < rank[origin]:
+                paths.append(((*used, symbol), (*assets, target), amount * rate * (1 - FEE)))
+    reaches = {used: (assets[-1], amount) for used, assets, amount in paths}
+
+    @cache
+    def is_best(used: tuple[str, ...]) -> bool:
+        end, amount = reaches[used]
+        better = [other for other, (there, more) in reaches.items() if there == end and more > amount]
+        beaten = len(used) > 1 and any(len(other) <= len(used) and is_best(other[:-1]) for other in better)
+        return len(used) <= 1 or (is_best(used[:-1]) and not beaten)
+
+    first, used = route.split(">").index(origin), symbols.split(",")
+    return is_best((*used[first:], *used[:first])[:-2])
+
+
 @pytest.fixture
 def snapshots():
     draw = random.Random(8)
@@ -55,22 +82,27 @@ def snapshots():
     }
 
 
-def test_every_reported_cycle_is_real_and_no_snapshot_with_one_is_missed(spark, at_any_size, snapshots):
+def test_the_cycles_are_exactly_those_of_the_rule_and_no_snapshot_with_one_is_missed(spark, at_any_size, snapshots):
     found = records(profitable_cycles(*exchange(spark, snapshots)))
     possible = {at(f"03-01 {hour:02}:00"): all_profitable_cycles(prices) for hour, prices in snapshots.items()}
     assert 3 < sum(map(bool, possible.values())) < 21
     assert {row["hour_start"] for row in found} == {hour for hour, cycles in possible.items() if cycles}
     assert len({(row["hour_start"], row["route"], row["pairs"]) for row in found}) == len(found)
+    assert {(row["hour_start"], row["route"], row["pairs"]) for row in found} == {
+        (hour, *cycle) for hour, cycles in possible.items() for cycle in cycles if is_due(snapshots[hour.hour], *cycle)
+    }
     for row in found:
         assert row["profit_pct"] == pytest.approx(possible[row["hour_start"]][row["route"], row["pairs"]], rel=1e-6)
 
 
-def test_the_cycles_do_not_depend_on_which_snapshots_count_as_large(spark, monkeypatch, snapshots):
-    all_small = profitable_cycles(*exchange(spark, snapshots)).toArrow()
-    trades = [2 * len(prices) for prices in snapshots.values()]
-    assert min(trades) < max(trades)
-    monkeypatch.setattr(skew, "ROWS_PER_PIECE", min(trades))
-    assert_same_rows(profitable_cycles(*exchange(spark, snapshots)), all_small)
+def test_every_profitable_triangle_is_listed_and_those_of_a_bad_quote_are_marked(spark):
+    draw = random.Random(3)
+    prices = {(base, quote): 1 + draw.gauss(0, 0.01) for base in "ABCDEF" for quote in "ABCDEF" if base < quote}
+    prices["A", "B"] = 10.0
+    found = records(profitable_cycles(*exchange(spark, {0: prices})))
+    triangles = {cycle for cycle in all_profitable_cycles(prices) if cycle[0].count(">") == 3}
+    assert {(row["route"], row["pairs"]) for row in found if row["trades"] == 3} == triangles and len(triangles) > 12
+    assert all(row["is_plausible"] == ("A/B" not in row["pairs"]) for row in found)
 
 
 def test_a_long_cycle_without_shortcuts_is_found_beside_dead_ends(spark):
