@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Container
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -65,18 +65,21 @@ class DatedTable(Table):
     def date_column(self) -> str:
         return next(name for name in self.partition_by if self.schema[name].dataType == DateType())
 
-    def _folders(self) -> list[tuple[date, str]]:
+    def folders(self) -> list[tuple[date, str]]:
+        """The folder of each stored date."""
         levels = self.partition_by[: self.partition_by.index(self.date_column) + 1]
         found = files.matching(self.spark, "/".join([self.path, *(f"{name}=*" for name in levels)]))
         return [(date.fromisoformat(folder.rpartition("=")[2]), folder) for folder in found]
 
     def dates(self) -> list[date]:
         """The dates that have a folder, in order. A date that was emptied keeps its folder."""
-        return sorted({day for day, _ in self._folders()})
+        return sorted({day for day, _ in self.folders()})
 
     def read(self, dates: Container[date] = ALL_DATES) -> DataFrame:
         """The rows of some dates. The folders of other dates are not even listed."""
-        folders = [folder for day, folder in self._folders() if day in dates]
+        return self.read_folders([folder for day, folder in self.folders() if day in dates])
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.empty()
         return self._reader().option("basePath", self.path).load(folders).select(*self.schema.names)
@@ -89,16 +92,21 @@ class DatedTable(Table):
                 return rows
         return self.empty()
 
-    def replace(self, rows: DataFrame, covering: Container[date] = (), regroup: bool = True) -> Written:
+    def replace(
+        self, rows: DataFrame, covering: Container[date] = (), regroup: bool = True, sort_by: Sequence[str] = ()
+    ) -> Written:
         """Replace the partitions that ``rows`` fall in, and leave the files of all others alone.
 
         Stored dates in ``covering`` for which there are no rows are emptied. The rows are regrouped
         by date first, so a huge date is written by many tasks and a small one does not become many tiny
-        files. Where each task has few dates already, ``regroup=False`` saves that shuffle.
+        files. Where each task has few dates already, ``regroup=False`` saves that shuffle. ``sort_by``
+        orders each file, so that a filter on those columns skips most of it.
         """
         rows = rows.to(self.schema)
         if regroup:
             rows = rows.hint("rebalance", *self.partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
         observation = Observation()
         measures = F.count("*").alias("rows"), F.collect_set(F.unix_date(self.date_column)).alias("days")
         (
@@ -111,7 +119,7 @@ class DatedTable(Table):
         )
         measured = observation.get
         written = Written(measured["rows"], frozenset(EPOCH.date() + timedelta(days) for days in measured["days"]))
-        for day, folder in self._folders() if covering else ():
+        for day, folder in self.folders() if covering else ():
             if day in covering and day not in written.dates:
                 self.empty().drop(*self.partition_by).write.format(self.file_format).mode("overwrite").save(folder)
         log.info("Wrote %d rows on %d dates to %s", written.rows, len(written.dates), self.path)
@@ -123,9 +131,17 @@ class SnapshotTable(Table):
 
     Each publication goes to a new folder and counts once its marker file exists. Readers thus see the
     old rows or the new ones, never a mixture, and a job can read the table it is about to replace.
+
+    Of the versions that one object publishes, as a running stream does, the last ``VERSIONS_KEPT`` stay.
+    Those of earlier runs are never deleted; ``superseded`` lists them.
     """
 
     MARKER = "_PUBLISHED"
+    VERSIONS_KEPT = 3
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
+        super().__init__(spark, path, schema, file_format)
+        self._own_versions: list[int] = []
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -159,6 +175,9 @@ class SnapshotTable(Table):
         counted = rows.to(self.schema).observe(observation, F.count("*").alias("rows"))
         counted.write.format(self.file_format).mode("overwrite").save(self._folder(version))
         files.write_text(self.spark, f"{self._folder(version)}/{self.MARKER}")
+        self._own_versions.append(version)
+        if len(self._own_versions) > self.VERSIONS_KEPT:
+            files.remove(self.spark, self._folder(self._own_versions.pop(0)))
         count = observation.get["rows"]
         log.info("Published %d rows as version %d of %s", count, version, self.path)
         return count

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coinassay.functions.times import ALL_DATES, DateRange
-from coinassay.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from coinassay.session import SHARED_FOLDER_SETTING, materialize, release, shared_folder
+from coinassay.storage.compaction import compact, footprints
 from coinassay.storage.runs import Progress, RunInProgress, exclusive_run
 from coinassay.storage.tables import DatedTable, SnapshotTable, Written
 from tests.support import file_stamps, frame, tuples
@@ -69,6 +70,40 @@ def test_a_published_version_cannot_be_written_again(spark, tmp_path):
         table.replace(spark.range(2), version=4)
 
 
+def test_a_long_run_keeps_its_last_versions_and_leaves_those_of_earlier_runs_alone(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    for size in range(1, 7):
+        opened_before = table.read()
+        table.replace(spark.range(size, numPartitions=1))
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"version={n}" for n in (0, 4, 5, 6)]
+    assert opened_before.count() == 5
+
+
+def test_only_a_stored_intermediate_can_be_released(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/own")
+    stored, _ = materialize(spark.range(1))
+    paths = [Path(path.removeprefix("file:")) for path in stored.inputFiles()]
+    release(spark.read.parquet(f"{tmp_path}/own"), stored.where("id = 0"))
+    assert file_stamps(tmp_path) and all(path.exists() for path in paths)
+    release(stored)
+    assert not any(path.exists() for path in paths)
+
+
+def test_compaction_merges_closed_dates_towards_the_target_and_changes_no_row(spark, tmp_path):
+    table, target = DatedTable(spark, str(tmp_path), SCHEMA), 40_000
+    day = F.when(F.col("id") % 100 == 0, MON).when(F.col("id") % 100 == 1, WED).otherwise(TUE)
+    rows = spark.range(40_000, numPartitions=16).select(F.hash(F.col("id") % 39_000).alias("value"), day.alias("date"))
+    table.replace(rows, regroup=False)
+    still_loading = file_stamps(tmp_path / f"date={WED}")
+
+    assert compact(table, target) == {MON, TUE}
+    assert {day: own.files for day, own in footprints(table).items()} == {MON: 1, TUE: 5, WED: 16}
+    assert tuples(table.read()) == tuples(rows) and file_stamps(tmp_path / f"date={WED}") == still_loading
+    compacted = file_stamps(tmp_path)
+    assert compact(table, target) == set() and file_stamps(tmp_path) == compacted
+
+
 def test_one_run_holds_a_lake_at_a_time_and_a_failure_frees_it(lake):
     with pytest.raises(ZeroDivisionError), exclusive_run(lake):
         with pytest.raises(RunInProgress), exclusive_run(lake):
