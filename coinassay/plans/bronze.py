@@ -1,4 +1,4 @@
-"""The raw stage: landed responses become flat, stamped rows, with nothing cleaned and nothing lost.
+"""The raw stage: landed responses become flat, stamped rows, with nothing cleaned.
 
 Each date holds its last run that brought records, so loading again is harmless and a failed rerun
 replaces nothing. Every row keeps its JSON, and what cannot be used goes to the quarantine.
@@ -17,11 +17,11 @@ from coinassay.functions.times import ALL_DATES, DateRange, count_of_date, rows_
 from coinassay.operators.frames import flatten_structs, latest_per_key, union_all
 from coinassay.operators.skew import lookup
 from coinassay.records import LISTING_NUMBERS
-from coinassay.session import in_parallel
+from coinassay.session import cached, in_parallel
 from coinassay.sources.feeds import FEEDS, GLOBAL, MARKETS, TICKERS, Feed
 from coinassay.sources.inputs import read_input
 from coinassay.sources.json_files import read_archive
-from coinassay.sources.payloads import read_payloads, record_symbols, rejects, screen, unpack
+from coinassay.sources.payloads import open_payloads, read_payloads, record_symbols, records_of, rejects, unpack
 from coinassay.storage.lake import Lake
 from coinassay.storage.tables import Written
 
@@ -36,7 +36,7 @@ TICKER_TEXTS = {
 }
 
 # Kept in the raw tables for reprocessing and ordering, but of no use to someone reading a result.
-_INTERNAL = ("record_id", "position", "raw_json")
+_INTERNAL = ("record_id", "page", "position", "raw_json")
 
 
 def _with_fields(records: DataFrame, feed: Feed, *fields: Column) -> DataFrame:
@@ -126,24 +126,20 @@ def daily_summaries(payloads: DataFrame) -> DataFrame:
 def load_feed(lake: Lake, feed: Feed, payloads: DataFrame, watched: DataFrame | None = None) -> Written:
     """Store a feed's records in the raw layer and its faulty payloads in the quarantine.
 
-    One light pass judges all payloads. Only the runs that survive are then unpacked, and their records
-    go from scan to file without a shuffle. Only the dates for which there are records are replaced.
+    Each body is parsed once, for both tables. The records of the runs that survive go to their files
+    without a shuffle. Only the dates for which there are records are replaced.
     """
-    screened = screen(payloads, feed)
-    if feed == GLOBAL:
-        rows = daily_summaries(payloads)
-    else:
-        survivors = F.broadcast(last_runs(screened.persist(), feed, watched))
-        records = unpack(payloads.join(survivors, "run_at", "left_semi"), feed)
-        rows = market_rows(records) if feed == MARKETS else ticker_rows(records, watched)
-    try:
+    with cached(open_payloads(payloads, feed)) as opened:
+        if feed == GLOBAL:
+            rows = latest_per_key(global_rows(records_of(opened)), ["ingestion_date"])
+        else:
+            records = records_of(opened.join(F.broadcast(last_runs(opened, feed, watched)), "run_at", "left_semi"))
+            rows = market_rows(records) if feed == MARKETS else ticker_rows(records, watched)
         written, _ = in_parallel(
             lake.spark,
             lambda: lake.bronze[feed.name].replace(rows, regroup=False),
-            lambda: lake.quarantine[feed.name].replace(rejects(screened, feed)),
+            lambda: lake.quarantine[feed.name].replace(rejects(opened, feed)),
         )
-    finally:
-        screened.unpersist()
     return written
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coinassay.functions.times import ALL_DATES, DateRange, last_date, midnight
 from coinassay.plans.bronze import history_rows, reload_markets
 from coinassay.plans.daily import run_daily, table_sizes
-from coinassay.plans.gold import published_coins, run_gold
+from coinassay.plans.gold import published_coins, run_gold, with_integer_totals
 from coinassay.plans.incremental import (
     load_new_prices,
     merge_identities,
@@ -78,7 +78,7 @@ def sentiment_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     last = _final_day(prices)
     for dates in (DateRange(last=last - ONE_DAY), DateRange(first=last), DateRange(first=last)):
         record_sentiment(lake, prices=polled_on(prices, dates))
-    return lake.sentiment_history.read()
+    return with_integer_totals(lake.sentiment_history.read())
 
 
 def latest_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from coinassay.storage.lake import Lake
 from coinassay.storage.tables import DatedTable
 
 TOP_COINS = 20
+TOTALS = {"total_market_cap_usd": "market_cap_usd", "total_volume_24h_usd": "volume_24h_usd"}
 
 
 def top_coins(coins: DataFrame, limit: int = TOP_COINS, dense: bool = False) -> DataFrame:
@@ -26,15 +27,19 @@ def top_coins(coins: DataFrame, limit: int = TOP_COINS, dense: bool = False) ->
 
 
 def sentiment_measures() -> list[Column]:
-    """Aggregates over one row per coin. A total that does not fit 64 bits is null, not an error."""
+    """Aggregates over one row per coin. Totals are exact decimals, as they can outgrow 64 bits."""
     return [
         F.count("*").alias("total_coins_tracked"),
-        F.try_sum("market_cap_usd").alias("total_market_cap_usd"),
-        F.try_sum("volume_24h_usd").alias("total_volume_24h_usd"),
+        *[F.sum(F.col(part).cast("decimal(28, 0)")).alias(total) for total, part in TOTALS.items()],
         *change_summary("price_change_24h_pct"),
     ]
 
 
+def with_integer_totals(sentiment: DataFrame) -> DataFrame:
+    """For readers that need 64-bit totals. One that does not fit is null here, and stays whole in the table."""
+    return sentiment.withColumns({total: F.col(total).try_cast("bigint") for total in TOTALS})
+
+
 def market_sentiment(coins: DataFrame, run_time: datetime) -> DataFrame:
     """The one-row summary of a snapshot, stamped with the run's clock."""
     stamp = F.lit(as_utc(run_time))
@@ -109,7 +114,7 @@ def gold_market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the market's size, volume, mean change, share of risers and extremes as one row."""
     lake = Lake.scratch(spark)
     lake.market_sentiment.replace(market_sentiment(latest_coins(spark, data_dir), datetime.now(UTC)))
-    return newest_sentiment(lake.market_sentiment).drop("date", "snapshot_id")
+    return with_integer_totals(newest_sentiment(lake.market_sentiment)).drop("date", "snapshot_id")
 
 
 def gold_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import price_diff_pct
 from coinassay.functions.numbers import or_zero, whole_units
 from coinassay.functions.times import ALL_DATES, DateRange
-from coinassay.operators.frames import POLL_ORDER, latest_per_key, latest_values, union_all
+from coinassay.operators.frames import POLL_ORDER, latest_per_key, union_all
 from coinassay.operators.skew import hot_keys, lookup
 from coinassay.records import (
     LISTING_NUMBERS,
@@ -73,10 +73,9 @@ def unify(prices: DataFrame, tickers: DataFrame) -> DataFrame:
 
     Each side is one date, not necessarily the same; ``ticker_date`` shows when the quote is stale.
     """
-    coins = last_prices(prices).drop("record_id", "position")
-    last = latest_values(tickers, ["symbol"], RECORD_ORDER)
-    by_symbol = last.select("symbol", *QUOTE_COLUMNS, F.col("date").alias("ticker_date"))
-    unified = lookup(coins, by_symbol, ["symbol"], ["coin_id"], hot=hot_keys(prices, ["symbol"]))
+    origin = [F.col(name).alias(f"ticker_{name}") for name in ("date", "record_id", "position")]
+    by_symbol = latest_per_key(tickers, ["symbol"], RECORD_ORDER).select("symbol", *QUOTE_COLUMNS, *origin)
+    unified = lookup(last_prices(prices), by_symbol, ["symbol"], ["coin_id"], hot=hot_keys(prices, ["symbol"]))
     return unified.withColumn("price_diff_pct", price_diff_pct())
 
 
@@ -193,7 +192,7 @@ def silver_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the latest stored snapshots of both sources and show how far their prices differ."""
     lake = Lake.scratch(spark)
     run_silver(lake, history=data_dir)
-    return lake.unified.read()
+    return lake.unified.read().drop("record_id", "position", "ticker_record_id", "ticker_position")
 
 
 def silver_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:

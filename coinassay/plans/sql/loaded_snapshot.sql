@@ -16,6 +16,8 @@ SELECT id AS coin_id, upper(coins.symbol) AS symbol, name, current_price AS pric
        coalesce(price_change_percentage_1h_in_currency, 0) AS price_change_1h_pct,
        coalesce(price_change_percentage_24h, 0) AS price_change_24h_pct,
        coalesce(price_change_percentage_7d_in_currency, 0) AS price_change_7d_pct,
-       volume AS exchange_volume_24h, trade_count AS num_trades_24h, ath AS all_time_high_usd, high_price, low_price
+       volume AS exchange_volume_24h, trade_count AS num_trades_24h, ath AS all_time_high_usd, high_price, low_price,
+       [coins.payload_id, coins.position] AS markets_origin,
+       [last_quotes.payload_id, last_quotes.position] AS tickers_origin
 FROM coins
 LEFT JOIN last_quotes ON last_quotes.symbol = upper(coins.symbol)

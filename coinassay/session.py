@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
@@ -22,6 +23,9 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A JSON object may repeat a key and still be well-formed; the last value counts. Spark refuses it by default.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Results do not depend on these; they make the jobs faster and the stored files easier to read.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,7 +54,8 @@ _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
     tuning = SINGLE_MACHINE_SETTINGS if master and _is_single_machine(master) else {}
-    builder = SparkSession.builder.appName("coinassay").config(map={**SETTINGS, **tuning, **(settings or {})})
+    builder = SparkSession.builder.appName("coinassay")
+    builder = builder.config(map={**JSON_SETTINGS, **SETTINGS, **tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -108,6 +113,15 @@ def release(*tables: DataFrame) -> None:
             files.remove(table.sparkSession, path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several jobs read them. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, *calls: Callable[[], T]) -> list[T]:
     """Submit independent jobs side by side. All have ended by the time the first failure is raised."""
     with ThreadPoolExecutor(len(calls)) as pool:

@@ -28,9 +28,10 @@ def _parse(payloads: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The body is therefore parsed
     inside an array that ends with the body's hash; finding the hash in second place proves that
     nothing came in between.
+
+    The parser refuses a number of over 1,000 digits or nesting over 1,000 deep, and repeated keys unless the
+    session has ``session.JSON_SETTINGS``. Such a body counts as malformed and is kept in the quarantine.
     """
-    # Objects may repeat a key and still be well-formed; the last value counts.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
     attempted = payloads.withColumn("parsed", F.when(_answered(), F.try_parse_json(sealed)))
@@ -51,12 +52,14 @@ def _elements(feed: Feed, record_type: str) -> Column:
     return F.when(only.isNotNull(), F.array(only))
 
 
-def screen(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Judge every payload without unpacking it, adding the ``reason`` why it is faulty, if it is.
+def _texts(feed: Feed, keep_json: bool) -> Column:
+    """The JSON of each element. Writing it out costs as much as reading the fields, so it can be left out."""
+    if not keep_json:
+        return F.array().cast("array<string>")
+    return F.try_variant_get("parsed", "$[0]", "array<string>") if feed.answers_with_list else F.array("body")
 
-    The result is a small fraction of the input: only a faulty payload keeps its ``body``, and
-    ``elements`` holds no more than the ``symbol`` of each element, or null for one that is no object.
-    """
+
+def _judged(payloads: DataFrame, **contents: Column) -> DataFrame:
     reason = (
         F.when(~_answered(), "http_error")
         .when(F.col("body").isNull() | F.col("body").rlike(BLANK_BODY), "empty_body")
@@ -64,32 +67,39 @@ def screen(payloads: DataFrame, feed: Feed) -> DataFrame:
         .when(F.isnull("elements"), "wrong_shape")
         .when(F.exists("elements", F.isnull), "bad_elements")
     )
-    judged = _parse(payloads).withColumn("elements", _elements(feed, "struct<symbol: string>"))
+    judged = _parse(payloads).withColumns(contents)
     faulty_body = F.when(F.isnotnull("reason"), F.col("body"))
     return judged.withColumn("reason", reason).withColumn("body", faulty_body).drop("parsed")
 
 
+def screen(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """Judge every payload without unpacking it, adding the ``reason`` why it is faulty, if it is.
+
+    The result is a small fraction of the input: only a faulty payload keeps its ``body``, and
+    ``elements`` holds no more than the ``symbol`` of each element, or null for one that is no object.
+    """
+    return _judged(payloads, elements=_elements(feed, "struct<symbol: string>"))
+
+
+def open_payloads(payloads: DataFrame, feed: Feed, keep_json: bool = True) -> DataFrame:
+    """Like ``screen``, but with whole elements: one parse from which both ``records_of`` and ``rejects`` can read."""
+    return _judged(payloads, elements=_elements(feed, feed.record_type), texts=_texts(feed, keep_json))
+
+
 def record_symbols(screened: DataFrame) -> DataFrame:
     """One row per object in a usable payload, with nothing but its run, its place and its ``symbol``."""
     elements = screened.select("payload_id", "run_at", F.posexplode_outer("elements").alias("position", "element"))
     return elements.where(F.isnotnull("element")).select("payload_id", "run_at", "position", "element.symbol")
 
 
-def unpack(payloads: DataFrame, feed: Feed, keep_json: bool = True) -> DataFrame:
-    """One row per object in a usable payload: its place in the body, its declared fields and all its JSON.
-
-    Writing the JSON out costs as much as reading the fields. Without ``keep_json``, ``raw_json`` is null.
-    """
-    texts = F.array().cast("array<string>")
-    if keep_json:
-        texts = F.try_variant_get("parsed", "$[0]", "array<string>") if feed.answers_with_list else F.array("body")
-    both = F.arrays_zip(_elements(feed, feed.record_type).alias("record"), texts.alias("raw_json"))
+def _records(payloads: DataFrame, elements: Column, texts: Column) -> DataFrame:
+    origin = ["payload_id", "page"] if "page" in payloads.columns else ["payload_id"]
+    both = F.arrays_zip(elements.alias("record"), texts.alias("raw_json"))
     return (
-        _parse(payloads)
-        .select("payload_id", "run_at", F.posexplode(both).alias("position", "element"))
+        payloads.select(*origin, "run_at", F.posexplode(both).alias("position", "element"))
         .where(F.isnotnull("element.record"))
         .select(
-            "payload_id",
+            *origin,
             "position",
             "element.*",
             F.col("run_at").alias("ingestion_timestamp"),
@@ -98,11 +108,25 @@ def unpack(payloads: DataFrame, feed: Feed, keep_json: bool = True) -> DataFrame
     )
 
 
+def unpack(payloads: DataFrame, feed: Feed, keep_json: bool = True) -> DataFrame:
+    """One row per object in a usable payload: its place in the body, its declared fields and all its JSON.
+
+    Text is kept exactly. An unquoted number is spelled anew, ``0.50`` as ``0.5``, and rounded if it has
+    over 38 digits. Without ``keep_json``, ``raw_json`` is null.
+    """
+    return _records(_parse(payloads), _elements(feed, feed.record_type), _texts(feed, keep_json))
+
+
+def records_of(opened: DataFrame) -> DataFrame:
+    """What ``unpack`` gives, from the result of ``open_payloads``."""
+    return _records(opened, F.col("elements"), F.col("texts"))
+
+
 def rejects(screened: DataFrame, feed: Feed) -> DataFrame:
     """The faulty payloads with their bodies unchanged, and the places of elements that are no objects."""
     bad_positions = F.array_compact(F.transform("elements", lambda element, place: F.when(element.isNull(), place)))
     return (
-        computed_once(screened)
+        computed_once(screened.drop("texts"))
         .where(F.isnotnull("reason"))
         .select(
             F.lit(feed.name).alias("feed"),

@@ -2,7 +2,7 @@
 
 # record_id, then position, orders the records of one poll time. A record from a landed response has
 # its payload's number and its place in the body; one from a history table has its own id and place 0.
-_LINEAGE = "record_id bigint, payload_id bigint, position int"
+_LINEAGE = "record_id bigint, payload_id bigint, page int, position int"
 _AUDIT = "raw_json string, ingestion_timestamp timestamp, source string, ingestion_date date"
 
 BRONZE_MARKETS = f"""
@@ -37,7 +37,10 @@ PRICES = f"record_id bigint, position int, coin_id string, symbol string, {_COIN
 
 TICKERS = f"record_id bigint, position int, symbol string, {QUOTE_FIGURES}, ingestion_timestamp timestamp, date date"
 
-UNIFIED = f"symbol string, coin_id string, {_COIN_FIGURES}, {QUOTE_FIGURES}, ticker_date date, price_diff_pct double"
+# The last four columns name the two raw records that a row was made from.
+UNIFIED = f"""
+    symbol string, coin_id string, {_COIN_FIGURES}, {QUOTE_FIGURES}, ticker_date date, price_diff_pct double,
+    record_id bigint, position int, ticker_record_id bigint, ticker_position int"""
 
 UNIFIED_HISTORY = """
     date date, coin_id string, symbol string, price_usd double, ticker_date date, exchange_price_usd double,
@@ -53,7 +56,7 @@ CHANGE_SUMMARY = """
     worst_performer_24h_pct double"""
 
 SENTIMENT_HISTORY = f"""
-    date date, total_coins_tracked bigint, total_market_cap_usd bigint, total_volume_24h_usd bigint,
+    date date, total_coins_tracked bigint, total_market_cap_usd decimal(38, 0), total_volume_24h_usd decimal(38, 0),
     {CHANGE_SUMMARY}, snapshot_timestamp timestamp"""
 
 MARKET_SENTIMENT = f"{SENTIMENT_HISTORY}, snapshot_id bigint"
