@@ -5,41 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinassay.functions.times import utc_date
-from coinassay.operators.skew import hot_keys, lookup
+from coinassay.operators.skew import lookup
 from coinassay.records import priced_listings, quotes
-from coinassay.streaming.live import LISTING_INPUT, QUOTE_INPUT, RevisedByDate
+from coinassay.streaming.live import LISTING_INPUT, QUOTE_INPUT, MergedTable
+from coinassay.streaming.logs import Cells, cell
 from coinassay.streaming.replay import replayed
 
 
-class LiveDiscrepancy(RevisedByDate):
+class LiveDiscrepancy(MergedTable):
     """Each coin's hourly mean price beside the exchange's. Both feeds share one log, so either may come first."""
 
     inputs = {"market_records": LISTING_INPUT, "ticker_records": QUOTE_INPUT}
-    # Rows from the exchange are those without a coin_id.
-    log_schema = "record_id bigint, coin_id string, symbol string, hour_start timestamp, price double, date date"
-    schema = """
-        coin_id string, symbol string, hour_start timestamp, price_usd double, quotes bigint,
-        exchange_price_usd double, price_ratio double"""
+    # Rows from the exchange have no coin_id. The two feeds number their records separately.
+    log_schema = """
+        is_quote boolean, record_id bigint, coin_id string, symbol string, hour_start timestamp, price double,
+        date date"""
+    identity = ("is_quote", "record_id")
+    partial_schema = "coin_id string, symbol string, hour_start timestamp, price_sum double, polls bigint"
 
     def prepare(self, markets: DataFrame, tickers: DataFrame) -> DataFrame:
         listed = priced_listings(markets, "symbol", "hour_start", "date").withColumnRenamed("price_usd", "price")
         traded = quotes(tickers, "hour_start", "date").withColumnRenamed("exchange_price_usd", "price")
         both = listed.unionByName(traded, allowMissingColumns=True)
-        return both.where(F.isnotnull("symbol")).drop("ingestion_timestamp")
-
-    def compute(self, rows: DataFrame) -> DataFrame:
-        hour = ["symbol", "hour_start"]
-        listings, quoted = rows.where(F.isnotnull("coin_id")), rows.where(F.isnull("coin_id"))
-        listed = listings.distinct().groupBy("coin_id", *hour).agg(F.avg("price").alias("price_usd"))
-        measures = F.avg("price").alias("exchange_price_usd"), F.count("*").alias("quotes")
-        traded = quoted.distinct().groupBy(*hour).agg(*measures)
-        return lookup(listed, traded, hour, ["coin_id"], hot=hot_keys(listings, hour)).withColumns(
-            {
-                "quotes": F.zeroifnull("quotes"),
-                "price_ratio": F.col("exchange_price_usd") / F.col("price_usd"),
-                "date": utc_date("hour_start"),
-            }
+        marked = both.withColumns({"is_quote": F.isnull("coin_id"), "cell": cell("symbol")})
+        return marked.where(F.isnotnull("symbol")).drop("ingestion_timestamp")
+
+    def summarise(self, unseen: DataFrame, cells: Cells, batch_id: int) -> DataFrame:
+        return self.merge(unseen.withColumns({"price_sum": F.col("price"), "polls": F.lit(1)}))
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("price_sum", "polls")]
+        return partials.groupBy("date", "coin_id", "symbol", "hour_start").agg(*sums)
+
+    def read(self) -> DataFrame:
+        sums, hour, mean = self.partials.read(), ["symbol", "hour_start"], F.col("price_sum") / F.col("polls")
+        listed = sums.where(F.isnotnull("coin_id")).select("coin_id", *hour, mean.alias("price_usd"))
+        traded = sums.where(F.isnull("coin_id")).select(*hour, "polls", mean.alias("exchange_price_usd"))
+        return lookup(listed, traded, hour, ["coin_id"]).select(
+            *listed.columns,
+            F.zeroifnull("polls").alias("quotes"),
+            "exchange_price_usd",
+            (F.col("exchange_price_usd") / F.col("price_usd")).alias("price_ratio"),
         )
 
 

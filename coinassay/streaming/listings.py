@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinassay.functions.market import change_summary
-from coinassay.functions.numbers import or_zero, whole_units
-from coinassay.functions.times import utc_date
+from coinassay.functions.numbers import or_zero, percent, whole_units
 from coinassay.operators.frames import latest_per_key, latest_values, on_latest_date
 from coinassay.plans.gold import top_coins
 from coinassay.records import priced_listings
 from coinassay.storage.schemas import CHANGE_SUMMARY
-from coinassay.storage.tables import SnapshotTable
-from coinassay.streaming.live import LISTING_INPUT, BatchLog, LiveTable, RevisedByDate
+from coinassay.storage.tables import DatedTable, SnapshotTable
+from coinassay.streaming.live import LISTING_INPUT, LiveTable, MergedTable
+from coinassay.streaming.logs import Cells, RecordLog, cell
 from coinassay.streaming.replay import replayed
 
 _COIN = "coin_id string, symbol string, price_usd double, market_cap_usd bigint"
@@ -27,7 +26,7 @@ class LivePrices(LiveTable):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         figures = "volume_24h_usd bigint, price_change_24h_pct double, ingestion_timestamp timestamp, date date"
-        self.table = BatchLog(spark, f"{root}/table", f"record_id bigint, {_COIN}, {figures}")
+        self.table = RecordLog(spark, f"{root}/table", f"record_id bigint, {_COIN}, {figures}")
 
     def prepare(self, markets: DataFrame) -> DataFrame:
         return priced_listings(markets, "symbol", "market_cap", "total_volume", "change_24h", "date").select(
@@ -40,10 +39,11 @@ class LivePrices(LiveTable):
             or_zero("change_24h").alias("price_change_24h_pct"),
             "ingestion_timestamp",
             "date",
+            cell("coin_id").alias("cell"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_unseen(batch, batch_id)
+        self.table.append_unseen(batch, batch_id, Cells.of(batch))
 
 
 class LiveTopCoins(LiveTable):
@@ -65,30 +65,64 @@ class LiveTopCoins(LiveTable):
         self.table.replace(top_coins(self.coins.read()))
 
 
-class LiveHourlySentiment(RevisedByDate):
-    """The market summary of every clock hour, in which each coin counts with its last poll."""
+class LiveHourlySentiment(MergedTable):
+    """The market summary of every clock hour, in which each coin counts with its last poll.
+
+    A late poll can displace an extreme, so the cells that a batch touches are summed up anew, under its id as
+    ``revision``. The table is then made from the sums of the cells, of which a date has a fixed number.
+    """
 
     inputs = {"market_records": (*LISTING_INPUT, "total_volume", "price_change_percentage_24h")}
     log_schema = """
         coin_id string, hour_start timestamp, ingestion_timestamp timestamp, record_id bigint,
         total_volume double, change_24h double, date date"""
-    schema = f"hour_start timestamp, coins bigint, total_volume_usd double, {CHANGE_SUMMARY}"
+    partial_schema = """
+        cell bigint, revision bigint, hour_start timestamp, coins bigint, risers bigint, volume double,
+        change double, best double, worst double"""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        schema = f"hour_start timestamp, coins bigint, total_volume_usd double, {CHANGE_SUMMARY}, date date"
+        self.table = DatedTable(spark, f"{root}/table", schema)
 
     def prepare(self, markets: DataFrame) -> DataFrame:
-        return priced_listings(markets, "hour_start", "total_volume", "change_24h", "date").drop("price_usd")
+        listings = priced_listings(markets, "hour_start", "total_volume", "change_24h", "date")
+        return listings.drop("price_usd").withColumn("cell", cell("coin_id"))
 
-    def compute(self, rows: DataFrame) -> DataFrame:
+    def summarise(self, unseen: DataFrame, cells: Cells, batch_id: int) -> DataFrame:
+        place, change = ["cell", "hour_start", "date"], or_zero("change_24h")
         return (
-            latest_values(rows.drop("date"), ["coin_id", "hour_start"])
-            .groupBy("hour_start")
+            latest_values(self.log.read_cells(cells).drop("batch_id"), ["coin_id", *place])
+            .groupBy(*place)
             .agg(
+                F.lit(batch_id).alias("revision"),
                 F.count("*").alias("coins"),
-                F.sum("total_volume").alias("total_volume_usd"),
-                *change_summary(or_zero("change_24h")),
+                F.count_if(change > 0).alias("risers"),
+                F.sum("total_volume").alias("volume"),
+                F.sum(change).alias("change"),
+                F.max(change).alias("best"),
+                F.min(change).alias("worst"),
             )
-            .withColumn("date", utc_date("hour_start"))
         )
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return latest_per_key(partials, ["cell"], ["revision"])
+
+    def publish(self, cells: Cells) -> None:
+        hours, coins = self.partials.read(cells.dates).groupBy("hour_start", "date"), F.sum("coins")
+        summaries = hours.agg(
+            coins.alias("coins"),
+            F.sum("volume").alias("total_volume_usd"),
+            (F.sum("change") / coins).alias("avg_change_24h_pct"),
+            percent(F.sum("risers"), coins).alias("pct_coins_up_24h"),
+            F.max("best").alias("best_performer_24h_pct"),
+            F.min("worst").alias("worst_performer_24h_pct"),
+        )
+        self.table.replace(summaries)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("date")
+
 
 def stream_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the listing as it arrives and drop redeliveries; return the table after the whole history."""

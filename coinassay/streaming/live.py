@@ -1,29 +1,24 @@
 """What all live tables share.
 
 Rows may be any number of days late and none may be dropped, so no watermark can be set, and Spark's
-state store would grow for ever. The state is therefore kept in tables partitioned by date, of which a
-batch reads and rewrites only the dates it touches. Every write can be repeated under the same batch
-id, which with the stream's checkpoint makes each row count exactly once across restarts.
+state store would grow for ever. The state is therefore kept in append-only tables. A batch reads only the
+hours and key buckets that it has rows for, and writes about as much as it holds. Every write can be repeated
+under the same batch id, which with the stream's checkpoint makes each row count exactly once across restarts.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinassay.functions.times import distinct_dates, in_micros, utc_date
 from coinassay.sources.inputs import stream_input
-from coinassay.storage.tables import DatedTable, SnapshotTable, Written
+from coinassay.storage.tables import DatedTable, SnapshotTable
+from coinassay.streaming.logs import Cells, PartialResults, RecordLog
 
 BYTES_PER_BATCH = 64 * 2**30
-# Up to this many dates, one file per task and date costs less than another shuffle.
-FILES_PER_TASK = 5
 
 # The input columns that a priced listing and a quote are made of.
 LISTING_INPUT = ("record_id", "id", "symbol", "current_price", "ingestion_timestamp")
@@ -35,27 +30,6 @@ def trigger(every: str | None) -> dict[str, str | bool]:
     return {"processingTime": every} if every else {"availableNow": True}
 
 
-class BatchLog(DatedTable):
-    """An append-only table. Each batch owns one folder per date, so a replay replaces its own rows."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str = "date") -> None:
-        super().__init__(spark, path, f"{schema}, batch_id bigint", (date_column, "batch_id"))
-
-    def append(self, rows: DataFrame, batch_id: int, regroup: bool = False) -> Written:
-        """Store a batch's rows, in place of any that an earlier try at the same batch left.
-
-        A file that has just landed holds few dates, so rows need to be regrouped only after a shuffle.
-        """
-        return self.replace(rows.withColumn("batch_id", F.lit(batch_id)), regroup=regroup)
-
-    def append_unseen(self, rows: DataFrame, batch_id: int) -> Written:
-        """Append the records that no earlier batch brought. Copies share a date, so only those dates are read."""
-        dates = distinct_dates(rows)
-        seen = self.read(dates).where(F.col("batch_id") < batch_id)
-        unseen = rows.dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
-        return self.append(unseen, batch_id, regroup=len(dates) > FILES_PER_TASK)
-
-
 class LiveTable(ABC):
     """A stored table under ``root`` that follows one or more input tables in an inbox folder."""
 
@@ -77,7 +51,7 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as the last finished batch left it."""
-        return self.table.read().drop("batch_id")
+        return self.table.read().drop("batch_id", "cell")
 
     def start(self, inbox: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
         """Resume from the checkpoint. Runs a batch ``every`` so long, or else until the inbox is done."""
@@ -98,39 +72,32 @@ class LiveTable(ABC):
         self.start(inbox, bytes_per_batch=bytes_per_batch).awaitTermination()
 
 
-class RevisedByDate(LiveTable):
-    """A live table whose rows of one date follow from the logged input of that date and those just before.
-
-    The dates that a batch bears on are computed again from the log, so a late row takes its proper
-    place and a write that was cut short mends itself on the replay.
-    """
+class MergedTable(LiveTable):
+    """A live table to which each batch adds partial results. Its prepared rows have a ``cell`` and a ``date``."""
 
     log_schema: str
-    schema: str
-    # A logged row also bears on results for this long after its ingestion_timestamp.
-    reach = timedelta(0)
+    identity: tuple[str, ...] = ("record_id",)
+    partial_schema: str
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.log = BatchLog(spark, f"{root}/log", self.log_schema)
-        self.table = DatedTable(spark, f"{root}/table", f"{self.schema}, date date")
+        self.log = RecordLog(spark, f"{root}/log", self.log_schema, self.identity)
+        self.partials = PartialResults(spark, f"{root}/partials", self.partial_schema, self.merge)
 
     @abstractmethod
-    def compute(self, rows: DataFrame) -> DataFrame:
-        """The result for some dates of the log, in which redelivered rows still repeat; with a ``date``."""
+    def summarise(self, unseen: DataFrame, cells: Cells, batch_id: int) -> DataFrame:
+        """What a batch's new records, which are logged by now, add to the partial results; with a ``date``."""
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.log.append(batch, batch_id).dates
-        if not touched:
-            return
-        shifts = [timedelta(days) for days in range(math.ceil(self.reach / timedelta(days=1)) + 1)]
-        revised = {day + shift for day in touched for shift in shifts}
-        is_revised = F.col("date").isin(sorted(revised))
-        rows = self.log.read({day - shift for day in revised for shift in shifts}).drop("batch_id")
-        if self.reach:
-            reached = F.timestamp_micros(F.unix_micros("ingestion_timestamp") + in_micros(self.reach))
-            rows = rows.where(is_revised | (utc_date(reached) > F.col("date")))
-        self.table.replace(self.compute(rows).where(is_revised), covering=revised)
+    @abstractmethod
+    def merge(self, partials: DataFrame) -> DataFrame:
+        """The same partial results in as few rows as possible, each still on its ``date``."""
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("date")
+    def publish(self, cells: Cells) -> None:
+        """Called once the partial results of these cells are stored."""
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        cells = Cells.of(batch)
+        if cells.numbers:
+            unseen = self.log.append_unseen(batch, batch_id, cells)
+            self.partials.add(self.summarise(unseen, cells, batch_id), batch_id)
+            self.publish(cells)

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.market import rise_pct
-from coinassay.functions.times import HOUR, in_micros, micros_between, period_number, period_start
+from coinassay.functions.times import DAY, HOUR, in_micros, micros_between, period_number, period_start, utc_date
+from coinassay.operators.skew import lookup
 from coinassay.operators.timeline import Timeline, previous
 from coinassay.plans.bronze import ticker_rows
 from coinassay.plans.silver import clean_tickers
 from coinassay.records import quotes
-from coinassay.session import in_parallel
+from coinassay.session import cached, in_parallel
 from coinassay.sources.feeds import TICKERS
-from coinassay.sources.payloads import rejects, screen, unpack
+from coinassay.sources.payloads import open_payloads, records_of, rejects
 from coinassay.storage.schemas import QUARANTINE, QUOTE_FIGURES
-from coinassay.storage.tables import SnapshotTable
-from coinassay.streaming.live import QUOTE_INPUT, BatchLog, LiveTable, RevisedByDate
+from coinassay.streaming.live import QUOTE_INPUT, LiveTable, MergedTable
+from coinassay.streaming.logs import BatchLog, Cells, cell
 from coinassay.streaming.replay import replayed
 
-QUOTE_LOG = "symbol string, exchange_price_usd double, ingestion_timestamp timestamp, record_id bigint, date date"
-
 
 class LiveTickers(LiveTable):
     """Clean ticker rows appended from landing responses. Every run is kept; faulty responses are quarantined."""
@@ -39,124 +39,133 @@ class LiveTickers(LiveTable):
         return payloads
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        clean = clean_tickers(ticker_rows(unpack(batch, TICKERS, keep_json=False)), "payload_id")
-        in_parallel(
-            self.spark,
-            lambda: self.table.append(clean, batch_id),
-            lambda: self.quarantine.append(rejects(screen(batch, TICKERS), TICKERS), batch_id),
-        )
+        with cached(open_payloads(batch, TICKERS, keep_json=False)) as opened:
+            clean = clean_tickers(ticker_rows(records_of(opened)), "payload_id")
+            in_parallel(
+                self.spark,
+                lambda: self.table.append(clean, batch_id),
+                lambda: self.quarantine.append(rejects(opened, TICKERS), batch_id),
+            )
+
+
+class _FromQuotes(MergedTable):
+    inputs = {"ticker_records": QUOTE_INPUT}
+    log_schema = "symbol string, price double, ingestion_timestamp timestamp, record_id bigint, date date"
+
+    def prepare(self, tickers: DataFrame) -> DataFrame:
+        priced = quotes(tickers, "date").withColumnRenamed("exchange_price_usd", "price")
+        return priced.withColumn("cell", cell("symbol"))
+
+
+def _ranges(groups: GroupedData) -> DataFrame:
+    measures = {"quotes": F.sum, "max_price": F.max, "min_price": F.min}
+    return groups.agg(*[combine(name).alias(name) for name, combine in measures.items()])
 
 
-class LiveVolatility(RevisedByDate):
+class LiveVolatility(_FromQuotes):
     """Each pair's observed price range in 24-hour windows that start every six hours from UTC midnight.
 
     What is stored are the six-hour panes, four of which make a window when the table is read. A late
-    quote thus revises one row on its own date, not four rows on two dates.
+    quote thus adds one row on its own date, not four rows on two dates.
     """
 
-    inputs = {"ticker_records": QUOTE_INPUT}
-    log_schema = QUOTE_LOG
-    schema = "symbol string, pane_start timestamp, quotes bigint, max_price double, min_price double"
+    partial_schema = "symbol string, pane_start timestamp, quotes bigint, max_price double, min_price double"
 
-    def prepare(self, tickers: DataFrame) -> DataFrame:
-        return quotes(tickers, "date")
-
-    def compute(self, rows: DataFrame) -> DataFrame:
-        price = F.col("exchange_price_usd")
-        return (
-            rows.distinct()
-            .groupBy("date", "symbol", period_start("ingestion_timestamp", 6 * HOUR).alias("pane_start"))
-            .agg(F.count("*").alias("quotes"), F.max(price).alias("max_price"), F.min(price).alias("min_price"))
-        )
+    def summarise(self, unseen: DataFrame, cells: Cells, batch_id: int) -> DataFrame:
+        pane, price = period_start("ingestion_timestamp", 6 * HOUR), F.col("price")
+        singles = unseen.withColumns({"pane_start": pane, "quotes": F.lit(1), "max_price": price, "min_price": price})
+        return self.merge(singles)
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return _ranges(partials.groupBy("date", "symbol", "pane_start"))
 
     def read(self) -> DataFrame:
-        window = F.window("pane_start", "24 hours", "6 hours")
-        return (
-            self.table.read()
-            .groupBy("symbol", window["start"].alias("window_start"))
-            .agg(
-                F.sum("quotes").alias("quotes"),
-                F.max("max_price").alias("max_price"),
-                F.min("min_price").alias("min_price"),
-            )
-            .withColumn("volatility_pct", rise_pct("min_price", "max_price"))
-        )
+        window_start = F.window("pane_start", "24 hours", "6 hours")["start"].alias("window_start")
+        windows = _ranges(self.partials.read().groupBy("symbol", window_start))
+        return windows.withColumn("volatility_pct", rise_pct("min_price", "max_price"))
 
 
-class LiveJumpAlerts(RevisedByDate):
-    """Quotes that jumped from the one just before. A late quote in between can raise an alert or withdraw one."""
+class LiveJumpAlerts(_FromQuotes):
+    """Quotes that jumped from the one just before. A late quote in between can raise an alert or withdraw one.
 
-    inputs = {"ticker_records": QUOTE_INPUT}
-    log_schema = QUOTE_LOG
-    schema = """
+    A batch states anew the alerts of each symbol and hour that it bears on, under its id as ``revision``.
+    One row without an alert marks the revision, so that it can also be empty.
+    """
+
+    partial_schema = """
         record_id bigint, symbol string, ingestion_timestamp timestamp, price double, previous_at timestamp,
-        previous_price double, move_pct double"""
+        previous_price double, move_pct double, hour bigint, revision bigint"""
 
     def __init__(
         self, spark: SparkSession, root: str, threshold_pct: float = 2.0, within: timedelta = timedelta(hours=1)
     ) -> None:
         super().__init__(spark, root)
         self.threshold_pct = threshold_pct
-        self.reach = within
-
-    def prepare(self, tickers: DataFrame) -> DataFrame:
-        return quotes(tickers, "date")
-
-    def compute(self, rows: DataFrame) -> DataFrame:
-        # A redelivery follows its own original, so it has not moved and raises no second alert.
-        polls = Timeline.of(rows.withColumnRenamed("exchange_price_usd", "price"), ["symbol"])
-        return (
-            polls.with_running(previous_at=previous("ingestion_timestamp"), previous_price=previous("price"))
+        self.within = in_micros(within)
+
+    def summarise(self, unseen: DataFrame, cells: Cells, batch_id: int) -> DataFrame:
+        group, hour = ["symbol", "hour"], period_number("ingestion_timestamp", HOUR)
+        reach = math.ceil(self.within / HOUR)
+        shifts = range(-reach, reach + 1)
+        # A new quote bears on its own hour and those just after. The hours just before supply predecessors.
+        nearby = (
+            unseen.select("symbol", hour.alias("own"), F.explode(F.lit(list(shifts))).alias("shift"))
+            .groupBy("symbol", (F.col("own") + F.col("shift")).alias("hour"))
+            .agg((F.max("shift") >= 0).alias("revised"))
+        )
+        logged = self.log.read_cells(cells.shifted(shifts)).withColumn("hour", hour).drop("batch_id", "cell", "date")
+        alerts = (
+            Timeline.of(lookup(logged, nearby, group, ["record_id"], "inner"), ["symbol"], outline=logged)
+            .with_running(previous_at=previous("ingestion_timestamp"), previous_price=previous("price"))
             .withColumn("move_pct", rise_pct("previous_price", "price"))
-            .where(micros_between("previous_at", "ingestion_timestamp") <= in_micros(self.reach))
+            .where(micros_between("previous_at", "ingestion_timestamp") <= self.within)
             .where(F.abs("move_pct") > self.threshold_pct)
         )
+        stamps = {"revision": F.lit(batch_id), "date": utc_date(F.timestamp_micros(F.col("hour") * HOUR))}
+        return alerts.unionByName(nearby, allowMissingColumns=True).where("revised").withColumns(stamps)
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        is_alert = F.isnotnull("record_id")
+        marks = partials.where(~is_alert).groupBy("symbol", "hour", "date").agg(F.max("revision").alias("revision"))
+        standing = lookup(partials.where(is_alert), marks, marks.columns, ["record_id"], "inner")
+        return standing.unionByName(marks, allowMissingColumns=True).select(*partials.columns)
 
-class LiveFeedSessions(LiveTable):
-    """The stretches in which a pair's quotes kept coming. A late quote can join two of them into one."""
+    def read(self) -> DataFrame:
+        return self.partials.read().where(F.isnotnull("record_id")).drop("hour", "revision", "date")
 
-    inputs = {"ticker_records": QUOTE_INPUT}
+
+def _spans(groups: GroupedData) -> DataFrame:
+    measures = {"first_quote_at": F.min, "last_quote_at": F.max, "quotes": F.sum}
+    return groups.agg(*[combine(name).alias(name) for name, combine in measures.items()])
+
+
+class LiveFeedSessions(_FromQuotes):
+    """The stretches in which a pair's quotes kept coming. A late quote can join two of them into one.
+
+    What is stored are spans of at most a date, which are chained into sessions when the table is read.
+    """
+
+    partial_schema = "symbol string, first_quote_at timestamp, last_quote_at timestamp, quotes bigint"
 
     def __init__(self, spark: SparkSession, root: str, max_silence: timedelta = timedelta(hours=25)) -> None:
         super().__init__(spark, root)
         self.max_silence = in_micros(max_silence)
-        self.log = BatchLog(spark, f"{root}/log", QUOTE_LOG)
-        self.table = SnapshotTable(
-            spark, f"{root}/table", "symbol string, first_quote_at timestamp, last_quote_at timestamp, quotes bigint"
-        )
 
-    def prepare(self, tickers: DataFrame) -> DataFrame:
-        return quotes(tickers, "date")
+    def summarise(self, unseen: DataFrame, cells: Cells, batch_id: int) -> DataFrame:
+        instant = F.col("ingestion_timestamp")
+        return self.merge(unseen.withColumns({"first_quote_at": instant, "last_quote_at": instant, "quotes": F.lit(1)}))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts are added up, so a batch that was already published must not be merged again.
-        if self.table.version() == batch_id:
-            return
-        dates = self.log.append_unseen(batch, batch_id).dates
+    def merge(self, partials: DataFrame) -> DataFrame:
         # No silence fits inside a period of its own length, so a pair's quotes in one are a single span.
-        spans = (
-            self.log.read(dates)
-            .where(F.col("batch_id") == batch_id)
-            .groupBy("symbol", period_number("ingestion_timestamp", self.max_silence).alias("period"))
-            .agg(F.min("ingestion_timestamp"), F.max("ingestion_timestamp"), F.count("*"))
-            .drop("period")
-        )
-        self.table.replace(self._merged(self.table.read().union(spans)), version=batch_id)
-
-    def _merged(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("symbol").orderBy("first_quote_at", "last_quote_at")
-        heard_until = F.max("last_quote_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.withColumn("after_silence", micros_between(heard_until, "first_quote_at") > self.max_silence)
-            .withColumn("session", F.count_if("after_silence").over(in_order))
-            .groupBy("symbol", "session")
-            .agg(
-                F.min("first_quote_at").alias("first_quote_at"),
-                F.max("last_quote_at").alias("last_quote_at"),
-                F.sum("quotes").alias("quotes"),
-            )
-        )
+        period = period_number("first_quote_at", min(self.max_silence, DAY)).alias("period")
+        return _spans(partials.groupBy("date", "symbol", period)).drop("period")
+
+    def read(self) -> DataFrame:
+        in_order = Window.partitionBy("symbol").orderBy("first_quote_at")
+        silence = micros_between(F.lag("last_quote_at").over(in_order), "first_quote_at")
+        spans = self.partials.read().withColumn("after_silence", silence > self.max_silence)
+        sessions = spans.withColumn("session", F.count_if("after_silence").over(in_order))
+        return _spans(sessions.groupBy("symbol", "session")).drop("session")
 
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,14 +12,17 @@ from coinassay.catalog import LIVE_TABLES
 from coinassay.session import scratch_folder
 from coinassay.sources.feeds import MARKETS, TICKERS
 from coinassay.sources.inputs import in_landing_order, input_path, read_input
+from coinassay.streaming import logs
 from coinassay.streaming.history import append_records, as_records
 from coinassay.streaming.listings import LiveTopCoins
-from coinassay.streaming.tickers import LiveFeedSessions, LiveJumpAlerts, LiveTickers
+from coinassay.streaming.tickers import LiveFeedSessions, LiveJumpAlerts, LiveTickers, LiveVolatility
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_same_rows,
     at,
+    file_stamps,
     input_frame,
+    listing,
     payload,
     side_by_side,
     stated,
@@ -81,6 +85,46 @@ def deliver(live, *rows):
     return live.read()
 
 
+@pytest.mark.parametrize("kind", ["volatility", "jump_alerts", "feed_sessions", "discrepancy", "hourly_sentiment"])
+def test_a_late_row_is_absorbed_without_rewriting_its_date(spark, tmp_path, kind):
+    live = LIVE_TABLES[kind](spark, str(tmp_path))
+
+    def absorb(batch_id, polls):
+        tables = {
+            "market_records": [listing(number, f"c{coin}", when) for number, coin, when in polls],
+            "ticker_records": [ticker(number, f"C{coin}USDT", when) for number, coin, when in polls],
+        }
+        live.absorb(live.prepare(*[input_frame(spark, name, tables[name]) for name in live.inputs]), batch_id)
+        return file_stamps(tmp_path / "log") | file_stamps(tmp_path / "partials")
+
+    before = absorb(0, [(100 * hour + coin, coin, f"03-01 {hour:02}:00") for hour in range(24) for coin in range(100)])
+    after = absorb(1, [(9999, 7, "03-01 05:30")])
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) <= 4
+
+    late = logs.Cells.of(live.log.read().where("batch_id = 1"))
+    looked_up = live.log.read_cells(late)
+    assert looked_up.count() < 20 and "GreaterThanOrEqual(cell" in looked_up._jdf.queryExecution().toString()
+    stored = [pq.ParquetFile(path).read(["cell"])["cell"].to_pylist() for path in file_stamps(tmp_path / "log")]
+    assert all(cells == sorted(cells) for cells in stored)
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"), [(LiveVolatility, "quotes", [3] * 4), (LiveJumpAlerts, "record_id", [1])]
+)
+def test_folded_results_count_once_even_if_the_folding_batch_is_replayed(
+    spark, tmp_path, monkeypatch, kind, column, expected
+):
+    monkeypatch.setattr(logs, "FOLD_EVERY", 2)
+    live = kind(spark, str(tmp_path))
+    polls = [ticker(0, "A", "03-01 00:30", 9), ticker(2, "A", "03-01 00:10", 1), ticker(1, "A", "03-01 00:20", 9)]
+    for batch_id in (0, 1, 1, 2):
+        live.absorb(live.prepare(input_frame(spark, "ticker_records", [polls[batch_id]])), batch_id)
+    assert [value for (value,) in tuples(live.read().select(column))] == expected
+    opened = {tuple(path.split("/")[-4::2]) for path in live.read().inputFiles()}
+    assert opened == {("folded", "batch_id=1"), ("added", "batch_id=2")}
+
+
 def test_a_late_quote_joins_two_sessions(spark, tmp_path):
     live = LiveFeedSessions(spark, str(tmp_path))
     ends = [ticker(1, "AUSDT", "03-01 00:00"), ticker(2, "AUSDT", "03-03 02:00")]
