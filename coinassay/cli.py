@@ -25,10 +25,11 @@ from coinassay.plans.silver import run_silver
 from coinassay.plans.validation import ValidationError, require_valid, validation_report
 from coinassay.quality.payloads import FaultyPayloads, quarantine_payloads
 from coinassay.session import build_session
-from coinassay.sources.feeds import FEEDS, MARKETS, TICKERS
+from coinassay.sources.feeds import FEEDS, MARKETS, TICKERS, ListingRequest
 from coinassay.sources.inputs import market_records, read_input, ticker_records
 from coinassay.sources.json_files import read_response_files
 from coinassay.sources.polling import Endpoint, land
+from coinassay.storage import compaction
 from coinassay.storage.lake import Lake
 from coinassay.storage.runs import RunInProgress, exclusive_run
 from coinassay.streaming import history
@@ -59,6 +60,7 @@ OPTIONS = {
     "--output": {"help": "new folder to write the result to as Parquet (default: show the first rows)"},
     "--url": {"required": True, "help": "address of the feed; {page} stands for the page number"},
     "--pages": {"type": int, "default": Endpoint.pages, "help": "number of pages to ask for"},
+    "--page-size": {"type": int, "default": ListingRequest.page_size, "help": "coins per page of the listing"},
     "--calls-per-minute": {"type": float, "default": Endpoint.calls_per_minute, "help": "the feed's rate limit"},
     "--connections": {"type": int, "default": Endpoint.connections, "help": "number of tasks that ask side by side"},
     "--model": {"required": True, "help": "folder of the model and its evaluation"},
@@ -159,6 +161,12 @@ def merge_coins(lake: Lake, args: Namespace) -> dict:
         }
 
 
+def compact(lake: Lake, args: Namespace) -> list[date]:
+    """Merge the small files of a raw table, on all dates but the last, and list the dates that were rewritten."""
+    with exclusive_run(lake):
+        return sorted(compaction.compact(lake.bronze[args.feed]))
+
+
 def superseded(lake: Lake, args: Namespace) -> list[str]:
     """List the folders of replaced publications, which may be deleted."""
     return lake.superseded()
@@ -166,7 +174,8 @@ def superseded(lake: Lake, args: Namespace) -> list[str]:
 
 def poll(spark: SparkSession, args: Namespace) -> dict:
     """Ask a feed for its pages and append the answers to its payload table."""
-    endpoint = Endpoint(args.url, args.pages, args.calls_per_minute, args.connections)
+    parameters = ListingRequest(page_size=args.page_size).parameters() if args.feed == MARKETS.name else {}
+    endpoint = Endpoint(args.url, args.pages, args.calls_per_minute, args.connections, parameters=parameters)
     answered = land(spark, args.landing, FEEDS_BY_NAME[args.feed], endpoint, _run_time(args))
     if answered < args.pages:
         raise FaultyPayloads(f"Only {answered} of {args.pages} pages of {args.feed} were answered")
@@ -187,12 +196,14 @@ def train(spark: SparkSession, args: Namespace) -> dict:
     """Fit a next-day model, save it to a new folder and print its evaluation."""
     read, fit, _ = FORECASTS[args.name]
     fit(read(spark, args.data), args.model)
+    forecasts.require_model(spark, args.model)
     return forecasts.read_evaluation(spark, args.model)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Apply a saved next-day model to the latest date."""
     read, _, apply = FORECASTS[args.name]
+    forecasts.require_model(spark, args.model)
     _deliver(apply(read(spark, args.data), args.model), args)
 
 
@@ -220,6 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     polling = command(poll, "--landing", "--url", "--pages", "--calls-per-minute", "--connections", "--run-time")
     polling.add_argument("feed", choices=FEEDS_BY_NAME)
+    polling.add_argument("--page-size", **OPTIONS["--page-size"])
     command(append_records, "--data", "--every").add_argument("feed", choices=LIST_FEEDS)
     command(daily, "--lake", "--landing", "--run-time", "--from", "--to", "--watched", "--require-fresh")
     command(bronze, "--lake", "--landing", "--from", "--to", "--watched")
@@ -232,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(backfill, "--lake", "--folder", "--from", "--to").add_argument("feed", choices=LIST_FEEDS)
     command(catch_up_prices, "--lake", "--data", "--until")
     command(merge_coins, "--lake", "--data").add_argument("batch_id", type=int, help="repeat it to replay the batch")
+    command(compact, "--lake").add_argument("feed", choices=FEEDS_BY_NAME)
     command(superseded, "--lake")
     command(train, "--data", "--model").add_argument("name", choices=FORECASTS)
     command(forecast, "--data", "--model", "--output").add_argument("name", choices=FORECASTS)
@@ -254,7 +267,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         outcome = args.action(Lake(spark, args.lake) if "lake" in args else spark, args)
-    except (ValidationError, RunInProgress, FaultyPayloads) as error:
+    except (ValidationError, RunInProgress, FaultyPayloads, forecasts.NoModel) as error:
         print(error, file=sys.stderr)
         return 1
     if outcome is not None:

@@ -34,6 +34,15 @@ CHANGE_SCALES = {"change_1h": 2.0, "change_24h": 10.0, "change_7d": 25.0}
 IS_TRAIN = "split = 'train'"
 
 
+class NoModel(RuntimeError):
+    """A folder holds no fitted model."""
+
+
+def require_model(spark: SparkSession, folder: str) -> None:
+    if not files.exists(spark, f"{folder}/model"):
+        raise NoModel(f"{folder} has no model: fitting one takes examples on more than {TEST_DAYS} dates")
+
+
 def _tomorrow(column: str, key: str) -> Column:
     return F.when(F.datediff(F.lead("date").over(by_day(key)), "date") == 1, F.lead(column).over(by_day(key)))
 

@@ -50,3 +50,42 @@ GLOBAL = Feed(
 )
 
 FEEDS = (MARKETS, TICKERS, GLOBAL)
+
+# The listing's field for the change over each span. The feed leaves out a span that was not asked for.
+CHANGE_FIELDS = {
+    "1h": "price_change_percentage_1h_in_currency",
+    "24h": "price_change_percentage_24h",
+    "7d": "price_change_percentage_7d_in_currency",
+}
+
+# The orders that the listing offers: the field, and whether it falls.
+LISTING_ORDERS = {
+    "market_cap_desc": ("market_cap", True),
+    "market_cap_asc": ("market_cap", False),
+    "volume_desc": ("total_volume", True),
+    "volume_asc": ("total_volume", False),
+}
+
+
+@dataclass(frozen=True)
+class ListingRequest:
+    """What the coin listing is asked for. The same object judges the pages that come back."""
+
+    currency: str = "usd"
+    order: str = "market_cap_desc"
+    page_size: int = 100
+    change_spans: tuple[str, ...] = tuple(CHANGE_FIELDS)
+
+    def __post_init__(self) -> None:
+        if self.order not in LISTING_ORDERS or not set(self.change_spans) <= set(CHANGE_FIELDS):
+            raise ValueError(f"The listing has the orders {list(LISTING_ORDERS)} and the spans {list(CHANGE_FIELDS)}")
+
+    def parameters(self) -> dict[str, str]:
+        """The query parameters for an ``Endpoint``."""
+        return {
+            "vs_currency": self.currency,
+            "order": self.order,
+            "per_page": str(self.page_size),
+            "page": "{page}",
+            "price_change_percentage": ",".join(self.change_spans),
+        }

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from http.client import HTTPException
 from time import sleep
 from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -30,7 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Where and how gently to ask. ``{page}`` in the ``url`` stands for a page number, counted from 1."""
+    """Where and how gently to ask. ``{page}`` in the ``url`` stands for a page number, counted from 1.
+
+    ``parameters`` are added to the URL's query, unless it names them itself.
+    """
 
     url: str
     pages: int = 1
@@ -38,18 +42,25 @@ class Endpoint:
     connections: int = 1
     tries: int = 3
     timeout_seconds: float = 30
+    parameters: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.pages > 1 and "{page}" not in self.url:
+        if self.pages > 1 and self.address(1) == self.address(2):
             raise ValueError("To ask for several pages, put {page} in the URL")
         if self.pages * self.tries > CALLS_PER_RUN:
             raise ValueError(f"A run can make {CALLS_PER_RUN} calls at most")
 
+    def address(self, page: int) -> str:
+        parts = urlsplit(self.url.replace("{page}", str(page)))
+        named = dict(parse_qsl(parts.query, keep_blank_values=True))
+        more = {key: value.replace("{page}", str(page)) for key, value in self.parameters.items() if key not in named}
+        return parts._replace(query="&".join(filter(None, [parts.query, urlencode(more)]))).geturl()
+
     def ask(self, page: int) -> Iterator[tuple[int | None, str | None]]:
         """The status and body of each try at a page. No answer, a rate limit or a server error is tried again."""
         for attempt in range(self.tries):
             sleep(2**attempt * self.connections * 60 / self.calls_per_minute)
-            status, body = self._get(self.url.replace("{page}", str(page)))
+            status, body = self._get(self.address(page))
             yield status, body
             if status is not None and status != 429 and status < 500:
                 return

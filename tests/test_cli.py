@@ -7,7 +7,7 @@ import pytest
 from coinassay import cli
 from coinassay.catalog import JOBS
 from coinassay.sources.inputs import input_path, market_records
-from tests.support import assert_same_rows, sample_data, stated
+from tests.support import assert_same_rows, listing, sample_data, stated, write_inputs
 
 DATA = sample_data("sf0.001")
 
@@ -64,6 +64,13 @@ def test_a_saved_model_forecasts_from_the_latest_date(run, spark, tmp_path, mode
     assert tomorrow.columns[-1].null_count == 0
 
 
+def test_training_on_too_few_dates_exits_with_an_error_and_so_does_the_forecast(run, tmp_path):
+    week = [listing(day, "a", f"03-0{day} 00:00", price_change_percentage_24h=1.0) for day in range(1, 9)]
+    arguments = ("direction", "--data", write_inputs(tmp_path, market_records=week), "--model", tmp_path / "model")
+    assert "has no model" in run("train", *arguments, exit_code=1)
+    assert "has no model" in run("forecast", *arguments, exit_code=1)
+
+
 def test_a_live_table_is_fed_and_read_by_name(run, spark, tmp_path):
     market_records(spark, DATA).write.parquet(input_path(f"{tmp_path}/inbox", "market_records"))
     run("stream", "top_coins", "--root", tmp_path / "live", "--inbox", tmp_path / "inbox")

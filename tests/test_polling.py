@@ -11,7 +11,7 @@ import pytest
 
 from coinassay.plans.bronze import load_feed
 from coinassay.sources import polling
-from coinassay.sources.feeds import MARKETS
+from coinassay.sources.feeds import MARKETS, ListingRequest
 from coinassay.sources.payloads import read_payloads
 from coinassay.sources.polling import Endpoint, land
 from tests.support import at, tuples
@@ -54,3 +54,11 @@ def test_only_passing_failures_are_tried_again_after_growing_pauses(monkeypatch,
 def test_several_pages_need_a_place_in_the_url():
     with pytest.raises(ValueError, match="page"):
         Endpoint("https://feed.invalid", pages=2)
+
+
+def test_the_listing_is_asked_for_all_three_spans_and_the_url_has_the_last_word():
+    endpoint = Endpoint("https://feed.invalid/coins?per_page=50", pages=2, parameters=ListingRequest().parameters())
+    assert endpoint.address(2) == (
+        "https://feed.invalid/coins?per_page=50&vs_currency=usd&order=market_cap_desc&page=2"
+        "&price_change_percentage=1h%2C24h%2C7d"
+    )
