@@ -9,6 +9,7 @@ from coinassay.functions.numbers import finite, parse_number, percent
 from coinassay.functions.times import utc_date
 from coinassay.operators.frames import POLL_ORDER
 from coinassay.records import LISTING_NUMBERS, priced_listings, quotes
+from coinassay.session import materialize
 from coinassay.sources.inputs import market_records, ticker_records
 
 RECORD_FEEDS = ("markets", "tickers")
@@ -85,7 +86,7 @@ def feed_freshness(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     late = (utc_date("landed_at") > utc_date("ingestion_timestamp")).alias("late")
     priced = (F.col("price") > 0).alias("priced")
     records = _both_feeds(markets, tickers, late).select("feed", "date", "record_id", "late", priced)
-    counts = (
+    counts, _ = materialize(
         records.distinct()
         .groupBy("feed", "date")
         .agg(

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import parse_number, percent
 from coinassay.functions.times import ALL_DATES, DateRange, utc_date
-from coinassay.operators.frames import union_all
+from coinassay.operators.frames import computed_once, union_all
+from coinassay.plans.bronze import last_runs
 from coinassay.session import in_parallel, materialize
-from coinassay.sources.feeds import FEEDS, GLOBAL, MARKETS, TICKERS, Feed
+from coinassay.sources.feeds import CHANGE_FIELDS, FEEDS, GLOBAL, LISTING_ORDERS, MARKETS, TICKERS, Feed, ListingRequest
 from coinassay.sources.payloads import read_payloads, rejects, screen, with_document
 from coinassay.storage.lake import Lake
 
@@ -46,35 +47,73 @@ def quarantine_report(lake: Lake) -> DataFrame:
     return stored.select("feed", "payload_id", "run_at", "http_status", "reason", F.length("body").alias("body_chars"))
 
 
-def run_completeness(payloads: dict[Feed, DataFrame]) -> DataFrame:
-    """One row per run of a paged feed. A page counts as answered if any try brought a usable array."""
-    pages = union_all(
-        screen(rows, feed).select(
-            F.lit(feed.name).alias("feed"), "run_at", "page", F.array_size(F.array_compact("elements")).alias("records")
-        )
-        for feed, rows in payloads.items()
-    )
+def run_completeness(payloads: DataFrame, feed: Feed, watched: DataFrame | None = None) -> DataFrame:
+    """One row per run of a paged feed. A page counts as answered if any try brought a usable array.
+
+    ``missing_pages`` never landed, though that page or a later one did in some run of the same date.
+    ``is_last_with_records`` marks the run that the raw stage keeps for its date.
+    """
+    screened, _ = materialize(screen(payloads, feed).drop("body"))
     runs = (
-        pages.groupBy("feed", "run_at", "page")
-        .agg(F.count("*").alias("tries"), F.max("records").alias("records"))
-        .groupBy("feed", "run_at")
+        screened.groupBy("run_at", "page")
+        .agg(F.count("*").alias("tries"), F.max(F.array_size(F.array_compact("elements"))).alias("records"))
+        .groupBy("run_at")
         .agg(
             F.count("*").alias("pages"),
+            F.max("page").alias("last_page"),
             F.count_if(F.isnull("records")).alias("failed_pages"),
             F.sum(F.col("tries") - 1).alias("retries"),
             F.zeroifnull(F.sum("records")).alias("records"),
         )
     )
-    same_date = Window.partitionBy("feed", utc_date("run_at"))
-    last_with_records = F.max(F.when(F.col("records") > 0, F.col("run_at"))).over(same_date)
-    return runs.withColumns(
-        {
-            "is_last_with_records": F.col("run_at").eqNullSafe(last_with_records),
-            "share_of_fullest_pct": percent("records", F.max("records").over(same_date)),
-        }
+    same_date = Window.partitionBy(utc_date("run_at"))
+    kept = F.broadcast(last_runs(screened, feed, watched).withColumn("kept", F.lit(True)))
+    return runs.join(kept, "run_at", "left").select(
+        F.lit(feed.name).alias("feed"),
+        "run_at",
+        "pages",
+        "failed_pages",
+        F.greatest(F.max("last_page").over(same_date) - F.col("pages"), F.lit(0)).alias("missing_pages"),
+        "retries",
+        "records",
+        F.isnotnull("kept").alias("is_last_with_records"),
+        percent("records", F.max("records").over(same_date)).alias("share_of_fullest_pct"),
     )
 
 
+def check_listing_pages(payloads: DataFrame, request: ListingRequest = ListingRequest()) -> DataFrame:
+    """Judge each usable listing page by its request: not too long, in order, and with every change span.
+
+    Cleaning takes a missing change for none, so a span that the feed left out would pass unnoticed.
+    """
+
+    def numbers(field: str) -> Column:
+        texts = F.transform("objects", lambda record: F.try_variant_get(record[field], "$", "string"))
+        return F.array_compact(F.transform(texts, parse_number))
+
+    def occurs(field: str) -> Column:
+        return F.exists("objects", lambda record: F.map_contains_key(record, field))
+
+    def breaks_order(value: Column, place: Column) -> Column:
+        before = F.get("ordered", place - 1)
+        return value > before if falls else value < before
+
+    order_field, falls = LISTING_ORDERS[request.order]
+    parsed = with_document(payloads, "array<map<string, variant>>")
+    pages = computed_once(parsed.select("payload_id", "run_at", "page", F.array_compact("document").alias("objects")))
+    records, complete = F.size("objects").cast("bigint"), [occurs(CHANGE_FIELDS[span]) for span in request.change_spans]
+    measured = pages.where(F.isnotnull("objects")).withColumn("ordered", numbers(order_field))
+    return measured.select(
+        "payload_id",
+        "run_at",
+        "page",
+        records.alias("records"),
+        F.size(F.filter("ordered", breaks_order)).cast("bigint").alias("order_breaks"),
+        *[(records - F.size(numbers(field))).alias(f"missing_{span}") for span, field in CHANGE_FIELDS.items()],
+        ((records > 0) & F.array_contains(F.array(F.lit(True), *complete), False)).alias("span_omitted"),
+    ).withColumn("conforms", F.expr(f"records <= {request.page_size:d} AND order_breaks = 0 AND NOT span_omitted"))
+
+
 def _record_shapes(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Count each date's records by their structure, keeping one ``example`` of each."""
     documents = with_document(payloads, "array<variant>")
@@ -151,7 +190,13 @@ def feed_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A date keeps only its last run with records, so a rerun that lost pages silently replaces a full one.
     """
-    return run_completeness({feed: read_payloads(spark, data_dir, feed) for feed in (MARKETS, TICKERS)})
+    reports = [partial(run_completeness, read_payloads(spark, data_dir, feed), feed) for feed in (MARKETS, TICKERS)]
+    return union_all(in_parallel(spark, *reports))
+
+
+def listing_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each landed listing page against the request: its size, its order and the three change spans."""
+    return check_listing_pages(read_payloads(spark, data_dir, MARKETS))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

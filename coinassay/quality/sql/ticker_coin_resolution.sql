@@ -1,12 +1,17 @@
 -- uses: closes, closing_quotes
-WITH claims AS (
-    SELECT symbol, coin_id, count(*) AS days,
-           count(*) FILTER (abs((exchange_price_usd - price_usd) / price_usd * 100) <= 5) AS days_agreeing
+WITH matches AS (
+    SELECT symbol, date, coin_id, market_cap, abs((exchange_price_usd - price_usd) / price_usd * 100) <= 5 AS agrees
     FROM closes JOIN closing_quotes USING (date, symbol)
-    GROUP BY symbol, coin_id
+), resolved AS (
+    SELECT symbol, date, first(coin_id ORDER BY market_cap DESC NULLS LAST, coin_id) FILTER (agrees) AS coin_id,
+           count(*) AS candidates, count(*) FILTER (agrees) AS agreeing
+    FROM matches GROUP BY symbol, date
+), periods AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date)
+              - row_number() OVER (PARTITION BY symbol, coin_id ORDER BY date) AS period
+    FROM resolved
 )
-SELECT symbol, CASE WHEN days_agreeing > 0 THEN coin_id END AS coin_id, days_agreeing,
-       count(*) OVER (PARTITION BY symbol) AS candidates,
-       CAST(sum(days) OVER (PARTITION BY symbol) - if(days_agreeing > 0, days, 0) AS BIGINT) AS false_matches
-FROM claims
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY days_agreeing DESC, claims.coin_id) = 1
+SELECT symbol, coin_id, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+       count(*) FILTER (agreeing > 1) AS ambiguous_days, CAST(sum(candidates - agreeing) AS BIGINT) AS false_matches
+FROM periods
+GROUP BY symbol, coin_id, period

@@ -9,7 +9,7 @@ from coinassay.functions.market import rise_pct
 from coinassay.functions.numbers import or_zero, percent, positive
 from coinassay.operators.components import connected_components
 from coinassay.operators.skew import hot_keys, lookup
-from coinassay.records import daily_closes, hot_symbols, last_quotes, quote_keys, quotes
+from coinassay.records import by_day, daily_closes, hot_symbols, last_quotes, quote_keys, quotes
 from coinassay.session import materialize
 from coinassay.sources.inputs import market_records, ticker_records
 
@@ -102,23 +102,36 @@ def alias_groups(markets: DataFrame) -> DataFrame:
 
 
 def traded_coins(markets: DataFrame, tickers: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
-    """For each matched symbol, the coin whose closes most often agreed with its quotes; null if none ever did.
+    """The periods in which a symbol's quotes belonged to one coin, decided date by date, as symbols change hands.
 
-    ``false_matches`` counts the closes of all other ``candidates``, which a join by symbol gave a wrong quote.
+    A close agrees if it is within the tolerance of its date's last quote. The date goes to the coin that
+    agrees; if several do, to the largest, and it counts among ``ambiguous_days``; if none does, to null.
+    ``false_matches`` counts the closes that the join by symbol gave a quote they do not agree with.
     """
-    closes, quoted = daily_closes(markets, "symbol"), last_quotes(tickers, "date")
+    closes, quoted = daily_closes(markets, "symbol", "market_cap"), last_quotes(tickers, "date")
     agrees = F.abs(rise_pct("price_usd", "exchange_price_usd")) <= tolerance_pct
-    claims = (
+    largest_first = F.when(agrees, F.struct(F.isnull("market_cap"), -F.col("market_cap"), "coin_id"))
+    days = (
         lookup(closes, quoted, ["symbol", "date"], ["coin_id"], "inner", hot=hot_symbols(markets, "date"))
-        .groupBy("symbol", "coin_id")
-        .agg(F.count("*").alias("days"), F.count_if(agrees).alias("days_agreeing"))
+        .groupBy("symbol", "date")
+        .agg(
+            F.min_by("coin_id", largest_first).alias("coin_id"),
+            F.count("*").alias("candidates"),
+            F.count_if(agrees).alias("agreeing"),
+        )
     )
-    best_first = F.when(F.col("days_agreeing") > 0, F.struct(-F.col("days_agreeing"), "coin_id"))
-    return claims.groupBy("symbol").agg(
-        F.min_by("coin_id", best_first).alias("coin_id"),
-        F.max("days_agreeing").alias("days_agreeing"),
-        F.count("*").alias("candidates"),
-        (F.sum("days") - F.zeroifnull(F.min_by("days", best_first))).alias("false_matches"),
+    return (
+        days.withColumn("changes", ~F.col("coin_id").eqNullSafe(F.lag("coin_id").over(by_day("symbol"))))
+        .withColumn("period", F.count_if("changes").over(by_day("symbol")))
+        .groupBy("symbol", "period", "coin_id")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("days"),
+            F.count_if(F.col("agreeing") > 1).alias("ambiguous_days"),
+            F.sum(F.col("candidates") - F.col("agreeing")).alias("false_matches"),
+        )
+        .drop("period")
     )
 
 
@@ -138,7 +151,7 @@ def symbol_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_coin_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell by their prices which of the coins that carry a symbol is the one that the exchange trades."""
+    """Tell by their prices which of the coins that carry a symbol the exchange traded, and from when to when."""
     return traded_coins(market_records(spark, data_dir), ticker_records(spark, data_dir))
 
 
