@@ -16,7 +16,7 @@ from coinassay.operators.frames import POLL_ORDER, latest_values
 from coinassay.operators.ranking import first_rows, medians, with_standing, with_top_rank
 from coinassay.operators.skew import lookup
 from coinassay.plans.gold import TOP_COINS
-from coinassay.records import by_day, daily_closes, date_steps, hot_symbols, last_quotes
+from coinassay.records import by_day, daily_closes, date_steps, hot_symbols, last_quotes, priced_listings
 from coinassay.session import materialize
 from coinassay.sources.inputs import market_records, ticker_records
 
@@ -79,7 +79,7 @@ def rank_moves(markets: DataFrame, limit: int = TOP_COINS) -> DataFrame:
     caps, size = materialize(closes.select("date", "coin_id", whole_units("market_cap").alias("cap")).dropna())
     ever_on_top = with_top_rank(caps, "cap", limit, ["date"]).select("coin_id")
     ranked = (
-        with_standing(caps, "cap", ["coin_id"], ["date"], size=size["rows"])
+        with_standing(caps, "cap", ["coin_id"], ["date"], size=size["rows"], needed=ever_on_top)
         .join(ever_on_top, "coin_id", "left_semi")
         .join(F.broadcast(date_steps(caps)), "date")
     )
@@ -238,7 +238,7 @@ def listing_churn(markets: DataFrame) -> DataFrame:
 
     Steps go from one date with closes to the next, so a day on which the whole feed failed is no event.
     """
-    closes = daily_closes(markets)
+    closes, _ = materialize(priced_listings(markets, "date").select("coin_id", "date").distinct())
     steps = closes.join(F.broadcast(date_steps(closes)), "date")
     is_new = F.isnull(F.lag("date").over(by_day()))
     is_back = F.coalesce(F.lag("next_date").over(by_day()) != F.col("date"), F.lit(False))

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinassay.analytics import coins, discrepancies, estimates, exchange, market, pairs
+from coinassay.analytics import coins, currencies, discrepancies, estimates, exchange, market, pairs
 from coinassay.models import anomalies, forecasts, movement, profiles
-from coinassay.plans import bronze, daily, dashboard, drills, gold, silver, validation
+from coinassay.plans import bronze, daily, dashboard, drills, gold, lineage, silver, validation
 from coinassay.quality import cleaning, payloads, plausibility, symbols
 from coinassay.streaming import cross_check, listings, tickers
 from coinassay.streaming.live import LiveTable
@@ -39,6 +39,7 @@ _JOBS: tuple[Job, ...] = (
     drills.sentiment_history_append,
     drills.latest_prices_upsert,
     drills.coin_identity_history,
+    lineage.gold_row_lineage,
     dashboard.dashboard_kpi_tiles,
     dashboard.dashboard_top_coins_table,
     dashboard.dashboard_cap_shares,
@@ -54,12 +55,14 @@ _JOBS: tuple[Job, ...] = (
     market.volume_change_correlation,
     market.cap_weighted_index,
     market.listing_churn_daily,
+    currencies.listing_in_currencies,
     discrepancies.exchange_volume_share,
     discrepancies.price_discrepancy_flags,
     discrepancies.nearest_quote_comparison,
     discrepancies.discrepancy_episodes,
     payloads.payload_quarantine,
     payloads.feed_run_completeness,
+    payloads.listing_request_check,
     payloads.payload_schema_drift,
     payloads.global_raw_reprocess,
     cleaning.cleaning_audit,

@@ -102,6 +102,7 @@ def with_standing(
     *,
     size: int | None = None,
     wanted: Column | None = None,
+    needed: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that have a ``value``, with where each stands in its group, greatest value first.
 
@@ -115,7 +116,8 @@ def with_standing(
     them: it is about their number, and no less than that of the largest group.
 
     ``wanted`` is a condition on the six columns that holds for a range of values if it holds for any
-    one of them. Bands that fail it may be left out, which saves sorting them.
+    one of them. Bands that fail it may be left out, which saves sorting them. So may the bands
+    without any row whose ``row_key`` is in ``needed``.
     """
     rows = rows.where(F.isnotnull(value))
     size = rows.count() if size is None else size
@@ -126,9 +128,12 @@ def with_standing(
     bands = _band_standings(banded, value, by)
     if wanted is not None:
         bands = bands.where(wanted)
+    if needed is not None:
+        occupied = banded.join(needed, list(row_key), "left_semi").select(*by, "_band").distinct()
+        bands = bands.join(occupied, [*by, "_band"], "left_semi")
     own = _standing_within([*by, "_band", "_scatter"], value)
     bands, found = materialize(bands.select(*by, "_band", F.struct(*own).alias("_of_band")))
-    how = "left" if wanted is None else "inner"
+    how = "left" if wanted is None and needed is None else "inner"
     placed = skew.lookup(banded, bands, [*by, "_band"], row_key, how, table_rows=found["rows"])
 
     band, all_tied = F.col("_of_band"), F.col("_band").bitwiseAND(1) == 1

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from coinassay.catalog import JOBS
-from coinassay.plans.bronze import history_rows
+from coinassay.plans.bronze import history_rows, load_feed
 from coinassay.plans.silver import load_prices
+from coinassay.sources import payloads
 from coinassay.sources.feeds import MARKETS
-from tests.support import input_frame, listing, sample_data
+from tests.support import input_frame, listing, payload, sample_data
 
 # Jobs that are one plan from scan to result, with the shuffles that each needs.
 SHUFFLES = {
@@ -75,6 +76,18 @@ def test_a_response_is_parsed_once(plan):
     assert plan("watched_pairs_ingest").count("parseJson") == 1
 
 
+def test_a_raw_load_feeds_its_table_and_its_quarantine_from_one_parse(spark, lake, monkeypatch):
+    parse, calls = payloads._parse, []
+    monkeypatch.setattr(payloads, "_parse", lambda rows: calls.append(rows) or parse(rows))
+    load_feed(lake, MARKETS, input_frame(spark, "market_payloads", [payload(1, "03-01 00:00", [{"id": "a"}, 7])]))
+    assert (len(calls), lake.bronze["markets"].read().count(), lake.quarantine["markets"].read().count()) == (1, 1, 1)
+
+
+@pytest.mark.parametrize("name", ["source_freshness", "listing_churn_daily"])
+def test_a_calendar_comes_from_the_stored_aggregate_and_not_from_another_scan(plan, name):
+    assert "_records.parquet" not in plan(name)
+
+
 def test_cleaning_a_raw_date_is_a_single_stage(spark, lake):
     history = input_frame(spark, "market_records", [listing(1, "a", "03-01 00:00")])
     lake.bronze["markets"].replace(history_rows(history, MARKETS))
