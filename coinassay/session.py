@@ -47,6 +47,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.buffer.pageSize": "4m",
 }
 
+MAX_FILES_PER_CORE = 16
+
 # The folder that ``materialize`` made for each table that it returned.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -106,6 +108,16 @@ def materialize(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[st
     return stored, observation.get
 
 
+def materialize_small(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` for the result of a shuffle that is far smaller than what its partitions were sized for.
+
+    Where there are very many partitions, it is stored as one file per core instead of a tiny one for each.
+    """
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES_PER_CORE * cores
+    return materialize(rows.repartition(cores) if scattered else rows, **measures)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that ``materialize`` returned, once all that needs them is stored. Any other is left alone."""
     for table in tables:
