@@ -15,7 +15,7 @@ from collections.abc import Hashable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinassay.session import materialize
+from coinassay.session import materialize_small
 from coinassay.sources.inputs import input_path
 from coinassay.storage import files
 
@@ -64,7 +64,7 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
 def binary_labels(labels: DataFrame, column: str) -> tuple[DataFrame, dict[bool, int]]:
     """One ``label`` per ``doc_id``, and how many there are of each. Nulls are skipped; of two that differ, 1 wins."""
     given = labels.select("doc_id", F.col(column).cast("boolean").alias("label")).dropna()
-    stored, found = materialize(given.groupBy("doc_id").agg(F.max("label").alias("label")), ones=F.count_if("label"))
+    stored, found = materialize_small(given.groupBy("doc_id").agg(F.max("label").alias("label")), ones=F.count_if("label"))
     return stored, {True: found["ones"], False: found["rows"] - found["ones"]}
 
 

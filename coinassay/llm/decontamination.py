@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinassay.llm.corpus import documents, pack, read_table, text_key, unpack
 from coinassay.llm.positional_index import build_index, indexed_documents, search
 from coinassay.operators.skew import lookup
-from coinassay.session import materialize
+from coinassay.session import materialize_small
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def contamination(index: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows that are not contaminated, with all their columns. Only the text decides, whatever the id."""
     judged = contamination(build_index(docs.select(text_key().alias("doc_id"), "text")), benchmark, rule)
-    banned, found = materialize(judged.where("contaminated").select(F.col("doc_id").alias("key")).distinct())
+    banned, found = materialize_small(judged.where("contaminated").select(F.col("doc_id").alias("key")).distinct())
     rows = pack(docs, doc_id=F.col("doc_id"), key=text_key())
     return unpack(lookup(rows, banned, ["key"], ["doc_id"], "left_anti", table_rows=found["rows"]))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from coinassay.llm.blocks import per_text, word_hashes
 from coinassay.llm.corpus import documents, pack, unpack
 from coinassay.operators.skew import hot_keys, lookup
-from coinassay.session import materialize
+from coinassay.session import materialize, materialize_small
 
 # Relative slack that keeps rounding errors from costing a source its last token.
 _ROUNDING = 1 + 1e-14
@@ -107,7 +107,7 @@ def mix_sources(
         n_tokens=F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0)),
     )
     sizes = materialize(counted.drop("row"))[0].where(F.col("n_tokens") > 0)
-    sources, found = materialize(
+    sources, found = materialize_small(
         sizes.groupBy("source").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("source_tokens")),
         tokens=F.sum("source_tokens"),
         largest=F.max("documents"),

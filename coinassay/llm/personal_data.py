@@ -27,7 +27,7 @@ from coinassay.llm.identifiers import (
     shaped_spans,
 )
 from coinassay.operators.skew import lookup
-from coinassay.session import materialize
+from coinassay.session import materialize, materialize_small
 
 CONTEXT_CHARS = 64
 # Phrases are sifted by a broadcast list of hash slots, which this bounds however many patterns there are.
@@ -107,7 +107,7 @@ def _usable_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrap)
     """The patterns that have enough ``support`` and selectivity, and their number."""
     support = F.count_distinct("value").alias("support")
     counted = mentions.groupBy("pattern").agg(support, F.count("*").alias("mentions"))
-    supported, found = materialize(counted.where(F.col("support") >= settings.min_support))
+    supported, found = materialize_small(counted.where(F.col("support") >= settings.min_support))
 
     words = F.split("words", " ")
     spellings = (
@@ -115,7 +115,7 @@ def _usable_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrap)
         .select(*supported.columns, F.xxhash64(words[0], F.get(words, 1)).alias("phrase"))
         .distinct()
     )
-    usable, found = materialize(
+    usable, found = materialize_small(
         spellings.join(_phrase_counts(docs, spellings), "phrase", "left")
         .groupBy(*supported.columns)
         .agg(F.zeroifnull(F.sum("count")).alias("uses"))
@@ -133,7 +133,7 @@ def _likeliest(scored: DataFrame, *keys: str) -> DataFrame:
 def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, int]:
     usable, size = _usable_patterns(docs, mentions, settings)
     more_seeds = [F.when(F.col("value").rlike(shape), kind) for kind, shape in settings.seeds.items()]
-    edges, graph = materialize(
+    edges, graph = materialize_small(
         lookup(mentions, usable, ["pattern"], ["key"], "inner", table_rows=size)
         .groupBy("pattern", "support", "value")
         .agg(F.max(F.coalesce("kind", *more_seeds)).alias("seed"))
@@ -149,7 +149,7 @@ def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrap)
             .agg(F.round(F.sum("confidence") / (F.col("support") + 1), 9).alias("confidence"))
             .where(F.col("confidence") >= settings.min_confidence)
         )
-        trusted, found = materialize(_likeliest(confident, "pattern"))
+        trusted, found = materialize_small(_likeliest(confident, "pattern"))
         if found["rows"] == known:
             break
         known = found["rows"]
@@ -170,7 +170,7 @@ def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     trusted, size = _trusted_patterns(docs, mentions, settings)
     unknown = mentions.where(F.isnull("kind")).drop("kind")
     taken = lookup(unknown, trusted, ["pattern"], ["key"], "inner", table_rows=size)
-    discovered, found = materialize(
+    discovered, found = materialize_small(
         _likeliest(taken, "key", "start", "end", "value")
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("discovered"))

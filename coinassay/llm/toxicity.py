@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from coinassay.llm.blocks import NON_ALPHANUMERIC, Ragged, padded, per_text, runs, shingle_hashes, utf8, word_hashes
 from coinassay.llm.corpus import binary_labels, documents, held_out, read_table, training_sample
 from coinassay.operators import skew
-from coinassay.session import materialize
+from coinassay.session import materialize_small
 
 THRESHOLD = 0.3
 
@@ -146,7 +146,7 @@ def train_dictionaries(
     """
     cut = sample.select("label", per_text(_segments, "family bigint, segments array<binary>").alias("cut"))
     families = cut.select("label", "cut.*").groupBy("label", "family").agg(F.min("segments").alias("segments"))
-    counts, totals = materialize(
+    counts, totals = materialize_small(
         families.select("label", F.explode("segments").alias("segment"))
         .groupBy("segment")
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("ordinary")),
