@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from coinassay.llm.blocks import Ragged
 from coinassay.llm.linkage import linked_classes
 from coinassay.operators.skew import hot_keys, lookup
-from coinassay.session import materialize
+from coinassay.session import materialize_small
 
 # A task makes about this many index entries, which it can count in memory.
 ENTRIES_PER_TASK = 2**20
@@ -100,14 +100,14 @@ def hamming_classes(signatures: DataFrame, radius: int, layout: Layout = Layout(
         raise ValueError(f"{layout} cannot guarantee a radius of {radius}; allow more errors or use shorter chunks")
     entries = _index_entries(signatures, layout)
     buckets = entries.groupBy("key").agg(F.count("*").alias("crowd"), F.min("node").alias("leader"))
-    shared, found = materialize(buckets.where(F.col("crowd") > 1), largest=F.max("crowd"))
+    shared, found = materialize_small(buckets.where(F.col("crowd") > 1), largest=F.max("crowd"))
     hot = hot_keys(entries, ["key"], found["largest"] or 0)
 
     # A node has a fixed number of keys, which bounds its list. Buckets with the same leader are searched as one
     # group, so that two similar signatures meet once or a few times instead of once per key.
     rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "leader")))["leader"]
     searched = F.array_distinct(F.slice("leaders", 1, F.greatest(F.size("leaders") - in_common + 1, F.lit(0))))
-    members, _ = materialize(
+    members, _ = materialize_small(
         lookup(entries, shared, ["key"], ["node"], "inner", hot=hot, table_rows=found["rows"])
         .groupBy("node")
         .agg(rarest_first.alias("leaders"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coinassay.llm.blocks import Ragged
 from coinassay.operators.components import connected_components
 from coinassay.operators.skew import lookup
-from coinassay.session import materialize
+from coinassay.session import materialize_small
 
 # A block has about this many nodes, or fewer if they have more than BLOCK_VALUES together. A tile is two blocks.
 BLOCK_NODES = 256
@@ -57,7 +57,7 @@ def _loose_links(members: DataFrame, items: DataFrame, relation: Relation) -> Da
     """Compare each block of ``loose`` members with every later block. The settled members fill the last ones."""
     blocks = [F.ceil(F.sum(F.when(F.col("loose") == kind, F.col("load")))) for kind in (True, False)]
     counted = members.groupBy("group").agg(blocks[0].alias("loose_blocks"), blocks[1].alias("settled_blocks"))
-    unsettled, found = materialize(counted.dropna())
+    unsettled, found = materialize_small(counted.dropna())
     own = F.when(F.col("loose"), _block("loose_blocks")).otherwise(F.col("loose_blocks") + _block("settled_blocks"))
     total = F.col("loose_blocks") + F.col("settled_blocks")
     others = F.sequence(F.lit(0), F.when(F.col("loose"), total).otherwise(F.col("loose_blocks")) - 1)
@@ -76,13 +76,13 @@ def linked_classes(members: DataFrame, items: DataFrame, relation: Relation) ->
     load = F.least(F.greatest(F.col("size") / BLOCK_VALUES, F.lit(1 / BLOCK_NODES)), F.lit(1.0))
     members = members.select("group", "node", load.alias("load"))
     groups = members.groupBy("group").agg(F.min("node").alias("hub"), F.ceil(F.sum("load")).alias("blocks"))
-    large, found = materialize(groups.where(F.col("blocks") > 2))
+    large, found = materialize_small(groups.where(F.col("blocks") > 2))
 
     if found["rows"]:
         marked = lookup(members, large, ["group"], ["node"], table_rows=found["rows"]).fillna({"blocks": 1})
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
         tiles = F.when(F.col("node") == F.col("hub"), every_block).otherwise(F.array(_block("blocks")))
-        links, _ = materialize(_roots_in_tiles(marked, items, tiles, relation).distinct())
+        links, _ = materialize_small(_roots_in_tiles(marked, items, tiles, relation).distinct())
         of_large = lookup(links, large, ["group"], ["node"], "inner", table_rows=found["rows"])
         links = links.union(_loose_links(of_large.withColumn("loose", F.col("root") != F.col("hub")), items, relation))
     else:

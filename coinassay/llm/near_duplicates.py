@@ -21,7 +21,7 @@ from coinassay.llm.corpus import documents, pack, text_key, unpack
 from coinassay.llm.hamming_join import Layout, hamming_classes
 from coinassay.llm.linkage import linked_classes
 from coinassay.operators.skew import HotKeys, hot_keys, lookup
-from coinassay.session import materialize
+from coinassay.session import materialize, materialize_small
 
 # The cells of one slab of the matrix that tells which set of a tile has which shingle.
 _SLAB_CELLS = 2**22
@@ -100,7 +100,7 @@ def _find_duplicates(docs: DataFrame, similarity: Similarity) -> _Duplicates:
     rows, _ = materialize(keyed.select("doc_id", "key", signed).select("doc_id", "key", "signed.*"))
 
     # The numbers are arbitrary, but fixed once they are stored.
-    texts, found = materialize(
+    texts, found = materialize_small(
         rows.where(F.col("size") > 0)
         .groupBy("key", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
@@ -110,8 +110,8 @@ def _find_duplicates(docs: DataFrame, similarity: Similarity) -> _Duplicates:
     hot = hot_keys(rows, ["key"], found["most_copies"] or 0)
 
     close = hamming_classes(texts.select("node", "signature"), similarity.radius, similarity.layout)
-    suspects, found = materialize(close.toDF("node", "group").join(texts.select("node", "key", "size"), "node"))
-    sets, _ = materialize(
+    suspects, found = materialize_small(close.toDF("node", "group").join(texts.select("node", "key", "size"), "node"))
+    sets, _ = materialize_small(
         lookup(keyed, suspects.select("key", "node"), ["key"], ["doc_id"], "inner", hot=hot, table_rows=found["rows"])
         .dropDuplicates(["node"])
         .select("node", per_text(lambda block: similarity.sets(block).to_lists(), "array<bigint>").alias("values"))
@@ -119,7 +119,7 @@ def _find_duplicates(docs: DataFrame, similarity: Similarity) -> _Duplicates:
     linked = linked_classes(suspects, sets, similarity.links)
 
     candidate = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
-    classes, found = materialize(
+    classes, found = materialize_small(
         texts.join(linked, "node", "left")
         .where(F.isnotnull("component") | (F.col("copies") > 1))
         .select("key", F.coalesce("component", "node").alias("component"), candidate.alias("candidate"))
