@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.operators.skew import lookup
-from coinassay.session import materialize, release
+from coinassay.session import materialize_small, release
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -38,10 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     fingerprint = F.bit_xor(F.xxhash64("high", "low"))
-    edges, state = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), fingerprint=fingerprint)
+    edges, state = materialize_small(ordered.where(F.col("high") != F.col("low")).distinct(), fingerprint=fingerprint)
     previous = None
     while state["rows"] and state != previous:
         before, previous, count = edges, state, state["rows"]
-        edges, state = materialize(_small_star(_large_star(before, count), count).distinct(), fingerprint=fingerprint)
+        linked = _small_star(_large_star(before, count), count)
+        edges, state = materialize_small(linked.distinct(), fingerprint=fingerprint)
         release(before)
     return edges.toDF("node", "component")
