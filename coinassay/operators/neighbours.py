@@ -1,159 +1,160 @@
-"""Approximate nearest neighbours by cosine, without comparing all pairs.
+"""Approximate nearest neighbours by cosine, with a fixed number of comparisons per point and round.
 
-A sample of the points serves as pivots. Every point belongs to the cell of its nearest pivot, and is
-compared with the members of its few nearest cells. Pivots are as dense as the points are, so cells
-come out about equally large. How many cells to visit is measured, not guessed: a second sample is
-searched exactly, and the smallest number that comes close enough to that result is used.
+Each round plants a few trees of random hyperplanes and compares the points within leaves of a fixed size.
+From the second round on, each point's neighbours are also compared with each other, as in Dong et al.,
+"Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures" (2011).
+
+When to stop is measured, not guessed: a sample of the points is searched exactly, and the rounds end once
+their neighbours come close enough to that result.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
+import logging
 import sys
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinassay.operators import skew
 from coinassay.operators.ranking import first_rows
-from coinassay.session import materialize
+from coinassay.operators.skew import lookup
+from coinassay.session import materialize, release
+
+log = logging.getLogger(__name__)
 
-# Bounds on the two samples, which are all that is collected and sent to every task.
-MAX_PIVOTS = 32_768
+# The sample, which is all that is collected and sent to every task.
 TRIAL_POINTS = 256
+TREES_PER_ROUND = 4
+LEAF_POINTS = 256
+# While it searches, a point keeps this many times as many neighbours as were asked for.
+BREADTH = 3
 # The largest block of similarities that a task holds at once.
-BLOCK_ENTRIES = 4_000_000
+BLOCK_ENTRIES = 2_000_000
+_CODE_BITS = 62
+
+_MATCH = "id string, neighbour string, similarity double"
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pa.chunked_array(rows["vector"]).combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1)
 
 
-def _blocks(rows: pa.Table | pa.RecordBatch, width: int) -> Iterator[pa.Table | pa.RecordBatch]:
-    height = max(1, BLOCK_ENTRIES // width)
-    return (rows.slice(start, height) for start in range(0, rows.num_rows, height))
+def _best(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` greatest scores along the last axis, in no particular order."""
+    return np.argpartition(-scores, min(count, scores.shape[-1]) - 1, axis=-1)[..., :count]
 
 
-def _best(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` greatest scores, in no particular order."""
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
-
-
-def _pivot_scores(rows: pa.Table | pa.RecordBatch, pivots: np.ndarray) -> np.ndarray:
-    """Similarities to the pivots, with a trace of noise that spreads identical points over identical pivots."""
-    phases = (rows["salt"].to_numpy() % 2**20)[:, None] * np.sqrt(np.arange(len(pivots)) + 2.5)
-    return _matrix(rows) @ pivots.T + 1e-9 * (phases % 1)
-
-
-def _trial_scores(
-    batches: Iterator[pa.RecordBatch], trial: pa.Table, pivots: np.ndarray, budgets: list[int], count: int
-) -> Iterator[pa.RecordBatch]:
-    """The best similarities that each trial point finds in one partition, for each number of cells visited."""
-    vectors, salts = _matrix(trial), trial["salt"].to_numpy()
-    visit_order = np.argsort(np.argsort(-_pivot_scores(trial, pivots), axis=1), axis=1)
-    found = np.full((len(budgets), trial.num_rows, count), -1.0)
-    for block in (block for batch in batches for block in _blocks(batch, max(len(pivots), TRIAL_POINTS))):
-        scores = np.where(salts[:, None] == block["salt"].to_numpy(), -1.0, vectors @ _matrix(block).T)
-        reached_at = visit_order[:, _pivot_scores(block, pivots).argmax(axis=1)]
-        for place, budget in enumerate(budgets):
-            seen = np.hstack([found[place], np.where(reached_at < budget, scores, -1.0)])
-            found[place] = np.take_along_axis(seen, _best(seen, count), axis=1)
-    places, points, _ = np.indices(found.shape).reshape(3, -1)
-    yield pa.record_batch({"budget": np.array(budgets)[places], "point": points, "similarity": found.ravel()})
-
-
-def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, visits: int) -> Iterator[pa.RecordBatch]:
-    """Give each point its ``home`` cell and the ``cells`` that it visits."""
-    for block in (block for batch in batches for block in _blocks(batch, len(pivots))):
-        scores = _pivot_scores(block, pivots)
-        cells = pa.ListArray.from_arrays(np.arange(block.num_rows + 1) * visits, _best(scores, visits).ravel())
-        homes = scores.argmax(axis=1)
-        yield pa.record_batch({"id": block["id"], "vector": block["vector"], "home": homes, "cells": cells})
-
-
-def _search_cell(present: pa.Table, reserve: pa.Table, count: int) -> pa.Table:
-    """Each visitor's best matches among the cell's members and a reserve that makes up for a small cell."""
-    visitors = present.filter(present["is_visitor"])
-    residents = present.filter(present["is_member"]).select(reserve.column_names).cast(reserve.schema)
-    members = pa.concat_tables([residents, reserve])
-    ids, places = np.unique(members["id"].to_numpy(), return_index=True)
-    vectors = _matrix(members)[places]
-    # One more than asked for, because a member finds itself.
-    kept = min(count + 1, len(ids))
-    matches = [pa.schema({"id": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()}).empty_table()]
-    for block in _blocks(visitors, len(ids)):
-        scores = _matrix(block) @ vectors.T
-        best = _best(scores, kept)
-        matches.append(
-            pa.table(
-                {
-                    "id": np.repeat(block["id"].to_numpy(), kept),
-                    "neighbour": ids[best.ravel()],
-                    "similarity": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-        )
-    return pa.concat_tables(matches)
-
-
-def _drawn(points: DataFrame, size: int, count: int, purpose: str) -> pa.Table:
-    """``count`` of the ``size`` points, the same in every run.
-
-    The lot is first narrowed to about twice as many, so that no task sends ``count`` rows of its own.
-    """
-    lot = F.xxhash64(F.lit(purpose), "id") / 2.0**64 + 0.5
-    return points.where(lot <= (2 * count + 100) / size).orderBy(lot, "id").limit(count).toArrow()
+def _matches(points: pa.Table, groups: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """Each point's best matches within each group, which is a row of places among the points, filled up with -1."""
+    vectors, salts = _matrix(points), points["salt"].to_numpy()
+    for block in np.array_split(groups, 1 + groups.size * groups.shape[1] // BLOCK_ENTRIES):
+        scores = vectors[block] @ vectors[block].swapaxes(1, 2)
+        is_void = (salts[block][:, :, None] == salts[block][:, None]) | (block < 0)[:, :, None] | (block < 0)[:, None]
+        best = _best(np.where(is_void, -np.inf, scores), count)
+        group, own, place = np.nonzero(~np.take_along_axis(is_void, best, axis=2))
+        other = best[group, own, place]
+        ids = [points["id"].take(block[group, side]) for side in (own, other)]
+        yield from pa.table([*ids, scores[group, own, other]], ["id", "neighbour", "similarity"]).to_batches()
+
 
+def _leaf_matches(points: DataFrame, reserve: pa.Table, seed: int, count: int) -> DataFrame:
+    """Sorted by their sides of a tree's hyperplanes, consecutive points make a leaf, however they crowd.
 
-def _cells_to_visit(points: DataFrame, trial: pa.Table, pivots: np.ndarray, count: int, tolerance: float) -> int:
-    budgets = sorted({min(len(pivots), round(1.3**step)) for step in range(math.ceil(math.log(len(pivots), 1.3)) + 1)})
-    scores = points.mapInArrow(
-        partial(_trial_scores, trial=trial, pivots=pivots, budgets=budgets, count=count),
-        "budget bigint, point bigint, similarity double",
-    )
-    best = first_rows(scores, count, [F.desc("similarity")], ["budget", "point"])
-    quality = dict(best.groupBy("budget").agg(F.avg("similarity")).collect())
-    return next(budget for budget in budgets if quality[budget] >= quality[len(pivots)] - tolerance)
+    The ``reserve`` joins every leaf, so that even the smallest has enough points.
+    """
+    planes = np.random.default_rng(seed).normal(size=(TREES_PER_ROUND, _matrix(reserve).shape[1], _CODE_BITS))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tree, own in enumerate(planes):
+                sides = (_matrix(batch) @ own > 0) @ 2 ** np.arange(_CODE_BITS)
+                yield pa.record_batch([*batch.columns, np.full(len(batch), tree), sides], [*names, "tree", "sides"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, tree in ((batch, tree) for batch in batches for tree in batch["tree"].unique()):
+            run = pa.table(batch.filter(pc.equal(batch["tree"], tree))).select(names).cast(reserve.schema)
+            places = np.pad(len(reserve) + np.arange(len(run)), (0, -len(run) % LEAF_POINTS), constant_values=-1)
+            leaves = places.reshape(-1, LEAF_POINTS)
+            groups = np.hstack([leaves, np.tile(np.arange(len(reserve)), (len(leaves), 1))])
+            yield from _matches(pa.concat_tables([reserve, run]), groups, count)
+
+    names = points.columns
+    coded = points.mapInArrow(code, "id string, vector array<double>, salt bigint, tree bigint, sides bigint")
+    return coded.orderBy("tree", "sides", F.xxhash64("salt", "tree", F.lit(seed))).mapInArrow(search, _MATCH)
+
+
+def _neighbours_of_neighbours(graph: DataFrame, points: DataFrame, size: int, count: int) -> DataFrame:
+    """Compare the points around each centre: its neighbours, and as many of those that have it as theirs."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for circles in (batch["circle"] for batch in batches):
+            sizes = pc.list_value_length(circles).to_numpy()[:, None]
+            steps = np.arange(sizes.max())
+            groups = np.where(steps < sizes, sizes.cumsum(0) - sizes + steps, -1)
+            yield from _matches(pa.Table.from_struct_array(circles.flatten()), groups, count)
+
+    admirers = first_rows(graph, BREADTH * count, [F.desc("similarity"), "id"], ["neighbour"])
+    around = admirers.select("id", "neighbour").union(graph.select("neighbour", "id")).toDF("id", "centre").distinct()
+    members = lookup(around, points, ["id"], ["centre"], "inner", table_rows=size)
+    circles = members.groupBy("centre").agg(F.collect_list(F.struct(*points.columns)).alias("circle"))
+    return circles.mapInArrow(search, _MATCH)
+
+
+def _exact_mean(points: DataFrame, trial: pa.Table, count: int) -> float:
+    """The mean similarity of the trial points to their true nearest neighbours."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((len(trial), 0))
+        for batch in batches:
+            is_itself = trial["salt"].to_numpy()[:, None] == batch["salt"].to_numpy()
+            seen = np.hstack([found, np.where(is_itself, -np.inf, _matrix(trial) @ _matrix(batch).T)])
+            found = np.take_along_axis(seen, _best(seen, count), axis=1)
+        yield pa.record_batch({"point": np.nonzero(found > -np.inf)[0].copy(), "similarity": found[found > -np.inf]})
+
+    scores = points.mapInArrow(search, "point bigint, similarity double")
+    return first_rows(scores, count, [F.desc("similarity")], ["point"]).agg(F.avg("similarity")).first()[0]
+
+
+def _drawn(points: DataFrame, size: int, count: int) -> pa.Table:
+    """``count`` of the ``size`` points. The lot is narrowed first, so that no task sends that many of its own."""
+    lot = F.col("salt") / 2.0**64 + 0.5
+    return points.where(lot <= (2 * count + 100) / size).orderBy(lot, "id").limit(count).toArrow()
 
 
 def nearest_neighbours(points: DataFrame, count: int, tolerance: float) -> DataFrame:
     """For each text ``id`` with a unit ``vector``: ``count`` other ids by ``position``, and their exact cosine.
 
-    The mean similarity is about ``tolerance`` below that of the true nearest neighbours, or closer.
+    The mean similarity is about ``tolerance``, which must be positive, below that of the true nearest
+    neighbours, or closer.
     """
     points, size = materialize(points.select("id", "vector", F.xxhash64("id").alias("salt")))
     if size["rows"] < 2:
         return points.limit(0).selectExpr("id", "id AS neighbour", "1D AS similarity", "1 AS position")
-    cells = min(MAX_PIVOTS, max(count + 1, math.isqrt(size["rows"])))
-    sample = _drawn(points, size["rows"], cells, "pivot").select(["id", "vector"])
-    trial = _drawn(points, size["rows"], TRIAL_POINTS, "trial")
-    pivots, reserve = _matrix(sample), sample.slice(0, count + 1)
-    visits = _cells_to_visit(points, trial, pivots, count, tolerance)
-    routed = points.mapInArrow(
-        partial(_route, pivots=pivots, visits=visits),
-        "id string, vector array<double>, home bigint, cells array<bigint>",
-    )
-    # A cell's visitors come in shifts that fit one task. Its members are present in every shift.
-    shifts = math.ceil(size["rows"] * visits / (cells * skew.ROWS_PER_PIECE))
-    own_shift, is_member = F.pmod(F.xxhash64("id"), F.lit(shifts)), F.col("cell") == F.col("home")
-    attended = F.when(is_member, F.sequence(F.lit(0), F.lit(shifts - 1))).otherwise(F.array(own_shift))
-    matches = (
-        routed.withColumn("cell", F.explode(F.array_union("cells", F.array("home"))))
-        .select("id", "vector", "cell", is_member.alias("is_member"), F.explode(attended).alias("shift"))
-        .withColumn("is_visitor", F.col("shift") == own_shift)
-        .groupBy("cell", "shift")
-        .applyInArrow(lambda cell: _search_cell(cell, reserve, count), "id string, neighbour string, similarity double")
-        .where(F.col("id") != F.col("neighbour"))
-        .repartition("id")
-        .groupBy("id", "neighbour")
-        .agg(F.round(F.max("similarity"), 12).alias("similarity"))
-    )
-    return first_rows(matches, count, [F.desc("similarity"), "neighbour"], ["id"])
+    trial = _drawn(points, size["rows"], max(TRIAL_POINTS, count + 1))
+    exact = _exact_mean(points, trial, count)
+    on_trial = F.array_contains(F.from_json(F.lit(str(trial["salt"].to_pylist())), "array<bigint>"), F.xxhash64("id"))
+    reached = F.avg(F.when(on_trial & (F.col("position") <= count), F.col("similarity")))
+
+    graph = None
+    for number in itertools.count(1):
+        known, matches = graph, _leaf_matches(points, trial.slice(0, count + 1), number, BREADTH * count)
+        if known is not None:
+            matches = matches.union(known.drop("position"))
+            matches = matches.union(_neighbours_of_neighbours(known, points, size["rows"], count))
+        pairs = matches.groupBy("id", "neighbour").agg(F.round(F.max("similarity"), 12).alias("similarity"))
+        nearest = first_rows(pairs, BREADTH * count, [F.desc("similarity"), "neighbour"], ["id"])
+        graph, found = materialize(nearest, reached=reached)
+        if known is not None:
+            release(known)
+        log.info("Round %d leaves the neighbours %.4f short of the exact ones", number, exact - found["reached"])
+        if not exact - found["reached"] > tolerance:
+            return graph.where(F.col("position") <= count)

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coinassay.operators import skew
+from coinassay.operators import neighbours, skew
 from coinassay.operators.components import connected_components
 from coinassay.operators.frames import flatten_structs
 from coinassay.operators.neighbours import nearest_neighbours
@@ -47,7 +47,8 @@ def test_hot_keys_are_the_largest_that_overfill_a_piece_and_include_null(as_if_l
 
 
 def test_a_hot_key_is_found_however_well_its_file_compresses(spark, tmp_path):
-    spark.range(2_000_000, numPartitions=2).selectExpr("if(id < 9, 'cold', 'hot') AS key").write.parquet(f"{tmp_path}/t")
+    keys = spark.range(2_000_000, numPartitions=2).selectExpr("if(id < 9, 'cold', 'hot') AS key")
+    keys.write.parquet(f"{tmp_path}/t")
     rows = spark.read.parquet(f"{tmp_path}/t")
     assert sum(path.stat().st_size for path in tmp_path.glob("t/*.parquet")) < 100_000
     pieces = dict(tuples(rows.distinct().select("key", hot_keys(rows, ["key"]).pieces_of(["key"]))))
@@ -196,14 +197,16 @@ def test_neighbours_come_close_to_the_exact_ones(spark, copies):
     assert np.mean(similarities) > np.sort(cosines)[:, -5:].mean() - 0.03
 
 
-def test_neighbours_are_the_same_when_a_cell_is_visited_in_shifts(spark, monkeypatch):
-    def pairs():
-        found, _ = neighbours_of(spark, np.random.default_rng(6).normal(size=(300, 8)))
-        return sorted((row["id"], row["position"], row["neighbour"]) for row in found)
-
-    in_one_shift = pairs()
-    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 3)
-    assert pairs() == in_one_shift
+def test_ten_times_the_points_take_at_most_one_more_round_of_fixed_cost_per_point(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbours, "LEAF_POINTS", 16)
+    rounds = []
+    for size in (300, 3000):
+        caplog.clear()
+        with caplog.at_level("INFO", neighbours.__name__):
+            found, cosines = neighbours_of(spark, np.random.default_rng(6).normal(size=(size, 12)))
+        assert np.mean([row["similarity"] for row in found]) > np.sort(cosines)[:, -5:].mean() - 0.03
+        rounds.append(sum(record.name == neighbours.__name__ for record in caplog.records))
+    assert 2 <= rounds[1] <= rounds[0] + 1
 
 
 @pytest.mark.parametrize("size", [1, 2, 6, 7])
