@@ -64,7 +64,8 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
 def binary_labels(labels: DataFrame, column: str) -> tuple[DataFrame, dict[bool, int]]:
     """One ``label`` per ``doc_id``, and how many there are of each. Nulls are skipped; of two that differ, 1 wins."""
     given = labels.select("doc_id", F.col(column).cast("boolean").alias("label")).dropna()
-    stored, found = materialize_small(given.groupBy("doc_id").agg(F.max("label").alias("label")), ones=F.count_if("label"))
+    merged = given.groupBy("doc_id").agg(F.max("label").alias("label"))
+    stored, found = materialize_small(merged, ones=F.count_if("label"))
     return stored, {True: found["ones"], False: found["rows"] - found["ones"]}
 
 

@@ -57,8 +57,8 @@ def test_any_conversation_comes_back_exactly(spark, template):
 
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 0, None, None)]
-    found = read_back(spark, [*rows, (None, 0, "assistant", None)])
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    found = read_back(spark, [*rows, (1, 0, None, None), (None, 0, "assistant", None)])
     assert found[1]["turns"] == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     assert (found[1]["trained"], found[None]["trained"]) == ([], [""])
     assert read_back(spark, []) == {}

@@ -54,7 +54,8 @@ def test_hits_equal_brute_force_across_shards_and_blocks_of_items(spark, monkeyp
 def test_passages_are_located_and_never_span_two_documents(spark):
     words = ITEM.split()
     texts = [" ".join(words[:10]), " ".join(words[10:]), f"{LONG_TEXT} {ITEM}", ITEM.replace("q10", "x q10")]
-    index, items = build_index(corpus(spark, texts).coalesce(1)), frame(spark, "item_id string, text string", [("i", ITEM)])
+    index = build_index(corpus(spark, texts).coalesce(1))
+    items = frame(spark, "item_id string, text string", [("i", ITEM)])
     exact, near = (tuples(search(index, items, slop=slop).drop("shard", "slot")) for slop in (0, 1))
     assert exact == [(2, "i", 120_000, 120_020)] and near == [*exact, (3, "i", 0, 21)]
 

@@ -25,7 +25,8 @@ def estimates(spark, pairs):
 
 
 def test_short_texts_are_compared_exactly(spark):
-    pairs = [(stretch(0, 40), stretch(10, 70)), ("a b", " a\nb "), ("a b", "ab"), (None, ""), ("", "a"), ("a " * 99, "")]
+    pairs = [(stretch(0, 40), stretch(10, 70)), ("a b", " a\nb "), ("a b", "ab")]
+    pairs += [(None, ""), ("", "a"), ("a " * 99, "")]
     assert estimates(spark, pairs) == [(3 / 8, 3 / 4, 40), (1, 1, 1), (0, 0, 1), (1, 1, 0), (0, 1, 0), (0, 0, 1)]
 
 

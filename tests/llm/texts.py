@@ -15,7 +15,7 @@ from tests.support import frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SYLLABLES = ("ka", "lo", "mi", "nu", "pe", "ra", "si", "tu")
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ("row", "key", "node", "size", "label", "score", "count", "_salt", "shard", "block", "epoch", "shaped", "a.b")
+CLASHING = "row key node size label score count _salt shard block epoch shaped a.b".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
