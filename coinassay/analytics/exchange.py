@@ -96,7 +96,7 @@ def conversion_routes(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(pairs: DataFrame) -> DataFrame:
-    """Leave out the pairs of assets that have no other pair, until none is left. That is most, and no cycle uses one."""
+    """Leave out the pairs of assets that have no other pair, until none is left. No cycle uses one."""
     size = None
     while True:
         ends = pairs.select("symbol", F.explode(F.array("base_asset", "quote_asset")).alias("asset"))

@@ -5,7 +5,8 @@ WITH published AS (
     UNION ALL SELECT 'volatility_ranking', coin_id FROM loaded_snapshot
     WHERE high_price IS NOT NULL AND low_price IS NOT NULL
 ), origins AS (
-    SELECT coin_id, 'markets' AS feed, markets_origin[1] AS payload_id, markets_origin[2] AS position FROM loaded_snapshot
+    SELECT coin_id, 'markets' AS feed, markets_origin[1] AS payload_id, markets_origin[2] AS position
+    FROM loaded_snapshot
     UNION ALL SELECT coin_id, 'tickers', tickers_origin[1], tickers_origin[2] FROM loaded_snapshot
 )
 SELECT table_name, coin_id, feed, payload_id, landed_payloads.run_at, page, CAST(position AS INT) AS position,

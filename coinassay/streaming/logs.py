@@ -72,8 +72,8 @@ class BatchLog(DatedTable):
     def batches(self, dates: Container[date]) -> dict[date, list[int]]:
         """The batches that have a folder on each of some dates."""
         days = ",".join(str(day) for day in self.dates() if day in dates)
-        found = defaultdict(list)
-        for folder in files.matching(self.spark, f"{self.path}/{self.date_column}={{{days}}}/batch_id=*") if days else ():
+        found, pattern = defaultdict(list), f"{self.path}/{self.date_column}={{{days}}}/batch_id=*"
+        for folder in files.matching(self.spark, pattern) if days else ():
             day, batch_id = (level.partition("=")[2] for level in folder.split("/")[-2:])
             found[date.fromisoformat(day)].append(int(batch_id))
         return found

@@ -149,7 +149,8 @@ def test_an_episode_survives_a_silent_hour_and_ends_at_a_gap_of_exactly_one_or_a
 
 
 def test_a_close_gets_the_last_rate_up_to_its_poll_however_old(run):
-    reports = [("03-01 06:00", {"usd": 4, "eur": 1}), ("03-01 06:00", {"usd": 4, "eur": "2"}), ("03-02 00:00", {"x": 1})]
+    reports = [("03-01 06:00", {"usd": 4, "eur": 1}), ("03-01 06:00", {"usd": 4, "eur": "2"})]
+    reports.append(("03-02 00:00", {"x": 1}))
     summaries = numbered(payload, *[(when, {"data": {"total_market_cap": caps}}, 200) for when, caps in reports])
     polls = [("a", "03-01 05:59", 8.0), ("b", "03-01 06:00", 8.0), ("c", "03-09 00:00", 6.0, {"market_cap": 10.0})]
     found = run("listing_in_currencies", market_records=numbered(listing, *polls), global_payloads=summaries)
