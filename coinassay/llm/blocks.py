@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,11 +121,21 @@ def in_blocks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[block].cast(pa.string()).fill_null("")
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and idle ones would each hold their peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply to the ``text`` column a function from a block of texts to one result per text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(block) for block in in_blocks(texts)])
+        results = pa.concat_arrays([function(block) for block in in_blocks(texts)])
+        give_back_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8("text"))
 

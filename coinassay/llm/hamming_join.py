@@ -59,7 +59,7 @@ class Layout:
         full = 2**self.bits - 1
         symbols = (chunks.view(np.uint64)[:, None] >> self._shifts & full).astype(np.min_scalar_type(full))
         symbols = symbols.reshape(-1, self.symbols)
-        return (symbols[:, None] != symbols).sum(2, dtype=np.uint16)
+        return np.stack([(symbols != own).sum(1, dtype=np.uint16) for own in symbols])
 
     def masks(self) -> list[int]:
         """One mask per choice of the symbols of a chunk that may be wrong."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinassay.llm.blocks import Ragged
+from coinassay.llm.blocks import Ragged, give_back_memory
 from coinassay.operators.components import connected_components
 from coinassay.operators.skew import lookup
 from coinassay.session import materialize_small
@@ -43,6 +43,8 @@ def _roots_in_tiles(members: DataFrame, items: DataFrame, tiles: Column, relatio
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         roots = _first_reachable(relation(Ragged.of_lists(tile["values"])))
+        if tile["load"].to_numpy().sum() > 1 / 4:
+            give_back_memory()
         return tile.select(["group", "node", "load"]).append_column("root", tile["node"].take(roots))
 
     dealt = members.join(items, "node").select("group", F.explode(tiles).alias("tile"), "node", "load", "values")

@@ -26,6 +26,7 @@ from coinassay.llm.blocks import (
     all_word_hashes,
     byte_lengths,
     find,
+    give_back_memory,
     portions,
     runs,
     shingle_hashes,
@@ -35,7 +36,7 @@ from coinassay.llm.corpus import whole_text
 from coinassay.operators.frames import union_all
 from coinassay.session import materialize
 
-SHARD_BYTES = 16 * 2**20
+SHARD_BYTES = 8 * 2**20
 # Queries are broadcast and searched in blocks of about this much text, one pass over the index each.
 QUERY_BLOCK_BYTES = 16 * 2**20
 # A task follows up this many windows, and this many of their possible places, at a time.
@@ -58,6 +59,13 @@ def _posting_lists(words: np.ndarray) -> dict[str, pa.Array]:
     return {"term": encoded.dictionary, "gaps": pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)}
 
 
+def _index_shard(docs: pa.RecordBatch, number: int) -> pa.Table:
+    words = all_word_hashes(docs["text"], NON_ALPHANUMERIC)
+    own = pa.table({"slot": np.arange(len(words)), "doc_id": docs["doc_id"], "n_words": words.sizes})
+    rows = pa.concat_tables([own, pa.table(_posting_lists(words.values))], promote_options="default")
+    return rows.add_column(0, "shard", [np.full(len(rows), number)])
+
+
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Index every word of every ``text``, and store the index. Write the result to a table to keep it.
 
@@ -68,10 +76,8 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = (batch[part] for batch in batches for part in portions(byte_lengths(batch["text"]), shard_bytes))
         for number, shard in enumerate(shards, TaskContext.get().partitionId() << 32):
-            words = all_word_hashes(shard["text"], NON_ALPHANUMERIC)
-            own = pa.table({"slot": np.arange(len(words)), "doc_id": shard["doc_id"], "n_words": words.sizes})
-            rows = pa.concat_tables([own, pa.table(_posting_lists(words.values))], promote_options="default")
-            yield from rows.add_column(0, "shard", [np.full(len(rows), number)]).to_batches()
+            yield from _index_shard(shard, number).to_batches()
+        give_back_memory()
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     schema = f"shard bigint, slot bigint, doc_id {texts.dtypes[0][1]}, n_words bigint, term bigint, gaps binary"
@@ -173,6 +179,8 @@ def _search_block(index: DataFrame, block: DataFrame, window: int, slop: int) ->
         places = [(positions & _POSITION_MASK) - shard.starts[slots] for positions in (starts, ends)]
         documents = shard.documents.select(["shard", "slot", "doc_id"]).take(slots)
         names = [*documents.column_names, "item_id", "start", "end"]
+        del shard
+        give_back_memory()
         return pa.table([*documents.columns, ids.take(starts >> _POSITION_BITS), *places], names)
 
     wanted = F.broadcast(spark.createDataFrame(pa.table({"term": np.unique(terms)})).withColumn("wanted", F.lit(True)))
