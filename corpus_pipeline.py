@@ -20,19 +20,30 @@ from coinassay.llm.personal_data import redact_personal_data
 from coinassay.llm.toxicity import drop_toxic, fit_toxicity
 from coinassay.session import materialize
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 7 MB at a time, unless the session says otherwise. Both sides hold several batches."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "7m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the data folder's labelled documents finds toxic. A null text is scored as an empty one."""
+    _use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(documents(spark, sf_dir), read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group linked by a similarity of 0.8. Texts without words stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which 5% or more quotes the benchmark. Texts without words stay."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -46,6 +57,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources within as many words as are left: one row per use of a document that has words."""
+    _use_small_batches(spark)
     return mix_sources(docs)
 
 
