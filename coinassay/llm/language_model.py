@@ -37,6 +37,8 @@ KEPT, FOLLOWERS = -1, -2
 # A task counts this much text before it sends the counts on, and scores this much at a time.
 COUNTING_BYTES = 8 * 2**20
 SCORING_BYTES = 2 * 2**20
+# A token seen no more often than this costs less to join than to send to every executor, at any size of corpus.
+RARE_COUNT = 2
 # The n-grams of about this many tokens are added up at once.
 BUCKET_TOKENS = 2**20
 
@@ -101,7 +103,7 @@ def _count_tokens(texts: DataFrame, max_common: int) -> Vocabulary:
     # N tokens have fewer than √(2N) different counts, which bounds this list.
     spectrum = sorted(counts.groupBy(F.col("count").alias("seen")).count().collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([tokens for _, tokens in spectrum]), max_common, "right")
-    too_rare = spectrum[fitting].seen if fitting < len(spectrum) else 0
+    too_rare = max(RARE_COUNT, spectrum[fitting].seen if fitting < len(spectrum) else 0)
     common = counts.where(F.col("count") > too_rare).toArrow().sort_by("token")
     shared = texts.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in common.columns))
     return Vocabulary(counts, found["rows"], found["tokens"] or 0, shared)
