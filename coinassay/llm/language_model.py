@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinassay.llm.blocks import GOLDEN, Ragged, all_word_hashes, byte_lengths, find, mix, portions
+from coinassay.llm.blocks import GOLDEN, Ragged, all_word_hashes, byte_lengths, find, give_back_memory, mix, portions
 from coinassay.llm.corpus import documents, held_out, whole_text
 from coinassay.llm.count_filter import SHARD_MASK, CountFilter, FilterShape, build_filter
 from coinassay.operators.frames import union_all
@@ -35,12 +35,12 @@ END = 0
 KEPT, FOLLOWERS = -1, -2
 
 # A task counts this much text before it sends the counts on, and scores this much at a time.
-COUNTING_BYTES = 8 * 2**20
+COUNTING_BYTES = 3 * 2**20
 SCORING_BYTES = 2 * 2**20
 # A token seen no more often than this costs less to join than to send to every executor, at any size of corpus.
 RARE_COUNT = 2
 # The n-grams of about this many tokens are added up at once.
-BUCKET_TOKENS = 2**20
+BUCKET_TOKENS = 2**19
 
 
 def _parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
@@ -50,6 +50,7 @@ def _parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.R
             words = all_word_hashes(batch["text"][part])
             tokens = np.insert(words.values.view(np.int64), words.offsets[1:], END)
             yield batch[part], Ragged.of_sizes(tokens, words.sizes + 1)
+        give_back_memory()
 
 
 def _contexts(tokens: np.ndarray, order: int) -> list[np.ndarray]:
@@ -95,7 +96,7 @@ def _common_counts(common: Broadcast, tokens: np.ndarray) -> np.ndarray:
 
 def _count_tokens(texts: DataFrame, max_common: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _parts(batches, 2 * COUNTING_BYTES):
+        for _, tokens in _parts(batches, 3 * COUNTING_BYTES):
             yield pa.record_batch(list(np.unique(tokens.values, return_counts=True)), ["token", "count"])
 
     partial = texts.mapInArrow(count, "token bigint, count bigint")
@@ -114,6 +115,8 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     partial = pa.table({name: pc.list_flatten(bucket[name]) for name in ("context", "word", "count")})
     summed = partial.group_by(["context", "word"], use_threads=False).aggregate([("count", "sum")])
     contexts, words, counts = (summed[name].to_numpy().astype(np.int64) for name in ("context", "word", "count_sum"))
+    del partial, summed
+    give_back_memory()
     distinct, places = _numbered(contexts)
     entries = {
         "context": [contexts, distinct, distinct],
