@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinassay.llm.blocks import Ragged
@@ -24,9 +24,6 @@ from coinassay.llm.linkage import linked_classes
 from coinassay.operators.skew import hot_keys, lookup
 from coinassay.session import materialize_small
 
-# A task makes about this many index entries, which it can count in memory.
-ENTRIES_PER_TASK = 2**20
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -79,14 +76,27 @@ class Layout:
 
 
 def _index_entries(signatures: DataFrame, layout: Layout) -> DataFrame:
-    masks = layout.masks()
-    keys = [F.xxhash64("chunk", F.lit(n), F.col("content").bitwiseAND(mask)) for n, mask in enumerate(masks)]
-    tasks = signatures.count() * layout.chunks * len(masks) // ENTRIES_PER_TASK
-    return (
-        signatures.repartition(max(tasks, signatures.sparkSession.sparkContext.defaultParallelism), "node")
-        .select("node", F.posexplode("signature").alias("chunk", "content"))
-        .select("node", F.explode(F.array(*keys)).alias("key"))
-    )
+    keys = [F.xxhash64("chunk", F.lit(n), F.col("content").bitwiseAND(mask)) for n, mask in enumerate(layout.masks())]
+    chunks = signatures.select("node", F.posexplode("signature").alias("chunk", "content"))
+    return chunks.select("node", F.explode(F.array(*keys)).alias("key"))
+
+
+def _shared_entries(signatures: DataFrame, layout: Layout) -> DataFrame:
+    """The entries whose key another node has too, with their bucket's size, ``crowd``, and first node, ``leader``.
+
+    Nearly all keys are unique, so counting them and joining the counts back would shuffle the whole index twice.
+    Only hot keys, which no single task may get, are counted that way.
+    """
+    entries = _index_entries(signatures, layout)
+    hot = hot_keys(entries, ["key"], signatures.count())
+    is_hot, bucket = hot.include(["key"]), Window.partitionBy("key")
+    measures = {"crowd": F.count("*"), "leader": F.min("node")}
+    counted = entries.where(~is_hot).withColumns({name: measure.over(bucket) for name, measure in measures.items()})
+    if hot:
+        crowded = entries.where(is_hot)
+        buckets = crowded.groupBy("key").agg(*[measure.alias(name) for name, measure in measures.items()])
+        counted = counted.unionByName(lookup(crowded, buckets, ["key"], ["node"], hot=hot, table_rows=len(hot.pieces)))
+    return counted.where(F.col("crowd") > 1)
 
 
 def hamming_classes(signatures: DataFrame, radius: int, layout: Layout = Layout()) -> DataFrame:
@@ -98,17 +108,13 @@ def hamming_classes(signatures: DataFrame, radius: int, layout: Layout = Layout(
     in_common = layout.keys_in_common(radius)
     if in_common < 1:
         raise ValueError(f"{layout} cannot guarantee a radius of {radius}; allow more errors or use shorter chunks")
-    entries = _index_entries(signatures, layout)
-    buckets = entries.groupBy("key").agg(F.count("*").alias("crowd"), F.min("node").alias("leader"))
-    shared, found = materialize_small(buckets.where(F.col("crowd") > 1), largest=F.max("crowd"))
-    hot = hot_keys(entries, ["key"], found["largest"] or 0)
 
     # A node has a fixed number of keys, which bounds its list. Buckets with the same leader are searched as one
     # group, so that two similar signatures meet once or a few times instead of once per key.
     rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "leader")))["leader"]
     searched = F.array_distinct(F.slice("leaders", 1, F.greatest(F.size("leaders") - in_common + 1, F.lit(0))))
     members, _ = materialize_small(
-        lookup(entries, shared, ["key"], ["node"], "inner", hot=hot, table_rows=found["rows"])
+        _shared_entries(signatures, layout)
         .groupBy("node")
         .agg(rarest_first.alias("leaders"))
         .select(F.explode(searched).alias("group"), "node", F.lit(layout.chunks).alias("size"))

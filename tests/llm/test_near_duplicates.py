@@ -50,6 +50,17 @@ def test_the_hamming_join_finds_every_pair_within_the_radius_and_no_other(spark,
     assert dict(tuples(found)) == {node: node - node % 2 for node in range(120) if node % 4 < 2}
 
 
+def test_crowded_buckets_give_the_same_classes_whether_or_not_they_count_as_hot(spark, at_any_size):
+    layout, chance = Layout(), np.random.default_rng(2)
+    symbols = np.tile(chance.integers(2**layout.bits, size=layout.symbols), (80, 1))
+    for node, own in enumerate(symbols):
+        own[chance.permutation(layout.symbols)[:node]] = chance.integers(2**layout.bits, size=node)
+    rows = [(node, layout.pack(own).tolist()) for node, own in enumerate(symbols)]
+    classes = smallest_reachable(len(rows), lambda one, other: (symbols[one] != symbols[other]).sum() <= 41)
+    found = hamming_classes(frame(spark, "node bigint, signature array<bigint>", rows), 41, layout)
+    assert sorted(tuples(found)) == [(node, own) for node, own in enumerate(classes) if classes.count(own) > 1]
+
+
 def test_a_radius_that_the_layout_cannot_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="cannot guarantee"):
         hamming_classes(spark.range(0), 64)
