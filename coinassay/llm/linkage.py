@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.llm.blocks import Ragged, give_back_memory
+from coinassay.operators import skew
 from coinassay.operators.components import connected_components
 from coinassay.operators.skew import lookup
 from coinassay.session import materialize_small
@@ -37,8 +38,11 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _roots_in_tiles(members: DataFrame, items: DataFrame, tiles: Column, relation: Relation) -> DataFrame:
-    """Send each member to its array of ``tiles``, and give it the smallest node it reaches in each as ``root``."""
+def _roots_in_tiles(members: DataFrame, count: int, items: DataFrame, tiles: Column, relation: Relation) -> DataFrame:
+    """Send each member to its array of ``tiles``, and give it the smallest node it reaches in each as ``root``.
+
+    There are at most ``count`` members. If that is few, they are sent to the far wider items, which stay in place.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -47,6 +51,7 @@ def _roots_in_tiles(members: DataFrame, items: DataFrame, tiles: Column, relatio
             give_back_memory()
         return tile.select(["group", "node", "load"]).append_column("root", tile["node"].take(roots))
 
+    members = F.broadcast(members) if count <= skew.BROADCAST_ROWS else members
     dealt = members.join(items, "node").select("group", F.explode(tiles).alias("tile"), "node", "load", "values")
     return dealt.groupBy("group", "tile").applyInArrow(compare, "group bigint, node bigint, load double, root bigint")
 
@@ -55,7 +60,7 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
-def _loose_links(members: DataFrame, items: DataFrame, relation: Relation) -> DataFrame:
+def _loose_links(members: DataFrame, count: int, items: DataFrame, relation: Relation) -> DataFrame:
     """Compare each block of ``loose`` members with every later block. The settled members fill the last ones."""
     blocks = [F.ceil(F.sum(F.when(F.col("loose") == kind, F.col("load")))) for kind in (True, False)]
     counted = members.groupBy("group").agg(blocks[0].alias("loose_blocks"), blocks[1].alias("settled_blocks"))
@@ -65,7 +70,7 @@ def _loose_links(members: DataFrame, items: DataFrame, relation: Relation) -> Da
     others = F.sequence(F.lit(0), F.when(F.col("loose"), total).otherwise(F.col("loose_blocks")) - 1)
     tiles = F.transform(F.array_remove(others, own), lambda other: F.least(own, other) * total + F.greatest(own, other))
     concerned = lookup(members, unsettled, ["group"], ["node"], "inner", table_rows=found["rows"])
-    return _roots_in_tiles(concerned, items, tiles, relation)
+    return _roots_in_tiles(concerned, count, items, tiles, relation)
 
 
 def linked_classes(members: DataFrame, items: DataFrame, relation: Relation) -> DataFrame:
@@ -76,7 +81,7 @@ def linked_classes(members: DataFrame, items: DataFrame, relation: Relation) ->
     ``node``, with the smallest node of its class as ``component``.
     """
     load = F.least(F.greatest(F.col("size") / BLOCK_VALUES, F.lit(1 / BLOCK_NODES)), F.lit(1.0))
-    members = members.select("group", "node", load.alias("load"))
+    members, count = members.select("group", "node", load.alias("load")), members.count()
     groups = members.groupBy("group").agg(F.min("node").alias("hub"), F.ceil(F.sum("load")).alias("blocks"))
     large, found = materialize_small(groups.where(F.col("blocks") > 2))
 
@@ -84,11 +89,12 @@ def linked_classes(members: DataFrame, items: DataFrame, relation: Relation) ->
         marked = lookup(members, large, ["group"], ["node"], table_rows=found["rows"]).fillna({"blocks": 1})
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
         tiles = F.when(F.col("node") == F.col("hub"), every_block).otherwise(F.array(_block("blocks")))
-        links, _ = materialize_small(_roots_in_tiles(marked, items, tiles, relation).distinct())
+        links, _ = materialize_small(_roots_in_tiles(marked, count, items, tiles, relation).distinct())
         of_large = lookup(links, large, ["group"], ["node"], "inner", table_rows=found["rows"])
-        links = links.union(_loose_links(of_large.withColumn("loose", F.col("root") != F.col("hub")), items, relation))
+        of_large = of_large.withColumn("loose", F.col("root") != F.col("hub"))
+        links = links.union(_loose_links(of_large, count, items, relation))
     else:
-        links = _roots_in_tiles(members, items, F.array(F.lit(0)), relation)
+        links = _roots_in_tiles(members, count, items, F.array(F.lit(0)), relation)
 
     followers = connected_components(links.select("node", "root"))
     return followers.union(followers.select(F.col("component").alias("node"), "component").distinct())
