@@ -29,7 +29,6 @@ def data_dir(spark, tmp_path_factory):
 def results(request, spark, data_dir):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_PIECE", request.param)
-        patch.setattr(skew, "BYTES_PER_ROW", 1)
         yield from side_by_side(request, JOBS, spark, data_dir)
 
 
