@@ -26,6 +26,8 @@ MAX_CUTS = 8192
 SIGHTINGS_PER_PIECE = 100
 # A table that was counted and has at most this many rows is broadcast instead of shuffled.
 BROADCAST_ROWS = 200_000
+# Where rows have no bounded width, the table must also have been measured at no more than this.
+BROADCAST_BYTES = 64 * 2**20
 SEED = 1
 
 
@@ -93,6 +95,7 @@ def lookup(
     *,
     hot: HotKeys | None = None,
     table_rows: int | None = None,
+    table_bytes: int = 0,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``table`` with one row per key.
 
@@ -102,8 +105,9 @@ def lookup(
 
     Without ``hot``, the rows are read once more to find the hot keys; pass it unless they are stored.
     ``table_rows`` is a known upper bound of the table's size, which lets a small table be broadcast.
+    If its rows hold lists or texts of any length, give their measured size as ``table_bytes`` too.
     """
-    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+    if table_rows is not None and table_rows <= BROADCAST_ROWS and table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     if hot is None:
         hot = hot_keys(rows, keys)
