@@ -49,9 +49,9 @@ def witnessed_polls(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     traded = quotes(tickers).select(
         F.lit("tickers"), "symbol", "symbol", *POLL_ORDER, "exchange_price_usd", F.lit(None)
     )
-    polls, size = materialize(listed.union(traded).distinct())
+    polls = listed.union(traded)
     poll, hour = F.struct("ingestion_timestamp", "price"), {"hour_start": utc_hour("ingestion_timestamp")}
-    line = Timeline.of(polls, ["series", "feed"], size=size["rows"])
+    line = Timeline.of(polls, ["series", "feed"]).without_copies()
     in_line = line.with_running(previous=previous(poll), next=following(poll)).withColumns(hour)
 
     same_hour = ["symbol", "hour_start", "feed"]
@@ -62,7 +62,7 @@ def witnessed_polls(markets: DataFrame, tickers: DataFrame) -> DataFrame:
         .groupBy(*same_hour)
         .agg(F.max_by(poll, F.struct("market_cap", *POLL_ORDER)).alias("other_source"))
     )
-    hot = hot_keys(polls.withColumns(hour), same_hour, size["rows"])
+    hot = hot_keys(polls.withColumns(hour), same_hour)
     evidence = []
     for witness in WITNESSES:
         minutes = F.abs(micros_between("ingestion_timestamp", f"{witness}.ingestion_timestamp")) / MINUTE

@@ -143,13 +143,20 @@ class Timeline:
     def _in_order(self) -> WindowSpec:
         return self.same_slice.orderBy(*self.order)
 
+    def _last_per(self, place: Column) -> Timeline:
+        is_last = ~F.lead(place).over(self._in_order).eqNullSafe(place)
+        return replace(self, rows=self.rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last"))
+
+    def without_copies(self) -> Timeline:
+        """Each row once. Copies lie side by side in their slice, so this needs no shuffle of its own."""
+        return self._last_per(F.struct(*self.order))
+
     def corrected(self) -> Timeline:
         """Only the last row of each instant, so that corrections replace what they correct."""
         instant = self.order[0]
         if self.divides_instants:
             return replace(self, rows=latest_per_key(self.rows, [*self.keys, instant], self.order))
-        is_last = ~F.lead(instant).over(self._in_order).eqNullSafe(F.col(instant))
-        return replace(self, rows=self.rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last"))
+        return self._last_per(F.col(instant))
 
     def with_running(self, **columns: Running) -> DataFrame:
         """The rows, with one more column for each running value."""

@@ -222,3 +222,18 @@ def test_structs_flatten_to_any_depth(spark):
         {"a": 1, "b_c": None, "b_d_e.f": 2},
         {"a": 3, "b_c": None, "b_d_e.f": None},
     ]
+
+
+def test_a_timeline_without_copies_keeps_corrections_and_never_follows_a_row_by_itself(spark, at_any_size):
+    polls = [(key, at(f"03-01 12:{n // 2:02}"), n) for key, count in (("hot", 40), ("cold", 2)) for n in range(count)]
+    rows = frame(spark, "key string, ingestion_timestamp timestamp, record_id bigint", polls + polls[::3] * 2)
+    line = Timeline.of(rows, ["key"]).without_copies().with_running(before=previous("record_id"))
+    found = tuples(line.select("key", "record_id", "before"))
+    assert Counter(found) == Counter((key, n, n - 1 if n else None) for key, _, n in polls)
+
+
+@pytest.mark.parametrize("excess", [0, 1])
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark, capsys, excess):
+    size = skew.BROADCAST_BYTES + excess
+    lookup(spark.range(5), spark.range(2), ["id"], ["id"], table_rows=2, table_bytes=size).explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == (not excess)
