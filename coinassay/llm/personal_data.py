@@ -133,9 +133,10 @@ def _likeliest(scored: DataFrame, *keys: str) -> DataFrame:
 def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, int]:
     usable, size = _usable_patterns(docs, mentions, settings)
     more_seeds = [F.when(F.col("value").rlike(shape), kind) for kind, shape in settings.seeds.items()]
+    # An identifier may be as long as its text. In the graph it is a hash, so that the rows have a bounded width.
     edges, graph = materialize_small(
         lookup(mentions, usable, ["pattern"], ["key"], "inner", table_rows=size)
-        .groupBy("pattern", "support", "value")
+        .groupBy("pattern", "support", F.xxhash64("value").alias("value"))
         .agg(F.max(F.coalesce("kind", *more_seeds)).alias("seed"))
     )
     seeds = edges.select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence")).dropna()
@@ -173,10 +174,11 @@ def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     discovered, found = materialize_small(
         _likeliest(taken, "key", "start", "end", "value")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("discovered"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("discovered")),
+        bytes=F.zeroifnull(F.sum(F.octet_length(F.to_json("discovered")))),
     )
     rows = pack(docs, doc_id=F.col("doc_id"), key=text_key(), shaped=shaped_spans(whole_text()))
-    joined = lookup(rows, discovered, ["key"], ["doc_id"], table_rows=found["rows"])
+    joined = lookup(rows, discovered, ["key"], ["doc_id"], table_rows=found["rows"], table_bytes=found["bytes"])
     return joined.withColumn("discovered", F.coalesce("discovered", no_spans()))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coinassay.llm.identifiers import redact, shaped_spans
 from coinassay.llm.personal_data import Bootstrap, learn_patterns, redact_personal_data, with_personal_data
+from coinassay.operators import skew
 from tests.llm.texts import ODD_TEXTS, corpus, odd_corpus, runs_python, with_clashing_columns
 from tests.support import records, tuples
 
@@ -74,6 +75,14 @@ def test_patterns_learned_from_seeds_discover_identifiers_of_another_shape(spark
     }
 
 
+def test_a_single_text_with_very_many_discovered_spans_is_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    marked = with_personal_data(corpus(spark, ["write to a_user77 , " * 500, *TEACHING]))
+    marked.explain(extended=True)
+    assert "strategy=broadcast" not in capsys.readouterr().out
+    assert tuples(marked.where("doc_id = 0").select(F.size("discovered"))) == [(500,)]
+
+
 def test_one_round_reaches_only_the_patterns_of_the_seeds_and_never_a_common_word(spark):
     patterns = tuples(learn_patterns(corpus(spark, TEACHING), Bootstrap(rounds=1)))
     assert patterns == [("before to", round(20 / 24, 9), "email"), ("before write to", round(20 / 24, 9), "email")]
