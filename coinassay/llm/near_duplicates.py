@@ -97,7 +97,10 @@ def _is_keeper() -> Column:
 def _find_duplicates(docs: DataFrame, similarity: Similarity) -> _Duplicates:
     keyed = docs.select("doc_id", text_key().alias("key"), "text")
     signed = per_text(similarity.sign, "size bigint, signature array<bigint>").alias("signed")
-    rows, _ = materialize(keyed.select("doc_id", "key", signed).select("doc_id", "key", "signed.*"))
+    rows, counted = materialize(
+        keyed.select("doc_id", "key", signed).select("doc_id", "key", "signed.*"),
+        wordless=F.count_if(F.col("size") == 0),
+    )
 
     # The numbers are arbitrary, but fixed once they are stored.
     texts, found = materialize_small(
@@ -107,7 +110,8 @@ def _find_duplicates(docs: DataFrame, similarity: Similarity) -> _Duplicates:
         .withColumn("node", F.monotonically_increasing_id()),
         most_copies=F.max("copies"),
     )
-    hot = hot_keys(rows, ["key"], found["most_copies"] or 0)
+    # Texts without words are nobody's copies, but they go through the same joins and share their keys.
+    hot = hot_keys(rows, ["key"], max(found["most_copies"] or 0, counted["wordless"]))
 
     close = hamming_classes(texts.select("node", "signature"), similarity.radius, similarity.layout)
     suspects, found = materialize_small(close.toDF("node", "group").join(texts.select("node", "key", "size"), "node"))

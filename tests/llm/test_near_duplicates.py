@@ -124,3 +124,10 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, as_if_large):
 
 def test_no_documents_have_no_classes(spark):
     assert duplicate_classes(corpus(spark, [])).isEmpty()
+
+
+def test_a_flood_of_empty_texts_is_spread_over_tasks_and_stays(spark, as_if_large, capsys):
+    classes = duplicate_classes(corpus(spark, [prose(1, 20)] * 2 + [None, ""] * 20))
+    classes.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert [row["doc_id"] for row in records(classes) if not row["kept"]] == [1]
