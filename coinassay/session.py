bronze_stage_run: parse each landed response once

Symptom: Loading the three feeds together scanned and parsed the listing and ticker responses three times and the summaries twice, although the parse was meant to be kept.
Evidence: The plans had 8 payload scans and no cached scan. Loader threads had no active session, so Spark filed the cache under default JSON settings and the writes missed it; where it is found, concurrent scans race to fill it.
Fix: Make the kept parse work: in_parallel gives its threads the session, and cached fills the cache once before any reader starts, on local disk so that it need not fit in memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 338 -> 308 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 1.87 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 138 -> 105 MB; at 6 GB of input CPU 968 -> 817 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 26.88 -> 11.16 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 319 -> 285 MB; with hot keys, at 1 GB of input CPU 338 -> 329 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 1.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 138 -> 105 MB.

@@ -13,7 +13,7 @@ from functools import cache
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,15 +127,21 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several jobs read them. What a lost executor held is computed again."""
+    """Keep rows on the executors' disks while several jobs read them. What a lost executor held is computed again.
+
+    The rows are computed here, as scans that start side by side would each compute what is not yet kept.
+    """
     try:
-        yield rows.persist()
+        rows.persist(StorageLevel.DISK_ONLY).select().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
 
 
 def in_parallel(spark: SparkSession, *calls: Callable[[], T]) -> list[T]:
     """Submit independent jobs side by side. All have ended by the time the first failure is raised."""
-    with ThreadPoolExecutor(len(calls)) as pool:
+    # A new thread has no active session. Spark would identify its plans by default settings and miss cached rows.
+    activate = getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession
+    with ThreadPoolExecutor(len(calls), initializer=activate, initargs=(spark._jsparkSession,)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
     return [future.result() for future in futures]

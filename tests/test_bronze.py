@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from coinassay.functions.times import DateRange
-from coinassay.plans.bronze import backfill_archive, history_rows, load_feed
+from coinassay.plans.bronze import backfill_archive, history_rows, load_feed, run_bronze, stored_dates
 from coinassay.quality.payloads import FaultyPayloads, field_census, quarantine_payloads, quarantine_report
 from coinassay.sources.feeds import GLOBAL, MARKETS, TICKERS
 from coinassay.sources.json_files import read_response_files
@@ -75,6 +75,23 @@ def test_a_rerun_replaces_its_date_unless_it_brought_nothing(spark, lake):
     assert first_date and file_stamps(f"{table.path}/source=markets/ingestion_date=2024-03-01") == first_date
 
 
+def test_the_stage_bears_nulls_repeated_keys_and_responses_that_come_twice(lake, tmp_path):
+    unusable = [payload(2, "03-01 09:00", None), payload(3, "03-02 00:00", "[{}]", None)]
+    bodies = {
+        "market_payloads": '[{"id": "a", "id": "b"}, {"id": null}]',
+        "ticker_payloads": '[{"symbol": "AEUR", "symbol": "AUSDT"}, {"symbol": null}]',
+        "global_payloads": '{"data": 1, "data": null}',
+    }
+    tables = {name: [payload(1, "03-01 00:00", body), *unusable] * 2 for name, body in bodies.items()}
+    landing = write_inputs(tmp_path / "landing", **tables)
+    run = (date(2024, 3, 1), at("03-01 00:00"))
+    for _ in range(2):
+        run_bronze(lake, landing)
+        assert tuples(stored_dates(lake)) == [("global", *run, 1), ("markets", *run, 4), ("tickers", *run, 2)]
+        for table in lake.quarantine.values():
+            assert tuples(table.read().groupBy("reason").count()) == [("empty_body", 2), ("http_error", 2)]
+
+
 def test_the_summary_keeps_its_totals_as_text_too(spark, lake):
     body = '{"data": {"total_market_cap": {"usd": 2500000000000.5}, "total_volume": {"usd": "n/a"}}}'
     load_feed(lake, GLOBAL, payloads(spark, payload(1, "03-01 00:00", body)))

@@ -6,12 +6,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coinassay.catalog import JOBS
-from coinassay.plans.bronze import history_rows, load_feed
+from coinassay.plans.bronze import history_rows, load_feed, run_bronze
 from coinassay.plans.silver import load_prices
+from coinassay.session import cached
 from coinassay.sources import payloads
 from coinassay.sources.feeds import MARKETS
+from coinassay.storage.tables import DatedTable
 from tests.support import input_frame, listing, payload, sample_data
 
 # Jobs that are one plan from scan to result, with the shuffles that each needs.
@@ -47,6 +50,19 @@ def plan(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The optimised plan of the rows that each dated table is given, by the table's path."""
+    replace, plans = DatedTable.replace, {}
+
+    def recording(table, rows, **options):
+        plans[table.path] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return replace(table, rows, **options)
+
+    monkeypatch.setattr(DatedTable, "replace", recording)
+    return plans
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
 
@@ -83,6 +99,23 @@ def test_a_raw_load_feeds_its_table_and_its_quarantine_from_one_parse(spark, lak
     assert (len(calls), lake.bronze["markets"].read().count(), lake.quarantine["markets"].read().count()) == (1, 1, 1)
 
 
+def test_feeds_loaded_side_by_side_write_both_their_tables_from_the_kept_parse(spark, lake, written_plans):
+    # Spark only compares a plan at the moment it is kept if something else is kept already.
+    with cached(spark.range(1)):
+        run_bronze(lake, sample_data("sf0.001"))
+    assert len(written_plans) == 6
+    assert [path for path, plan in written_plans.items() if "InMemoryRelation" not in plan] == []
+
+
+def test_kept_rows_are_computed_before_their_first_reader_and_never_again(spark):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda number: computed.add(1) or number, "bigint")
+    with cached(spark.range(6, numPartitions=3).select(counting("id").alias("id"))) as rows:
+        assert computed.value == 6
+        assert rows.join(rows.distinct(), "id").count() == 6
+    assert computed.value == 6 and not rows.is_cached
+
+
 @pytest.mark.parametrize("name", ["source_freshness", "listing_churn_daily"])
 def test_a_calendar_comes_from_the_stored_aggregate_and_not_from_another_scan(plan, name):
     assert "_records.parquet" not in plan(name)
