bronze_partition_overwrite: pre-count only the replaced dates

Symptom: Reloading a few dates of the listing opened every file of the stored history twice, once before the load and once after it.
Evidence: The first count listed 42 date folders and read 722,221 rows, of which only 96,526 lay on dates that the load replaced.
Fix: load_feed collects each date's surviving run and names those dates before it writes, so reload_markets counts only them; untouched dates take both counts from the final scan of the stored table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 602 -> 457 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 1.90 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1477 -> 1482 s, shuffle 11.15 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 28.94 -> 11.34 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 460 -> 444 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 1.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -6,6 +6,8 @@ replaces nothing. Every row keeps its JSON, and what cannot be used goes to the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.market import is_dollar_pair
 from coinassay.functions.numbers import or_zero, parse_integer, parse_number, whole_units
-from coinassay.functions.times import ALL_DATES, DateRange, count_of_date, rows_per_date, utc_date
+from coinassay.functions.times import ALL_DATES, DateRange, count_of_date, distinct_dates, rows_per_date, utc_date
 from coinassay.operators.frames import flatten_structs, latest_per_key, union_all
 from coinassay.operators.skew import lookup
 from coinassay.records import LISTING_NUMBERS
@@ -123,18 +125,31 @@ def daily_summaries(payloads: DataFrame) -> DataFrame:
     return latest_per_key(global_rows(unpack(payloads, GLOBAL)), ["ingestion_date"])
 
 
-def load_feed(lake: Lake, feed: Feed, payloads: DataFrame, watched: DataFrame | None = None) -> Written:
+def load_feed(
+    lake: Lake,
+    feed: Feed,
+    payloads: DataFrame,
+    watched: DataFrame | None = None,
+    before_replacing: Callable[[set[date]], None] | None = None,
+) -> Written:
     """Store a feed's records in the raw layer and its faulty payloads in the quarantine.
 
     Each body is parsed once, for both tables. The records of the runs that survive go to their files
-    without a shuffle. Only the dates for which there are records are replaced.
+    without a shuffle. Only the dates for which there are records are replaced. ``before_replacing`` is
+    told those dates while they still hold their old rows.
     """
     with cached(open_payloads(payloads, feed)) as opened:
         if feed == GLOBAL:
             rows = latest_per_key(global_rows(records_of(opened)), ["ingestion_date"])
+            if before_replacing:
+                before_replacing(set(distinct_dates(rows, "ingestion_date")))
         else:
-            records = records_of(opened.join(F.broadcast(last_runs(opened, feed, watched)), "run_at", "left_semi"))
+            runs = last_runs(opened, feed, watched).dropna()
+            run_of_date = dict(runs.select(utc_date("run_at"), F.unix_micros("run_at")).collect())
+            records = records_of(opened.where(F.unix_micros("run_at").isin(sorted(run_of_date.values()))))
             rows = market_rows(records) if feed == MARKETS else ticker_rows(records, watched)
+            if before_replacing:
+                before_replacing(set(run_of_date))
         written, _ = in_parallel(
             lake.spark,
             lambda: lake.bronze[feed.name].replace(rows, regroup=False),
@@ -144,10 +159,19 @@ def load_feed(lake: Lake, feed: Feed, payloads: DataFrame, watched: DataFrame |
 
 
 def reload_markets(lake: Lake, payloads: DataFrame) -> DataFrame:
-    """Load listing payloads over what is stored, and report per date whether it was kept, replaced or added."""
+    """Load listing payloads over what is stored, and report per date whether it was kept, replaced or added.
+
+    Only the dates about to be replaced are counted beforehand. The others keep their files, and so their counts.
+    """
     table = lake.bronze[MARKETS.name]
-    rows_before = count_of_date(rows_per_date(table.read(), "ingestion_date"), "ingestion_date")
-    untouched = ~F.col("ingestion_date").isin(sorted(load_feed(lake, MARKETS, payloads).dates))
+    replaced: dict[date, int] = {}
+
+    def count_replaced(dates: set[date]) -> None:
+        replaced.update(rows_per_date(table.read(dates), "ingestion_date"))
+
+    written = load_feed(lake, MARKETS, payloads, before_replacing=count_replaced)
+    untouched = ~F.col("ingestion_date").isin(sorted(written.dates))
+    rows_before = F.when(untouched, F.count("*")).otherwise(count_of_date(replaced, "ingestion_date"))
     outcome = F.when(untouched, "kept").when(rows_before > 0, "replaced").otherwise("added")
     return (
         table.read()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from coinassay.functions.times import DateRange
-from coinassay.plans.bronze import backfill_archive, history_rows, load_feed, run_bronze, stored_dates
+from coinassay.plans.bronze import backfill_archive, history_rows, load_feed, reload_markets, run_bronze, stored_dates
 from coinassay.quality.payloads import FaultyPayloads, field_census, quarantine_payloads, quarantine_report
 from coinassay.sources.feeds import GLOBAL, MARKETS, TICKERS
 from coinassay.sources.json_files import read_response_files
@@ -75,6 +75,48 @@ def test_a_rerun_replaces_its_date_unless_it_brought_nothing(spark, lake):
     assert first_date and file_stamps(f"{table.path}/source=markets/ingestion_date=2024-03-01") == first_date
 
 
+@pytest.mark.parametrize(("feed", "body"), [(MARKETS, [{}]), (TICKERS, [{"symbol": "AUSDT"}]), (GLOBAL, {})])
+def test_a_load_names_its_dates_while_they_still_hold_their_old_rows(spark, lake, feed, body):
+    load_feed(lake, feed, payloads(spark, payload(1, "03-01 00:00", body)))
+    seen = []
+
+    def look(dates):
+        seen.append((dates, tuples(lake.bronze[feed.name].read().select("payload_id"))))
+
+    landed = payloads(spark, payload(2, "03-01 09:00", body), payload(3, "03-02 09:00", body, 500))
+    assert load_feed(lake, feed, landed, before_replacing=look).dates == {date(2024, 3, 1)}
+    assert seen == [({date(2024, 3, 1)}, [(1,)])]
+
+
+def test_a_reload_reports_dates_with_repeats_null_ids_and_failed_runs(spark, lake):
+    history = [listing(day, "a", f"03-0{day} 00:00") for day in (1, 1, 2, 2, 2, 3)]
+    history.append(listing(4, "a", "03-01 01:00", id=None))
+    lake.bronze["markets"].replace(history_rows(input_frame(spark, "market_records", history), MARKETS))
+    landed = payloads(
+        spark,
+        payload(1, "03-02 08:00", [{"id": "b"}]),
+        *[payload(2, "03-02 23:59:59.999999", [{"id": "c"}, {"id": None}])] * 2,
+        payload(3, "03-03 09:00", None),
+        payload(4, "03-04 00:00", [{}]),
+        payload(5, "03-05 09:00", []),
+        payload(6, "03-06 09:00", [{"id": "d"}]) | {"run_at": None},
+    )
+    assert tuples(reload_markets(lake, landed)) == [
+        (date(2024, 3, 1), "kept", 3, 3, 1, at("03-01 01:00")),
+        (date(2024, 3, 2), "replaced", 3, 4, 1, at("03-02 23:59:59.999999")),
+        (date(2024, 3, 3), "kept", 1, 1, 1, at("03-03 00:00")),
+        (date(2024, 3, 4), "added", 0, 1, 0, at("03-04 00:00")),
+    ]
+
+
+def test_a_reload_bears_an_empty_table_and_an_empty_load(spark, lake):
+    day, run = date(2024, 3, 1), at("03-01 00:00")
+    landed = payloads(spark, payload(1, "03-01 00:00", [{"id": "a"}]))
+    assert tuples(reload_markets(lake, payloads(spark))) == []
+    assert tuples(reload_markets(lake, landed)) == [(day, "added", 0, 1, 1, run)]
+    assert tuples(reload_markets(lake, payloads(spark))) == [(day, "kept", 1, 1, 1, run)]
+
+
 def test_the_stage_bears_nulls_repeated_keys_and_responses_that_come_twice(lake, tmp_path):
     unusable = [payload(2, "03-01 09:00", None), payload(3, "03-02 00:00", "[{}]", None)]
     bodies = {

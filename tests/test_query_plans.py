@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.catalog import JOBS
-from coinassay.plans.bronze import history_rows, load_feed, run_bronze
+from coinassay.plans import bronze
+from coinassay.plans.bronze import history_rows, load_feed, reload_markets, run_bronze
 from coinassay.plans.silver import load_prices
 from coinassay.session import cached
 from coinassay.sources import payloads
@@ -116,6 +117,16 @@ def test_kept_rows_are_computed_before_their_first_reader_and_never_again(spark)
     assert computed.value == 6 and not rows.is_cached
 
 
+def test_a_reload_counts_beforehand_only_the_dates_that_it_replaces(spark, lake, monkeypatch):
+    history = input_frame(spark, "market_records", [listing(day, "a", f"03-0{day} 00:00") for day in (1, 2, 3)])
+    lake.bronze["markets"].replace(history_rows(history, MARKETS))
+    count, opened = bronze.rows_per_date, []
+    monkeypatch.setattr(bronze, "rows_per_date", lambda rows, by: opened.extend(rows.inputFiles()) or count(rows, by))
+    landed = [payload(1, "03-02 09:00", [{"id": "b"}]), payload(2, "03-03 09:00", [])]
+    reload_markets(lake, input_frame(spark, "market_payloads", landed))
+    assert [file.split("/")[-2] for file in opened] == ["ingestion_date=2024-03-02"]
+
+
 @pytest.mark.parametrize("name", ["source_freshness", "listing_churn_daily"])
 def test_a_calendar_comes_from_the_stored_aggregate_and_not_from_another_scan(plan, name):
     assert "_records.parquet" not in plan(name)
