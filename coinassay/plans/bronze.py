json_files_backfill: parse each archive line once

Symptom: The stage that loads the ticker archive took over half of the backfill's CPU.
Evidence: Its plan held from_json twice: Spark copied the whole parse into the USDT filter, so each of the 973,198 kept lines of 1,352,240 was parsed a second time.
Fix: backfill_archive passes ticker records through computed_once, so the filter reads the parsed symbol. A damaged line of any pair still fails the load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 446 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2130 -> 1541 s, shuffle 6.48 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 24.74 -> 24.74 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 464 -> 471 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.market import is_dollar_pair
 from coinassay.functions.numbers import or_zero, parse_integer, parse_number, whole_units
 from coinassay.functions.times import ALL_DATES, DateRange, count_of_date, distinct_dates, rows_per_date, utc_date
-from coinassay.operators.frames import flatten_structs, latest_per_key, union_all
+from coinassay.operators.frames import computed_once, flatten_structs, latest_per_key, union_all
 from coinassay.operators.skew import lookup
 from coinassay.records import LISTING_NUMBERS
 from coinassay.session import cached, in_parallel
@@ -197,7 +197,11 @@ def run_bronze(
 def backfill_archive(lake: Lake, feed: Feed, folder: str, dates: DateRange = ALL_DATES) -> Written:
     """Load dated folders of JSON Lines into the raw market or ticker table. All polls of a date are kept."""
     to_rows = {MARKETS: market_rows, TICKERS: ticker_rows}[feed]
-    return lake.bronze[feed.name].replace(to_rows(read_archive(lake.spark, folder, feed, dates)), regroup=False)
+    records = read_archive(lake.spark, folder, feed, dates)
+    if feed == TICKERS:
+        # Spark would otherwise parse each line for the filter on its symbol, and again for its fields.
+        records = computed_once(records)
+    return lake.bronze[feed.name].replace(to_rows(records), regroup=False)
 
 
 def stored_dates(lake: Lake) -> DataFrame:

@@ -189,6 +189,20 @@ def test_a_backfill_reads_only_the_folders_of_its_range(lake, tmp_path):
         backfill_archive(lake, TICKERS, f"{tmp_path}/archive")
 
 
+def test_a_backfill_keeps_repeats_and_nulls_and_checks_the_lines_of_other_pairs_too(lake, tmp_path):
+    repeated, bare = '{"record_id": 1, "symbol": "AUSDT", "volume": "", "count": 3}', '{"symbol": "B\\u0055SDT"}'
+    skipped = ['{"symbol": null}', '{"symbol": "AUSDT "}', '{"symbol": "ausdt"}', "{}", ""]
+    folder = tmp_path / "archive/ingestion_date=2024-03-01"
+    folder.mkdir(parents=True)
+    (folder / "lines.json").write_text("\n".join([repeated, *skipped, repeated, bare]))
+    backfill_archive(lake, TICKERS, f"{tmp_path}/archive")
+    stored = lake.bronze["tickers"].read().select("symbol", "record_id", "volume", "trade_count", "raw_json")
+    assert tuples(stored) == [("AUSDT", 1, "", 3, repeated)] * 2 + [("BUSDT", None, None, None, bare)]
+    (folder / "more.json").write_text('{"record_id": "junk", "symbol": "AEUR"}')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        backfill_archive(lake, TICKERS, f"{tmp_path}/archive")
+
+
 def test_history_becomes_flat_raw_rows(spark, lake):
     history = input_frame(spark, "market_records", [listing(9, "a", "03-01 23:59", roi={"times": 2.0}, image="a.png")])
     lake.bronze["markets"].replace(history_rows(history, MARKETS))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from coinassay.catalog import JOBS
 from coinassay.plans import bronze
-from coinassay.plans.bronze import history_rows, load_feed, reload_markets, run_bronze
+from coinassay.plans.bronze import backfill_archive, history_rows, load_feed, reload_markets, run_bronze
 from coinassay.plans.silver import load_prices
 from coinassay.session import cached
 from coinassay.sources import payloads
-from coinassay.sources.feeds import MARKETS
+from coinassay.sources.feeds import MARKETS, TICKERS
 from coinassay.storage.tables import DatedTable
 from tests.support import input_frame, listing, payload, sample_data
 
@@ -127,6 +127,14 @@ def test_a_reload_counts_beforehand_only_the_dates_that_it_replaces(spark, lake,
     assert [file.split("/")[-2] for file in opened] == ["ingestion_date=2024-03-02"]
 
 
+@pytest.mark.parametrize("feed", [MARKETS, TICKERS], ids=lambda feed: feed.name)
+def test_a_backfill_parses_each_line_once(lake, tmp_path, written_plans, feed):
+    (tmp_path / "archive/ingestion_date=2024-03-01").mkdir(parents=True)
+    (tmp_path / "archive/ingestion_date=2024-03-01/lines.json").write_text('{"record_id": 1, "symbol": "AUSDT"}')
+    assert backfill_archive(lake, feed, f"{tmp_path}/archive").rows == 1
+    assert written_plans[lake.bronze[feed.name].path].count("from_json(") == 1
+
+
 @pytest.mark.parametrize("name", ["source_freshness", "listing_churn_daily"])
 def test_a_calendar_comes_from_the_stored_aggregate_and_not_from_another_scan(plan, name):
     assert "_records.parquet" not in plan(name)
